@@ -62,9 +62,11 @@ def frequent_tags_job(
     reports = job.output(
         "reports", "window_end timestamp, rank int, tag string, approx_n bigint, occurrences bigint"
     )
+    # A sketch would count null as a tag, so those rows get a group of their own.
+    shard = F.when(F.col("tag").isNotNull(), F.pmod(F.xxhash64("tag"), F.lit(SHARDS)))
     shards = (
         _tag_uses(job, messages)
-        .groupBy(F.window("ts", f"{seconds} seconds"), F.pmod(F.xxhash64("tag"), F.lit(SHARDS)))
+        .groupBy(F.window("ts", f"{seconds} seconds"), shard)
         .agg(
             F.count("tag").alias("uses"),
             F.expr(f"approx_top_k(tag, {REPORT_SIZE}, {counters})").alias("frequent"),

@@ -73,7 +73,8 @@ def on_final_windows(
         oldest, newest, closed = held.agg(F.min("closed_at"), F.max(real_end), F.max("closed_at")).first()
         if newest is None:
             return range(0)
-        last = closed if closed < END_OF_INPUT else newest + windows.longest - windows.slide
+        # When the input ends, time runs on to the first window that is empty.
+        last = closed if closed < END_OF_INPUT else newest + windows.longest
         return range(oldest, last + windows.slide, windows.slide)
 
     def assemble(released: DataFrame, batch_id: int) -> None:
