@@ -43,8 +43,9 @@ def render_reports(
 
 def report_text(rendered: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each report as one paragraph under a caption, so that no file border can cut it."""
-    utc = F.timestamp_add("second", F.unix_seconds("window_end"), F.lit("1970-01-01").cast("timestamp_ntz"))
-    caption = F.format_string("[%s UTC]", F.concat_ws(" ", *by, utc.cast("string")))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    utc = F.timestamp_add("second", F.unix_seconds("window_end"), epoch).cast("string")
+    caption = F.concat_ws(" ", F.concat(F.lit("["), utc, F.lit(" UTC]")), *by)
     return rendered.select(F.concat_ws("\n", caption, "lines", F.lit("")).alias("value"))
 
 

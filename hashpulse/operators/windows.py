@@ -24,6 +24,8 @@ WINDOW = ["window_seconds", "window_end"]
 SPAN = ["window_seconds", "since", "until"]
 # A block is this many windows long, so that few panes reach into a second block.
 WINDOWS_PER_BLOCK = 20
+# Up to this many window ends, adding up each one's panes is cheaper than sorting their changes.
+FEW_ENDS = 6
 
 
 @dataclass(frozen=True)
@@ -112,6 +114,28 @@ def only_ends(spans: DataFrame, ends: range) -> DataFrame:
     return spans.where(since < until).withColumns({"since": since, "until": until})
 
 
+def spans_ending_in(
+    panes: DataFrame,
+    windows: Windows,
+    ends: range,
+    by: Sequence[str] = (),
+    measures: Sequence[str] = ("n",),
+) -> DataFrame:
+    """Each tag's sums in a range of window ends, as spans. Rows without a tag are left out."""
+    panes, keys = panes.dropna(subset="tag"), ["tag", *by]
+    if len(ends) > FEW_ENDS:
+        return only_ends(count_spans(panes, windows, keys, measures), ends)
+    age = F.col("since") - F.col("pane_end")
+    return (
+        panes.withColumn("since", F.explode(F.lit(list(ends)).cast("array<bigint>")))
+        .withColumn("window_seconds", F.explode(F.lit(list(windows.lengths))))
+        .where((age >= 0) & (age < F.col("window_seconds")))
+        .groupBy(*keys, "window_seconds", "since")
+        .agg(*[F.sum(measure).alias(measure) for measure in measures])
+        .withColumn("until", F.col("since") + windows.slide)
+    )
+
+
 def each_window(spans: DataFrame, slide: int) -> DataFrame:
     """One row per span and ``window_end`` in it."""
     ends = F.sequence("since", F.col("until") - slide, F.lit(slide))

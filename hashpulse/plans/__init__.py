@@ -1,8 +1,9 @@
 """The jobs and queries, by subject.
 
-A query is a function of ``(spark, data_dir)`` that returns a DataFrame. Where its result can be
-stated in plain SQL, a file ``<query>.sql`` beside it does so in DuckDB's dialect: a short
-definition without any thought of scale, which the tests compare the query with.
+A job is a function of a ``JobSetup`` and live inputs that returns a ``StreamJob``. A query is a
+function of ``(spark, data_dir)`` that returns a DataFrame. Where its result can be stated in plain
+SQL, a file ``<query>.sql`` beside it does so in DuckDB's dialect: a short definition without any
+thought of scale, which the tests compare the query with.
 """
 
 import inspect
@@ -12,20 +13,34 @@ from importlib import import_module, resources
 
 from pyspark.sql import DataFrame
 
+from hashpulse.streaming.job import StreamJob
+
 Query = Callable[..., DataFrame]
+JobBuilder = Callable[..., StreamJob]
 
 
-def all_queries() -> dict[str, Query]:
-    """Every query in this package, by name."""
-    queries = {}
+def _public_functions(leading: list[str], returns: type) -> dict[str, Callable]:
+    """This package's functions with the given first parameters and type of result, by name."""
+    functions = {}
     for found in pkgutil.walk_packages(__path__, f"{__name__}."):
         for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
             signature = inspect.signature(function)
             own = function.__module__ == found.name and not name.startswith("_")
-            reads_tables = list(signature.parameters)[:2] == ["spark", "data_dir"]
-            if own and reads_tables and signature.return_annotation is DataFrame:
-                queries[name] = function
-    return queries
+            fits = list(signature.parameters)[: len(leading)] == leading
+            if own and fits and signature.return_annotation is returns:
+                functions[name] = function
+    return functions
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query in this package, by name."""
+    return _public_functions(["spark", "data_dir"], DataFrame)
+
+
+def all_jobs() -> dict[str, JobBuilder]:
+    """Every long-running job in this package, by its name without ``_job``."""
+    builders = _public_functions(["setup"], StreamJob)
+    return {name.removesuffix("_job"): build for name, build in builders.items()}
 
 
 def defining_sql(query: Query) -> str | None:

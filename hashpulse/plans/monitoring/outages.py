@@ -1,6 +1,5 @@
 """Noticing that an input has been silent for longer than a whole window."""
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,14 +13,16 @@ from hashpulse.streaming.replay import Replay
 CHECK_INTERVAL = 5
 
 
-def silence_job(setup: JobSetup, inputs: Mapping[str, DataFrame], limit: int = MINUTE) -> StreamJob:
+def silence_job(
+    setup: JobSetup, posts: DataFrame, events: DataFrame, messages: DataFrame, limit: int = MINUTE
+) -> StreamJob:
     """Write a row to ``outages`` as soon as an input resumes after over ``limit`` seconds.
 
     Each input is judged by its own times, so one that lags behind the others raises no alarm.
     """
-    signs = reduce(
-        DataFrame.union, [rows.select(F.lit(name).alias("source"), "ts") for name, rows in inputs.items()]
-    )
+    inputs = zip(INPUTS, (posts, events, messages))
+    named = [rows.select(F.lit(name).alias("source"), "ts") for name, rows in inputs]
+    signs = reduce(DataFrame.union, named)
     job = StreamJob(signs.sparkSession, setup, CHECK_INTERVAL)
     alive = job.carry("alive", "source string, first_ts timestamp, last_ts timestamp")
     outages = job.output(
@@ -54,4 +55,4 @@ def silence_job(setup: JobSetup, inputs: Mapping[str, DataFrame], limit: int = M
 def source_silence_alerts(spark: SparkSession, data_dir: str, *, slices: int = 1) -> DataFrame:
     """Every time that posts, events or topic records stopped for over 60 seconds."""
     replay = Replay(spark, data_dir, *INPUTS, slices=slices)
-    return replay.run(silence_job, {name: replay.stream(name) for name in INPUTS}).read("outages")
+    return replay.run(silence_job, *map(replay.stream, INPUTS)).read("outages")

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from hashpulse.functions.periods import MICROS, MINUTE
 from hashpulse.operators.offsets import RECORD, committed_positions, from_positions
 from hashpulse.operators.rendering import MESSAGES_RECEIVED
-from hashpulse.operators.windows import TOPIC_WINDOWS, Windows, count_spans, each_window, only_ends
+from hashpulse.operators.windows import TOPIC_WINDOWS, Windows, each_window, spans_ending_in
 from hashpulse.sources.tables import read_table
 from hashpulse.sources.topics import Subscription, TopicLog, pin_positions
 from hashpulse.storage.batches import BatchTable, RepeatingTable
-from hashpulse.streaming.job import JobSetup, StreamJob
+from hashpulse.streaming.job import JobSetup, StreamJob, wall_clock
 from hashpulse.streaming.panes import closed_panes, on_final_windows, tagged
 from hashpulse.streaming.replay import Replay
 from hashpulse.streaming.reports import add_reports, add_samples
@@ -110,13 +110,23 @@ def popular_tags_at_least_once(
 
 
 def exactly_once_job(
-    setup: JobSetup, log: TopicLog, topics: Topics, windows: Windows = TOPIC_WINDOWS
+    setup: JobSetup,
+    log: TopicLog,
+    topics: Topics,
+    from_beginning: bool = False,
+    parallelism: int | None = None,
+    windows: Windows = TOPIC_WINDOWS,
 ) -> StreamJob:
     """Count each record once and write each report once.
 
-    Without a checkpoint the job starts at the newest offsets; with one it goes on where it was.
+    Without a checkpoint the job starts at the newest offsets, unless it is to read
+    ``from_beginning``; with one it goes on where it was.
     """
-    records = log.from_newest(Subscription(topics), setup.checkpoint_dir)
+    subscription = Subscription(topics, parallelism=parallelism)
+    if from_beginning:
+        records = log.from_beginning(subscription)
+    else:
+        records = log.from_newest(subscription, setup.checkpoint_dir)
     return _board_job(setup, records, windows, identity=RECORD)
 
 
@@ -165,9 +175,9 @@ def window_counts_job(
 
     def write(panes: DataFrame, ends: range, batch_id: int) -> None:
         if ends:
-            spans = only_ends(count_spans(panes.dropna(subset="tag"), windows), ends)
+            final = each_window(spans_ending_in(panes, windows, ends), windows.slide)
             start = F.timestamp_seconds(F.unix_seconds("window_end") - F.col("window_seconds"))
-            counts.write(each_window(spans, windows.slide).withColumn("window_start", start), batch_id)
+            counts.write(final.withColumn("window_start", start), batch_id)
 
     panes = closed_panes(job.watermarked(tagged(messages, "msg_value")), windows.slide)
     on_final_windows(job, "counts", panes, windows, write)
@@ -188,13 +198,10 @@ def wall_clock_job(setup: JobSetup, messages: DataFrame, windows: Windows = TOPI
     second, so reports go on, down to empty ones, when the input falls silent.
     """
     spark = messages.sparkSession
-    now = F.current_timestamp().alias("ts")
-    if setup.clock is None:
-        ticks = spark.readStream.format("rate").option("numPartitions", 1).load()
-        setup = replace(setup, clock=ticks.select(now))
+    clock = wall_clock(spark) if setup.clock is None else setup.clock
     # Stamps never go back, so there is nothing to wait for.
-    job = StreamJob(spark, replace(setup, lateness=1), windows.slide)
-    stamped = tagged(messages.select(now, "msg_value"), "msg_value")
+    job = StreamJob(spark, replace(setup, lateness=1, clock=clock), windows.slide)
+    stamped = tagged(messages.select(F.current_timestamp().alias("ts"), "msg_value"), "msg_value")
     panes = closed_panes(job.watermarked(stamped), windows.slide)
     add_reports(job, panes, windows, received_wording=MESSAGES_RECEIVED)
     return job

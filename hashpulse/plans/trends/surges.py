@@ -7,8 +7,7 @@ from hashpulse.operators.ranking import by_count
 from hashpulse.operators.windows import (
     LAST_MINUTE,
     WINDOW,
-    count_spans,
-    only_ends,
+    spans_ending_in,
     streak,
     window_leaders,
     window_totals,
@@ -27,7 +26,7 @@ HOLDS_AT_ONE_IN = 50
 
 def _strong_tags(panes: DataFrame, ends: range) -> DataFrame:
     """Each window's tags that would hold an alert, with ``opened_at`` if they would open one."""
-    spans = only_ends(count_spans(panes.dropna(subset="tag"), LAST_MINUTE), ends)
+    spans = spans_ending_in(panes, LAST_MINUTE, ends)
     # No more than 50 tags can each have 1/50 of the uses.
     leaders = window_leaders(spans, SLIDE, by_count(), k=HOLDS_AT_ONE_IN)
     n, everything = F.col("n"), F.col("occurrences")

@@ -50,10 +50,18 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: str, file_format: str = "parquet"
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Follow a landing folder of Parquet, ORC or JSON files."""
+    """Follow a landing folder of Parquet, ORC or JSON files.
+
+    ``files_per_batch`` spreads a backlog over several micro-batches, oldest files first.
+    """
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so name the file by a pattern.
         path = re.sub(r"(.)$", r"[\1]", path)
-    return spark.readStream.format(file_format).schema(schema).load(path)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.load(path, file_format, schema, **limit)

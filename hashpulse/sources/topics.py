@@ -5,7 +5,7 @@ Both deliver rows shaped like the ``messages`` table, so a job doesn't know whic
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from hashpulse.sources.tables import SCHEMAS, stream_files
 from hashpulse.storage import files
 from hashpulse.storage.batches import STAGING, write_once
 
+KAFKA_SCHEME = "kafka://"
 # Kafka producer settings: wait for all replicas, leave retries to Spark, send small batches soon.
 PRODUCER_OPTIONS = {
     "kafka.acks": "all",
@@ -84,15 +85,18 @@ class TopicFolder:
 
     spark: SparkSession
     path: str
+    files_per_batch: int | None = None
 
     def __post_init__(self):
         if not self.path:
             raise ValueError("a topic folder needs a path")
 
     @classmethod
-    def create(cls, spark: SparkSession, path: str) -> "TopicFolder":
-        folder = cls(spark, path)
-        files.make_folder(spark, path)
+    def create(cls, spark: SparkSession, path: str, files_per_batch: int | None = None) -> Self:
+        """The topics at ``path``, which is made as an empty folder if nothing is there yet."""
+        folder = cls(spark, path, files_per_batch)
+        if not files.exists(spark, path):
+            files.make_folder(spark, path)
         return folder
 
     def read(self, schema: str = SCHEMAS["messages"]) -> DataFrame:
@@ -101,7 +105,9 @@ class TopicFolder:
         return records.select(StructType.fromDDL(schema).names).fillna({"topic": ""})
 
     def from_beginning(self, subscription: Subscription) -> DataFrame:
-        records = stream_files(self.spark, self.path, FOLDER_SCHEMA).select(*RECORD, "ts", "msg_key", "msg_value")
+        records = stream_files(
+            self.spark, self.path, FOLDER_SCHEMA, files_per_batch=self.files_per_batch
+        ).select(*RECORD, "ts", "msg_key", "msg_value")
         if subscription.topics is not None:
             records = records.where(F.col("topic").isin(topic_list(subscription.topics)))
         if subscription.parallelism:
@@ -171,6 +177,13 @@ class KafkaCluster:
         return from_kafka(self.spark.readStream.format("kafka").options(**options).load())
 
 
+def open_log(spark: SparkSession, address: str, files_per_batch: int | None = None) -> TopicLog:
+    """The topics at ``kafka://host:port[,host:port...]``, or else in the folder of that name."""
+    if address.startswith(KAFKA_SCHEME):
+        return KafkaCluster(spark, address.removeprefix(KAFKA_SCHEME))
+    return TopicFolder.create(spark, address, files_per_batch)
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source in the shape of the ``messages`` table."""
     return records.select(

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -28,6 +29,12 @@ BatchWriter = Callable[[DataFrame, int], object]
 _settings_lock = threading.Lock()
 
 
+def wall_clock(spark: SparkSession) -> DataFrame:
+    """A clock for ``JobSetup`` that ticks every second with the time of the micro-batch."""
+    ticks = spark.readStream.format("rate").option("numPartitions", 1).load()
+    return ticks.select(F.current_timestamp().alias("ts"))
+
+
 @dataclass(frozen=True)
 class JobSetup:
     """How a job is deployed.
@@ -35,7 +42,8 @@ class JobSetup:
     ``lateness`` is how many seconds a record may lag behind the newest one and still be counted
     in a window; results wait that long. ``clock`` is an optional stream of ``ts`` values that
     moves time on while no records come. ``state_partitions`` is fixed at the first start and
-    defaults to the session's number of shuffle partitions.
+    defaults to the session's number of shuffle partitions. With ``echo`` the newest report, count
+    and sample of each micro-batch are also printed.
     """
 
     output_dir: str
@@ -43,6 +51,7 @@ class JobSetup:
     lateness: int = 10
     clock: DataFrame | None = None
     state_partitions: int | None = None
+    echo: bool = False
 
     def __post_init__(self):
         if not self.output_dir or not self.checkpoint_dir:

@@ -1,6 +1,5 @@
 """Running a streaming job over recorded tables, to rebuild its output or to try out a change."""
 
-import math
 from collections.abc import Callable
 from functools import reduce
 from itertools import pairwise
@@ -15,9 +14,20 @@ from hashpulse.storage import files
 from hashpulse.storage.scratch import Scratch
 from hashpulse.streaming.job import END_OF_INPUT, JobSetup, StreamJob
 
-# How much stored input one core takes on per slice. This bounds the state that piles up before
-# the watermark moves.
-SLICE_BYTES_PER_CORE = 256 * 2**20
+MIB = 2**20
+# How much stored input one state partition takes on per slice. This bounds the state that piles
+# up before the watermark moves.
+SLICE_BYTES_PER_PARTITION = 256 * MIB
+
+
+def _state_partitions(spark: SparkSession, size: int) -> int:
+    """One per core; fewer for a tiny input, and up to the session's shuffle width for a large one.
+
+    Every partition writes files in every micro-batch, however little it holds.
+    """
+    busy_cores = min(spark.sparkContext.defaultParallelism, 2 + size // MIB)
+    widest = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(busy_cores, min(widest, size // SLICE_BYTES_PER_PARTITION))
 
 
 class Replay:
@@ -47,9 +57,9 @@ class Replay:
         self._work = Scratch(spark, "replay")
         self._start = start_micros
 
-        cores = spark.sparkContext.defaultParallelism
         size = sum(files.size_in_bytes(spark, table_path(data_dir, table)) for table in tables)
-        self._slices = max(slices, math.ceil(size / (SLICE_BYTES_PER_CORE * cores)))
+        partitions = _state_partitions(spark, size)
+        self._slices = max(slices, round(size / (SLICE_BYTES_PER_PARTITION * partitions)))
         self._in_place = self._slices == 1 and start_micros is None
         for name in (*tables, "clock"):
             files.make_folder(spark, self._landing(name))
@@ -57,7 +67,7 @@ class Replay:
             output_dir=Scratch(spark, "output").path,
             checkpoint_dir=f"{self._work.path}/checkpoint",
             clock=spark.readStream.schema("ts timestamp").parquet(self._landing("clock")),
-            state_partitions=cores,
+            state_partitions=partitions,
         )
 
     def stream(self, table: str) -> DataFrame:

@@ -6,13 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashpulse.operators.ranking import Order
-from hashpulse.operators.rendering import received_lines, render_reports, report_text, sample_batches
-from hashpulse.operators.windows import Windows, all_windows, count_spans, only_ends, top_tags
+from hashpulse.operators.rendering import (
+    SAMPLE_SIZE,
+    received_lines,
+    render_reports,
+    report_text,
+    sample_batches,
+)
+from hashpulse.operators.windows import Windows, all_windows, spans_ending_in, top_tags
 from hashpulse.storage.batches import BatchTable, no_rows
 from hashpulse.streaming.job import StreamJob
 from hashpulse.streaming.panes import on_final_windows
 
 
+def _print_first(rows: DataFrame, order: Order, column: str, count: int) -> None:
+    for (line,) in rows.orderBy(*order).select(column).take(count):
+        print(line, flush=True)
+
+
 def add_reports(
     job: StreamJob,
     panes: DataFrame,
@@ -38,17 +49,26 @@ def add_reports(
     if received_wording:
         received = job.output("received", "batch_end timestamp, n bigint, line string", table_kind)
 
-    def write(held: DataFrame, ends: range, batch_id: int) -> None:
-        if not ends:
-            return
-        spans = count_spans(held.dropna(subset="tag"), windows, ["tag", *by], ["n", *shares])
-        top = reports.write(top_tags(only_ends(spans, ends), windows.slide, by, shares), batch_id)
+    def write_reports(held: DataFrame, ends: range, batch_id: int) -> None:
+        spans = spans_ending_in(held, windows, ends, by, ["n", *shares])
+        top = reports.write(top_tags(spans, windows.slide, by, shares), batch_id)
         even_if_empty = None if by else all_windows(job.spark, ends, windows)
-        text.write(report_text(render_reports(top, even_if_empty, by), by), batch_id)
-        if received_wording:
-            batch_end = F.timestamp_seconds("pane_end").alias("batch_end")
-            records = held.where(F.col("tag").isNull()).select(batch_end, "n")
-            received.write(received_lines(records, ends, received_wording), batch_id)
+        written = text.write(report_text(render_reports(top, even_if_empty, by), by), batch_id)
+        if job.setup.echo:
+            _print_first(written, [F.desc("value")], "value", len(windows.lengths))
+
+    def write_received(held: DataFrame, ends: range, batch_id: int) -> None:
+        batch_end = F.timestamp_seconds("pane_end").alias("batch_end")
+        records = held.where(F.col("tag").isNull()).select(batch_end, "n")
+        written = received.write(received_lines(records, ends, received_wording), batch_id)
+        if job.setup.echo:
+            _print_first(written, [F.desc("batch_end")], "line", 1)
+
+    def write(held: DataFrame, ends: range, batch_id: int) -> None:
+        if ends:
+            write_reports(held, ends, batch_id)
+            if received_wording:
+                write_received(held, ends, batch_id)
 
     on_final_windows(job, "reports", panes, windows, write)
 
@@ -60,4 +80,11 @@ def add_samples(job: StreamJob, records: DataFrame, order: Order) -> None:
         return sample_batches(rows, job.interval, order)
 
     samples = job.output("samples", sample(no_rows(job.spark, records.schema)).schema)
-    job.step("samples", records, lambda batch, batch_id: samples.write(sample(batch), batch_id))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        written = samples.write(sample(batch), batch_id)
+        if job.setup.echo:
+            lines = written.withColumn("line", F.to_json(F.struct(records.columns)))
+            _print_first(lines, [F.desc("batch_end"), "sample_no"], "line", SAMPLE_SIZE)
+
+    job.step("samples", records, write)
