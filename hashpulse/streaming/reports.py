@@ -53,9 +53,10 @@ def add_reports(
         spans = spans_ending_in(held, windows, ends, by, ["n", *shares])
         top = reports.write(top_tags(spans, windows.slide, by, shares), batch_id)
         even_if_empty = None if by else all_windows(job.spark, ends, windows)
-        written = text.write(report_text(render_reports(top, even_if_empty, by), by), batch_id)
+        paragraphs = report_text(render_reports(top, even_if_empty, by), by)
+        text.write(paragraphs, batch_id)
         if job.setup.echo:
-            _print_first(written, [F.desc("value")], "value", len(windows.lengths))
+            _print_first(paragraphs, [F.desc("value")], "value", len(windows.lengths))
 
     def write_received(held: DataFrame, ends: range, batch_id: int) -> None:
         batch_end = F.timestamp_seconds("pane_end").alias("batch_end")
