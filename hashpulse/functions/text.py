@@ -1,5 +1,6 @@
 """What counts as a tag, an entity and a word, as column expressions."""
 
+import re
 from collections.abc import Sequence
 
 import pandas as pd
@@ -52,9 +53,11 @@ def distinct_words(text: Column | str) -> Column:
 
 
 def without_tokens(text: Column | str, holding: Sequence[str]) -> Column:
-    """The text without the tokens that contain any of the given strings."""
-    marks = "|".join(rf"\Q{mark}\E" for mark in holding)
-    return F.regexp_replace(text, rf"(?<![^ ])[^ ]*?(?:{marks})[^ ]*", "")
+    """The text, led by a space, without the tokens that contain any of the given strings."""
+    marks = "|".join(map(re.escape, holding))
+    # Running ahead to a possible mark, never to go back, rejects a plain word in one sweep.
+    plain = f"[^ {re.escape(''.join(mark[0] for mark in holding))}]*+"
+    return F.regexp_replace(F.concat(F.lit(" "), text), f" {plain}[^ ]*?(?:{marks})[^ ]*", "")
 
 
 def prose_words(text: Column | str) -> Column:

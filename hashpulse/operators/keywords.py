@@ -1,11 +1,12 @@
 """Keyword matching. A text matches a phrase if it has all the phrase's words, in any order."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashpulse.functions.text import distinct_words, words
+from hashpulse.functions.text import WORD, distinct_words, words
 
 # A keyword list becomes part of the query plan. Longer lists are joined as a table instead.
 MAX_KEYWORDS = 5_000
@@ -26,16 +27,17 @@ def check_keywords(keywords: Sequence[str | None]) -> None:
         raise ValueError(f"over {MAX_KEYWORDS} keywords; route posts by a table of rules instead")
 
 
+def _phrase_words(phrase: str | None) -> list[str]:
+    return sorted(set(re.findall(WORD, (phrase or "").lower(), re.ASCII)))
+
+
 def keep_tracked(rows: DataFrame, keywords: Sequence[str | None], text: str = "text") -> DataFrame:
     """The rows that match any phrase. Null and wordless phrases are ignored; with none, all stay.
 
     This is a plain filter, so it works on streams and needs no shuffle.
     """
     check_keywords(keywords)
-    # Spark cuts the phrases into words, so that they are treated exactly like the texts.
-    listed = F.explode(F.lit(list(keywords)).cast("array<string>")).alias("phrase")
-    cut = rows.sparkSession.range(1, numPartitions=1).select(listed).select(distinct_words("phrase"))
-    phrases = [phrase for (phrase,) in cut.collect() if phrase]
+    phrases = [phrase for phrase in map(_phrase_words, keywords) if phrase]
     if not phrases:
         return rows
     single = [phrase[0] for phrase in phrases if len(phrase) == 1]
@@ -65,10 +67,12 @@ def match_rules(rows: DataFrame, rules: DataFrame, text: str = "text") -> DataFr
     filed = rules.select(
         "rule_id", "topic", needed.alias("needed"), F.array_max(by_length)["word"].alias("word")
     )
+    # A lambda here would end code generation, and a text would be copied for each of its words.
+    complete = (F.size("needed") == 1) | (F.size(F.array_except("needed", "words")) == 0)
     return (
         rows.withColumn("words", distinct_words(text))
         .withColumn("word", F.explode_outer("words"))
         .join(filed, "word")
-        .where(F.forall("needed", lambda word: F.array_contains("words", word)))
+        .where(complete)
         .select(*rows.columns, "topic", "rule_id")
     )

@@ -32,11 +32,14 @@ def first_rows(
     return rows.withColumn(rank, place).where(F.col(rank) <= k)
 
 
-def top_with_total(counts: DataFrame, by: Sequence[str], k: int = REPORT_SIZE) -> DataFrame:
+def top_with_total(
+    counts: DataFrame, by: Sequence[str], k: int = REPORT_SIZE, shares: Sequence[str] = ()
+) -> DataFrame:
     """Each group's first ``k`` tags by ``n``, with ``total``, its number of tags."""
+    # Both sides use ``n``, so Spark prunes them alike and computes the counts once.
     totals = counts.groupBy(*by).agg(F.count_if(F.col("n") > 0).alias("total"))
     top = first_rows(counts, by, by_count(), k)
-    return top.join(totals, list(by)).select(*by, "rank", "tag", "n", "total")
+    return top.join(totals, list(by)).select(*by, "rank", "tag", "n", *shares, "total")
 
 
 def place_in_task() -> Column:
@@ -84,6 +87,9 @@ def rank_within(rows: DataFrame, by: Sequence[str], order: Order, scratch: Scrat
     """
     ordered = SortedRows(rows, [*by, *order], scratch)
     placed = ordered.rows.withColumn("position", ordered.position())
-    groups = placed.groupBy(*by).agg(F.min("position").alias("first"), F.count("*").alias("total"))
+    part, group = [*by, "_range"], Window.partitionBy(*by)
+    parts = placed.groupBy(part).agg(F.min("position").alias("first"), F.count("*").alias("total"))
+    wholes = {"first": F.min("first").over(group), "total": F.sum("total").over(group)}
     rank = (F.col("position") - F.col("first") + 1).alias("rank")
-    return placed.join(groups, list(by)).select(*rows.columns, rank, "total")
+    ranked = placed.join(scratch.store(parts.withColumns(wholes)), part)
+    return ranked.select(*rows.columns, rank, "total")

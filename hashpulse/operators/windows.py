@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hashpulse.functions.periods import end_second, floor_to
-from hashpulse.operators.ranking import REPORT_SIZE, Order, by_count, first_rows
+from hashpulse.operators.ranking import REPORT_SIZE, Order, by_count, first_rows, top_with_total
 
 WINDOW = ["window_seconds", "window_end"]
 SPAN = ["window_seconds", "since", "until"]
@@ -26,6 +26,7 @@ SPAN = ["window_seconds", "since", "until"]
 WINDOWS_PER_BLOCK = 20
 # Up to this many window ends, adding up each one's panes is cheaper than sorting their changes.
 FEW_ENDS = 6
+INSTANTS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -114,17 +115,10 @@ def only_ends(spans: DataFrame, ends: range) -> DataFrame:
     return spans.where(since < until).withColumns({"since": since, "until": until})
 
 
-def spans_ending_in(
-    panes: DataFrame,
-    windows: Windows,
-    ends: range,
-    by: Sequence[str] = (),
-    measures: Sequence[str] = ("n",),
+def _sums_at(
+    panes: DataFrame, windows: Windows, ends: range, keys: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
-    """Each tag's sums in a range of window ends, as spans. Rows without a tag are left out."""
-    panes, keys = panes.dropna(subset="tag"), ["tag", *by]
-    if len(ends) > FEW_ENDS:
-        return only_ends(count_spans(panes, windows, keys, measures), ends)
+    """The sums per key in a few windows, each as a span of one window."""
     age = F.col("since") - F.col("pane_end")
     return (
         panes.withColumn("since", F.explode(F.lit(list(ends)).cast("array<bigint>")))
@@ -136,6 +130,20 @@ def spans_ending_in(
     )
 
 
+def spans_ending_in(
+    panes: DataFrame,
+    windows: Windows,
+    ends: range,
+    by: Sequence[str] = (),
+    measures: Sequence[str] = ("n",),
+) -> DataFrame:
+    """Each tag's sums in a range of window ends, as spans. Rows without a tag are left out."""
+    panes, keys = panes.dropna(subset="tag"), ["tag", *by]
+    if len(ends) <= FEW_ENDS:
+        return _sums_at(panes, windows, ends, keys, measures)
+    return only_ends(count_spans(panes, windows, keys, measures), ends)
+
+
 def each_window(spans: DataFrame, slide: int) -> DataFrame:
     """One row per span and ``window_end`` in it."""
     ends = F.sequence("since", F.col("until") - slide, F.lit(slide))
@@ -181,6 +189,21 @@ def top_tags(
     return reports.select(*by, *WINDOW, "rank", "tag", "n", *shares, "total")
 
 
+def reports_ending_in(
+    panes: DataFrame,
+    windows: Windows,
+    ends: range,
+    by: Sequence[str] = (),
+    shares: Sequence[str] = (),
+) -> DataFrame:
+    """``top_tags`` for a range of window ends: one or two in a live job, many after a backlog."""
+    spans = spans_ending_in(panes, windows, ends, by, ["n", *shares])
+    if len(ends) > FEW_ENDS:
+        return top_tags(spans, windows.slide, by, shares)
+    counts = spans.withColumn("window_end", F.timestamp_seconds("since"))
+    return top_with_total(counts, [*by, *WINDOW], shares=shares)
+
+
 def streak(slide: int) -> Column:
     """In rows of ``tag`` and ``window_end``, a value shared by each run of successive windows."""
     earlier_rows = F.row_number().over(Window.partitionBy("tag").orderBy("window_end"))
@@ -195,7 +218,8 @@ def ends_covering(rows: DataFrame, seconds: int) -> range:
 
 def instants(spark: SparkSession, seconds: range, name: str) -> DataFrame:
     """A range of epoch seconds as a timestamp column, to join sparse results onto."""
-    numbers = spark.range(seconds.start, seconds.stop, seconds.step)
+    tasks = 1 + len(seconds) // INSTANTS_PER_TASK
+    numbers = spark.range(seconds.start, seconds.stop, seconds.step, tasks)
     return numbers.select(F.timestamp_seconds("id").alias(name))
 
 

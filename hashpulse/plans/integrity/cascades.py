@@ -4,46 +4,69 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashpulse.operators.graphs import find_roots
+from hashpulse.operators.skew import salted_join
 from hashpulse.sources.tables import read_table
 from hashpulse.storage.scratch import Scratch, materialize
 
 
+def _place_parents(posts: DataFrame, scratch: Scratch) -> DataFrame:
+    """The posts that were reposted, each with its direct ``reposts`` and its place in a cascade."""
+    has_parent = F.col("parent") < F.col("node")
+    counts = posts.where(has_parent).groupBy("parent").count().toDF("node", "reposts")
+    parents = scratch.store(posts.join(counts, "node"))
+    known = parents.select(F.col("node").alias("parent"))
+    links = scratch.store(parents.where(has_parent).join(known, "parent", "left_semi"))
+    placed = scratch.store(
+        parents.join(find_roots(links, scratch), "node", "left")
+        .withColumn("root", F.coalesce("root", "node"))
+        .fillna({"depth": 0})
+    )
+    cascades = placed.groupBy("root").agg(
+        F.count("*").alias("parents"),
+        (F.sum("reposts") + 1).alias("cascade_posts"),
+        F.min_by("is_repost", "depth").alias("cut_off"),
+    )
+    return salted_join(placed, cascades, ["root"], size="parents", spread_by="node").select(
+        "node", "root", "depth", "cascade_posts", "cut_off", "reposts"
+    )
+
+
 def repost_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's root, its distance from it and the size of the root's cascade.
 
     A repost's parent has to be a known post with a smaller id. A cascade is ``cut_off`` if its
     root is itself a repost, so that the true origin is unknown.
+
+    Only posts that were reposted are traced. All others take their place from their parent in one
+    join, which spreads the reposts of a viral post over many tasks.
     """
-    deliveries = read_table(spark, data_dir, "posts")
     posts = materialize(
-        deliveries.groupBy("post_id").agg(F.min_by("repost_of", "ts").alias("repost_of")), "posts"
-    )
-    links = (
-        posts.where(F.col("repost_of") < F.col("post_id"))
-        .select(F.col("post_id").alias("node"), F.col("repost_of").alias("parent"))
-        .join(posts.select(F.col("post_id").alias("parent")), "parent", "left_semi")
+        read_table(spark, data_dir, "posts")
+        .groupBy(F.col("post_id").alias("node"))
+        .agg(F.min_by("repost_of", "ts").alias("repost_of"))
+        .select(
+            "node",
+            # A post without a parent points to itself, as null would be one more hot key.
+            F.least("repost_of", "node").alias("parent"),
+            F.col("repost_of").isNotNull().alias("is_repost"),
+        ),
+        "posts",
     )
     with Scratch(spark, "ancestors") as scratch:
-        reposts = materialize(find_roots(scratch.store(links), scratch), "reposts")
+        parents = materialize(_place_parents(posts, scratch), "parents")
 
-    sizes = reposts.groupBy(F.col("root").alias("post_id")).count()
-    cascades = sizes.join(posts, "post_id").select(
-        F.col("post_id").alias("root"),
-        (F.col("count") + 1).alias("cascade_posts"),
-        F.col("repost_of").isNotNull().alias("cut_off"),
-    )
-    below_roots = reposts.join(cascades, "root").select(
-        F.col("node").alias("post_id"), F.col("root").alias("root_id"), "depth", "cascade_posts", "cut_off"
-    )
-    roots = (
-        posts.join(reposts.select(F.col("node").alias("post_id")), "post_id", "left_anti")
-        .join(sizes, "post_id", "left")
-        .select(
-            "post_id",
-            F.col("post_id").alias("root_id"),
-            F.lit(0).alias("depth"),
-            (F.coalesce("count", F.lit(0)) + 1).alias("cascade_posts"),
-            F.col("repost_of").isNotNull().alias("cut_off"),
-        )
+    leaves = salted_join(
+        posts.join(parents, "node", "left_anti"),
+        parents.withColumnRenamed("node", "parent"),
+        ["parent"],
+        size="reposts",
+        spread_by="node",
+        how="left",
     )
-    return roots.unionByName(below_roots)
+    return leaves.select(
+        F.col("node").alias("post_id"),
+        F.coalesce("root", "node").alias("root_id"),
+        F.coalesce(F.col("depth") + 1, F.lit(0)).alias("depth"),
+        F.coalesce("cascade_posts", F.lit(1)).alias("cascade_posts"),
+        F.coalesce("cut_off", "is_repost").alias("cut_off"),
+    ).union(parents.drop("reposts"))

@@ -1,110 +1,93 @@
 """Hashtags that are used among the same words, whether or not they ever share a post."""
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashpulse.functions.text import prose_words
 from hashpulse.operators.deliveries import each_tag, tagged_posts
+from hashpulse.operators.nearest import nearest_tags
+from hashpulse.operators.skew import salted_join
 from hashpulse.sources.tables import read_table
-from hashpulse.storage.scratch import Scratch, materialize
+from hashpulse.storage.scratch import Scratch, materialize, store_result
 
 DIMENSIONS = 256
-# A look-alike is worth naming if people use it: it must have 1/50,000 of all tag uses. No more
-# than 50,000 tags can, so their vectors take at most 51 MB whatever the size of the input.
-ONE_USE_IN = 50_000
-ROWS_PER_PRODUCT = 256
 
 
-def tag_vectors(posts: DataFrame, min_posts: int, scratch: Scratch) -> DataFrame:
+def _dense(cells: Column) -> Column:
+    """A list of ``(dimension, weight)`` as a full vector."""
+
+    @F.pandas_udf("array<float>")
+    def scatter(dimensions: pd.Series, weights: pd.Series) -> pd.Series:
+        matrix = np.zeros((len(dimensions), DIMENSIONS), np.float32)
+        rows = np.arange(len(dimensions)).repeat(dimensions.map(len))
+        matrix[rows, np.concatenate(dimensions.tolist())] = np.concatenate(weights.tolist())
+        return pd.Series(list(matrix))
+
+    return scatter(cells["dimension"], cells["weight"])
+
+
+def tag_vectors(posts: DataFrame, min_posts: int) -> DataFrame:
     """Per tag: its ``posts`` and a ``vector`` of the words that are unusually common in them.
 
     A word weighs by its positive pointwise mutual information with the tag, damped where it is
     rare. Words are hashed to a dimension and a sign, which keeps angles about the same.
     """
-    tags = each_tag(posts).groupBy("tag").agg(F.count("*").alias("posts")).where(F.col("posts") >= min_posts)
+    tag_posts = each_tag(posts).groupBy("tag").agg(F.count("*").alias("posts"))
     with_words = posts.select("tags", F.explode("words").alias("word"))
-    word_posts = with_words.groupBy("word").count().where(F.col("count") >= min_posts)
+    word_posts = with_words.groupBy("word").count()
     information = F.log(F.col("shared") / F.col("posts") * posts.count() / F.col("count"))
     sign = F.when(F.xxhash64("word") < 0, -1).otherwise(1)
     # Whole thousandths add up to the same in any order.
     weight = F.floor(1000 * information * F.log1p("shared")) * sign
-    cells = F.map_from_entries(F.collect_list(F.struct("dimension", "weight")))
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(DIMENSIONS - 1)),
-        lambda dimension: F.coalesce(F.try_element_at("cells", dimension), F.lit(0)).cast("float"),
-    )
-    return scratch.store(
+    return (
         each_tag(with_words)
-        .join(tags, "tag")
-        .groupBy("tag", "posts", "word")
+        .groupBy("tag", "word")
         .agg(F.count("*").alias("shared"))
-        .join(word_posts, "word")
+        .join(tag_posts.where(F.col("posts") >= min_posts), "tag")
+        .join(word_posts.where(F.col("count") >= min_posts), "word")
         .where(information > 0)
         .groupBy("tag", "posts", F.pmod(F.hash("word"), F.lit(DIMENSIONS)).alias("dimension"))
         .agg(F.sum(weight).alias("weight"))
         .where(F.col("weight") != 0)
         .groupBy("tag", "posts")
-        .agg(cells.alias("cells"))
-        .select("tag", "posts", dense.alias("vector"))
+        .agg(F.collect_list(F.struct("dimension", "weight")).alias("cells"))
+        .select("tag", "posts", _dense(F.col("cells")).alias("vector"))
     )
 
 
-def nearest_tags(vectors: DataFrame, k: int) -> DataFrame:
-    """For each tag, exactly the ``k`` established tags with the greatest positive cosine."""
-    (uses,) = vectors.agg(F.sum("posts")).first()
-    established = vectors.where(F.col("posts") >= math.ceil((uses or 0) / ONE_USE_IN))
-    table = established.select("tag", "vector").toArrow().sort_by("tag").to_pandas()
-    dimensions, chunk = DIMENSIONS, ROWS_PER_PRODUCT
-
-    def unit_rows(column: pd.Series) -> np.ndarray:
-        matrix = np.array(column.tolist(), dtype=np.float32).reshape(-1, dimensions)
-        return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-    shared = vectors.sparkSession.sparkContext.broadcast((table["tag"].to_numpy(), unit_rows(table["vector"])))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names, matrix = shared.value
-        places, width = pd.Index(names), min(k, len(names))
-        for batch in batches if width else ():
-            for start in range(0, len(batch), chunk):
-                rows = batch.iloc[start : start + chunk]
-                cosines = unit_rows(rows["vector"]) @ matrix.T
-                own = places.get_indexer(rows["tag"])
-                cosines[own >= 0, own[own >= 0]] = 0
-                best = np.sort(np.argpartition(-cosines, width - 1)[:, :width])
-                order = np.argsort(-np.take_along_axis(cosines, best, 1), kind="stable")
-                best = np.take_along_axis(best, order, 1)
-                yield pd.DataFrame(
-                    {
-                        "tag": np.repeat(rows["tag"].to_numpy(), width),
-                        "rank": np.tile(np.arange(1, width + 1, dtype=np.int32), len(rows)),
-                        "similar_tag": names[best.ravel()],
-                        "similarity": np.take_along_axis(cosines, best, 1).ravel().astype(float),
-                    }
-                )
+def _shared_posts(posts: DataFrame, alike: DataFrame) -> DataFrame:
+    """How many posts have both tags, for the pairs in ``alike`` that ever meet."""
+    uses = posts.where(F.size("tags") > 1).select("post_id", "tags", F.explode("tags").alias("tag"))
+    return (
+        salted_join(uses, alike, ["tag"], size="posts", spread_by="post_id")
+        .where(F.array_contains("tags", F.col("similar_tag")))
+        .groupBy("tag", "similar_tag")
+        .agg(F.count("*").alias("shared_posts"))
+    )
 
-    found = vectors.mapInPandas(search, "tag string, rank int, similar_tag string, similarity double")
-    return found.where(F.col("similarity") > 0).withColumn("similarity", F.round("similarity", 4))
 
+def similar_tags(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_posts: int = 3,
+    k: int = 5,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The five look-alikes of every tag in at least three posts, and the posts they share.
 
-def similar_tags(spark: SparkSession, data_dir: str, *, min_posts: int = 3, k: int = 5) -> DataFrame:
-    """The five look-alikes of every tag in at least three posts, and the posts they share."""
+    The tags' vectors are stored as a table, for other uses.
+    """
     posts = tagged_posts(read_table(spark, data_dir, "posts"), prose_words("text").alias("words"))
-    with Scratch(spark, "vectors") as scratch:
-        posts = scratch.store(posts.where(F.size("tags") > 0).select("tags", "words"))
-        alike = scratch.store(nearest_tags(tag_vectors(posts, min_posts, scratch), k))
-        together = (
-            posts.where(F.size("tags") > 1)
-            .select("tags", F.explode("tags").alias("tag"))
-            .join(alike, "tag")
-            .where(F.array_contains("tags", F.col("similar_tag")))
-            .groupBy("tag", "similar_tag")
-            .agg(F.count("*").alias("shared_posts"))
+    with Scratch(spark, "likeness") as scratch:
+        posts = scratch.store(posts.where(F.size("tags") > 0).drop("ts"))
+        vectors = store_result(tag_vectors(posts, min_posts), output_dir)
+        alike = scratch.store(nearest_tags(vectors, k).join(vectors.drop("vector"), "tag"))
+        listed = (
+            alike.join(_shared_posts(posts, alike), ["tag", "similar_tag"], "left")
+            .fillna({"shared_posts": 0})
+            .select("tag", "rank", "similar_tag", "similarity", "shared_posts")
         )
-        listed = alike.join(together, ["tag", "similar_tag"], "left").fillna({"shared_posts": 0})
-        return materialize(listed.select(*alike.columns, "shared_posts"), "similar-tags")
+        return materialize(listed, "similar-tags")

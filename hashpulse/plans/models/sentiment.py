@@ -94,9 +94,8 @@ class SentimentModel:
 def train_sentiment_model(spark: SparkSession, data_dir: str, model_dir: str) -> SentimentModel:
     """Learn from the rated posts before the last 30 minutes and save the model in a new folder."""
     posts = read_table(spark, data_dir, "posts")
-    labelled = posts.join(read_table(spark, data_dir, "post_labels"), "post_id")
-    rated = first_deliveries(labelled.where(F.col("ts") < time_cut(posts)), "text", "sentiment")
-    model = SentimentModel.train(rated)
+    past = first_deliveries(posts.where(F.col("ts") < time_cut(posts)), "text")
+    model = SentimentModel.train(past.join(read_table(spark, data_dir, "post_labels"), "post_id"))
     model.save(model_dir)
     return model
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashpulse.operators.deliveries import post_tag_uses
+from hashpulse.operators.skew import salted_join
 from hashpulse.sources.tables import read_table
 from hashpulse.storage.scratch import materialize
 
@@ -18,7 +19,7 @@ ATTEMPTS = 10
 
 def usage_profiles(uses: DataFrame, min_uses: int) -> DataFrame:
     """Per tag, ``n`` and its ``profile``: the shares of ``n`` in ten equal slices of its life."""
-    timed = uses.select("tag", F.unix_micros("ts").alias("at"))
+    timed = uses.select("tag", "post_id", F.unix_micros("ts").alias("at"))
     lives = (
         timed.groupBy("tag")
         .agg(F.count("*").alias("n"), F.min("at").alias("first"), F.max("at").alias("last"))
@@ -26,7 +27,8 @@ def usage_profiles(uses: DataFrame, min_uses: int) -> DataFrame:
     )
     place = F.least(F.expr(f"(at - first) * {SLICES} div (last - first)"), F.lit(SLICES - 1))
     shares = [F.count_if(place == index) / F.col("n") for index in range(SLICES)]
-    return timed.join(lives, "tag").groupBy("tag", "n").agg(F.array(*shares).alias("profile"))
+    in_life = salted_join(timed, lives, ["tag"], size="n", spread_by="post_id")
+    return in_life.groupBy("tag", "n").agg(F.array(*shares).alias("profile"))
 
 
 def assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
@@ -37,8 +39,9 @@ def assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
     if k < 2:
         return profiles.withColumn("cluster", F.lit(0))
     # Now and then k-means leaves a cluster empty, and another start is needed.
+    k_means = KMeans(k=k, maxIter=100, weightCol="count", predictionCol="cluster")
     for seed in range(ATTEMPTS):
-        model = KMeans(k=k, seed=seed, maxIter=100, weightCol="count", predictionCol="cluster").fit(shapes)
+        model = k_means.setSeed(seed).fit(shapes)
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             return model.transform(profiles.withColumn("features", features)).drop("features")
     raise RuntimeError(f"k-means found no {k} clusters in {ATTEMPTS} attempts")
@@ -53,4 +56,6 @@ def tag_shape_clusters(
     shares = [F.col("profile")[index] for index in range(SLICES)]
     means = tags.groupBy("cluster").agg(F.array(*map(F.avg, shares)).alias("mean"))
     squares = [(share - F.col("mean")[index]) ** 2 for index, share in enumerate(shares)]
-    return tags.join(means, "cluster").select("tag", "n", "cluster", F.sqrt(reduce(add, squares)).alias("distance"))
+    distance = F.sqrt(reduce(add, squares)).alias("distance")
+    # The means are one short row per cluster.
+    return tags.join(F.broadcast(means), "cluster").select("tag", "n", "cluster", distance)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashpulse.functions.text import distinct_words, without_tokens
-from hashpulse.operators.deliveries import each_tag, tagged_posts
+from hashpulse.operators.deliveries import each_tag, first_deliveries, tagged_posts
 from hashpulse.operators.ranking import by_count, first_rows
 from hashpulse.plans.models.holdout import time_cut
 from hashpulse.sources.tables import read_table
@@ -51,12 +51,14 @@ def suggest_tags(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame
     """Three tags for each post of the last 30 minutes, from its text without its own tags."""
     deliveries = read_table(spark, data_dir, "posts")
     words = F.array_append(distinct_words(without_tokens("text", NUMBER_SIGNS)), ANY_TEXT)
-    posts = tagged_posts(deliveries, words.alias("words"))
     held_out = F.col("ts") >= time_cut(deliveries)
+    past = tagged_posts(deliveries.where(~held_out), words.alias("words"))
+    # Stored, the model has a known size, and Spark broadcasts it as long as it is small.
+    votes = materialize(learn_votes(past, k), "tag-votes")
     scores = (
-        posts.where(held_out)
+        first_deliveries(deliveries, F.when(held_out, words).alias("words"))
         .select("post_id", F.explode("words").alias("word"))
-        .join(learn_votes(posts.where(~held_out), k), "word")
+        .join(votes, "word")
         .groupBy("post_id", "tag")
         .agg(F.sum("vote").alias("votes"))
     )

@@ -1,6 +1,6 @@
 """How copies distort the counts: those that the producer makes, and those delivered twice."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hashpulse.functions.periods import MINUTE, period_start, seconds_between
@@ -8,6 +8,7 @@ from hashpulse.functions.text import hashtags, length_or_zero
 from hashpulse.operators.deliveries import delivered_tag_uses, distinct_records, each_tag
 from hashpulse.operators.offsets import RECORD
 from hashpulse.operators.ranking import SortedRows, by_count, first_rows
+from hashpulse.operators.skew import salted_join
 from hashpulse.sources.tables import read_table
 from hashpulse.storage.scratch import Scratch, materialize
 
@@ -70,18 +71,21 @@ def redelivery_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     by_delivered, by_once = (
         first_rows(counts, ["minute_start"], by_count(count)) for count in ("n_delivered", "n_once")
     )
-    listed = by_delivered.union(by_once).drop("rank").distinct()
+    sizes = counts.groupBy("minute_start").agg(F.count("*").alias("minute_tags"))
+    listed = materialize(
+        by_delivered.union(by_once).drop("rank").distinct().join(sizes, "minute_start"), "listed"
+    )
 
     # A minute lists at most 20 tags. Their ranks come from counting the tags ahead of them, so the
     # others are never sorted.
-    def rank(count: str):
+    def rank(count: str) -> Column:
         other = F.col("other")
         tied = (other[count] == F.col(count)) & (other["tag"] <= F.col("tag"))
         return F.count_if((other[count] > F.col(count)) | tied)
 
     others = counts.select("minute_start", F.struct("tag", "n_delivered", "n_once").alias("other"))
     return (
-        others.join(listed, "minute_start")
-        .groupBy(listed.columns)
+        salted_join(others, listed, ["minute_start"], size="minute_tags", spread_by="other.tag")
+        .groupBy(counts.columns)
         .agg(rank("n_delivered").alias("rank_delivered"), rank("n_once").alias("rank_once"))
     )

@@ -6,7 +6,7 @@ posts through that job, into a folder of topics, and returns what was published.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashpulse.functions.text import length_or_zero
@@ -26,7 +26,7 @@ from hashpulse.streaming.reports import add_reports
 PUBLISH_INTERVAL = 2
 
 
-def _with_entities(posts: DataFrame, *columns: str) -> DataFrame:
+def _with_entities(posts: DataFrame, *columns: Column | str) -> DataFrame:
     listed = posts.where(length_or_zero("hashtag_entities") > 0)
     return listed.select("post_id", "ts", *columns)
 
@@ -38,10 +38,13 @@ def _new_topics(replay: Replay) -> TopicFolder:
 def fan_out(posts: DataFrame, first_key: int, scratch: Scratch) -> tuple[DataFrame, int]:
     """One record per hashtag entity, keyed in order of arrival, and the next free key.
 
-    Posts are numbered before they are copied, so each text is shuffled only once.
+    Posts are numbered first and copied last, so no copy is ever shuffled.
     """
-    sized = posts.select("post_id", "ts", "text", length_or_zero("hashtag_entities").alias("copies"))
-    ordered = SortedRows(sized.where(F.col("copies") > 0), ["ts", "post_id"], scratch)
+    sized = _with_entities(posts, "text", length_or_zero("hashtag_entities").alias("copies"))
+    # Sorting samples its input first, so storing it saves filtering it twice. The extra number
+    # lets a flood of equal deliveries spread over several ranges.
+    stored = scratch.store(sized.withColumn("delivery", F.monotonically_increasing_id()))
+    ordered = SortedRows(stored, ["ts", "post_id", "delivery"], scratch)
     so_far, total = ordered.running_sum("copies")
     keys = F.sequence(F.col("after") - F.col("copies"), F.col("after") - 1)
     records = (
@@ -63,8 +66,7 @@ def producer_job(
     def publish(batch: DataFrame, batch_id: int) -> None:
         (first_key,) = counter.received_by(batch_id).first() or (0,)
         with Scratch(job.spark, "keys") as scratch:
-            # Sorting samples its input first; storing the batch saves filtering it twice.
-            records, next_key = fan_out(scratch.store(batch), first_key, scratch)
+            records, next_key = fan_out(batch, first_key, scratch)
             log.publish(records.withColumn("topic", F.lit(topic)), batch_id)
         counter.write(job.spark.range(next_key, next_key + 1, numPartitions=1), batch_id)
 

@@ -88,19 +88,14 @@ def publish_provisional(counts: DataFrame, table: HourlyTable) -> None:
 
 def restate(counts: DataFrame, table: HourlyTable) -> None:
     """Replace the whole report of every minute that got late posts, and leave the others."""
-    late = counts.where(F.col("n") > F.col("on_time_n")).select("minute_start").distinct()
-    restated = counts.join(late, "minute_start", "left_semi")
-    provisional = first_rows(
-        restated.where(F.col("on_time_n") > 0),
-        ["minute_start"],
-        by_count("on_time_n"),
-        rank="provisional_rank",
-    )
-    final = first_rows(restated, ["minute_start"], by_count()).join(
-        provisional.select("minute_start", "tag", "provisional_rank"), ["minute_start", "tag"], "left"
-    )
-    hour = hour_label("minute_start")
-    table.replace_rows(["minute_start"], late.withColumn("hour", hour), final.withColumn("hour", hour))
+    minute = ["minute_start"]
+    late = counts.where(F.col("n") > F.col("on_time_n")).select(minute).distinct()
+    late = late.withColumn("hour", hour_label("minute_start"))
+    on_time = counts.where(F.col("on_time_n") > 0)
+    provisional = first_rows(on_time, minute, by_count("on_time_n"), rank="provisional_rank")
+    # Ranking comes before the joins, so that they never see all the tags of a minute.
+    final = first_rows(counts, minute, by_count()).join(late, minute)
+    table.replace_rows(minute, stale=late, fresh=final.join(provisional, counts.columns, "left"))
 
 
 def restate_late_minutes(

@@ -7,7 +7,7 @@ from hashpulse.functions.periods import hour_label
 from hashpulse.operators.deliveries import first_deliveries
 from hashpulse.operators.feed_lines import has_post, parse_lines
 from hashpulse.sources.tables import read_table
-from hashpulse.storage.hourly import HourlyTable
+from hashpulse.storage.hourly import HourlyTable, hours_in
 from hashpulse.storage.scratch import Scratch
 
 ARCHIVE_COLUMNS = ["post_id", "first_ts", "last_ts", "origin", "text"]
@@ -66,8 +66,9 @@ class PostArchive:
             F.col("last_ts").alias("stored_last"),
         )
         earlier, later = F.col("first") < F.col("stored_first"), F.col("last_ts") > F.col("stored_last")
+        known = stored.join(deliveries.select("post_id").distinct(), "post_id", "left_semi")
         changed = (
-            incoming.join(stored.join(deliveries, "post_id", "left_semi"), "post_id", "left")
+            incoming.join(known, "post_id", "left")
             .where(F.col("hour").isNull() | earlier | later)
             .select(
                 "post_id",
@@ -117,6 +118,22 @@ class PostStore:
 
     def apply(self, notices: DataFrame) -> None:
         """Delete and scrub posts. Only hours with something left to change are rewritten."""
+        with Scratch(self.spark, "removals") as scratch:
+            affected = scratch.store(self._affected_by(notices))
+            if not (hours := hours_in(affected)):
+                return
+            untouched = F.col("stays").isNull()
+            remaining = (
+                self.table.read(hours)
+                .join(affected.drop("hour"), "post_id", "left")
+                .where(untouched | F.col("stays"))
+                .withColumns({name: F.when(untouched, F.col(name)) for name in ("lat", "lon")})
+                .withColumn("scrubbed", F.col("scrubbed") | ~untouched)
+            )
+            self.table.replace_hours(remaining, hours)
+
+    def _affected_by(self, notices: DataFrame) -> DataFrame:
+        """The posts still to be changed, and whether each ``stays``. No text is read for this."""
         deletions = (
             notices.where(F.col("kind") == "delete")
             .select("post_id", F.lit(True).alias("deleted"))
@@ -128,19 +145,13 @@ class PostStore:
             .agg(F.max("post_id").alias("scrub_up_to"))
         )
         to_scrub = (F.col("post_id") <= F.col("scrub_up_to")) & ~F.col("scrubbed")
-        affected = (
+        return (
             self.table.read()
             .join(scrubs, "user_id", "left")
             .join(deletions, "post_id", "left")
             .where(F.col("deleted") | to_scrub)
+            .select("post_id", "hour", F.col("deleted").isNull().alias("stays"))
         )
-        unknown = F.lit(None).cast("double")
-        with Scratch(self.spark, "removals") as scratch:
-            affected = scratch.store(
-                affected.withColumns({"lat": unknown, "lon": unknown, "scrubbed": F.lit(True)})
-            )
-            remaining = affected.where(F.col("deleted").isNull())
-            self.table.replace_rows(["post_id"], stale=affected, fresh=remaining)
 
 
 def apply_removal_notices(

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where that costs the following step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Each shuffled pane turns into many rows, so even a small partition is worth its own task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A micro-batch needs more generated classes than the default cache holds. With room for them,
     # and one class loader for all queries, they are compiled once instead of in every batch.
     "spark.sql.codegen.cache.maxEntries": "4000",

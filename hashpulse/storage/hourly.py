@@ -31,8 +31,10 @@ class HourlyTable:
     def hours(self) -> list[str]:
         return sorted(files.partition_values(self.spark, self.path, "hour"))
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+    def read(self, hours: Sequence[str] | None = None) -> DataFrame:
+        """The rows of some hours, by default of all."""
+        rows = self.spark.read.schema(self.schema).parquet(self.path)
+        return rows if hours is None else rows.where(F.col("hour").isin(list(hours)))
 
     def append(self, rows: DataFrame) -> None:
         self._by_hour(rows).write.mode("append").partitionBy("hour").parquet(self.path)
@@ -55,8 +57,7 @@ class HourlyTable:
         """
         hours = hours_in(stale)
         if hours:
-            stored = self.read().where(F.col("hour").isin(hours))
-            kept = stored.join(stale.select(*keys), list(keys), "left_anti")
+            kept = self.read(hours).join(stale.select(*keys), list(keys), "left_anti")
             self.replace_hours(kept.unionByName(fresh.select(self.schema.names)), hours)
 
     def _file_names(self, hour: str) -> list[str]:

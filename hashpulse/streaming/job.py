@@ -2,9 +2,11 @@
 
 import threading
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -35,6 +37,14 @@ def wall_clock(spark: SparkSession) -> DataFrame:
     return ticks.select(F.current_timestamp().alias("ts"))
 
 
+def side_by_side(spark: SparkSession, writers: Sequence[Callable], *arguments) -> None:
+    """Call independent writers at once. Stopping the calling query cancels their work too."""
+    targets = [inheritable_thread_target(spark)(write) for write in writers]
+    with ThreadPoolExecutor(len(targets)) as pool:
+        for written in [pool.submit(target, *arguments) for target in targets]:
+            written.result()
+
+
 @dataclass(frozen=True)
 class JobSetup:
     """How a job is deployed.

@@ -13,9 +13,9 @@ from hashpulse.operators.rendering import (
     report_text,
     sample_batches,
 )
-from hashpulse.operators.windows import Windows, all_windows, spans_ending_in, top_tags
+from hashpulse.operators.windows import Windows, all_windows, reports_ending_in
 from hashpulse.storage.batches import BatchTable, no_rows
-from hashpulse.streaming.job import StreamJob
+from hashpulse.streaming.job import StreamJob, side_by_side
 from hashpulse.streaming.panes import on_final_windows
 
 
@@ -50,8 +50,7 @@ def add_reports(
         received = job.output("received", "batch_end timestamp, n bigint, line string", table_kind)
 
     def write_reports(held: DataFrame, ends: range, batch_id: int) -> None:
-        spans = spans_ending_in(held, windows, ends, by, ["n", *shares])
-        top = reports.write(top_tags(spans, windows.slide, by, shares), batch_id)
+        top = reports.write(reports_ending_in(held, windows, ends, by, shares), batch_id)
         even_if_empty = None if by else all_windows(job.spark, ends, windows)
         paragraphs = report_text(render_reports(top, even_if_empty, by), by)
         text.write(paragraphs, batch_id)
@@ -65,11 +64,11 @@ def add_reports(
         if job.setup.echo:
             _print_first(written, [F.desc("batch_end")], "line", 1)
 
+    writers = [write_reports, write_received] if received_wording else [write_reports]
+
     def write(held: DataFrame, ends: range, batch_id: int) -> None:
         if ends:
-            write_reports(held, ends, batch_id)
-            if received_wording:
-                write_received(held, ends, batch_id)
+            side_by_side(job.spark, writers, held, ends, batch_id)
 
     on_final_windows(job, "reports", panes, windows, write)
 

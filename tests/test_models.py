@@ -7,8 +7,9 @@ from statistics import mean
 import numpy as np
 import pytest
 
+from hashpulse.operators.nearest import nearest_tags
 from hashpulse.plans.models.forecasts import forecast_tag_counts, predict_top_ten_entry
-from hashpulse.plans.models.likeness import DIMENSIONS, nearest_tags, similar_tags
+from hashpulse.plans.models.likeness import DIMENSIONS, similar_tags
 from hashpulse.plans.models.sentiment import post_sentiment
 from hashpulse.plans.models.shapes import tag_shape_clusters
 from hashpulse.plans.models.suggestions import suggest_tags
@@ -213,6 +214,18 @@ def test_nearest_tags_are_exact(spark):
     )
 
 
+def test_near_tags_are_found_across_blocks_even_in_a_crowd(spark):
+    rng = np.random.default_rng(2)
+    themes = rng.normal(size=(250, DIMENSIONS)).repeat(4, axis=0)
+    matrix = np.vstack([themes + 0.3 * rng.normal(size=themes.shape), np.ones((500, DIMENSIONS))])
+    theme_of = {f"t{row}": min(row // 4, 250) for row in range(len(matrix))}
+    vectors = spark.createDataFrame(zip(theme_of, matrix.tolist()), "tag string, vector array<float>")
+    rows = rows_of(nearest_tags(vectors, k=3, block_size=100))
+    right = sum(theme_of[row.tag] == theme_of[row.similar_tag] for row in rows)
+    assert len(rows) == len({(row.tag, row.similar_tag) for row in rows}) == 3 * len(matrix)
+    assert right >= 0.98 * len(rows)
+
+
 @ON_TABLES
 @pytest.mark.parametrize("name", ["similar_tags"])
 def test_look_alikes_show_their_shared_posts(result, data_dir):

@@ -6,11 +6,13 @@ from itertools import accumulate, combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hashpulse.operators.cooccurrence import repeated_pairs, tag_sets
 from hashpulse.operators.graphs import connected_components, find_roots
 from hashpulse.operators.ranking import SortedRows, rank_within
 from hashpulse.operators.runs import number_runs
+from hashpulse.operators.skew import salted_join
 from hashpulse.plans.network.groups import tag_communities
 from hashpulse.sources.tables import read_table
 from hashpulse.storage.scratch import Scratch
@@ -51,6 +53,18 @@ def test_a_dominant_group_is_ranked_across_tasks(spark, scratch, many_tasks):
     assert_same_rows(rank_within(table, ["key"], ["value"], scratch), expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, many_tasks, how):
+    keys = ["hot"] * 400 + ["cold", "cold", "unknown", None]
+    rows = spark.createDataFrame(enumerate(keys), "id bigint, key string")
+    facts = [("hot", 400, "x"), ("hot", 400, "y"), ("cold", 2, "z"), ("unused", 90, "z")]
+    facts = spark.createDataFrame(facts, "key string, n bigint, fact string")
+    joined = salted_join(rows, facts, ["key"], "n", "id", how, rows_per_salt=10)
+    assert_same_rows(joined, rows.join(facts, "key", how))
+    per_task = Counter(row[0] for row in rows_of(joined.select(F.spark_partition_id(), "*")))
+    assert max(per_task.values()) < 500
+
+
 @pytest.mark.parametrize("block_size", [1, 7, 10_000])
 def test_runs_do_not_depend_on_the_block_size(spark, block_size):
     places = sorted(random.Random(2).sample(range(-100, 100), 150))
