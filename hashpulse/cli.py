@@ -37,11 +37,11 @@ def _setting(text: str) -> tuple[str, str]:
 # How parameters are written as options, where the type of the default value doesn't tell.
 OPTIONS = {
     **{name: {"metavar": "DIR", "help": f"landing folder of {name}"} for name in STREAM_INPUTS},
-    **{name: {"metavar": "PATH", "help": f"a {table} table"} for name, table in TABLE_INPUTS.items()},
+    **{name: {"metavar": "PATH", "help": f"a {kind} table"} for name, kind in TABLE_INPUTS.items()},
     "log": LOG_ADDRESS,
     "messages": LOG_ADDRESS,
     "topics": {"metavar": "A,B", "help": "topics to read as one input"},
-    "keywords": {"nargs": "+", "metavar": "PHRASE", "help": "keep posts with all words of a phrase"},
+    "keywords": {"nargs": "+", "metavar": "PHRASE", "help": "a post needs all words of one"},
     "parallelism": {"type": int, "help": "least number of tasks that read"},
     "windows": {"type": _windows, "metavar": "60,10/2", "help": "lengths and slide in seconds"},
     "hours": {"nargs": 2, "metavar": ("FIRST", "LAST"), "help": "UTC hours like 2024-03-14T22"},
@@ -91,6 +91,7 @@ def _job_options() -> ArgumentParser:
     add("--checkpoint", required=True, metavar="DIR", help="the job resumes from it if it exists")
     add("--lateness", type=int, default=JobSetup.lateness, help="seconds to wait for late records")
     add("--state-partitions", type=int, help="fixed at the first start")
+    add("--forget-after", type=int, metavar="SECONDS", help="stop looking out for a redelivery")
     add("--format", choices=["parquet", "orc", "json"], default="parquet", help="of landing files")
     add("--files-per-batch", type=int, help="spread a backlog of files over micro-batches")
     add("--echo", action="store_true", help="also print each batch's newest report")
@@ -137,6 +138,7 @@ def _run_job(spark: SparkSession, options: Namespace) -> None:
             lateness=options.lateness,
             clock=wall_clock(spark) if options.tick else None,
             state_partitions=options.state_partitions,
+            forget_after=options.forget_after,
             echo=options.echo,
         )
         job = options.function(setup, **_arguments(spark, options))

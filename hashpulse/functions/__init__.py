@@ -1 +1 @@
-"""Column expressions: text, time periods and raw feed lines."""
+"""Column expressions: what counts as a tag or a word, and periods of time."""

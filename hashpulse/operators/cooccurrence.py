@@ -65,8 +65,10 @@ def repeated_pairs(sets: DataFrame, scratch: Scratch, tile: int = TILE) -> DataF
     post with thousands of tags then makes no pairs at all, and the counts are still exact.
     """
     by_width = F.struct(F.size("tags").alias("size"), "set_id").alias("set")
-    wide = scratch.store(each_tag(sets.where(F.size("tags") > tile).select(by_width, "posts", "tags")))
-    widest = scratch.store(wide.where(F.col("posts") == 1).groupBy("tag").agg(F.max("set").alias("set")))
+    wide_sets = sets.where(F.size("tags") > tile).select(by_width, "posts", "tags")
+    wide = scratch.store(each_tag(wide_sets))
+    lone = wide.where(F.col("posts") == 1)
+    widest = scratch.store(lone.groupBy("tag").agg(F.max("set").alias("set")))
     found = (
         narrow_pairs(sets, tile)
         .select("a", "b", "posts")

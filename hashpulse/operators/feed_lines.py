@@ -47,7 +47,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     hashtags = F.try_variant_get(value, HASHTAGS_MEMBER, "array<variant>")
     entities = F.array_compact(F.transform(hashtags, lambda tag: _member(tag, "$.text", "STRING")))
     members = {column: _member(value, *member) for column, member in POST_MEMBERS.items()}
-    notice = F.coalesce(*[F.try_variant_get(value, f"$.{name}", "variant") for name in NOTICE_MEMBERS])
+    notice = F.coalesce(
+        *[F.try_variant_get(value, f"$.{name}", "variant") for name in NOTICE_MEMBERS]
+    )
     verdict = (
         F.when(line.isNull() | line.rlike(r"\A\s*\z"), "blank")
         .when(value.isNull(), "malformed")
@@ -55,7 +57,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(has_post(), "post")
         .otherwise("invalid")
     )
-    created_at = F.when(F.col("created_at").rlike(INSTANT), F.col("created_at").try_cast("timestamp"))
+    created_at = F.when(
+        F.col("created_at").rlike(INSTANT), F.col("created_at").try_cast("timestamp")
+    )
     return (
         lines.withColumn("value", _whole_object(line))
         .withColumns({**members, "hashtag_entities": entities})

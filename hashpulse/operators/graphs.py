@@ -47,7 +47,8 @@ def find_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
 def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their roots, where they have one."""
     mapping = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
-    return rows.join(mapping, column, "left").withColumn(column, F.coalesce("_root", column)).select(rows.columns)
+    mapped = rows.join(mapping, column, "left")
+    return mapped.withColumn(column, F.coalesce("_root", column)).select(rows.columns)
 
 
 def _final_roots(merges: Sequence[DataFrame], nodes: DataFrame) -> DataFrame:
@@ -99,12 +100,13 @@ def _best_communities(edges: DataFrame, labels: DataFrame, chance: float) -> Dat
     """Move each node to the neighbouring community that raises modularity most, if any does."""
     sizes = labels.groupBy(F.col("root").alias("choice")).agg(F.sum("volume").alias("size"))
     neighbours = labels.select(F.col("node").alias("b"), F.col("root").alias("choice"))
-    ties = edges.where(F.col("a") != F.col("b")).join(neighbours, "b").select("a", "choice", "weight")
+    ties = edges.where(F.col("a") != F.col("b")).join(neighbours, "b")
     stays = F.col("choice") == F.col("root")
     others = F.col("size") - F.when(stays, F.col("volume")).otherwise(0)
     gain = F.col("weight") - chance * F.col("volume") * others
     return (
-        ties.union(labels.select("node", "root", F.lit(0)))
+        ties.select("a", "choice", "weight")
+        .union(labels.select("node", "root", F.lit(0)))
         .groupBy(F.col("a").alias("node"), "choice")
         .agg(F.sum("weight").alias("weight"))
         .join(labels, "node")

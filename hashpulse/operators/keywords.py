@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashpulse.functions.text import WORD, distinct_words, words
@@ -44,7 +44,7 @@ def keep_tracked(rows: DataFrame, keywords: Sequence[str | None], text: str = "t
     longer = [phrase for phrase in phrases if len(phrase) > 1]
     known = sorted({word for phrase in phrases for word in phrase})
 
-    def matches(found):
+    def matches(found: Column) -> Column:
         complete = F.exists(
             F.lit(longer).cast("array<array<string>>"),
             lambda phrase: F.forall(phrase, lambda word: F.array_contains(found, word)),

@@ -27,7 +27,8 @@ def render_reports(
     lie in one partition, in order of time.
     """
     if windows is not None:
-        reports = reports.unionByName(windows.withColumn("total", F.lit(0)), allowMissingColumns=True)
+        blanks = windows.withColumn("total", F.lit(0))
+        reports = reports.unionByName(blanks, allowMissingColumns=True)
     line = F.struct("rank", F.format_string(TAG_LINE, "tag", "n").alias("line"))
     tag_lines = F.sort_array(F.collect_list(F.when(F.col("rank").isNotNull(), line)))["line"]
     heading = F.format_string(HEADING, "window_seconds", F.max("total"))

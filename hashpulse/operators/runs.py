@@ -27,7 +27,8 @@ def number_runs(
     fields = [position, *(name for name in rows.columns if name not in (*by, position))]
     in_block = Window.partitionBy(*block).orderBy(position)
     local = (
-        rows.withColumns({"_block": floor_to(F.col(position), block_size), "_row": F.struct(*fields)})
+        rows.withColumn("_block", floor_to(F.col(position), block_size))
+        .withColumn("_row", F.struct(*fields))
         .withColumn("previous", F.lag("_row").over(in_block))
         .withColumn("_breaks", F.count_if(breaks(F.col("previous"), F.col("_row"))).over(in_block))
     )

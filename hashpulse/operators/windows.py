@@ -75,13 +75,14 @@ def pane_reach(panes: DataFrame, windows: Windows, keys: Sequence[str] = ("tag",
 
 
 def add_spans(spans: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Add up each key's overlapping spans into disjoint ones where the first measure is positive."""
+    """Add up each key's overlapping spans into disjoint ones with a positive first measure."""
 
-    def change(border: str, sign: int):
+    def change(border: str, sign: int) -> Column:
         steps = [(F.col(measure) * sign).alias(measure) for measure in measures]
         return F.struct(F.col(border).alias("since"), *steps)
 
-    changes = spans.select(*keys, "block", F.inline(F.array(change("since", 1), change("until", -1))))
+    up_and_down = F.array(change("since", 1), change("until", -1))
+    changes = spans.select(*keys, "block", F.inline(up_and_down))
     in_time = Window.partitionBy(*keys, "block").orderBy("since")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     levels = changes.select(
@@ -212,7 +213,8 @@ def streak(slide: int) -> Column:
 
 def ends_covering(rows: DataFrame, seconds: int) -> range:
     """The ends of all periods from that of the least ``ts`` to that of the greatest."""
-    first, last = rows.agg(end_second(F.min("ts"), seconds), end_second(F.max("ts"), seconds)).first()
+    extremes = F.min("ts"), F.max("ts")
+    first, last = rows.agg(*[end_second(extreme, seconds) for extreme in extremes]).first()
     return range(0, 0, seconds) if first is None else range(first, last + seconds, seconds)
 
 

@@ -28,10 +28,13 @@ def land_feed_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     return lines.sparkSession.read.schema(landed.schema).parquet(output_dir)
 
 
-def ingest_feed_lines(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def ingest_feed_lines(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Every raw line's verdict and, for a valid post, its members."""
     lines = read_table(spark, data_dir, "feed_lines")
-    return land_feed_lines(lines, output_dir or Scratch(spark, "lines").path).drop("raw_line", "table")
+    landed = land_feed_lines(lines, output_dir or Scratch(spark, "lines").path)
+    return landed.drop("raw_line", "table")
 
 
 def decode_event_bodies(spark: SparkSession, data_dir: str) -> DataFrame:

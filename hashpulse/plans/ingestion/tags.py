@@ -9,7 +9,9 @@ from hashpulse.sources.tables import read_table
 from hashpulse.storage.scratch import store_result
 
 
-def tag_occurrences(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def tag_occurrences(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """The stored table of every tag in every delivery, with its place among the text's tokens."""
     pieces = F.posexplode(tokens("text")).alias("token_no", "tag")
     occurrences = (
@@ -28,12 +30,14 @@ def extract_hashtag_entities(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("hashtag_entities", entities_in("text")).alias("entities"),
         F.col("hashtag_entities").isNotNull().alias("supplied"),
     )
-    return posts.select("post_id", F.posexplode("entities").alias("entity_no", "entity"), "supplied")
+    entities = F.posexplode("entities").alias("entity_no", "entity")
+    return posts.select("post_id", entities, "supplied")
 
 
 def entity_token_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags on which cutting at spaces disagrees with the service's entities, and how often."""
-    as_tags = F.transform(F.array_compact("hashtag_entities"), lambda name: F.concat(F.lit("#"), name))
+    names = F.array_compact("hashtag_entities")
+    as_tags = F.transform(names, lambda name: F.concat(F.lit("#"), name))
     posts = first_deliveries(
         read_table(spark, data_dir, "posts"),
         F.coalesce(hashtags("text"), F.array()).alias("tokens"),

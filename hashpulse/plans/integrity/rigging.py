@@ -49,15 +49,15 @@ def quick_deletions_job(
     """
     job = StreamJob(posts.sparkSession, setup, interval=5)
     n_tags = length_or_zero(hashtags("text")).alias("n_tags")
-    with_tags = first_posts(
-        job, posts.select("post_id", "ts", "user_id", n_tags), lambda new: new.where(F.col("n_tags") > 0)
-    )
+    deliveries = posts.select("post_id", "ts", "user_id", n_tags)
+    with_tags = first_posts(job, deliveries, lambda new: new.where(F.col("n_tags") > 0))
     deletions = notices.where((F.col("kind") == "delete") & F.col("post_id").isNotNull())
     deletions = deletions.select("notice_id", F.col("post_id").alias("deleted_id"), "ts")
 
     posted_at = F.col("posted_at")
     in_time = F.col("deleted_at").between(
-        posted_at - F.expr(f"INTERVAL {before} SECONDS"), posted_at + F.expr(f"INTERVAL {after} SECONDS")
+        posted_at - F.expr(f"INTERVAL {before} SECONDS"),
+        posted_at + F.expr(f"INTERVAL {after} SECONDS"),
     )
     wait = f"{setup.lateness} seconds"
     matches = (

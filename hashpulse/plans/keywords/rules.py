@@ -13,20 +13,25 @@ from hashpulse.sources.tables import read_table
 def tracked_posts(spark: SparkSession, data_dir: str, *, topic: str = "trends") -> DataFrame:
     """The deliveries that a topic's keyword list lets through, to preview what a job will see."""
     keywords = keyword_list(read_table(spark, data_dir, "track_rules"), topic)
-    return keep_tracked(read_table(spark, data_dir, "posts"), keywords).select("post_id", "ts", "text")
+    posts = read_table(spark, data_dir, "posts")
+    return keep_tracked(posts.select("post_id", "ts", "text"), keywords)
 
 
 def keyword_rule_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rule: the posts it matches, those only it brings to its topic, and their records."""
     rules = read_table(spark, data_dir, "track_rules")
     posts = first_deliveries(
-        read_table(spark, data_dir, "posts"), "text", length_or_zero("hashtag_entities").alias("copies")
+        read_table(spark, data_dir, "posts"),
+        "text",
+        length_or_zero("hashtag_entities").alias("copies"),
     )
     yields = (
         match_rules(posts, rules)
         .groupBy("post_id", "copies", "topic")
         .agg(F.collect_list("rule_id").alias("rules"))
-        .select(F.explode("rules").alias("rule_id"), (F.size("rules") == 1).alias("alone"), "copies")
+        .select(
+            F.explode("rules").alias("rule_id"), (F.size("rules") == 1).alias("alone"), "copies"
+        )
         .groupBy("rule_id")
         .agg(
             F.count("*").alias("matched"),

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hashpulse.functions.periods import MINUTE, end_second, period_start
@@ -36,8 +36,9 @@ def minute_history(posts: DataFrame) -> DataFrame:
     )
     top = first_rows(counts, ["second"], by_count())
 
-    def minutes(first: int, last: int):
-        return Window.partitionBy("tag").orderBy("second").rangeBetween(first * MINUTE, last * MINUTE)
+    def minutes(first: int, last: int) -> WindowSpec:
+        in_time = Window.partitionBy("tag").orderBy("second")
+        return in_time.rangeBetween(first * MINUTE, last * MINUTE)
 
     def uses(first: int, last: int) -> Column:
         return F.coalesce(F.sum("n").over(minutes(first, last)), F.lit(0))
@@ -61,7 +62,9 @@ def _vector(features: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*[feature.cast("double") for feature in features]))
 
 
-def _linear(model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]) -> Column:
+def _linear(
+    model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]
+) -> Column:
     """A model's weighted sum as a plain expression, so that scoring builds no vectors."""
     terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features))
     return sum(terms, F.lit(model.intercept))
@@ -80,7 +83,9 @@ def forecast_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     if past.where(F.col("actual_n") > 0).isEmpty():
         forecast = F.col("previous_n").cast("double")
     else:
-        examples = past.withColumns({"features": _vector(features), "weight": 1 / F.col("previous_n")})
+        examples = past.withColumns(
+            {"features": _vector(features), "weight": 1 / F.col("previous_n")}
+        )
         regression = LinearRegression(labelCol="actual_n", weightCol="weight", fitIntercept=False)
         forecast = F.greatest(_linear(regression.fit(examples), features), F.lit(0.0))
     return leaders.where("held_out").select(
@@ -105,7 +110,8 @@ def predict_top_ten_entry(spark: SparkSession, data_dir: str) -> DataFrame:
         odds = F.col("previous_n") / REPORT_SIZE
     else:
         regression = LogisticRegression(weightCol="count", regParam=1e-5, maxIter=30)
-        odds = F.exp(_linear(regression.fit(past.withColumn("features", _vector(features))), features))
+        model = regression.fit(past.withColumn("features", _vector(features)))
+        odds = F.exp(_linear(model, features))
     return outsiders.where("held_out").select(
         "minute_start", "tag", "previous_n", "entered", (1 - 1 / (1 + odds)).alias("probability")
     )

@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashpulse.functions.periods import MINUTE
@@ -31,8 +31,12 @@ MAX_TERMS = 50_000
 
 def _with_terms(rows: DataFrame) -> DataFrame:
     """Add ``terms``: a text's words and, to catch negation, its pairs of neighbouring words."""
-    pairs = F.transform("terms", lambda word, place: F.concat_ws(" ", word, F.get("terms", place + 1)))
-    return rows.withColumn("terms", words("text")).withColumn("terms", F.array_union("terms", pairs))
+
+    def with_next(word: Column, place: Column) -> Column:
+        return F.concat_ws(" ", word, F.get("words", place + 1))
+
+    terms = F.array_union("words", F.transform("words", with_next))
+    return rows.withColumn("words", words("text")).withColumn("terms", terms)
 
 
 def _telling_terms(examples: DataFrame) -> list[str]:
@@ -75,8 +79,9 @@ class SentimentModel:
                 ["", *_telling_terms(examples)], inputCol="terms", outputCol="features"
             )
             blanks = spark.range(len(SENTIMENTS), numPartitions=1).select("id", F.array())
-            bayes = NaiveBayes(rawPredictionCol="", probabilityCol="")
-            return cls(PipelineModel([vectorizer, bayes.fit(vectorizer.transform(examples.union(blanks)))]))
+            features = vectorizer.transform(examples.union(blanks))
+            bayes = NaiveBayes(rawPredictionCol="", probabilityCol="").fit(features)
+            return cls(PipelineModel([vectorizer, bayes]))
 
     @classmethod
     def load(cls, path: str) -> Self:
@@ -100,8 +105,10 @@ def train_sentiment_model(spark: SparkSession, data_dir: str, model_dir: str) ->
     return model
 
 
-def post_sentiment(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
-    """Every post's predicted sentiment, and whether it came too late for the model to learn from."""
+def post_sentiment(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
+    """Every post's predicted sentiment, and whether it was held out from training."""
     model = train_sentiment_model(spark, data_dir, model_dir or Scratch(spark, "model").path)
     posts = read_table(spark, data_dir, "posts")
     scored = first_deliveries(model.score(posts), "predicted")
@@ -127,7 +134,9 @@ def mood_job(setup: JobSetup, posts: DataFrame, model_dir: str) -> StreamJob:
     # Texts without a tag don't show in the report, so they aren't shuffled or scored.
     text = F.when(F.col("text").contains("#"), F.col("text")).alias("text")
     scored = first_posts(job, posts.select("post_id", "ts", text), score)
-    job.step("reports", closed_panes(job.watermarked(scored), MINUTE, measures=["n", *moods]), report)
+    job.step(
+        "reports", closed_panes(job.watermarked(scored), MINUTE, measures=["n", *moods]), report
+    )
     return job
 
 

@@ -50,7 +50,7 @@ def assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
 def tag_shape_clusters(
     spark: SparkSession, data_dir: str, *, clusters: int = 4, min_uses: int = 10
 ) -> DataFrame:
-    """Each tag's group by the shape of its use over time, and its distance from the group's mean."""
+    """Each tag's group by the shape of its use over time, and how far it is from their mean."""
     uses = post_tag_uses(read_table(spark, data_dir, "posts"))
     tags = assign_clusters(materialize(usage_profiles(uses, min_uses), "profiles"), clusters)
     shares = [F.col("profile")[index] for index in range(SLICES)]

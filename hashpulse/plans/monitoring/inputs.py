@@ -31,7 +31,8 @@ def batch_input_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     series = []
     for source, (seconds, wording) in BATCHED_INPUTS.items():
         rows = read_table(spark, data_dir, source)
-        counts = rows.groupBy(period_end("ts", seconds).alias("batch_end")).agg(F.count("*").alias("n"))
+        batch_end = period_end("ts", seconds).alias("batch_end")
+        counts = rows.groupBy(batch_end).agg(F.count("*").alias("n"))
         lines = received_lines(counts, ends_covering(rows, seconds), wording)
         series.append(lines.select(F.lit(source).alias("source"), "*"))
     return reduce(DataFrame.union, series)
@@ -60,10 +61,11 @@ def feed_health_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("minute_start", F.greatest(rise, F.lit(0)).alias("missed"))
     )
     ends = ends_covering(posts.select("ts").union(notices.select("ts")), MINUTE)
+    first_arrivals = posts.groupBy("post_id").agg(F.min("ts").alias("ts"))
     facts = [
         instants(spark, range(ends.start - MINUTE, ends.stop - MINUTE, MINUTE), "minute_start"),
         posts.select(minute, F.lit(True).alias("delivery")),
-        posts.groupBy("post_id").agg(F.min("ts").alias("ts")).select(minute, F.lit(True).alias("new")),
+        first_arrivals.select(minute, F.lit(True).alias("new")),
         notices.select(minute, "kind", "percent_full"),
         limits,
     ]
@@ -83,13 +85,36 @@ def feed_health_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def event_health_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the collecting agent got wrong in each minute in which it delivered.
+
+    Events are ``empty`` without a body, ``damaged`` if it isn't valid UTF-8, and ``repeated`` if
+    the same body came before in that minute. The reports count repeats like any other event.
+    """
+    filled, text = F.octet_length("body") > 0, F.col("body").cast("string")
+
+    def total(condition: Column, number: Column) -> Column:
+        return F.sum(F.when(condition, number).otherwise(0))
+
+    return (
+        read_table(spark, data_dir, "flume_events")
+        .groupBy(period_start("ts", MINUTE).alias("minute_start"), "body")
+        .count()
+        .groupBy("minute_start")
+        .agg(
+            F.sum("count").alias("events"),
+            total(F.col("body").isNull() | ~filled, F.col("count")).alias("empty"),
+            total(~F.is_valid_utf8(text), F.col("count")).alias("damaged"),
+            total(filled, F.col("count") - 1).alias("repeated"),
+        )
+    )
+
+
 def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute by minute, how far the top tens of each two inputs agree."""
     texts = source_texts(*[read_table(spark, data_dir, source) for source in INPUTS])
-    uses = reduce(
-        DataFrame.union,
-        [delivered_tag_uses(rows, "text", F.lit(name).alias("source")) for name, rows in texts.items()],
-    )
+    named = [rows.withColumn("source", F.lit(name)) for name, rows in texts.items()]
+    uses = delivered_tag_uses(reduce(DataFrame.union, named), "text", "source")
     counts = uses.groupBy(period_start("ts", MINUTE).alias("minute_start"), "source", "tag").count()
     top = first_rows(counts, ["minute_start", "source"], by_count("count"))
 

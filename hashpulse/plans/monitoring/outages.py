@@ -26,7 +26,8 @@ def silence_job(
     job = StreamJob(signs.sparkSession, setup, CHECK_INTERVAL)
     alive = job.carry("alive", "source string, first_ts timestamp, last_ts timestamp")
     outages = job.output(
-        "outages", "source string, silent_from timestamp, resumed_at timestamp, silent_seconds double"
+        "outages",
+        "source string, silent_from timestamp, resumed_at timestamp, silent_seconds double",
     )
 
     def check(batch: DataFrame, batch_id: int) -> None:

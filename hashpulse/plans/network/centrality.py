@@ -32,7 +32,9 @@ def _chebyshev_steps(damping: float, tolerance: float) -> Iterator[float]:
         yield step
 
 
-def _next_scores(members: DataFrame, scores: DataFrame, base: float, damping: float, step: float) -> DataFrame:
+def _next_scores(
+    members: DataFrame, scores: DataFrame, base: float, damping: float, step: float
+) -> DataFrame:
     sent = F.col("score") / F.col("strength")
     from_others = F.sum(sent).over(Window.partitionBy("set_id")) - sent
     plain = base + damping * F.sum("received")
@@ -59,7 +61,7 @@ def tag_centrality(
         members = scratch.store(named.join(tags, "tag").select("set_id", "posts", "node"))
 
         even = 1 / max(tags.count(), 1)
-        scores = tags.select("node", "strength", F.lit(even).alias("score"), F.lit(even).alias("previous"))
+        scores = tags.drop("tag").withColumns({"score": F.lit(even), "previous": F.lit(even)})
         for done, step in enumerate(_chebyshev_steps(damping, tolerance)):
             if done and done % PASSES_PER_STORE == 0:
                 scores = scratch.store(scores)

@@ -1,4 +1,4 @@
-"""Groups of tags: stories held together by strong links, and themes that cover the whole network."""
+"""Groups of tags: stories held together by strong links, and themes that cover all tags."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ VOTE = 5_040
 
 
 def tag_components(spark: SparkSession, data_dir: str, *, one_post_in: int = 20) -> DataFrame:
-    """Stories: tags connected by links, where a link is two posts and 1/20 of the posts in common."""
+    """Stories: tags connected by links. Linked tags share two posts and 1/20 of their posts."""
     with Scratch(spark, "components") as scratch:
         pairs = pair_overlaps(tag_sets(read_table(spark, data_dir, "posts"), scratch), scratch)
         edges = scratch.store(pairs.where(F.col("shared") * one_post_in >= F.col("either")))
@@ -36,7 +36,8 @@ def _ties(sets: DataFrame) -> DataFrame:
     through_post = sets.where(F.size("tags") > TILE).select(
         F.explode("tags"), F.concat(F.lit("Post "), F.xxhash64("tags")), F.col("posts") * VOTE
     )
-    return both_ways(direct.union(through_post).groupBy("a", "b").agg(F.sum("weight").alias("weight")))
+    votes = direct.union(through_post)
+    return both_ways(votes.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
 
 
 def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,4 +54,5 @@ def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min_by("node", F.struct(-F.col("volume"), "node")).alias("community"),
         F.count("*").alias("community_size"),
     )
-    return members.join(themes, "root").select(F.col("node").alias("tag"), "community", "community_size")
+    named = members.join(themes, "root")
+    return named.select(F.col("node").alias("tag"), "community", "community_size")

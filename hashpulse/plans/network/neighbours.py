@@ -37,7 +37,8 @@ def _grown(bundles: DataFrame) -> DataFrame:
     """Each ``bundle`` with one of its ``options`` added; the options after that one remain."""
     return (
         bundles.select("*", F.posexplode("options").alias("place", "tag"))
-        .select(F.array_append("bundle", F.col("tag")).alias("bundle"), after_place("options").alias("options"), "posts")
+        .withColumn("bundle", F.array_append("bundle", F.col("tag")))
+        .select("bundle", after_place("options").alias("options"), "posts")
         .where(F.size("options") > 0)
     )
 
@@ -80,7 +81,8 @@ def frequent_tag_sets(
             )
             levels.append(frequent)
             viable = frequent.groupBy("bundle").agg(F.collect_list("tag").alias("viable"))
-            bundles = bundles.join(viable, "bundle").withColumn("options", F.array_intersect("options", "viable"))
+            options = F.array_intersect("options", "viable")
+            bundles = bundles.join(viable, "bundle").withColumn("options", options)
     members = F.array_append("bundle", F.col("tag"))
     return reduce(DataFrame.union, levels).select(
         F.array_join(members, " ").alias("tags"), F.size(members).alias("n_tags"), "support"

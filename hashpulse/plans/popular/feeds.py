@@ -74,11 +74,11 @@ def event_time_job(
     late = seconds_between("created_at", "ts") > max_delay
     job.step("late_posts", posts.where(late), job.output("late_posts", posts.schema).write)
 
-    on_time = first_posts(job, tagged(posts.where(~late).select("post_id", "ts", "created_at", "text")))
+    on_time = posts.where(~late).select("post_id", "ts", "created_at", "text")
     # A post dated in the future must not close the windows that others are still to arrive for.
-    progress = on_time.withColumn("ts", F.least("ts", "created_at"))
-    panes = closed_panes(job.watermarked(progress, max_delay), windows.slide, event_time="created_at")
-    add_reports(job, panes, windows)
+    progress = first_posts(job, tagged(on_time)).withColumn("ts", F.least("ts", "created_at"))
+    counted = job.watermarked(progress, extra_wait=max_delay)
+    add_reports(job, closed_panes(counted, windows.slide, event_time="created_at"), windows)
     return job
 
 
@@ -105,7 +105,8 @@ def merged_sources_job(
     for source, texts in source_texts(posts, events, messages).items():
         own_share = {share: F.lit(int(share == SOURCE_SHARES[source])) for share in shares}
         inputs.append(job.watermarked(tagged(texts).withColumns(own_share)))
-    panes = closed_panes(reduce(DataFrame.unionByName, inputs), windows.slide, measures=["n", *shares])
+    merged = reduce(DataFrame.unionByName, inputs)
+    panes = closed_panes(merged, windows.slide, measures=["n", *shares])
     add_reports(job, panes, windows, shares=shares)
     return job
 

@@ -190,7 +190,9 @@ def sliding_tag_counts(spark: SparkSession, data_dir: str, *, slices: int = 1) -
     return replay.run(window_counts_job, replay.stream("messages")).read("counts")
 
 
-def wall_clock_job(setup: JobSetup, messages: DataFrame, windows: Windows = TOPIC_WINDOWS) -> StreamJob:
+def wall_clock_job(
+    setup: JobSetup, messages: DataFrame, windows: Windows = TOPIC_WINDOWS
+) -> StreamJob:
     """Report on records that have no time of their own, stamping them as they are read.
 
     The stamp is the micro-batch's time, which Spark keeps in the checkpoint, so a replayed batch

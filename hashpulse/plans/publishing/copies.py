@@ -38,7 +38,11 @@ def collapse_fanout_copies(spark: SparkSession, data_dir: str, *, max_gap: int =
     bursts = (
         distinct_records(messages, "msg_value")
         .groupBy(*value, period_start("ts", max_gap))
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("copies"))
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.count("*").alias("copies"),
+        )
     )
     in_time = Window.partitionBy(*value).orderBy("first_ts")
     gap = seconds_between(F.lag("last_ts").over(in_time), "first_ts")

@@ -144,7 +144,7 @@ def tag_producer_job(
     job = StreamJob(posts.sparkSession, setup, PUBLISH_INTERVAL)
 
     def publish(new: DataFrame, batch_id: int) -> None:
-        entities = new.select("post_id", "ts", F.posexplode("hashtag_entities").alias("place", "msg_value"))
+        entities = new.select("*", F.posexplode("hashtag_entities").alias("place", "msg_value"))
         key = F.concat_ws("-", "post_id", "place").alias("msg_key")
         records = entities.select(F.lit(topic).alias("topic"), key, "msg_value", "ts")
         log.publish(records.dropna(subset="msg_value"), batch_id)

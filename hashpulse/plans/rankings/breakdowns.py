@@ -86,6 +86,10 @@ def tag_count_rollups(
         .groupBy(*cell, "user_id")
         .agg(F.sum("n").alias("n"), F.count("*").alias("n_posts"))
         .groupBy(cell)
-        .agg(F.sum("n").alias("n"), F.sum("n_posts").alias("n_posts"), F.count("*").alias("n_authors"))
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("n_posts").alias("n_posts"),
+            F.count("*").alias("n_authors"),
+        )
     )
     return store_result(rollups, output_dir, partition_by=["grain"])

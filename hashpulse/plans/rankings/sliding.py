@@ -71,7 +71,8 @@ def window_tag_totals(
 ) -> DataFrame:
     """An unbroken series of each window's distinct tags and tag uses, with zeros for silence."""
     messages = read_table(spark, data_dir, "messages")
-    totals = window_totals(tag_spans(delivered_tag_uses(messages, "msg_value"), windows), windows.slide)
+    spans = tag_spans(delivered_tag_uses(messages, "msg_value"), windows)
+    totals = window_totals(spans, windows.slide)
     series = all_windows(spark, ends_covering(messages, windows.slide), windows)
     return series.join(totals, WINDOW, "left").fillna({"total": 0, "occurrences": 0})
 

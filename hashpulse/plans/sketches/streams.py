@@ -20,7 +20,8 @@ COUNTERS = 2_000
 
 def _tag_uses(job: StreamJob, messages: DataFrame) -> DataFrame:
     """``ts`` and ``tag``; a record without tags stays in, with a null tag, to move time on."""
-    return job.watermarked(messages.select("ts", F.explode_outer(hashtags("msg_value")).alias("tag")))
+    tag = F.explode_outer(hashtags("msg_value")).alias("tag")
+    return job.watermarked(messages.select("ts", tag))
 
 
 def distinct_tags_job(
@@ -78,8 +79,8 @@ def frequent_tags_job(
 
     def report(closed: DataFrame, batch_id: int) -> None:
         # A sketch that saw only rare tags names none. One tag that it saw keeps the list full.
-        witness = F.array(F.struct(F.col("witness").alias("item"), F.lit(1).cast("bigint").alias("count")))
-        listed = F.when(F.size("frequent") > 0, F.col("frequent")).otherwise(witness)
+        witness = F.struct(F.col("witness").alias("item"), F.lit(1).cast("bigint").alias("count"))
+        listed = F.when(F.size("frequent") > 0, F.col("frequent")).otherwise(F.array(witness))
         candidates = closed.withColumn(
             "occurrences", F.sum("uses").over(Window.partitionBy("window_end"))
         ).select("window_end", "occurrences", F.inline(listed).alias("tag", "approx_n"))

@@ -21,11 +21,16 @@ def reach_summaries(posts: DataFrame) -> DataFrame:
     return (
         each_tag(tagged_posts(posts, "user_id"))
         .groupBy("tag", period_start("ts", HOUR).alias("hour_start"))
-        .agg(F.count("*").alias("n_posts"), F.hll_sketch_agg("user_id", REGISTER_BITS).alias("authors"))
+        .agg(
+            F.count("*").alias("n_posts"),
+            F.hll_sketch_agg("user_id", REGISTER_BITS).alias("authors"),
+        )
     )
 
 
-def approx_tag_reach(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def approx_tag_reach(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """How many accounts used each tag per hour and so far, estimated from stored summaries."""
     summaries = store_result(reach_summaries(read_table(spark, data_dir, "posts")), output_dir)
     so_far = F.hll_union_agg("authors").over(Window.partitionBy("tag").orderBy("hour_start"))
@@ -38,8 +43,10 @@ def approx_tag_reach(spark: SparkSession, data_dir: str, *, output_dir: str | No
     )
 
 
-def approx_arrival_delay(spark: SparkSession, data_dir: str, *, seconds: int = 10 * MINUTE) -> DataFrame:
-    """Quantiles of how late posts arrive, per ten minutes: a guide to how long reports should wait."""
+def approx_arrival_delay(
+    spark: SparkSession, data_dir: str, *, seconds: int = 10 * MINUTE
+) -> DataFrame:
+    """Quantiles of how late posts arrive, per ten minutes: how long reports should wait."""
     delay = seconds_between("created_at", "ts")
     quantiles = F.percentile_approx(delay, list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
@@ -53,7 +60,9 @@ def approx_arrival_delay(spark: SparkSession, data_dir: str, *, seconds: int = 1
     )
 
 
-def sample_posts_per_tag(spark: SparkSession, data_dir: str, *, k: int = 3, seed: int = 0) -> DataFrame:
+def sample_posts_per_tag(
+    spark: SparkSession, data_dir: str, *, k: int = 3, seed: int = 0
+) -> DataFrame:
     """Three example posts per tag: those with the least hash, which is fair and repeatable."""
     posts = each_tag(tagged_posts(read_table(spark, data_dir, "posts"), "text"))
     lot = F.xxhash64(F.lit(seed), "tag", "post_id")

@@ -76,8 +76,8 @@ def retraction_job(setup: JobSetup, posts: DataFrame, notices: DataFrame) -> Str
         keys=["minute_start", "tag"],
     )
     deletions = notices.where((F.col("kind") == "delete") & F.col("post_id").isNotNull())
-    events = posts.select("post_id", "ts", hashtags("text").alias("tags"), F.lit(False).alias("deletes"))
-    events = events.unionByName(
+    deliveries = posts.select("post_id", "ts", hashtags("text").alias("tags"))
+    events = deliveries.withColumn("deletes", F.lit(False)).unionByName(
         deletions.select("post_id", F.lit(True).alias("deletes")), allowMissingColumns=True
     )
     posted, deleted = F.count_if(~F.col("deletes")), F.count_if("deletes")

@@ -38,9 +38,12 @@ def backfill(
         spans, emptied = tag_spans(record_tag_uses(messages), windows), []
     else:
         ends = range(_epoch_second(hours[0]), _epoch_second(hours[1]) + HOUR, windows.slide)
-        if not ends or HOUR % windows.slide:
-            raise ValueError(f"expected hours in order and a slide that divides an hour, got {hours}")
-        since, until = (F.timestamp_seconds(F.lit(at)) for at in (ends.start - windows.longest, ends.stop))
+        if not ends:
+            raise ValueError(f"the first hour lies after the last: {hours}")
+        if HOUR % windows.slide:
+            raise ValueError(f"to rebuild single hours, the slide must divide an hour: {windows}")
+        since = F.timestamp_seconds(F.lit(ends.start - windows.longest))
+        until = F.timestamp_seconds(F.lit(ends.stop))
         needed = messages.where((F.col("ts") >= since) & (F.col("ts") < until))
         spans = only_ends(tag_spans(record_tag_uses(needed), windows), ends)
         emptied = [hour for hour in table.hours() if _epoch_second(hour) in ends]
@@ -67,7 +70,7 @@ def backfill_report_history(
 
 
 def minute_counts(posts: DataFrame, grace: int) -> DataFrame:
-    """Per minute of writing and tag: all uses, and those in by ``grace`` seconds after the minute."""
+    """Per minute of writing and tag: all uses, and those in by ``grace`` seconds after it."""
     minute = period_start("created_at", MINUTE)
     on_time = F.unix_seconds("ts") < F.unix_seconds(minute) + MINUTE + grace
     return (

@@ -28,7 +28,9 @@ class PostArchive:
             "line_id bigint",
         )
         self.unusable = HourlyTable(
-            spark, f"{path}/unusable", "line_id bigint, ts timestamp, verdict string, raw_line string"
+            spark,
+            f"{path}/unusable",
+            "line_id bigint, ts timestamp, verdict string, raw_line string",
         )
 
     def read(self) -> DataFrame:
@@ -47,17 +49,20 @@ class PostArchive:
             )
             self._merge(parsed.where(has_post()), "feed_lines")
             unusable = parsed.where(~has_post()).withColumn("hour", hour_label("ts"))
-            self.unusable.append(unusable.join(self.unusable.read(), ["hour", "line_id"], "left_anti"))
+            new = unusable.join(self.unusable.read(), ["hour", "line_id"], "left_anti")
+            self.unusable.replace_rows(["line_id"], stale=new, fresh=new)
 
     def _merge(self, deliveries: DataFrame, origin: str) -> None:
         # The least struct is the earliest delivery. The post feed has no line_id and wins ties.
-        delivery = F.struct(F.col("ts").alias("first_ts"), "line_id", F.lit(origin).alias("origin"), "text")
+        delivery = F.struct(
+            F.col("ts").alias("first_ts"), "line_id", F.lit(origin).alias("origin"), "text"
+        )
         incoming = deliveries.groupBy("post_id").agg(
             F.min(delivery).alias("first"), F.max("ts").alias("last_ts")
         )
-        new_hour = hour_label("first.first_ts")
+        new_hour = hour_label("first.first_ts").alias("hour")
         if not self.posts.hours():
-            self.posts.append(incoming.select("post_id", "first.*", "last_ts", new_hour.alias("hour")))
+            self.posts.replace_hours(incoming.select("post_id", "first.*", "last_ts", new_hour))
             return
         stored = self.posts.read().select(
             "post_id",
@@ -65,7 +70,8 @@ class PostArchive:
             F.struct("first_ts", "line_id", "origin", "text").alias("stored_first"),
             F.col("last_ts").alias("stored_last"),
         )
-        earlier, later = F.col("first") < F.col("stored_first"), F.col("last_ts") > F.col("stored_last")
+        earlier = F.col("first") < F.col("stored_first")
+        later = F.col("last_ts") > F.col("stored_last")
         known = stored.join(deliveries.select("post_id").distinct(), "post_id", "left_semi")
         changed = (
             incoming.join(known, "post_id", "left")
@@ -97,7 +103,10 @@ def merge_feed_into_archive(
 
 
 class PostStore:
-    """Stored posts from which authors can take back a post or its location."""
+    """Stored posts from which authors can take back a post or its location.
+
+    Where an earlier run stored them, erasure is complete once ``table.superseded()`` is purged.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -114,7 +123,8 @@ class PostStore:
     def load(self, posts: DataFrame) -> None:
         """Store each post's first delivery, replacing the hours that the posts fall in."""
         rows = first_deliveries(posts, "user_id", "text", "geo.lat", "geo.lon")
-        self.table.replace_hours(rows.withColumns({"scrubbed": F.lit(False), "hour": hour_label("ts")}))
+        filed = rows.withColumns({"scrubbed": F.lit(False), "hour": hour_label("ts")})
+        self.table.replace_hours(filed)
 
     def apply(self, notices: DataFrame) -> None:
         """Delete and scrub posts. Only hours with something left to change are rewritten."""

@@ -11,6 +11,8 @@ from hashpulse.storage.hourly import hours_in
 from hashpulse.streaming.job import JobSetup, StreamJob
 from hashpulse.streaming.replay import Replay
 
+FOLDERS = ["topic", "hour"]
+
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     stored = spark.read.schema(f"{SCHEMAS['messages']}, hour string").parquet(path)
@@ -28,7 +30,7 @@ def add_to_archive(records: DataFrame, path: str) -> None:
     placed = records.withColumn("hour", hour_label("ts"))
     stored = read_archive(records.sparkSession, path).where(F.col("hour").isin(hours_in(placed)))
     new = placed.distinct().join(stored.select(RECORD), RECORD, "left_anti")
-    new.hint("rebalance", "topic", "hour").write.mode("append").partitionBy("topic", "hour").parquet(path)
+    new.hint("rebalance", *FOLDERS).write.mode("append").partitionBy(FOLDERS).parquet(path)
 
 
 def archive_job(setup: JobSetup, messages: DataFrame) -> StreamJob:

@@ -48,7 +48,9 @@ def offset_delivery_audit(
     return runs.select(*PARTITION, F.inline(F.array_compact(faults)))
 
 
-def producer_runs(spark: SparkSession, data_dir: str, *, block_size: int = OFFSET_BLOCK) -> DataFrame:
+def producer_runs(
+    spark: SparkSession, data_dir: str, *, block_size: int = OFFSET_BLOCK
+) -> DataFrame:
     """The producer's runs in each partition: a new one begins where the running key falls back."""
     keyed = (
         read_table(spark, data_dir, "messages")
@@ -56,9 +58,11 @@ def producer_runs(spark: SparkSession, data_dir: str, *, block_size: int = OFFSE
         .select(*RECORD, "ts", F.col("msg_key").try_cast("bigint").alias("key"))
         .distinct()
     )
-    numbered = number_runs(
-        keyed, PARTITION, "msg_offset", block_size, lambda previous, current: current.key <= previous.key
-    )
+
+    def restarts(previous: Column, current: Column) -> Column:
+        return current.key <= previous.key
+
+    numbered = number_runs(keyed, PARTITION, "msg_offset", block_size, restarts)
     return numbered.groupBy(*PARTITION, "run_no").agg(
         F.min("msg_offset").alias("first_offset"),
         F.max("msg_offset").alias("last_offset"),

@@ -68,7 +68,7 @@ def _cells(messages: DataFrame, cuts: DataFrame, seconds: int, block_size: int)
 
 
 def _from_each_cut(cells: DataFrame) -> DataFrame:
-    """Per cut: the ``unread`` records from it on, their ``oldest``, and the last check before it."""
+    """Per cut: the ``unread`` records from it on, their ``oldest``, and the last check below it."""
     upward = Window.partitionBy(PARTITION).orderBy("cut").rowsBetween(Window.unboundedPreceding, -1)
     downward = Window.partitionBy(PARTITION).orderBy(F.desc("cut"))
     return (
@@ -100,11 +100,11 @@ def _after_each_check(cells: DataFrame, positions: DataFrame) -> DataFrame:
 def _early_records(cells: DataFrame, positions: DataFrame, seconds: int) -> DataFrame:
     """Per reader and check: the ``early`` records, if there are any."""
     later_checks = F.sequence(F.col("check") + seconds, "read_until", F.lit(seconds))
-    arrivals = cells.withColumnsRenamed({"check": "later_check", "cut": "record_cut"}).drop("oldest")
+    arrivals = cells.withColumnsRenamed({"check": "later_check", "cut": "record_cut"})
     return (
         positions.where(F.col("read_until") > F.col("check"))
         .withColumn("later_check", F.explode(later_checks))
-        .join(arrivals, [*PARTITION, "later_check"])
+        .join(arrivals.drop("oldest"), [*PARTITION, "later_check"])
         .where(F.col("record_cut") < F.col("cut"))
         .groupBy(*READER, "check")
         .agg(F.sum("n").alias("early"))
@@ -112,12 +112,17 @@ def _early_records(cells: DataFrame, positions: DataFrame, seconds: int) -> Data
 
 
 def consumer_group_lag(
-    spark: SparkSession, data_dir: str, *, seconds: int = 10 * MINUTE, block_size: int = OFFSET_BLOCK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    seconds: int = 10 * MINUTE,
+    block_size: int = OFFSET_BLOCK,
 ) -> DataFrame:
     """Every ten minutes, what each group would have to catch up on in each partition."""
     messages = read_table(spark, data_dir, "messages")
     commits = read_table(spark, data_dir, "consumer_offsets")
-    positions = materialize(_positions(messages, commits, ends_covering(messages, seconds)), "positions")
+    checks = ends_covering(messages, seconds)
+    positions = materialize(_positions(messages, commits, checks), "positions")
     cuts = positions.select(*PARTITION, "cut").distinct()
     cells = materialize(_cells(messages, cuts, seconds, block_size), "cells")
 

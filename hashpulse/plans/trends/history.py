@@ -48,13 +48,17 @@ def rank_movements(spark: SparkSession, data_dir: str, *, k: int = REPORT_SIZE)
     old, new = F.col("old_rank"), F.col("new_rank")
     # A place is the new one in its own report and the old one in the next.
     both_reports = F.explode(F.lit([0, SLIDE])).alias("ahead")
+    report_end = F.timestamp_seconds(F.unix_seconds("window_end") + F.col("ahead"))
     movement = (
-        F.when(old.isNull(), "entered").when(new.isNull(), "left").when(new < old, "up").otherwise("down")
+        F.when(old.isNull(), "entered")
+        .when(new.isNull(), "left")
+        .when(new < old, "up")
+        .otherwise("down")
     )
     return (
         _minute_reports(spark, data_dir, k)
         .select("*", both_reports)
-        .groupBy(F.timestamp_seconds(F.unix_seconds("window_end") + F.col("ahead")).alias("window_end"), "tag")
+        .groupBy(report_end.alias("window_end"), "tag")
         .agg(
             F.max(F.when(F.col("ahead") > 0, F.col("rank"))).alias("old_rank"),
             F.max(F.when(F.col("ahead") == 0, F.col("rank"))).alias("new_rank"),

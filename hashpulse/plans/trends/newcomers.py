@@ -12,10 +12,28 @@ from hashpulse.streaming.panes import closed_panes, tagged
 from hashpulse.streaming.replay import Replay
 
 
+def _debuts(counts: DataFrame, known: DataFrame) -> DataFrame:
+    """The first minute of each tag that isn't known yet, and its uses ``n`` in that minute."""
+    return (
+        counts.groupBy("tag")
+        .agg(F.min("minute_start").alias("minute_start"), F.min_by("n", "minute_start").alias("n"))
+        .join(known, "tag", "left_anti")
+    )
+
+
+def _minute_summaries(counts: DataFrame, debuts: DataFrame) -> DataFrame:
+    strongest = F.min_by("tag", F.struct(-F.col("n"), "tag")).alias("top_new_tag")
+    new = debuts.groupBy("minute_start").agg(F.count("*").alias("new_tags"), strongest)
+    active = counts.groupBy("minute_start").agg(F.count("*").alias("active_tags"))
+    return active.join(new, "minute_start", "left").fillna({"new_tags": 0})
+
+
 def newcomers_job(setup: JobSetup, posts: DataFrame) -> StreamJob:
     """Sum up each finished minute in ``minutes``, and remember every tag in ``known_tags``."""
     job = StreamJob(posts.sparkSession, setup, MINUTE)
-    known = job.output("known_tags", "tag string, minute_start timestamp", KeyedTable, keys=["tag"])
+    known = job.output(
+        "known_tags", "tag string, minute_start timestamp, n bigint", KeyedTable, keys=["tag"]
+    )
     minutes = job.output(
         "minutes",
         "minute_start timestamp, active_tags bigint, new_tags bigint, known_tags bigint, "
@@ -30,26 +48,17 @@ def newcomers_job(setup: JobSetup, posts: DataFrame) -> StreamJob:
                 known.write(counts, batch_id)
                 return
             earlier = known.before(batch_id)
-            debuts = (
-                counts.join(earlier, "tag", "left_anti")
-                .groupBy("tag")
-                .agg(F.min("minute_start").alias("minute_start"), F.min_by("n", "minute_start").alias("n"))
-            )
-            known.write(debuts, batch_id)
-
-            strongest = F.min_by("tag", F.struct(-F.col("n"), "tag")).alias("top_new_tag")
-            new = debuts.groupBy("minute_start").agg(F.count("*").alias("new_tags"), strongest)
-            active = counts.groupBy("minute_start").agg(F.count("*").alias("active_tags"))
-            summary = active.join(new, "minute_start", "left").fillna({"new_tags": 0})
-            ordered = SortedRows(summary, ["minute_start"], scratch)
+            debuts = known.write(_debuts(counts, earlier), batch_id)
+            ordered = SortedRows(_minute_summaries(counts, debuts), ["minute_start"], scratch)
             so_far, _ = ordered.running_sum("new_tags")
             minutes.write(ordered.rows.withColumn("known_tags", so_far + earlier.count()), batch_id)
 
-    job.step("minutes", closed_panes(job.watermarked(tagged(posts.select("ts", "text"))), MINUTE), sum_up)
+    counted = job.watermarked(tagged(posts.select("ts", "text")))
+    job.step("minutes", closed_panes(counted, MINUTE), sum_up)
     return job
 
 
 def new_tags_per_minute(spark: SparkSession, data_dir: str, *, slices: int = 2) -> DataFrame:
-    """Each minute's active, new and known tags and its strongest newcomer, with a restart midway."""
+    """Each minute's active, new and known tags and its best newcomer, with a restart midway."""
     replay = Replay(spark, data_dir, "posts", slices=slices)
     return replay.run(newcomers_job, replay.stream("posts")).read("minutes")

@@ -1,6 +1,6 @@
 """A popularity score that fades smoothly, where a window forgets all at once."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hashpulse.functions.periods import MICROS, MINUTE, floor_to
@@ -22,16 +22,19 @@ def fading_scores(instants: DataFrame, half_life: int) -> DataFrame:
     *era* and the era before it. Eras also keep the powers of two from overflowing.
     """
 
-    def growth(seconds):
+    def growth(seconds: Column) -> Column:
         return F.pow(2.0, seconds / half_life)
 
     era = half_life * MEMORY_HALF_LIVES
     since_second = growth(F.pmod(F.unix_micros("ts"), F.lit(MICROS)) / MICROS)
-    valued = instants.withColumns({"second": F.unix_seconds("ts"), "value": F.col("weight") * since_second})
+    valued = instants.withColumns(
+        {"second": F.unix_seconds("ts"), "value": F.col("weight") * since_second}
+    )
 
     own_era = floor_to(F.col("second"), era)
     since_era = growth(F.col("second") - F.col("era"))
-    earlier = Window.partitionBy("tag", "era").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    in_era = Window.partitionBy("tag", "era").orderBy("second")
+    earlier = in_era.rowsBetween(Window.unboundedPreceding, -1)
     at_seconds = (
         valued.groupBy("tag", "second")
         .agg(F.sum("value").alias("value"))
@@ -58,7 +61,10 @@ def scores_job(setup: JobSetup, posts: DataFrame, half_life: int = MINUTE) -> St
     """Keep the table ``scores`` up to date; each batch writes the tags that it changed."""
     job = StreamJob(posts.sparkSession, setup, interval=5)
     scores = job.output(
-        "scores", "tag string, last_ts timestamp, score double, peak_score double", KeyedTable, keys=["tag"]
+        "scores",
+        "tag string, last_ts timestamp, score double, peak_score double",
+        KeyedTable,
+        keys=["tag"],
     )
 
     def update(uses: DataFrame, batch_id: int) -> None:
@@ -68,14 +74,18 @@ def scores_job(setup: JobSetup, posts: DataFrame, half_life: int = MINUTE) -> St
             # A stored score acts like that many uses at the time of the last one.
             past = known.select("tag", F.col("last_ts").alias("ts"), F.col("score").alias("weight"))
             peaks = known.select("tag", F.col("peak_score").alias("past_peak"))
-            changed = fading_scores(instants.unionByName(past), half_life).join(peaks, "tag", "left")
-            scores.write(changed.withColumn("peak_score", F.greatest("peak_score", "past_peak")), batch_id)
+            changed = (
+                fading_scores(instants.unionByName(past), half_life)
+                .join(peaks, "tag", "left")
+                .withColumn("peak_score", F.greatest("peak_score", "past_peak"))
+            )
+            scores.write(changed, batch_id)
 
     job.step("scores", delivered_tag_uses(posts, "text"), update)
     return job
 
 
 def decayed_tag_scores(spark: SparkSession, data_dir: str, *, slices: int = 2) -> DataFrame:
-    """Each tag's score at its last use and at its peak, with uses losing half their weight a minute."""
+    """Each tag's score at its last use and at its peak; a use's weight halves every minute."""
     replay = Replay(spark, data_dir, "posts", slices=slices)
     return replay.run(scores_job, replay.stream("posts")).read("scores")

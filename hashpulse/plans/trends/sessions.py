@@ -1,6 +1,6 @@
 """Spells of activity of each hashtag, separated by silence."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashpulse.functions.periods import MICROS, MINUTE, end_second
@@ -12,8 +12,32 @@ from hashpulse.streaming.replay import Replay
 SPELL = "first_ts timestamp, last_ts timestamp, n bigint"
 
 
-def _merged_spell():
-    return F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("n").alias("n")
+def _merged_spell() -> list[Column]:
+    """The aggregates that make one spell of several."""
+    return [
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("n").alias("n"),
+    ]
+
+
+def _ended_sessions(periods: DataFrame, gap: int) -> DataFrame:
+    """Watermarked spells joined into sessions, with the batches that logged their authors."""
+    length = (F.unix_micros("last_ts") - F.unix_micros("first_ts")).cast("decimal(18,0)") / MICROS
+    open_for = F.make_interval(secs=F.coalesce(length, F.lit(0)) + gap)
+    batches = F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch")
+    sessions = periods.groupBy("tag", F.session_window("ts", open_for))
+    return sessions.agg(*_merged_spell(), *batches).drop("session_window")
+
+
+def _with_authors(sessions: DataFrame, logged: DataFrame, gap: int) -> DataFrame:
+    covered = F.sequence(end_second("first_ts", gap), end_second("last_ts", gap), F.lit(gap))
+    return (
+        sessions.withColumn("period", F.explode(covered))
+        .join(logged.select("tag", "period", "user_id"), ["tag", "period"])
+        .groupBy("tag", "first_ts", "last_ts", "n")
+        .agg(F.count_distinct("user_id").alias("n_authors"))
+    )
 
 
 def sessions_job(setup: JobSetup, posts: DataFrame, gap: int = MINUTE) -> StreamJob:
@@ -33,38 +57,24 @@ def sessions_job(setup: JobSetup, posts: DataFrame, gap: int = MINUTE) -> Stream
         spells = uses.withColumns({"first_ts": F.col("ts"), "last_ts": F.col("ts")})
         by_author = spells.groupBy("tag", end_second("ts", gap).alias("period"), "user_id")
         logged = authors.write(by_author.agg(*_merged_spell()), batch_id)
-        by_period = logged.groupBy("tag", "period", F.lit(batch_id).cast("bigint").alias("batch_id"))
-        periods.write(by_period.agg(*_merged_spell()), batch_id)
+        by_period = logged.groupBy("tag", "period").agg(*_merged_spell())
+        periods.write(by_period.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     def count_authors(ended: DataFrame, batch_id: int) -> None:
         with Scratch(job.spark, "sessions") as scratch:
             ended = scratch.store(ended.dropna(subset="tag"))
             first, last = ended.agg(F.min("first_batch"), F.max("last_batch")).first()
-            if first is None:
-                return
-            covered = F.sequence(end_second("first_ts", gap), end_second("last_ts", gap), F.lit(gap))
-            logged = authors.read_batches(range(first, last + 1)).select("tag", "period", "user_id")
-            counted = (
-                ended.withColumn("period", F.explode(covered))
-                .join(logged, ["tag", "period"])
-                .groupBy("tag", "first_ts", "last_ts", "n")
-                .agg(F.count_distinct("user_id").alias("n_authors"))
-            )
-            sessions.write(counted, batch_id)
+            if first is not None:
+                logged = authors.read_batches(range(first, last + 1))
+                sessions.write(_with_authors(ended, logged, gap), batch_id)
 
     # Posts without tags stay in, under a null tag, because they too move time on.
     uses = tagged(posts.select("ts", "user_id", "text")).withColumn("tag", F.explode_outer("tags"))
     author = F.when(F.col("tag").isNotNull(), F.col("user_id")).alias("user_id")
     job.step("periods", uses.select("tag", "ts", "n", author), sum_up)
     job.then()
-
-    length = (F.unix_micros("last_ts") - F.unix_micros("first_ts")).cast("decimal(18,0)") / MICROS
-    ended = (
-        job.watermarked(periods.stream().withColumn("ts", F.col("first_ts")))
-        .groupBy("tag", F.session_window("ts", F.make_interval(secs=F.coalesce(length, F.lit(0)) + gap)))
-        .agg(*_merged_spell(), F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch"))
-    )
-    job.step("sessions", ended.drop("session_window"), count_authors)
+    spells = job.watermarked(periods.stream().withColumn("ts", F.col("first_ts")))
+    job.step("sessions", _ended_sessions(spells, gap), count_authors)
     return job
 
 

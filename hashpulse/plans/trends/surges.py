@@ -53,9 +53,13 @@ def _alerts(strong: DataFrame) -> DataFrame:
 def surge_job(setup: JobSetup, posts: DataFrame) -> StreamJob:
     """Write each surge to ``opened`` when it begins and to ``alerts`` when it is over."""
     job = StreamJob(posts.sparkSession, setup, SLIDE)
-    surges = job.carry("surges", "tag string, window_end timestamp, opened_at timestamp, n bigint, open boolean")
+    surges = job.carry(
+        "surges", "tag string, window_end timestamp, opened_at timestamp, n bigint, open boolean"
+    )
     opened = job.output("opened", "tag string, opened_at timestamp")
-    alerts = job.output("alerts", "tag string, opened_at timestamp, closed_at timestamp, peak_n bigint")
+    alerts = job.output(
+        "alerts", "tag string, opened_at timestamp, closed_at timestamp, peak_n bigint"
+    )
 
     def advance(panes: DataFrame, ends: range, batch_id: int) -> None:
         ongoing = surges.received_by(batch_id).where("open")
@@ -68,8 +72,8 @@ def surge_job(setup: JobSetup, posts: DataFrame) -> StreamJob:
         current = surges.write(current.withColumn("open", still_open), batch_id)
         opened.write(current.where(F.unix_seconds("opened_at") >= ends.start), batch_id)
         closed_at = F.timestamp_seconds(F.unix_seconds("window_end") + SLIDE)
-        over = current.where(~F.col("open")).withColumns({"closed_at": closed_at, "peak_n": F.col("n")})
-        alerts.write(over, batch_id)
+        over = current.where(~F.col("open"))
+        alerts.write(over.withColumns({"closed_at": closed_at, "peak_n": F.col("n")}), batch_id)
 
     panes = closed_panes(job.watermarked(tagged(posts.select("ts", "text"))), SLIDE)
     on_final_windows(job, "surges", panes, LAST_MINUTE, advance)

@@ -83,31 +83,39 @@ class RepeatingTable(BatchTable):
         return self._load(self.spark.read, attempt)
 
 
-class Carry(BatchTable):
-    """Rows that each micro-batch hands to the next, kept beside the job's checkpoint."""
+class RollingTable(BatchTable):
+    """A table that needs only its newest batches. Older ones go if this run wrote them."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keep: int):
         super().__init__(spark, path, schema)
+        self.keep = keep
         self._written: deque[OwnFolder] = deque()
 
-    def received_by(self, batch_id: int) -> DataFrame:
-        return self.read_batches([batch_id - 1] if batch_id else [])
-
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         if folder := write_once(rows.select(self.schema.names), self._folder(batch_id)):
             self._written.append(folder)
-        # Only the newest batch can be replayed, and it needs just the one before it.
-        if len(self._written) > 2:
+        if len(self._written) > self.keep:
             self._written.popleft().remove()
         return self.read_batches([batch_id])
 
 
-class KeyedTable(BatchTable):
+class Carry(RollingTable):
+    """Rows that each micro-batch hands to the next, kept beside the job's checkpoint."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        # Only the newest batch can be replayed, and it needs just the one before it.
+        super().__init__(spark, path, schema, keep=2)
+
+    def received_by(self, batch_id: int) -> DataFrame:
+        return self.read_batches([batch_id - 1] if batch_id else [])
+
+
+class KeyedTable(RollingTable):
     """A table with one row per key that every micro-batch upserts into.
 
     A batch stores the rows it changed and the newest row of a key wins, so the batch folders are
-    also a feed of changes. Every ``snapshot_every``-th batch stores all rows, which bounds the
-    number of folders that a read opens.
+    also a feed of recent changes. Every ``snapshot_every``-th batch stores all rows, which bounds
+    the number of folders that a read opens and that have to be kept.
     """
 
     def __init__(
@@ -118,7 +126,8 @@ class KeyedTable(BatchTable):
         keys: Sequence[str],
         snapshot_every: int = 30,
     ):
-        super().__init__(spark, path, schema)
+        # The snapshot before the newest stays for readers that are still at it.
+        super().__init__(spark, path, schema, keep=2 * snapshot_every)
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
 
@@ -137,7 +146,8 @@ class KeyedTable(BatchTable):
             return no_rows(self.spark, self.schema)
         snapshot = (batch_id - 1) // self.snapshot_every * self.snapshot_every
         folders = [self._folder(earlier) for earlier in range(snapshot, batch_id)]
-        versions = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        versions = reader.parquet(*folders)
         if keys_of is not None:
             versions = versions.join(keys_of.select(self.keys).distinct(), self.keys, "left_semi")
         if len(folders) == 1:

@@ -1,5 +1,6 @@
 """File operations through Hadoop's file system layer, so any URI that Spark can read works."""
 
+import copy
 import uuid
 from typing import Self
 
@@ -41,8 +42,8 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The values in the names of a folder's ``column=value`` sub-folders."""
-    prefix = f"{column}="
-    return [name.removeprefix(prefix) for name in names_in(spark, folder) if name.startswith(prefix)]
+    prefix, names = f"{column}=", names_in(spark, folder)
+    return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
 
 def move_if_absent(spark: SparkSession, source: str, target: str) -> bool:
@@ -63,6 +64,13 @@ class OwnFolder:
         self.spark = spark
         self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
 
+    def part(self, name: str) -> Self:
+        """A folder inside this one, which is made if it isn't there."""
+        inner = copy.copy(self)
+        inner.path = f"{self.path}/{name}"
+        make_folder(self.spark, inner.path)
+        return inner
+
     def move_to(self, target: str) -> bool:
         """Take the name ``target`` if that is free."""
         moved = move_if_absent(self.spark, self.path, target)

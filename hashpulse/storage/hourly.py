@@ -3,11 +3,11 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hashpulse.storage import files
-from hashpulse.storage.batches import no_rows
+from hashpulse.storage.batches import STAGING, no_rows
+from hashpulse.storage.files import OwnFolder
 
 
 def hours_in(rows: DataFrame) -> list[str]:
@@ -18,51 +18,63 @@ def hours_in(rows: DataFrame) -> list[str]:
 class HourlyTable:
     """Rows have the columns of ``schema`` and an ``hour`` made by ``periods.hour_label``.
 
-    One writer at a time. Hours are swapped by Spark's dynamic partition overwrite once all tasks
-    have finished, so a lost executor leaves the table as it was.
+    A rewritten hour appears as ``hour=<label>/version=<n>`` by one rename, and its highest version
+    counts. A failure at any point thus leaves every hour whole, which overwriting in place would
+    not. A replaced version is removed if this object wrote it; others stay, as ``superseded``.
+    One writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(f"{schema}, hour string")
-        files.make_folder(spark, path)
+        self._written: dict[str, OwnFolder] = {}
 
     def hours(self) -> list[str]:
-        return sorted(files.partition_values(self.spark, self.path, "hour"))
+        return files.partition_values(self.spark, self.path, "hour")
 
-    def read(self, hours: Sequence[str] | None = None) -> DataFrame:
-        """The rows of some hours, by default of all."""
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
-        return rows if hours is None else rows.where(F.col("hour").isin(list(hours)))
+    def superseded(self) -> list[str]:
+        """Folders from earlier runs that are no longer read, for the table's owner to purge."""
+        versions = ((hour, old) for hour in self.hours() for old in self._versions(hour)[:-1])
+        return [self._folder(hour, version) for hour, version in versions]
 
-    def append(self, rows: DataFrame) -> None:
-        self._by_hour(rows).write.mode("append").partitionBy("hour").parquet(self.path)
+    def read(self, hours: Iterable[str] | None = None) -> DataFrame:
+        """The rows of some hours, by default of all."""
+        hours = self.hours() if hours is None else hours
+        folders = [self._folder(hour, last) for hour in hours for last in self._versions(hour)[-1:]]
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(self.schema.names)
 
     def replace_hours(self, rows: DataFrame, hours: Iterable[str] = ()) -> None:
         """Replace the hours that ``rows`` fall in. Those of ``hours`` without a row are emptied."""
-        before = {hour: self._file_names(hour) for hour in hours}
-        writer = self._by_hour(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("hour").parquet(self.path)
-        # Spark leaves an hour alone if it gets no row. Such an hour still has its old files.
-        for hour, names in before.items():
-            if names and names == self._file_names(hour):
-                nothing = no_rows(self.spark, self.schema).drop("hour")
-                nothing.write.mode("overwrite").parquet(f"{self.path}/hour={hour}")
+        # Few files for a quiet hour, and as many tasks as it needs for a busy one.
+        by_hour = rows.select(self.schema.names).hint("rebalance", "hour")
+        with OwnFolder(self.spark, self.path, STAGING) as staged:
+            by_hour.write.partitionBy("hour").parquet(staged.path)
+            for hour in {*hours, *files.partition_values(self.spark, staged.path, "hour")}:
+                self._publish(hour, staged.part(f"hour={hour}"))
 
     def replace_rows(self, keys: Sequence[str], stale: DataFrame, fresh: DataFrame) -> None:
         """Delete the rows whose ``keys`` are in ``stale`` and insert ``fresh``.
 
         ``stale`` also names each key's ``hour`` and has to cover the keys of ``fresh``.
         """
-        hours = hours_in(stale)
-        if hours:
+        if hours := hours_in(stale):
             kept = self.read(hours).join(stale.select(*keys), list(keys), "left_anti")
             self.replace_hours(kept.unionByName(fresh.select(self.schema.names)), hours)
 
-    def _file_names(self, hour: str) -> list[str]:
-        return files.names_in(self.spark, f"{self.path}/hour={hour}")
+    def _publish(self, hour: str, folder: OwnFolder) -> None:
+        if not folder.move_to(self._folder(hour, max(self._versions(hour), default=0) + 1)):
+            raise OSError(f"another writer is changing hour {hour} of {self.path}")
+        if replaced := self._written.get(hour):
+            replaced.remove()
+        self._written[hour] = folder
+
+    def _versions(self, hour: str) -> list[int]:
+        names = files.partition_values(self.spark, f"{self.path}/hour={hour}", "version")
+        return sorted(map(int, names))
 
-    def _by_hour(self, rows: DataFrame) -> DataFrame:
-        """Few files for a quiet hour, and as many tasks as it needs for a busy one."""
-        return rows.select(self.schema.names).hint("rebalance", "hour")
+    def _folder(self, hour: str, version: int) -> str:
+        return f"{self.path}/hour={hour}/version={version}"

@@ -18,7 +18,15 @@ def on_first_arrivals(
     Instead, state counts each key's deliveries, which is pre-aggregated and holds no payload. A
     key is new if all of its deliveries lie in the current micro-batch. There is no watermark, so
     no row is too late, and state keeps one counter per key.
+
+    With the setup's ``forget_after``, state holds only the keys of that long. Older rows are then
+    dropped, and of a key's rows in one micro-batch any may be the one that is kept.
     """
+    if job.setup.forget_after is not None:
+        recent = rows.withWatermark("ts", f"{job.setup.forget_after} seconds")
+        job.step(name, recent.dropDuplicatesWithinWatermark(list(keys)), write)
+        return
+
     payload = [column for column in rows.columns if column not in keys]
     counters = rows.groupBy(*keys).agg(F.count("*").alias("deliveries"))
 
@@ -40,8 +48,10 @@ def first_posts(
     The posts pass through ``prepare`` and the job's ``first_posts`` table.
     """
     table = job.output("first_posts", prepare(no_rows(job.spark, posts.schema)).schema)
-    on_first_arrivals(
-        job, "first_posts", posts, ["post_id"], lambda new, batch_id: table.write(prepare(new), batch_id)
-    )
+
+    def write(new: DataFrame, batch_id: int) -> None:
+        table.write(prepare(new), batch_id)
+
+    on_first_arrivals(job, "first_posts", posts, ["post_id"], write)
     job.then()
     return table.stream()

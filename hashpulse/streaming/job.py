@@ -52,8 +52,9 @@ class JobSetup:
     ``lateness`` is how many seconds a record may lag behind the newest one and still be counted
     in a window; results wait that long. ``clock`` is an optional stream of ``ts`` values that
     moves time on while no records come. ``state_partitions`` is fixed at the first start and
-    defaults to the session's number of shuffle partitions. With ``echo`` the newest report, count
-    and sample of each micro-batch are also printed.
+    defaults to the session's number of shuffle partitions. Jobs that take each post or record once
+    remember all of them, unless ``forget_after`` says in how many seconds any redelivery has come.
+    With ``echo`` the newest report, count and sample of each micro-batch are also printed.
     """
 
     output_dir: str
@@ -61,6 +62,7 @@ class JobSetup:
     lateness: int = 10
     clock: DataFrame | None = None
     state_partitions: int | None = None
+    forget_after: int | None = None
     echo: bool = False
 
     def __post_init__(self):
@@ -72,6 +74,8 @@ class JobSetup:
             raise ValueError(f"lateness must be at least one second, got {self.lateness}")
         if self.state_partitions is not None and self.state_partitions < 1:
             raise ValueError(f"state needs at least one partition, got {self.state_partitions}")
+        if self.forget_after is not None and self.forget_after < self.lateness:
+            raise ValueError("nothing can be forgotten before the lateness has passed")
 
 
 class StreamJob:

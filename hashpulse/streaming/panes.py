@@ -69,8 +69,8 @@ def on_final_windows(
     def final_ends(batch_id: int) -> range:
         """From the oldest pane that a batch holds to the newest window end that is final."""
         real_end = F.when(F.col("closed_at") < END_OF_INPUT, F.col("pane_end"))
-        held = recent.read_batches([batch_id])
-        oldest, newest, closed = held.agg(F.min("closed_at"), F.max(real_end), F.max("closed_at")).first()
+        extremes = F.min("closed_at"), F.max(real_end), F.max("closed_at")
+        oldest, newest, closed = recent.read_batches([batch_id]).agg(*extremes).first()
         if newest is None:
             return range(0)
         # When the input ends, time runs on to the first window that is empty.

@@ -35,10 +35,15 @@ def first_posts(data_dir: str) -> list:
 def source_uses(data_dir: str) -> dict[str, list[tuple[int, str]]]:
     texts = {
         "posts": [(row.ts, row.text) for row in stored_rows(data_dir, "posts")],
-        "flume_events": [(row.ts, decoded(row.body)) for row in stored_rows(data_dir, "flume_events")],
+        "flume_events": [
+            (row.ts, decoded(row.body)) for row in stored_rows(data_dir, "flume_events")
+        ],
         "messages": [(row.ts, row.msg_value) for row in stored_rows(data_dir, "messages")],
     }
-    return {name: [(ts, tag) for ts, text in rows for tag in tags_in(text)] for name, rows in texts.items()}
+    return {
+        name: [(ts, tag) for ts, text in rows for tag in tags_in(text)]
+        for name, rows in texts.items()
+    }
 
 
 def post_uses(data_dir: str) -> list[tuple[int, str]]:
@@ -88,7 +93,8 @@ def source_agreement(data_dir: str):
     for a, b in combinations(sorted(minutes), 2):
         for end in {*minutes[a], *minutes[b]}:
             one, other = (top_ten(minutes[name].get(end, {})) for name in (a, b))
-            yield end - MINUTE, a, b, len(one), len(other), len({*one} & {*other}), one[:1] == other[:1]
+            shared = len({*one} & {*other})
+            yield end - MINUTE, a, b, len(one), len(other), shared, one[:1] == other[:1]
 
 
 def _json_object(line: str | None) -> dict | None:
@@ -108,7 +114,9 @@ def _member(value, kind: type, *path: str):
 
 def _instant(text: str | None) -> int | None:
     try:
-        return int(datetime.strptime(text, "%Y-%m-%dT%H:%M:%SZ").replace(tzinfo=UTC).timestamp()) * SECOND
+        return int(
+            datetime.strptime(text, "%Y-%m-%dT%H:%M:%SZ").replace(tzinfo=UTC).timestamp()
+        ) * SECOND
     except (TypeError, ValueError):
         return None
 
@@ -127,9 +135,13 @@ def ingest_feed_lines(data_dir: str):
             yield line_id, ts, "invalid", *[None] * 5
         else:
             listed = _member(value, list, "entities", "hashtags")
-            entities = listed and [text for tag in listed if (text := _member(tag, str, "text")) is not None]
+            entities = listed and [
+                text for tag in listed if (text := _member(tag, str, "text")) is not None
+            ]
             created_at = _instant(_member(value, str, "created_at"))
-            yield line_id, ts, "post", *members, _member(value, int, "user", "id"), created_at, entities
+            yield line_id, ts, "post", *members, _member(
+                value, int, "user", "id"
+            ), created_at, entities
 
 
 def merge_feed_into_archive(data_dir: str):
@@ -137,7 +149,9 @@ def merge_feed_into_archive(data_dir: str):
     for post in stored_rows(data_dir, "posts"):
         deliveries[post.post_id].append((post.ts, "posts", post.text))
     for _, ts, line in sorted(stored_rows(data_dir, "feed_lines")):
-        post_id, text = _member(_json_object(line), int, "id"), _member(_json_object(line), str, "text")
+        post_id, text = _member(_json_object(line), int, "id"), _member(
+            _json_object(line), str, "text"
+        )
         if post_id is not None and text is not None:
             deliveries[post_id].append((ts, "feed_lines", text))
     for post_id, rows in deliveries.items():

@@ -14,7 +14,9 @@ from hashpulse.sources.tables import SCHEMAS, table_path
 def _plain(table: pa.Table) -> list[tuple]:
     row = namedtuple("Row", table.column_names, rename=True)
     columns = [
-        column.cast(pa.timestamp("us", "UTC")).cast(pa.int64()) if pa.types.is_timestamp(column.type) else column
+        column.cast(pa.timestamp("us", "UTC")).cast(pa.int64())
+        if pa.types.is_timestamp(column.type)
+        else column
         for column in table.columns
     ]
     return [row(*values) for values in zip(*(column.to_pylist() for column in columns))]
@@ -40,7 +42,10 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     )
     for got, wanted in zip(actual, expected):
         if got != wanted:
-            close = [pytest.approx(value, rel=tolerance) if isinstance(value, float) else value for value in wanted]
+            close = [
+                pytest.approx(value, rel=tolerance) if isinstance(value, float) else value
+                for value in wanted
+            ]
             assert list(got) == close, f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
@@ -55,7 +60,10 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     actual = result.toArrow()
 
     def columns(table: pa.Table) -> list[tuple]:
-        return [(field.name, str(field.type).split("[")[0].removeprefix("large_")) for field in table.schema]
+        return [
+            (field.name, str(field.type).split("[")[0].removeprefix("large_"))
+            for field in table.schema
+        ]
 
     assert columns(actual) == columns(expected), f"{columns(actual)} is not {columns(expected)}"
     assert_same_rows(_plain(actual), _plain(expected))

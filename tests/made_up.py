@@ -68,7 +68,9 @@ ODD_TEXTS = [
     "#～ #\U0001f525 ＃wide \U0001d400#glued #\U0001d400",
     "Rain\vSUN http://example.invalid/#part @someone rain",
 ]
-ODD_BYTES = [b"\xff #a", b"#caf\xe9 #a", b"\xef\xbb\xbf#a #b", b"#cut\xe3\x81", b"#a\0#b \xed\xa0\x80"]
+ODD_BYTES = [
+    b"\xff #a", b"#caf\xe9 #a", b"\xef\xbb\xbf#a #b", b"#cut\xe3\x81", b"#a\0#b \xed\xa0\x80"
+]
 ODD_LINES = [
     None,
     "",
@@ -93,7 +95,8 @@ ODD_LINES = [
     '{"limit": {"track": 3}}',
     '{"id": 9001, "text": "a post and a notice", "warning": 1}',
     ' {"text": "", "id": -9223372036854775808, "quoted": {"delete": 1}} ',
-    '{"id": 9002, "text": "\\u0023\\ud83d\\udd25\\n", "user": "withheld", "entities": {"hashtags": 1}}',
+    '{"id": 9002, "text": "\\u0023\\ud83d\\udd25\\n", "user": "withheld", '
+    '"entities": {"hashtags": 1}}',
     '{"id": 9003, "text": "x", "user": {"id": "2"}, "created_at": "2024-02-30T00:00:00Z"}',
     '{"id": 9004, "text": "x", "created_at": "2024-03-14 23:00:00", "entities": {"hashtags": []}}',
     '{"id": 9005, "text": "x", "created_at": "2024-03-14T24:00:00Z"}',
@@ -159,16 +162,22 @@ def _posts(rng: random.Random) -> list[dict]:
                 seconds,
                 text,
                 rng.choice([listed] * 6 + [None, [], [*listed, None, "", "T1"]]),
-                created_at=at(int(seconds) - rng.choice([0, 0, 0, 1, 10, 30, 31, 70, 9000, -5, -900])),
+                created_at=at(
+                    int(seconds) - rng.choice([0, 0, 0, 1, 10, 30, 31, 70, 9000, -5, -900])
+                ),
                 user_id=rng.choice([1, 1, rng.randrange(2, 30)]),
                 lang=rng.choice(["en", "EN", "en-gb", "de", "", "-x", None]),
-                repost_of=rng.choice([None, None, post_id - 1, post_id - 1, post_id, post_id + 1, 1, -7]),
+                repost_of=rng.choice(
+                    [None, None, post_id - 1, post_id - 1, post_id, post_id + 1, 1, -7]
+                ),
                 geo=rng.choice([None, *ODD_PLACES]),
             )
         )
     # Two posts with very many tags, and uses exactly a minute and just over a minute apart.
     many = [f"t{number}" for number in range(1, 60)]
-    posts += [post(501, 40, " ".join(f"#{tag}" for tag in many), many), post(502, 41, "", many[10:])]
+    posts += [
+        post(501, 40, " ".join(f"#{tag}" for tag in many), many), post(502, 41, "", many[10:])
+    ]
     posts += [post(503 + n, time, "#spell") for n, time in enumerate([700.5, 760.5, 820.500001])]
     posts = list({(row["post_id"], row["ts"]): row for row in posts}.values())
     return posts + rng.choices(posts, k=30)
@@ -176,7 +185,9 @@ def _posts(rng: random.Random) -> list[dict]:
 
 def _messages(rng: random.Random) -> list[dict]:
     messages = []
-    partitions = [("trends", 0), ("trends", 1), ("sports", 0), ("Trends", 0), ("a/b=ü 007", 0), ("", 0)]
+    partitions = [
+        ("trends", 0), ("trends", 1), ("sports", 0), ("Trends", 0), ("a/b=ü 007", 0), ("", 0)
+    ]
     for topic, partition in partitions:
         offset, key = rng.choice([-3, 5, 2**40 - 9]), 0
         for seconds in sorted(_moment(rng) for _ in range(70)):
@@ -188,7 +199,9 @@ def _messages(rng: random.Random) -> list[dict]:
                 _text(rng),
                 topic=topic,
                 partition_id=partition,
-                msg_key=rng.choice([str(key)] * 12 + [None, "", f" {key}", f"{key}\n", "9" * 19, "٣"]),
+                msg_key=rng.choice(
+                    [str(key)] * 12 + [None, "", f" {key}", f"{key}\n", "9" * 19, "٣"]
+                ),
             )
             messages += [record] * rng.choice([1, 1, 1, 2, 3])
     return messages
@@ -202,7 +215,9 @@ def _notices(rng: random.Random, posts: list[dict]) -> list[dict]:
         notices.append(
             {
                 **notice(notice_id, 0, kind, connection_id=rng.randrange(3)),
-                "ts": target["ts"] + rng.choice([-60_000_001, -60_000_000, 0, 600_000_000, 600_000_001]),
+                "ts": target["ts"] + rng.choice(
+                    [-60_000_001, -60_000_000, 0, 600_000_000, 600_000_001]
+                ),
                 "post_id": rng.choice([target["post_id"]] * 4 + [1, None, 99_999]),
                 "user_id": rng.choice([target["user_id"], None]),
                 "withheld": rng.choice([None, -4, rng.randrange(500)]),
@@ -233,7 +248,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "messages": messages,
         "feed_notices": _notices(rng, posts),
         "flume_events": [
-            {"event_id": number, "ts": at(_moment(rng)), "body": body} for number, body in enumerate(bodies)
+            {"event_id": number, "ts": at(_moment(rng)), "body": body}
+            for number, body in enumerate(bodies)
         ],
         "feed_lines": [
             {"line_id": number, "ts": rng.choice(posts[:30])["ts"], "raw_line": line}
@@ -250,11 +266,18 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             for record in rng.choices(messages, k=70)
         ],
         "track_rules": [
-            {"rule_id": number, "topic": rng.choice(["trends", "trends", "Trends", "a/b=ü"]), "phrase": phrase}
+            {
+                "rule_id": number,
+                "topic": rng.choice(["trends", "trends", "Trends", "a/b=ü"]),
+                "phrase": phrase,
+            }
             for number, phrase in enumerate(phrases * 2)
         ],
         "post_labels": [
-            {"post_id": post_id, "sentiment": rng.choice(["negative", "positive", "Positive", None])}
+            {
+                "post_id": post_id,
+                "sentiment": rng.choice(["negative", "positive", "Positive", None]),
+            }
             for post_id in range(0, 400, 3)
         ],
     }

@@ -24,7 +24,9 @@ def assert_estimates(pairs: list[tuple[int, int]], slack: int) -> None:
 def check_window_totals(result, data_dir):
     windows = window_counts(source_uses(data_dir)["messages"], 60, 2)
     rows = rows_of(result)
-    assert_same_rows([row[:2] for row in rows], [(end, tags.total()) for end, tags in windows.items()])
+    assert_same_rows(
+        [row[:2] for row in rows], [(end, tags.total()) for end, tags in windows.items()]
+    )
     assert_estimates([(row.approx_total, len(windows[row.window_end])) for row in rows], slack=2)
 
 
@@ -39,7 +41,9 @@ def check_top_tags(result, data_dir):
         assert len(names) == len(listed) and names <= counts.keys()
         assert listed == sorted(listed, key=lambda row: (-row.approx_n, row.tag))
         assert all(row.occurrences == counts.total() for row in listed)
-        assert all(abs(row.approx_n - counts[row.tag]) <= 0.0025 * row.occurrences for row in listed)
+        assert all(
+            abs(row.approx_n - counts[row.tag]) <= 0.0025 * row.occurrences for row in listed
+        )
         best_omitted = max((n for tag, n in counts.items() if tag not in names), default=0)
         assert best_omitted - min(counts[tag] for tag in names) <= 0.005 * counts.total()
 
@@ -50,13 +54,18 @@ def check_reach(result, data_dir):
         for tag in entity_tags(row):
             authors[tag][row.ts - row.ts % (60 * MINUTE)].append(row.user_id)
     rows = rows_of(result)
-    expected = [(tag, hour, len(users)) for tag, hours in authors.items() for hour, users in hours.items()]
+    expected = [
+        (tag, hour, len(users)) for tag, hours in authors.items() for hour, users in hours.items()
+    ]
     assert_same_rows([row[:3] for row in rows], expected)
 
     def so_far(row) -> int:
-        return len({user for hour, users in authors[row.tag].items() if hour <= row.hour_start for user in users})
+        hours = authors[row.tag].items()
+        return len({user for hour, users in hours if hour <= row.hour_start for user in users})
 
-    assert_estimates([(row.authors_in_hour, len({*authors[row.tag][row.hour_start]})) for row in rows], slack=1)
+    assert_estimates(
+        [(row.authors_in_hour, len({*authors[row.tag][row.hour_start]})) for row in rows], slack=1
+    )
     assert_estimates([(row.authors_so_far, so_far(row)) for row in rows], slack=1)
 
 
@@ -91,7 +100,9 @@ def test_sketches_with_more_tags_and_authors_than_they_can_hold(spark, tmp_path)
 def test_delay_quantiles(result, data_dir):
     windows = defaultdict(list)
     for row in stored_rows(data_dir, "posts"):
-        windows[row.ts - row.ts % (10 * MINUTE) + 10 * MINUTE].append((row.ts - row.created_at) / SECOND)
+        windows[row.ts - row.ts % (10 * MINUTE) + 10 * MINUTE].append(
+            (row.ts - row.created_at) / SECOND
+        )
     rows = rows_of(result)
     assert sorted(row.window_end for row in rows) == sorted(windows)
     for row in rows:
@@ -124,5 +135,7 @@ def test_samples_are_complete_fair_and_repeatable(spark, tmp_path, result, data_
         for post_id in drawn[tag]
     ]
     assert abs(mean(positions) - 0.5) <= 2 / math.sqrt(len(positions))
-    backwards = write_tables(tmp_path, posts=[row._asdict() for row in stored_rows(data_dir, "posts")][::-1])
+    backwards = write_tables(
+        tmp_path, posts=[row._asdict() for row in stored_rows(data_dir, "posts")][::-1]
+    )
     assert_same_rows(sample_posts_per_tag(spark, backwards), result)

@@ -14,6 +14,7 @@ from hashpulse.plans.popular.topics import (
     wall_clock_job,
     wall_clock_top_tags,
 )
+from hashpulse.plans.publishing.producers import tag_producer_job
 from hashpulse.sources.tables import SCHEMAS, stream_files
 from hashpulse.sources.topics import TopicFolder
 from hashpulse.streaming.job import JobSetup, StreamJob
@@ -119,6 +120,17 @@ def test_late_posts_are_set_aside(setup, landing):
     assert_same_rows(job.read("late_posts").select("post_id", "text"), [(2, "#b")])
 
 
+@pytest.mark.parametrize("forget_after, times", [(None, [0]), (60, [0, 501])])
+def test_redeliveries_are_known_until_forgotten(spark, setup, landing, forget_after, times):
+    setup = replace(setup, forget_after=forget_after)
+    log = TopicFolder.create(spark, f"{setup.output_dir}/topics")
+    first = [post(1, 0, "", ["a"]), post(1, 0, "", ["a"]), post(2, 500)]
+    for posts in (first, [post(1, 501, "", ["a"])]):
+        landing.deliver("posts", *posts)
+        tag_producer_job(setup, landing.stream("posts"), log).catch_up()
+    assert_same_rows(log.read().select("msg_key", "ts"), [("1-0", at(time)) for time in times])
+
+
 def test_the_wall_clock_closes_windows_without_further_input(setup, landing):
     landing.deliver("messages", message(1, 0, "#a #a"))
     job, started = wall_clock_job(setup, landing.stream("messages").drop("ts")), time.time()

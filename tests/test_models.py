@@ -50,7 +50,9 @@ def test_sentiment_is_given_to_every_post_by_its_text(result, data_dir):
 
 
 @pytest.mark.parametrize("name, tables", [("post_sentiment", "medium")])
-def test_sentiment_beats_the_majority_without_the_held_out_labels(spark, tmp_path, result, data_dir):
+def test_sentiment_beats_the_majority_without_the_held_out_labels(
+    spark, tmp_path, result, data_dir
+):
     labels = {row.post_id: row.sentiment for row in stored_rows(data_dir, "post_labels")}
     held_out = [row for row in rows_of(result) if row.held_out and labels.get(row.post_id)]
     majority = max(Counter(labels[row.post_id] for row in held_out).values()) / len(held_out)
@@ -72,7 +74,13 @@ def test_streamed_moods_equal_the_batch_predictions(spark, result, data_dir):
         for tag in tags_in(row.text)
     )
     expected = [
-        (end - MINUTE, rank, tag, counts[tag], *(moods[end - MINUTE, tag, mood] for mood in SENTIMENTS))
+        (
+            end - MINUTE,
+            rank,
+            tag,
+            counts[tag],
+            *(moods[end - MINUTE, tag, mood] for mood in SENTIMENTS),
+        )
         for end, counts in window_counts(post_uses(data_dir), 60, 60).items()
         for rank, tag in enumerate(top_ten(counts), 1)
     ]
@@ -86,13 +94,17 @@ def test_suggestions(tables, result, data_dir):
     known = Counter(tag for row in posts if row.ts < cut for tag in entity_tags(row))
     recent = {row.post_id: entity_tags(row) for row in posts if row.ts >= cut}
     rows, suggested = rows_of(result), defaultdict(set)
-    assert_same_rows([row[:2] for row in rows], [(post_id, rank) for post_id in recent for rank in (1, 2, 3)])
+    assert_same_rows(
+        [row[:2] for row in rows], [(post_id, rank) for post_id in recent for rank in (1, 2, 3)]
+    )
     for row in rows:
         suggested[row.post_id].add(row.tag)
     assert all(len(tags) == 3 and tags <= known.keys() for tags in suggested.values())
     if tables == "medium":
         hits = mean(bool(tags & suggested[post_id]) for post_id, tags in recent.items() if tags)
-        assert hits >= mean(bool(tags & {*top_ten(known)[:3]}) for tags in recent.values() if tags) + 0.1
+        assert hits >= mean(
+            bool(tags & {*top_ten(known)[:3]}) for tags in recent.values() if tags
+        ) + 0.1
 
 
 def test_suggestions_ignore_a_posts_own_tags(spark, tmp_path):
@@ -102,7 +114,11 @@ def test_suggestions_ignore_a_posts_own_tags(spark, tmp_path):
     best = {21: ["rain", "sun"], 22: ["sun", "rain"], 23: ["sun", "rain"]}
     assert_same_rows(
         suggest_tags(spark, write_tables(tmp_path, posts=past + new)),
-        [(post_id, rank, tag) for post_id, tags in best.items() for rank, tag in enumerate(tags, 1)],
+        [
+            (post_id, rank, tag)
+            for post_id, tags in best.items()
+            for rank, tag in enumerate(tags, 1)
+        ],
     )
 
 
@@ -119,7 +135,11 @@ def test_forecasts(tables, result, data_dir):
     rows = rows_of(result)
     assert_same_rows(
         [row[:4] for row in rows],
-        [(start, tag, before[tag], now[tag]) for start, before, now in last_hour(data_dir) for tag in top_ten(before)],
+        [
+            (start, tag, before[tag], now[tag])
+            for start, before, now in last_hour(data_dir)
+            for tag in top_ten(before)
+        ],
     )
     assert all(0 <= row.forecast_n < float("inf") for row in rows)
     if tables == "medium":
@@ -139,7 +159,9 @@ def test_entry_predictions(tables, result, data_dir):
     assert_same_rows([row[:4] for row in rows], expected)
     assert all(0 <= row.probability <= 1 for row in rows)
     if tables == "medium":
-        entered, stayed = ([row.probability for row in rows if row.entered == outcome] for outcome in (True, False))
+        entered, stayed = (
+            [row.probability for row in rows if row.entered == outcome] for outcome in (True, False)
+        )
         assert (np.sign(np.subtract.outer(entered, stayed)).mean() + 1) / 2 >= 0.8
 
 
@@ -147,7 +169,10 @@ def test_entry_predictions(tables, result, data_dir):
 def test_predictions_use_nothing_from_their_own_minute_on(spark, tmp_path, data_dirs, query):
     data_dir = data_dirs["medium"]
     since = (last_arrival(data_dir) // MINUTE - 30) * MINUTE
-    posts = [row | {"text": "#other"} if row["ts"] >= since else row for row in as_dicts(data_dir, "posts")]
+    posts = [
+        row | {"text": "#other"} if row["ts"] >= since else row
+        for row in as_dicts(data_dir, "posts")
+    ]
     original, altered = (
         [(*row[:3], row[4]) for row in rows_of(query(spark, folder)) if row.minute_start <= since]
         for folder in (data_dir, write_tables(tmp_path, posts=posts))
@@ -168,7 +193,9 @@ def check_shapes(result, data_dir):
     assert_same_rows([row[:2] for row in rows], [(tag, len(times[tag])) for tag in profiles])
     clusters = range(min(4, len({tuple(profile) for profile in profiles.values()})))
     assert {row.cluster for row in rows} == set(clusters)
-    means = np.array([np.mean([profiles[row.tag] for row in rows if row.cluster == c], axis=0) for c in clusters])
+    means = np.array(
+        [np.mean([profiles[row.tag] for row in rows if row.cluster == c], axis=0) for c in clusters]
+    )
     distances = {tag: np.linalg.norm(means - profile, axis=1) for tag, profile in profiles.items()}
     assert all(row.distance == pytest.approx(distances[row.tag][row.cluster]) for row in rows)
     assert mean(bool(row.distance <= distances[row.tag].min() + 1e-9) for row in rows) >= 0.95
@@ -192,7 +219,9 @@ def test_tags_that_never_meet_are_alike_by_their_words(spark, tmp_path):
     posts = [post(0, 0, None, ["theme0_0"]), post(1, 0, "no tags", [])]
     for post_id in range(2, 900):
         theme = rng.randrange(6)
-        words = [f"own{theme}x{rng.randrange(12)}" for _ in range(3)] + [f"any{rng.randrange(30)}" for _ in range(6)]
+        words = [f"own{theme}x{rng.randrange(12)}" for _ in range(3)] + [
+            f"any{rng.randrange(30)}" for _ in range(6)
+        ]
         posts.append(post(post_id, post_id, " ".join(words), [f"theme{theme}_{rng.randrange(4)}"]))
     rows = rows_of(similar_tags(spark, write_tables(tmp_path, posts=posts), k=3))
     assert len(rows) == 6 * 4 * 3
@@ -210,7 +239,11 @@ def test_nearest_tags_are_exact(spark):
     nearest = np.argsort(-units @ units.T)[:, 1:4]
     assert_same_rows(
         nearest_tags(vectors, k=3).drop("similarity"),
-        [(f"t{row}", rank, f"t{other}") for row, others in enumerate(nearest) for rank, other in enumerate(others, 1)],
+        [
+            (f"t{row}", rank, f"t{other}")
+            for row, others in enumerate(nearest)
+            for rank, other in enumerate(others, 1)
+        ],
     )
 
 
@@ -219,7 +252,9 @@ def test_near_tags_are_found_across_blocks_even_in_a_crowd(spark):
     themes = rng.normal(size=(250, DIMENSIONS)).repeat(4, axis=0)
     matrix = np.vstack([themes + 0.3 * rng.normal(size=themes.shape), np.ones((500, DIMENSIONS))])
     theme_of = {f"t{row}": min(row // 4, 250) for row in range(len(matrix))}
-    vectors = spark.createDataFrame(zip(theme_of, matrix.tolist()), "tag string, vector array<float>")
+    vectors = spark.createDataFrame(
+        zip(theme_of, matrix.tolist()), "tag string, vector array<float>"
+    )
     rows = rows_of(nearest_tags(vectors, k=3, block_size=100))
     right = sum(theme_of[row.tag] == theme_of[row.similar_tag] for row in rows)
     assert len(rows) == len({(row.tag, row.similar_tag) for row in rows}) == 3 * len(matrix)

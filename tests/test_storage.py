@@ -11,6 +11,7 @@ from hashpulse.plans.stores.history import backfill_report_history
 from hashpulse.plans.stores.posts import PostArchive, PostStore
 from hashpulse.sources.tables import read_table
 from hashpulse.storage.batches import BatchTable, Carry, KeyedTable
+from hashpulse.storage.hourly import HourlyTable
 from hashpulse.storage.scratch import SHARED_FOLDER_SETTING, shared_folder
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import at, message, notice, post, write_tables
@@ -20,6 +21,10 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
+def hour_folders(paths: set[Path]) -> set[str]:
+    return {path.parents[1].name for path in paths}
+
+
 def test_a_batch_is_stored_once(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id bigint")
     for batch_id, rows in [(0, spark.range(2)), (0, spark.range(5)), (1, spark.range(2, 3))]:
@@ -47,6 +52,27 @@ def test_the_newest_row_of_a_key_wins_across_snapshots(spark, tmp_path):
     assert_same_rows(table.read(), expected.items())
 
 
+def test_a_keyed_table_does_not_pile_up_snapshots(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], snapshot_every=2)
+    for batch_id in range(6):
+        table.write(spark.range(batch_id, batch_id + 1), batch_id)
+    assert table.batch_ids() == [2, 3, 4, 5]
+    assert_same_rows(table.read(), spark.range(6))
+
+
+def test_hours_of_an_earlier_run_are_superseded_but_not_removed(spark, tmp_path):
+    def rows(*values):
+        return spark.createDataFrame(values, "id bigint, hour string")
+
+    HourlyTable(spark, str(tmp_path), "id bigint").replace_hours(rows((1, "a"), (2, "b"), (3, "c")))
+    earlier, table = data_files(tmp_path), HourlyTable(spark, str(tmp_path), "id bigint")
+    table.replace_hours(rows((4, "a")), hours=["b"])
+    table.replace_hours(rows((5, "a")))
+    assert_same_rows(table.read(), [(5, "a"), (3, "c")])
+    assert table.read(["b"]).isEmpty() and earlier < data_files(tmp_path)
+    assert table.superseded() == [f"{tmp_path}/hour={hour}/version=1" for hour in "ab"]
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={SHARED_FOLDER_SETTING: "hdfs:///shared/"}, sparkContext=context)
@@ -72,7 +98,7 @@ def test_notices_rewrite_only_their_hours_and_only_once(spark, tmp_path):
     store.apply(notices)
     applied = data_files(folder)
     store.apply(notices)
-    assert {path.parent.name for path in loaded & applied} == {"hour=2024-03-15T01"}
+    assert hour_folders(loaded & applied) == {"hour=2024-03-15T01"}
     assert data_files(folder) == applied
     remaining = store.read().select("post_id", "lat", "scrubbed")
     assert_same_rows(remaining, [(2, None, True), (3, 1.0, False)])
@@ -98,7 +124,7 @@ def test_rerunning_an_hour_replaces_only_that_hour(spark, tmp_path):
     before, hour = data_files(folder), "2024-03-14T23"
     again = backfill_report_history(spark, data_dir, hours=(hour, hour), output_dir=str(folder))
     assert_same_rows(again, complete)
-    assert {path.parent.name for path in before ^ data_files(folder)} == {f"hour={hour}"}
+    assert hour_folders(before ^ data_files(folder)) == {f"hour={hour}"}
 
 
 def test_bad_lines_are_quarantined_with_their_text(spark, tmp_path):

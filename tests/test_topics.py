@@ -37,7 +37,9 @@ def test_records_survive_the_way_to_kafka_and_back(spark):
     rows = [("a", "0", "#кот"), ("a", None, None)]
     sent = to_kafka(spark.createDataFrame(rows, "topic string, msg_key string, msg_value string"))
     as_bytes = {name: F.col(name).cast("binary") for name in ("key", "value")}
-    place = {"partition": F.lit(1), "offset": F.lit(2**40), "timestamp": F.timestamp_micros(F.lit(7))}
+    place = {
+        "partition": F.lit(1), "offset": F.lit(2**40), "timestamp": F.timestamp_micros(F.lit(7))
+    }
     received = from_kafka(sent.withColumns(as_bytes | place))
     assert_same_rows(received, [(topic, 1, 2**40, 7, key, value) for topic, key, value in rows])
 
