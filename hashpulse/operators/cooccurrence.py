@@ -94,7 +94,7 @@ def repeated_pairs(sets: DataFrame, scratch: Scratch, tile: int = TILE) -> DataF
 
 def pair_overlaps(sets: DataFrame, scratch: Scratch, tile: int = TILE) -> DataFrame:
     """The repeated pairs, with ``either``: the number of posts that have one tag or both."""
-    counts = posts_per_tag(sets).where(F.col("posts") >= 2)
+    counts = scratch.store(posts_per_tag(sets).where(F.col("posts") >= 2))
     either = (F.col("posts_a") + F.col("posts_b") - F.col("shared")).alias("either")
     return (
         repeated_pairs(sets, scratch, tile)

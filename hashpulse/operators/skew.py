@@ -1,4 +1,8 @@
-"""Joining on a key of which a few values hold much of the data."""
+"""Joining on a key of which a few values hold much of the data.
+
+Adaptive execution splits such a key only if both sides are shuffled just for the join. It leaves
+the key in one task if a side was grouped by it before, or if the result is grouped by it after.
+"""
 
 from collections.abc import Sequence
 
@@ -23,8 +27,7 @@ def salted_join(
     """An inner or left join of ``rows`` with the few ``facts`` about each key.
 
     The column ``size`` of the facts says how many rows their key has. The rows of a large key are
-    dealt to several tasks by their ``spread_by`` column, and its facts are copied to each. Unlike
-    adaptive execution, this also splits a key that the next step groups by.
+    dealt to several tasks by their ``spread_by`` column, and its facts are copied to each.
     """
     keys = list(keys)
     large = facts.where(F.col(size) > rows_per_salt).groupBy(keys).agg(F.max(size).alias("_size"))

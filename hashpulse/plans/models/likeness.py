@@ -28,7 +28,7 @@ def _dense(cells: Column) -> Column:
     return scatter(cells["dimension"], cells["weight"])
 
 
-def tag_vectors(posts: DataFrame, min_posts: int) -> DataFrame:
+def tag_vectors(posts: DataFrame, min_posts: int, scratch: Scratch) -> DataFrame:
     """Per tag: its ``posts`` and a ``vector`` of the words that are unusually common in them.
 
     A word weighs by its positive pointwise mutual information with the tag, damped where it is
@@ -45,8 +45,8 @@ def tag_vectors(posts: DataFrame, min_posts: int) -> DataFrame:
         each_tag(with_words)
         .groupBy("tag", "word")
         .agg(F.count("*").alias("shared"))
-        .join(tag_posts.where(F.col("posts") >= min_posts), "tag")
-        .join(word_posts.where(F.col("count") >= min_posts), "word")
+        .join(scratch.store(tag_posts.where(F.col("posts") >= min_posts)), "tag")
+        .join(scratch.store(word_posts.where(F.col("count") >= min_posts)), "word")
         .where(information > 0)
         .groupBy("tag", "posts", F.pmod(F.hash("word"), F.lit(DIMENSIONS)).alias("dimension"))
         .agg(F.sum(weight).alias("weight"))
@@ -83,7 +83,7 @@ def similar_tags(
     posts = tagged_posts(read_table(spark, data_dir, "posts"), prose_words("text").alias("words"))
     with Scratch(spark, "likeness") as scratch:
         posts = scratch.store(posts.where(F.size("tags") > 0).drop("ts"))
-        vectors = store_result(tag_vectors(posts, min_posts), output_dir)
+        vectors = store_result(tag_vectors(posts, min_posts, scratch), output_dir)
         alike = scratch.store(nearest_tags(vectors, k).join(vectors.drop("vector"), "tag"))
         listed = (
             alike.join(_shared_posts(posts, alike), ["tag", "similar_tag"], "left")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hashpulse.operators.cooccurrence import TILE, both_ways, narrow_pairs, pair_overlaps, tag_sets
 from hashpulse.operators.graphs import communities, connected_components
+from hashpulse.operators.skew import salted_join
 from hashpulse.sources.tables import read_table
 from hashpulse.storage.scratch import Scratch, materialize
 
@@ -20,7 +21,7 @@ def tag_components(spark: SparkSession, data_dir: str, *, one_post_in: int = 20)
         nodes = both_ways(edges).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("links"))
         members = materialize(connected_components(nodes, edges, scratch), "components")
     sizes = members.groupBy("root").agg(F.count("*").alias("component_size"))
-    return members.join(sizes, "root").select(
+    return salted_join(members, sizes, ["root"], size="component_size", spread_by="node").select(
         F.col("node").alias("tag"), F.col("root").alias("component"), "component_size", "links"
     )
 
@@ -54,5 +55,5 @@ def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min_by("node", F.struct(-F.col("volume"), "node")).alias("community"),
         F.count("*").alias("community_size"),
     )
-    named = members.join(themes, "root")
+    named = salted_join(members, themes, ["root"], size="community_size", spread_by="node")
     return named.select(F.col("node").alias("tag"), "community", "community_size")

@@ -60,7 +60,7 @@ def frequent_tag_sets(
         sets = tag_sets(read_table(spark, data_dir, "posts"), scratch)
         (tagged,) = sets.agg(F.sum("posts")).first()
         needed = max(min_posts, math.ceil((tagged or 0) / one_post_in))
-        common = posts_per_tag(sets).where(F.col("posts") >= needed)
+        common = scratch.store(posts_per_tag(sets).where(F.col("posts") >= needed))
         bundles = (
             each_tag(sets.where(F.size("tags") > 1))
             .join(common, "tag", "left_semi")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hashpulse.functions.periods import hour_label
 from hashpulse.operators.deliveries import first_deliveries
 from hashpulse.operators.feed_lines import has_post, parse_lines
+from hashpulse.operators.skew import salted_join
 from hashpulse.sources.tables import read_table
 from hashpulse.storage.hourly import HourlyTable, hours_in
 from hashpulse.storage.scratch import Scratch
@@ -154,10 +155,11 @@ class PostStore:
             .groupBy("user_id")
             .agg(F.max("post_id").alias("scrub_up_to"))
         )
+        stored = self.table.read()
+        authors = stored.groupBy("user_id").count().join(scrubs, "user_id")
         to_scrub = (F.col("post_id") <= F.col("scrub_up_to")) & ~F.col("scrubbed")
         return (
-            self.table.read()
-            .join(scrubs, "user_id", "left")
+            salted_join(stored, authors, ["user_id"], size="count", spread_by="post_id", how="left")
             .join(deletions, "post_id", "left")
             .where(F.col("deleted") | to_scrub)
             .select("post_id", "hour", F.col("deleted").isNull().alias("stays"))
