@@ -1,6 +1,8 @@
 """Run a streaming job on live inputs, or a query on stored tables."""
 
 import inspect
+import signal
+import threading
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Mapping, Sequence
 
@@ -130,6 +132,14 @@ def _arguments(spark: SparkSession, options: Namespace) -> dict:
     return {name: _argument(spark, options, name) for name in names}
 
 
+def _interruption() -> threading.Event:
+    """An event that Ctrl-C or a request to terminate sets, so that a job can stop in good order."""
+    interrupted = threading.Event()
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: interrupted.set())
+    return interrupted
+
+
 def _run_job(spark: SparkSession, options: Namespace) -> None:
     try:
         setup = JobSetup(
@@ -147,7 +157,7 @@ def _run_job(spark: SparkSession, options: Namespace) -> None:
     if options.catch_up:
         job.catch_up()
     else:
-        job.run()
+        job.run(until=_interruption())
 
 
 def _run_query(spark: SparkSession, options: Namespace) -> None:

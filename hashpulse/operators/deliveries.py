@@ -25,7 +25,9 @@ def distinct_records(messages: DataFrame, *columns: Column | str) -> DataFrame:
 
 def each_tag(rows: DataFrame) -> DataFrame:
     """One row per element of ``tags``, as ``tag``."""
-    return rows.withColumn("tag", F.explode("tags")).drop("tags")
+    # For a bare column Spark adds a test for emptiness, pushes it down to the scan and so extracts
+    # the tags three times.
+    return rows.withColumn("tag", F.explode(F.coalesce("tags", F.array()))).drop("tags")
 
 
 def delivered_tag_uses(rows: DataFrame, text: Column | str, *columns: Column | str) -> DataFrame:

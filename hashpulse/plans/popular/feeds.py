@@ -78,7 +78,9 @@ def event_time_job(
     # A post dated in the future must not close the windows that others are still to arrive for.
     progress = first_posts(job, tagged(on_time)).withColumn("ts", F.least("ts", "created_at"))
     counted = job.watermarked(progress, extra_wait=max_delay)
-    add_reports(job, closed_panes(counted, windows.slide, event_time="created_at"), windows)
+    panes = closed_panes(counted, windows.slide, event_time="created_at")
+    # Nor may it bring on an empty report for every window up to its date.
+    add_reports(job, panes, windows, empty_too=False)
     return job
 
 

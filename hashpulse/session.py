@@ -1,9 +1,11 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default encoding, this one gives Parquet the statistics to skip data by time.
@@ -29,4 +31,19 @@ def build_session(
 ) -> SparkSession:
     """Get or create a session. Without ``master`` it is left to ``spark-submit``."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and not spark.conf.get(SHUFFLE_WIDTH, None):
+        spark.conf.set(SHUFFLE_WIDTH, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def executor_heap(spark: SparkSession) -> int:
+    """The heap of one executor in bytes, or 0 if the setting names no unit."""
+    setting = "spark.driver.memory" if is_local(spark) else "spark.executor.memory"
+    size = re.fullmatch(r"(\d+)([kmgt])b?", spark.conf.get(setting, "1g").lower())
+    return int(size[1]) * 1024 ** (1 + "kmgt".index(size[2])) if size else 0

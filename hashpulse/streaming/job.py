@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from hashpulse.session import SHUFFLE_WIDTH
 from hashpulse.storage import files
 from hashpulse.storage.batches import BatchTable, Carry
 
-# State lives on disk, so that its size isn't limited by the heap. The session's own values win.
-STATE_DEFAULTS = {
+# State on disk, whose size isn't limited by the heap. The session's own values win.
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -49,12 +50,17 @@ def side_by_side(spark: SparkSession, writers: Sequence[Callable], *arguments) -
 class JobSetup:
     """How a job is deployed.
 
-    ``lateness`` is how many seconds a record may lag behind the newest one and still be counted
-    in a window; results wait that long. ``clock`` is an optional stream of ``ts`` values that
-    moves time on while no records come. ``state_partitions`` is fixed at the first start and
-    defaults to the session's number of shuffle partitions. Jobs that take each post or record once
-    remember all of them, unless ``forget_after`` says in how many seconds any redelivery has come.
-    With ``echo`` the newest report, count and sample of each micro-batch are also printed.
+    Attributes:
+        output_dir: Where the job's tables go.
+        checkpoint_dir: Where it keeps its progress and state, and resumes from.
+        lateness: How many seconds a record may lag behind the newest one and still be counted in a
+            window. Results wait that long.
+        clock: A stream of ``ts`` values that moves time on while no records come.
+        state_partitions: Fixed at the first start; by default the session's shuffle partitions.
+        small_state: Keep state on the heap, which is faster than the disk if it surely fits.
+        forget_after: In how many seconds any redelivery has come. Without it, jobs that take each
+            post or record once remember all of them.
+        echo: Also print the newest report, count and sample of each micro-batch.
     """
 
     output_dir: str
@@ -62,6 +68,7 @@ class JobSetup:
     lateness: int = 10
     clock: DataFrame | None = None
     state_partitions: int | None = None
+    small_state: bool = False
     forget_after: int | None = None
     echo: bool = False
 
@@ -121,11 +128,15 @@ class StreamJob:
         writers = [writer for stage in self._stages for writer in stage]
         self._launch(writers, processingTime=f"{self.interval} seconds")
 
-    def run(self) -> None:
-        """Run until stopped. If a step fails, the others are stopped and its error is raised."""
+    def run(self, until: threading.Event | None = None) -> None:
+        """Run until stopped, or until an event is set.
+
+        If a step fails, the others are stopped and its error is raised.
+        """
+        until = until or threading.Event()
         try:
             self.start()
-            self._wait(any)
+            self._wait(lambda ended: any(ended) or until.is_set())
         finally:
             self.stop()
 
@@ -163,11 +174,11 @@ class StreamJob:
     @contextmanager
     def _state_settings(self) -> Iterator[None]:
         """A query copies the session's settings as it starts, so they change only meanwhile."""
-        conf = self.spark.conf
+        conf, defaults = self.spark.conf, {} if self.setup.small_state else LARGE_STATE
         with _settings_lock:
-            wanted = {key: conf.get(key, None) or value for key, value in STATE_DEFAULTS.items()}
+            wanted = {key: conf.get(key, None) or value for key, value in defaults.items()}
             if self.setup.state_partitions:
-                wanted["spark.sql.shuffle.partitions"] = str(self.setup.state_partitions)
+                wanted[SHUFFLE_WIDTH] = str(self.setup.state_partitions)
             before = {key: conf.get(key, None) for key in wanted}
             try:
                 for key, value in wanted.items():

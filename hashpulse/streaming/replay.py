@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashpulse.functions.periods import DAY
+from hashpulse.session import SHUFFLE_WIDTH, executor_heap
 from hashpulse.sources.tables import SCHEMAS, read_table, stream_files, table_path
 from hashpulse.sources.topics import TopicFolder
 from hashpulse.storage import files
@@ -18,6 +19,9 @@ MIB = 2**20
 # How much stored input one state partition takes on per slice. This bounds the state that piles
 # up before the watermark moves.
 SLICE_BYTES_PER_PARTITION = 256 * MIB
+# State takes up to some ten times the size of the stored input. It counts as small if it would fit
+# into one executor's heap four times over.
+HEAP_PER_INPUT_BYTE = 40
 
 
 def _state_partitions(spark: SparkSession, size: int) -> int:
@@ -26,7 +30,7 @@ def _state_partitions(spark: SparkSession, size: int) -> int:
     Every partition writes files in every micro-batch, however little it holds.
     """
     busy_cores = min(spark.sparkContext.defaultParallelism, 2 + size // MIB)
-    widest = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    widest = int(spark.conf.get(SHUFFLE_WIDTH))
     return max(busy_cores, min(widest, size // SLICE_BYTES_PER_PARTITION))
 
 
@@ -68,6 +72,7 @@ class Replay:
             checkpoint_dir=f"{self._work.path}/checkpoint",
             clock=spark.readStream.schema("ts timestamp").parquet(self._landing("clock")),
             state_partitions=partitions,
+            small_state=size * HEAP_PER_INPUT_BYTE <= executor_heap(spark),
         )
 
     def stream(self, table: str) -> DataFrame:

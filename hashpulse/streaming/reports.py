@@ -32,12 +32,14 @@ def add_reports(
     shares: Sequence[str] = (),
     received_wording: str | None = None,
     table_kind: type[BatchTable] = BatchTable,
+    empty_too: bool = True,
 ) -> None:
     """Add a step that reports on every window once it is final.
 
     It writes the table ``reports``, the same as readable text in ``report_text`` and, given its
     wording, the number of records in each interval in ``received``. There is one report per value
-    of the text columns ``by``. ``shares`` are further sums to show beside a tag's count.
+    of the text columns ``by``. ``shares`` are further sums to show beside a tag's count. With
+    ``empty_too`` and no ``by``, the text has a heading for windows without tags as well.
     """
     columns = [
         *[f"{name} string" for name in by],
@@ -51,7 +53,7 @@ def add_reports(
 
     def write_reports(held: DataFrame, ends: range, batch_id: int) -> None:
         top = reports.write(reports_ending_in(held, windows, ends, by, shares), batch_id)
-        even_if_empty = None if by else all_windows(job.spark, ends, windows)
+        even_if_empty = all_windows(job.spark, ends, windows) if empty_too and not by else None
         paragraphs = report_text(render_reports(top, even_if_empty, by), by)
         text.write(paragraphs, batch_id)
         if job.setup.echo:

@@ -1,5 +1,6 @@
 """Jobs on inputs that grow while they run: side outputs, late rows, start positions, failures."""
 
+import threading
 import time
 from dataclasses import replace
 from itertools import count
@@ -7,7 +8,7 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hashpulse.plans.popular.feeds import event_time_job, events_job
+from hashpulse.plans.popular.feeds import event_time_job, event_time_top_tags, events_job
 from hashpulse.plans.popular.topics import (
     exactly_once_job,
     topics_job,
@@ -18,8 +19,9 @@ from hashpulse.plans.publishing.producers import tag_producer_job
 from hashpulse.sources.tables import SCHEMAS, stream_files
 from hashpulse.sources.topics import TopicFolder
 from hashpulse.streaming.job import JobSetup, StreamJob
+from hashpulse.streaming.replay import Replay
 from tests import brute_force
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, stored_rows
 from tests.made_up import at, message, post, write_rows, write_tables
 
 
@@ -120,6 +122,30 @@ def test_late_posts_are_set_aside(setup, landing):
     assert_same_rows(job.read("late_posts").select("post_id", "text"), [(2, "#b")])
 
 
+def test_a_post_dated_a_century_ahead_gets_its_own_windows(spark, tmp_path):
+    ahead = at(100 * 365 * 86_400)
+    posts = [post(1, 0, "#ahead", created_at=ahead), post(2, 90, "#now")]
+    reports = event_time_top_tags(spark, write_tables(tmp_path, posts=posts))
+    assert_same_rows(reports, brute_force.reports([(ahead, "#ahead"), (at(90), "#now")], slide=5))
+
+
+def test_a_large_replay_is_cut_into_slices_and_keeps_state_on_disk(spark, data_dirs, monkeypatch):
+    assert Replay(spark, data_dirs["small"], "messages").setup.small_state
+    monkeypatch.setattr("hashpulse.streaming.replay.HEAP_PER_INPUT_BYTE", 2**30)
+    monkeypatch.setattr("hashpulse.streaming.replay.SLICE_BYTES_PER_PARTITION", 1024)
+    replay, batches = Replay(spark, data_dirs["small"], "messages"), []
+
+    def recording_job(setup, messages):
+        job = StreamJob(spark, setup, interval=1)
+        job.step("times", messages.select("ts"), lambda rows, _: batches.append(rows_of(rows)))
+        return job
+
+    replay.run(recording_job, replay.stream("messages"))
+    assert not replay.setup.small_state and len(batches) > 1
+    times = [row.ts for batch in batches for row in sorted(batch)]
+    assert times == sorted(row.ts for row in stored_rows(data_dirs["small"], "messages"))
+
+
 @pytest.mark.parametrize("forget_after, times", [(None, [0]), (60, [0, 501])])
 def test_redeliveries_are_known_until_forgotten(spark, setup, landing, forget_after, times):
     setup = replace(setup, forget_after=forget_after)
@@ -151,6 +177,14 @@ def test_every_stamped_record_is_in_thirty_long_and_five_short_windows(spark, tm
     assert_same_rows(sums, [(60, 4 * 30), (10, 4 * 5)])
 
 
+def test_a_job_runs_until_it_is_told_to_stop(spark, setup, landing):
+    landing.deliver("messages", message(1, 0))
+    job, told = StreamJob(spark, setup, interval=1), threading.Event()
+    job.step("tell", landing.stream("messages"), lambda batch, batch_id: told.set())
+    job.run(until=told)
+    assert told.is_set() and not job.queries[0].isActive
+
+
 def test_a_failing_step_stops_the_job_and_settings_are_left_alone(spark, setup, landing):
     def fail(batch, batch_id):
         raise OSError("disk full")

@@ -2,7 +2,9 @@
 
 import pytest
 
+from hashpulse.operators.deliveries import record_tag_uses
 from hashpulse.plans import all_queries, defining_sql
+from hashpulse.sources.tables import read_table
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -36,3 +38,16 @@ def test_plan_has_no_cross_join_single_task_or_row_wise_python(result, capsys):
     plan = capsys.readouterr().out
     for node in ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "BatchEvalPython"):
         assert node not in plan
+
+
+@pytest.mark.parametrize("name, tables", [("latest_top_tags", "small")])
+def test_the_newest_report_scans_only_recent_values(result, capsys):
+    result.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(ts," in plan
+    assert "ReadSchema: struct<ts:timestamp,msg_value:string>" in plan
+
+
+def test_tags_are_extracted_once_per_row(spark, data_dirs, capsys):
+    record_tag_uses(read_table(spark, data_dirs["small"], "messages")).explain()
+    assert capsys.readouterr().out.count("regexp_extract_all") == 1

@@ -57,6 +57,8 @@ def crashes() -> Iterator[set]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(StreamJob, "step", crashing_step)
         patch.setattr(Replay, "run", supervised_run)
+        # Recover from state on disk, as a large job would.
+        patch.setattr("hashpulse.streaming.replay.executor_heap", lambda spark: 0)
         yield happened
 
 
