@@ -65,8 +65,7 @@ class Replay:
         partitions = _state_partitions(spark, size)
         self._slices = max(slices, round(size / (SLICE_BYTES_PER_PARTITION * partitions)))
         self._in_place = self._slices == 1 and start_micros is None
-        for name in (*tables, "clock"):
-            files.make_folder(spark, self._landing(name))
+        self._landings = {name: self._work.part(f"landing/{name}") for name in (*tables, "clock")}
         self.setup = JobSetup(
             output_dir=Scratch(spark, "output").path,
             checkpoint_dir=f"{self._work.path}/checkpoint",
@@ -94,10 +93,17 @@ class Replay:
                 if until is None:
                     self._signal_end()
                 job.catch_up()
+                self._empty_landings()
         return job
 
     def _landing(self, name: str) -> str:
-        return f"{self._work.path}/landing/{name}"
+        return self._landings[name].path
+
+    def _empty_landings(self) -> None:
+        """Keep the scratch space at one slice, however long the history is."""
+        for folder in self._landings.values():
+            folder.remove()
+            files.make_folder(self.spark, folder.path)
 
     def _source(self, table: str) -> str:
         return table_path(self._data_dir, table) if self._in_place else self._landing(table)
