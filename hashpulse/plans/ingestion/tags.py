@@ -8,6 +8,9 @@ from hashpulse.operators.deliveries import first_deliveries, post_tag_uses
 from hashpulse.sources.tables import read_table
 from hashpulse.storage.scratch import store_result
 
+# What the post service puts at the end of a text that it has shortened.
+ELLIPSIS = "\N{HORIZONTAL ELLIPSIS}"
+
 
 def tag_occurrences(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
@@ -58,6 +61,29 @@ def entity_token_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_cut_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stumps left where a repost's text was cut inside a tag, and the tags they stand for.
+
+    Reports count a stump as a tag of its own. The post's entities still have the whole tag; it is
+    null unless exactly one of them begins like the stump.
+    """
+    last_token = F.substring_index("text", " ", -1)
+    is_cut = last_token.startswith("#") & last_token.endswith(ELLIPSIS)
+    posts = first_deliveries(
+        read_table(spark, data_dir, "posts"),
+        F.when(is_cut, last_token).alias("stump"),
+        F.when(is_cut, F.array_distinct("hashtag_entities")).alias("entities"),
+    )
+    beginning = F.substring("stump", 2, F.length("stump") - 2)
+    fitting = F.filter("entities", lambda entity: entity.startswith(beginning))
+    whole = F.when(F.size(fitting) == 1, F.concat(F.lit("#"), F.get(fitting, 0)))
+    return (
+        posts.dropna(subset="stump")
+        .groupBy("stump", whole.alias("tag"))
+        .agg(F.count("*").alias("n_posts"))
+    )
+
+
 def tag_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts with each tag's case, accent-encoding and punctuation variants merged."""
     variants = post_tag_uses(read_table(spark, data_dir, "posts")).groupBy("tag").count()

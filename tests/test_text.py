@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from hashpulse.functions import text
 from hashpulse.operators.keywords import MAX_KEYWORDS, check_keywords, keep_tracked
+from hashpulse.plans.ingestion.tags import repair_cut_tags
 from tests.brute_force import tags_in
+from tests.comparing import assert_same_rows
+from tests.made_up import post, write_tables
 
 
 def applied(spark, function, values, kind="string") -> list:
@@ -56,6 +59,15 @@ def test_damaged_bytes_are_replaced_as_unicode_recommends(spark):
     assert applied(spark, text.decode_utf8, bodies, "binary") == expected
 
 
+def test_a_cut_tag_is_repaired_only_if_one_entity_fits(spark, tmp_path):
+    # Made-up texts, cut on purpose.
+    entities = [["rain", "rain", "sun", None], ["rain"], ["rain", "rail"], ["Rain"], [], None]
+    posts = [post(number, 0, "wet #ra…", listed) for number, listed in enumerate(entities)]
+    posts += [posts[0], post(7, 0, "#ra… on", ["rain"]), post(8, 0, "#…", ["кот"]), post(9, 0)]
+    repairs = repair_cut_tags(spark, write_tables(tmp_path, posts=posts))
+    assert_same_rows(repairs, [("#ra…", "#rain", 2), ("#ra…", None, 4), ("#…", "#кот", 1)])
+
+
 TEXTS = [None, "", "Heavy #RAIN!", "rain, sun", "rainy", "sun"]
 
 
