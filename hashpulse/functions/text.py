@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 TAG = r"#(?<![^ ]#)[^ ]*"
 # Letters, numbers and underscores, with at least one letter, after a free-standing '#'.
 ENTITY = r"(?:^|[^\p{L}\p{N}_&])#([\p{N}_]*+\p{L}[\p{L}\p{N}_]*)"
-# Anything between ASCII white space and common punctuation.
-WORD = r"""[^\s.,!?;:"'()#@-]+"""
+# Anything between ASCII white space and common punctuation. Listed singly, they match fastest.
+WORD = r"""[^ \t\n\x0B\f\r.,!?;:"'()#@-]+"""
 TAG_STEM = r"^#*([\p{L}\p{M}\p{N}_]*)"
 
 

@@ -1,9 +1,15 @@
-"""Which tags share posts, without pairing up all tags of a post that has very many."""
+"""Which tags share posts, without pairing up all tags of a post that has very many.
+
+The few tags of an ordinary post are paired directly. Tags that lie in exactly the same wide posts
+form a *cohort*, and wide posts are counted between cohorts. A post with thousands of tags and all
+its reposts thus make one cohort and no pair, and the counts are still exact.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashpulse.operators.deliveries import each_tag, tagged_posts
+from hashpulse.operators.ranking import first_rows
 from hashpulse.storage.scratch import Scratch
 
 # The most tags that are paired up within one row. Sets with more are called wide.
@@ -42,69 +48,166 @@ def narrow_pairs(sets: DataFrame, tile: int = TILE) -> DataFrame:
     )
 
 
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each row as it is, and with ``a`` and ``b`` swapped."""
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    return pairs.select(F.inline(ways), *pairs.drop("a", "b").columns)
+
+
+def _repeated_tags(sets: DataFrame, tile: int) -> DataFrame:
+    """The tags in at least two ``posts``, each with its ``cohort`` and whether it is ``in_wide``.
+
+    A cohort is named by a 128-bit fingerprint of its wide sets. A tag that is in none has a cohort
+    of its own, as null would be a hot key.
+    """
+    wide = F.col("wide")
+    halves = [F.bit_xor(F.when(wide, F.xxhash64(F.lit(seed), "set_id"))) for seed in (1, 2)]
+    own = F.concat(F.lit("#"), "tag")
+    return (
+        each_tag(sets.withColumn("wide", F.size("tags") > tile))
+        .groupBy("tag")
+        .agg(
+            F.sum("posts").alias("posts"),
+            F.when(F.bool_or(wide), F.concat_ws(" ", *halves)).otherwise(own).alias("cohort"),
+            F.bool_or(wide).alias("in_wide"),
+        )
+        .where(F.col("posts") >= 2)
+    )
+
+
 def _tiled_pairs(members: DataFrame, tile: int) -> DataFrame:
-    """Pairs of members of wide sets. A set is dealt into tiles, and any task takes two tiles."""
-    share = F.pmod(F.xxhash64("tag"), F.ceil(F.col("set.size") / tile)).alias("tile")
-    tiles = members.groupBy("set", "posts", share).agg(F.collect_list("tag").alias("tags"))
+    """Pairs of cohorts in wide sets. A set is dealt into tiles, and any task takes two tiles."""
+    share = F.pmod(F.xxhash64("cohort"), F.ceil(F.col("set.size") / tile)).alias("tile")
+    tiles = members.groupBy("set", "posts", share).agg(F.collect_list("cohort").alias("cohorts"))
     return (
         tiles.withColumn("other_tile", F.explode(F.sequence(F.lit(0), "tile")))
         .join(tiles.toDF("set", "posts", "other_tile", "others"), ["set", "posts", "other_tile"])
         .repartition("set", "tile", "other_tile")
-        .select("*", F.explode("tags").alias("one"))
+        .select("*", F.explode("cohorts").alias("one"))
         .select("*", F.explode("others").alias("other"))
         .where((F.col("tile") != F.col("other_tile")) | (F.col("one") < F.col("other")))
         .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"), "posts")
     )
 
 
-def repeated_pairs(sets: DataFrame, scratch: Scratch, tile: int = TILE) -> DataFrame:
-    """The pairs of tags ``a < b`` that at least two posts have, with that number, ``shared``.
+def _wide_overlaps(members: DataFrame, asked: DataFrame, scratch: Scratch, tile: int) -> DataFrame:
+    """The ``wide`` posts that cohorts ``a < b`` share, if that is two or the pair is ``asked`` for.
 
-    Such a pair can be found without looking into the widest of its posts. So each tag sits out the
-    pairing in its widest wide post, and that post is added to the pairs found by a lookup. A lone
-    post with thousands of tags then makes no pairs at all, and the counts are still exact.
+    A pair with two posts can be found without looking into the wider one. So each cohort sits out
+    the pairing in its widest single post, which is added to the pairs found by a lookup.
     """
-    by_width = F.struct(F.size("tags").alias("size"), "set_id").alias("set")
-    wide_sets = sets.where(F.size("tags") > tile).select(by_width, "posts", "tags")
-    wide = scratch.store(each_tag(wide_sets))
-    lone = wide.where(F.col("posts") == 1)
-    widest = scratch.store(lone.groupBy("tag").agg(F.max("set").alias("set")))
+    lone = members.where(F.col("posts") == 1)
+    widest = scratch.store(lone.groupBy("cohort").agg(F.max("set").alias("set")))
     found = (
-        narrow_pairs(sets, tile)
-        .select("a", "b", "posts")
-        .union(_tiled_pairs(wide.join(widest, ["tag", "set"], "left_anti"), tile))
+        _tiled_pairs(members.join(widest, ["cohort", "set"], "left_anti"), tile)
+        .union(asked.withColumn("posts", F.lit(0)))
         .groupBy("a", "b")
-        .agg(F.sum("posts").alias("shared"))
+        .agg(F.sum("posts").alias("wide"))
     )
-    # Of the two posts that a pair's tags sat out, only the narrower can hold both.
+    # Of the two posts that a pair's cohorts sat out, only the narrower can hold both.
     a_first = F.col("widest_a") <= F.col("widest_b")
     sat_out = {
         "set": F.when(a_first, F.col("widest_a")).when(~a_first, F.col("widest_b")),
-        "tag": F.when(a_first, F.col("b")).otherwise(F.col("a")),
+        "cohort": F.when(a_first, F.col("b")).otherwise(F.col("a")),
     }
     return (
         found.join(widest.toDF("a", "widest_a"), "a", "left")
         .join(widest.toDF("b", "widest_b"), "b", "left")
         .withColumns(sat_out)
-        .join(wide, ["set", "tag"], "left")
-        .select("a", "b", (F.col("shared") + F.coalesce("posts", F.lit(0))).alias("shared"))
-        .where(F.col("shared") >= 2)
+        .join(members, ["set", "cohort"], "left")
+        .select("a", "b", (F.col("wide") + F.coalesce("posts", F.lit(0))).alias("wide"))
     )
 
 
-def pair_overlaps(sets: DataFrame, scratch: Scratch, tile: int = TILE) -> DataFrame:
-    """The repeated pairs, with ``either``: the number of posts that have one tag or both."""
-    counts = scratch.store(posts_per_tag(sets).where(F.col("posts") >= 2))
-    either = (F.col("posts_a") + F.col("posts_b") - F.col("shared")).alias("either")
-    return (
-        repeated_pairs(sets, scratch, tile)
-        .join(counts.toDF("a", "posts_a"), "a")
-        .join(counts.toDF("b", "posts_b"), "b")
-        .select("a", "b", "shared", either)
-    )
+def _as_side(tags: DataFrame, side: str) -> DataFrame:
+    return tags.select("tag", "posts", "cohort").toDF(side, f"posts_{side}", f"cohort_{side}")
 
 
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """Each row as it is, and with ``a`` and ``b`` swapped."""
-    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    return pairs.select(F.inline(ways), *pairs.drop("a", "b").columns)
+def _either(shared: str) -> Column:
+    return F.col("posts_a") + F.col("posts_b") - F.col(shared)
+
+
+class Overlaps:
+    """Answers questions on the tags that share at least two posts. They read from ``scratch``.
+
+    Two tags are the closer, the more of the posts with ``either`` of them are ``shared``.
+    """
+
+    def __init__(self, sets: DataFrame, scratch: Scratch, tile: int = TILE):
+        tags = scratch.store(_repeated_tags(sets, tile))
+        self._in_wide = tags.where("in_wide")
+        both_wide = F.col("wide_a") & F.col("wide_b")
+        narrow = scratch.store(
+            narrow_pairs(sets, tile)
+            .groupBy("a", "b")
+            .agg(F.sum("posts").alias("narrow"))
+            .join(tags.toDF("a", "posts_a", "cohort_a", "wide_a"), "a")
+            .join(tags.toDF("b", "posts_b", "cohort_b", "wide_b"), "b")
+            .where((F.col("narrow") >= 2) | both_wide)
+        )
+
+        by_width = F.struct(F.size("tags").alias("size"), "set_id").alias("set")
+        wide_sets = sets.where(F.size("tags") > tile).select(by_width, "posts", "tags")
+        members = each_tag(wide_sets).join(self._in_wide.select("tag", "cohort"), "tag")
+        members = scratch.store(members.drop("tag").distinct())
+        cohorts = ["cohort_a", "cohort_b"]
+        across = narrow.where(both_wide & (F.col("cohort_a") != F.col("cohort_b")))
+        asked = across.select(F.least(*cohorts), F.greatest(*cohorts))
+        between = both_ways(_wide_overlaps(members, asked, scratch, tile))
+        within = members.groupBy("cohort", F.col("cohort").alias("same")).sum("posts")
+        wide = scratch.store(between.union(within).toDF(*cohorts, "wide"))
+
+        self._cohort_pairs = wide.where(F.col("wide") >= 2)
+        self._tag_pairs = (
+            narrow.join(wide, cohorts, "left")
+            .fillna({"wide": 0})
+            .withColumn("shared", F.col("narrow") + F.col("wide"))
+            .where(F.col("shared") >= 2)
+        )
+
+    def closest(self, k: int) -> DataFrame:
+        """Rows of ``a``, ``b``, ``shared`` and ``either``, with each ``a``'s ``k`` closest in them.
+
+        A cohort's tags all share the same wide posts with ``a``, so of those that meet it nowhere
+        else, only the least used can be among its closest.
+        """
+        least_used = first_rows(self._in_wide, ["cohort"], ["posts", "tag"], k + 1)
+        through_wide = (
+            self._cohort_pairs.join(_as_side(least_used, "b"), "cohort_b")
+            .join(_as_side(self._in_wide, "a"), "cohort_a")
+            .where(F.col("a") != F.col("b"))
+            .select("a", "b", "wide", _either("wide"))
+        )
+        direct = self._tag_pairs.select("a", "b", "shared", _either("shared").alias("either"))
+        return (
+            both_ways(direct)
+            .union(through_wide)
+            .groupBy("a", "b")
+            .agg(F.max("shared").alias("shared"), F.min("either").alias("either"))
+        )
+
+    def link_counts(self, one_post_in: int) -> DataFrame:
+        """Per ``tag``, its ``links``: the tags that share at least one in so many of their posts."""
+
+        def linked(shared: str) -> Column:
+            return (F.col(shared) >= 2) & (F.col(shared) * one_post_in >= _either(shared))
+
+        # Equally used tags of a cohort have the same links through wide posts.
+        alike = self._in_wide.groupBy("cohort", "posts").count()
+        itself = (F.col("cohort_a") == F.col("cohort_b")) & (F.col("posts_a") == F.col("posts_b"))
+        through_wide = (
+            self._cohort_pairs.join(alike.toDF("cohort_a", "posts_a", "tags_a"), "cohort_a")
+            .join(alike.toDF("cohort_b", "posts_b", "tags_b"), "cohort_b")
+            .where(linked("wide"))
+            .groupBy("cohort_a", "posts_a")
+            .agg(F.sum(F.col("tags_b") - itself.cast("int")).alias("links"))
+            .join(_as_side(self._in_wide, "a"), ["cohort_a", "posts_a"])
+        )
+        others = both_ways(self._tag_pairs.where(linked("shared") & ~linked("wide")))
+        return (
+            through_wide.select("a", "links")
+            .union(others.select("a", F.lit(1)))
+            .groupBy(F.col("a").alias("tag"))
+            .agg(F.sum("links").alias("links"))
+            .where(F.col("links") > 0)
+        )

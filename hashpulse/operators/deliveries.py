@@ -30,6 +30,16 @@ def each_tag(rows: DataFrame) -> DataFrame:
     return rows.withColumn("tag", F.explode(F.coalesce("tags", F.array()))).drop("tags")
 
 
+def each_tag_marking_firsts(rows: DataFrame) -> DataFrame:
+    """``each_tag`` with ``first``, true once per row and tag, to count rows without grouping."""
+    return (
+        rows.withColumn("tags", F.sort_array("tags"))
+        .select("*", F.posexplode(F.coalesce("tags", F.array())).alias("place", "tag"))
+        .withColumn("first", ~F.col("tag").eqNullSafe(F.get("tags", F.col("place") - 1)))
+        .drop("tags", "place")
+    )
+
+
 def delivered_tag_uses(rows: DataFrame, text: Column | str, *columns: Column | str) -> DataFrame:
     """``ts``, ``columns`` and ``tag`` for every tag in every row, repeated rows included."""
     return rows.select("ts", *columns, F.explode(hashtags(text)).alias("tag"))

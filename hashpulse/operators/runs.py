@@ -6,48 +6,55 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashpulse.functions.periods import floor_to
+from hashpulse.storage.scratch import materialize
 
 
-def number_runs(
+def find_runs(
     rows: DataFrame,
     by: Sequence[str],
     position: str,
     block_size: int,
     breaks: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Add ``run_no``, from 1 within each key, and ``previous``, the row before as a struct.
+    """One row per key and run, with ``run_no`` from 1 and the sum of its rows' ``n``.
 
+    The structs ``first`` and ``last`` are the run's ends, and ``before`` is the row ahead of it.
     ``position`` is a whole-number column that orders a key's rows and doesn't repeat among them.
     A run starts at a key's first row and wherever ``breaks(previous, current)`` holds.
 
-    Neighbours are compared inside blocks of ``block_size`` positions. A second pass over one
-    summary row per block settles the block borders and the numbering.
+    One pass over the rows sums up the pieces of runs inside blocks of ``block_size`` positions.
+    One summary row per block then settles the block borders and the numbering.
     """
-    block = [*by, "_block"]
-    fields = [position, *(name for name in rows.columns if name not in (*by, position))]
-    in_block = Window.partitionBy(*block).orderBy(position)
-    local = (
+    block, fields = [*by, "_block"], [name for name in rows.columns if name not in by]
+    in_block, row = Window.partitionBy(block).orderBy(position), F.struct(fields)
+    pieces = materialize(
         rows.withColumn("_block", floor_to(F.col(position), block_size))
-        .withColumn("_row", F.struct(*fields))
-        .withColumn("previous", F.lag("_row").over(in_block))
-        .withColumn("_breaks", F.count_if(breaks(F.col("previous"), F.col("_row"))).over(in_block))
+        .withColumn("_previous", F.lag(row).over(in_block))
+        .withColumn("_piece", F.count_if(breaks(F.col("_previous"), row)).over(in_block))
+        .groupBy(*block, "_piece")
+        .agg(
+            F.struct([F.min_by(name, position).alias(name) for name in fields]).alias("first"),
+            F.struct([F.max_by(name, position).alias(name) for name in fields]).alias("last"),
+            F.sum("n").alias("n"),
+        )
+        .withColumn("before", F.lag("last").over(Window.partitionBy(block).orderBy("_piece"))),
+        "runs",
     )
 
+    start = F.col("first")[position]
+    ends = F.min_by("first", start).alias("first"), F.max_by("last", start).alias("last")
     in_key = Window.partitionBy(*by).orderBy("_block")
-    opens_run = F.col("_before").isNull() | breaks(F.col("_before"), F.col("_first"))
+    opens_run = F.col("_before").isNull() | breaks(F.col("_before"), F.col("first"))
     first_run = F.sum(opens_run.cast("bigint") + F.col("_inner")).over(in_key) - F.col("_inner")
     borders = (
-        local.groupBy(block)
-        .agg(
-            F.min_by("_row", position).alias("_first"),
-            F.max_by("_row", position).alias("_last"),
-            F.max("_breaks").alias("_inner"),
-        )
-        .withColumn("_before", F.lag("_last").over(in_key))
+        pieces.groupBy(block)
+        .agg(*ends, F.max("_piece").alias("_inner"))
+        .withColumn("_before", F.lag("last").over(in_key))
         .select(*block, "_before", first_run.alias("_first_run"))
     )
-    return local.join(borders, block).select(
-        *rows.columns,
-        F.coalesce("previous", "_before").alias("previous"),
-        (F.col("_first_run") + F.col("_breaks")).alias("run_no"),
+    before = F.min_by(F.coalesce("before", "_before"), start).alias("before")
+    return (
+        pieces.join(borders, block)
+        .groupBy(*by, (F.col("_first_run") + F.col("_piece")).alias("run_no"))
+        .agg(*ends, before, F.sum("n").alias("n"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashpulse.operators.cooccurrence import TILE, both_ways, narrow_pairs, pair_overlaps, tag_sets
+from hashpulse.operators.cooccurrence import TILE, Overlaps, both_ways, narrow_pairs, tag_sets
 from hashpulse.operators.graphs import communities, connected_components
 from hashpulse.operators.skew import salted_join
 from hashpulse.sources.tables import read_table
@@ -16,9 +16,10 @@ VOTE = 5_040
 def tag_components(spark: SparkSession, data_dir: str, *, one_post_in: int = 20) -> DataFrame:
     """Stories: tags connected by links. Linked tags share two posts and 1/20 of their posts."""
     with Scratch(spark, "components") as scratch:
-        pairs = pair_overlaps(tag_sets(read_table(spark, data_dir, "posts"), scratch), scratch)
-        edges = scratch.store(pairs.where(F.col("shared") * one_post_in >= F.col("either")))
-        nodes = both_ways(edges).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("links"))
+        overlaps = Overlaps(tag_sets(read_table(spark, data_dir, "posts"), scratch), scratch)
+        # A tag linked to any of a cohort is linked to its least used one, so no path is lost.
+        edges = overlaps.closest(1).where(F.col("shared") * one_post_in >= F.col("either"))
+        nodes = overlaps.link_counts(one_post_in).withColumnRenamed("tag", "node")
         members = materialize(connected_components(nodes, edges, scratch), "components")
     sizes = members.groupBy("root").agg(F.count("*").alias("component_size"))
     return salted_join(members, sizes, ["root"], size="component_size", spread_by="node").select(

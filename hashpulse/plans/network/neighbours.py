@@ -6,13 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashpulse.operators.cooccurrence import (
-    after_place,
-    both_ways,
-    pair_overlaps,
-    posts_per_tag,
-    tag_sets,
-)
+from hashpulse.operators.cooccurrence import Overlaps, after_place, posts_per_tag, tag_sets
 from hashpulse.operators.deliveries import each_tag
 from hashpulse.operators.ranking import by_count, first_rows
 from hashpulse.sources.tables import read_table
@@ -22,8 +16,8 @@ from hashpulse.storage.scratch import Scratch, materialize
 def related_tags(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """Each tag's five closest companions, by the share of their posts that have both."""
     scratch = Scratch(spark, "tag-sets")
-    pairs = pair_overlaps(tag_sets(read_table(spark, data_dir, "posts"), scratch), scratch)
-    companions = both_ways(pairs).select(
+    overlaps = Overlaps(tag_sets(read_table(spark, data_dir, "posts"), scratch), scratch)
+    companions = overlaps.closest(k).select(
         F.col("a").alias("tag"),
         F.col("b").alias("related_tag"),
         "shared",

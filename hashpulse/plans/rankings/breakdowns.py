@@ -1,10 +1,11 @@
 """Rankings and counts by fixed period, language and place. Each post counts once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hashpulse.functions.periods import DAY, HOUR, MINUTE, period_end, period_start
-from hashpulse.operators.deliveries import post_tag_uses
+from hashpulse.functions.text import hashtags
+from hashpulse.operators.deliveries import each_tag_marking_firsts, first_deliveries, post_tag_uses
 from hashpulse.operators.ranking import (
     REPORT_SIZE,
     SortedRows,
@@ -70,26 +71,31 @@ def top_tags_by_place(spark: SparkSession, data_dir: str, *, k: int = REPORT_SIZ
 def tag_count_rollups(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """The stored table of each tag's uses, posts and authors by minute, hour and day."""
-    in_posts = (
-        post_tag_uses(read_table(spark, data_dir, "posts"), "user_id")
-        .groupBy("post_id", "ts", "user_id", "tag")
-        .agg(F.count("*").alias("n"))
-    )
-    periods = [
-        F.struct(F.lit(grain).alias("grain"), period_start("ts", seconds).alias("period_start"))
-        for grain, seconds in GRAINS.items()
-    ]
-    cell = ["grain", "period_start", "tag"]
-    rollups = (
-        in_posts.select(F.inline(F.array(*periods)), "tag", "user_id", "n")
-        .groupBy(*cell, "user_id")
-        .agg(F.sum("n").alias("n"), F.count("*").alias("n_posts"))
-        .groupBy(cell)
-        .agg(
-            F.sum("n").alias("n"),
-            F.sum("n_posts").alias("n_posts"),
-            F.count("*").alias("n_authors"),
+    """The stored table of each tag's uses, posts and authors by minute, hour and day.
+
+    An author is counted in their first minute of each period, so that authors too add up.
+    """
+    posts = read_table(spark, data_dir, "posts")
+    tagged = first_deliveries(posts, "user_id", hashtags("text").alias("tags"))
+    in_day = Window.partitionBy("tag", "user_id", period_start("minute", DAY)).orderBy("minute")
+
+    def part(grain: str, seconds: int) -> Column:
+        start = period_start("minute", seconds)
+        new_authors = F.count("*") - F.count_if(F.col("minute_before") >= start)
+        return F.struct(
+            F.lit(grain).alias("grain"), start.alias("period_start"), new_authors.alias("n_authors")
         )
+
+    sums = [F.sum(name).alias(name) for name in ("n", "n_posts")]
+    rollups = (
+        each_tag_marking_firsts(tagged)
+        .groupBy("tag", "user_id", period_start("ts", MINUTE).alias("minute"))
+        .agg(F.count("*").alias("n"), F.count_if("first").alias("n_posts"))
+        .withColumn("minute_before", F.lag("minute").over(in_day))
+        .groupBy("tag", "minute")
+        .agg(*sums, F.array([part(*grain) for grain in GRAINS.items()]).alias("parts"))
+        .select("*", F.inline("parts"))
+        .groupBy("grain", "period_start", "tag")
+        .agg(*sums, F.sum("n_authors").alias("n_authors"))
     )
     return store_result(rollups, output_dir, partition_by=["grain"])

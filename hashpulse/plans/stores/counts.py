@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hashpulse.functions.periods import MINUTE, period_start
 from hashpulse.functions.text import hashtags
-from hashpulse.operators.deliveries import each_tag
+from hashpulse.operators.deliveries import each_tag_marking_firsts
 from hashpulse.operators.offsets import RECORD
 from hashpulse.storage.batches import KeyedTable
 from hashpulse.storage.scratch import Scratch
@@ -35,9 +35,12 @@ def totals_job(setup: JobSetup, messages: DataFrame) -> StreamJob:
     )
 
     def add(new: DataFrame, batch_id: int) -> None:
-        per_record = each_tag(new).groupBy(*RECORD, "ts", "tag").agg(F.count("*").alias("n"))
-        changes = per_record.withColumns(
-            {"records": F.lit(1), "first_ts": F.col("ts"), "last_ts": F.col("ts")}
+        changes = each_tag_marking_firsts(new).select(
+            "tag",
+            F.lit(1).alias("n"),
+            F.col("first").cast("int").alias("records"),
+            F.col("ts").alias("first_ts"),
+            F.col("ts").alias("last_ts"),
         )
         _upsert(
             totals,
@@ -51,7 +54,7 @@ def totals_job(setup: JobSetup, messages: DataFrame) -> StreamJob:
 
     with_tags = messages.where(F.col("msg_value").contains("#"))
     records = with_tags.select(*RECORD, "ts", hashtags("msg_value").alias("tags"))
-    on_first_arrivals(job, "totals", records, RECORD, add)
+    on_first_arrivals(job, "totals", records, RECORD, add, dense=True)
     return job
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashpulse.operators.offsets import OFFSET_BLOCK, PARTITION, RECORD
-from hashpulse.operators.runs import number_runs
+from hashpulse.operators.runs import find_runs
 from hashpulse.sources.tables import read_table
 
 RUNNING_KEY = r"\A[0-9]{1,18}\z"
@@ -14,37 +14,23 @@ def offset_delivery_audit(
     spark: SparkSession, data_dir: str, *, block_size: int = OFFSET_BLOCK
 ) -> DataFrame:
     """The stretches of each partition whose offsets are missing or were delivered repeatedly."""
-    offsets = (
-        read_table(spark, data_dir, "messages")
-        .groupBy(RECORD)
-        .agg(F.count("*").alias("deliveries"))
-        .withColumn("repeated", F.col("deliveries") > 1)
-    )
+    messages = read_table(spark, data_dir, "messages")
+    offsets = messages.groupBy(RECORD).agg(F.count("*").alias("n"))
 
     def breaks(previous: Column, current: Column) -> Column:
         skipped = previous.msg_offset < current.msg_offset - 1
-        return skipped | (previous.repeated != current.repeated)
-
-    runs = (
-        number_runs(offsets, PARTITION, "msg_offset", block_size, breaks)
-        .groupBy(*PARTITION, "run_no", "repeated")
-        .agg(
-            F.min_by("previous.msg_offset", "msg_offset").alias("before"),
-            F.min("msg_offset").alias("first"),
-            F.max("msg_offset").alias("last"),
-            F.sum("deliveries").alias("deliveries"),
-        )
-    )
+        return skipped | ((previous.n > 1) != (current.n > 1))
 
     def fault(first: Column, last: Column, kind: str, deliveries: Column) -> Column:
         ends = first.alias("first_offset"), last.alias("last_offset")
         return F.struct(*ends, F.lit(kind).alias("kind"), deliveries.alias("deliveries"))
 
-    before, first, last = F.col("before"), F.col("first"), F.col("last")
+    before, first, last = (F.col(row).msg_offset for row in ("before", "first", "last"))
     faults = F.array(
         F.when(before + 1 < first, fault(before + 1, first - 1, "missing", F.lit(0))),
-        F.when(F.col("repeated"), fault(first, last, "repeated", F.col("deliveries"))),
+        F.when(F.col("first.n") > 1, fault(first, last, "repeated", F.col("n"))),
     )
+    runs = find_runs(offsets, PARTITION, "msg_offset", block_size, breaks)
     return runs.select(*PARTITION, F.inline(F.array_compact(faults)))
 
 
@@ -57,17 +43,19 @@ def producer_runs(
         .where(F.col("msg_key").rlike(RUNNING_KEY))
         .select(*RECORD, "ts", F.col("msg_key").try_cast("bigint").alias("key"))
         .distinct()
+        .withColumn("n", F.lit(1))
     )
 
     def restarts(previous: Column, current: Column) -> Column:
         return current.key <= previous.key
 
-    numbered = number_runs(keyed, PARTITION, "msg_offset", block_size, restarts)
-    return numbered.groupBy(*PARTITION, "run_no").agg(
-        F.min("msg_offset").alias("first_offset"),
-        F.max("msg_offset").alias("last_offset"),
-        F.min("key").alias("first_key"),
-        F.max("key").alias("last_key"),
-        F.min_by("ts", "msg_offset").alias("started_at"),
-        F.count("*").alias("records"),
+    return find_runs(keyed, PARTITION, "msg_offset", block_size, restarts).select(
+        *PARTITION,
+        "run_no",
+        F.col("first.msg_offset").alias("first_offset"),
+        F.col("last.msg_offset").alias("last_offset"),
+        F.col("first.key").alias("first_key"),
+        F.col("last.key").alias("last_key"),
+        F.col("first.ts").alias("started_at"),
+        F.col("n").alias("records"),
     )

@@ -36,23 +36,26 @@ def unread_records(
     return from_positions(subscribed, positions).select(*RECORD, "ts", "msg_value")
 
 
-def _with_delay(records: DataFrame, block_size: int) -> DataFrame:
-    """Add ``behind``: how many seconds a record lags the newest one at a lower offset.
+def _delayed_records(messages: DataFrame, block_size: int, *columns: Column) -> DataFrame:
+    """Each record once, with ``behind``: how many seconds it lags the newest at a lower offset.
 
     The running maximum is taken inside blocks of offsets, and then over one row per block.
     """
     block = [*PARTITION, "block"]
-    blocked = records.withColumn("block", floor_to(F.col("msg_offset"), block_size))
+    own_block = floor_to(F.col("msg_offset"), block_size).alias("block")
     in_partition = Window.partitionBy(PARTITION).orderBy("block")
     earlier_blocks = in_partition.rowsBetween(Window.unboundedPreceding, -1)
     before_block = (
-        blocked.groupBy(block)
+        messages.groupBy(*PARTITION, own_block)
         .agg(F.max("ts").alias("newest"))
         .withColumn("newest", F.max("newest").over(earlier_blocks))
     )
-    in_block = F.max("ts").over(Window.partitionBy(block).orderBy("msg_offset"))
-    behind = seconds_between("ts", F.greatest("newest", in_block))
-    return blocked.join(before_block, block).withColumn("behind", behind)
+    return (
+        distinct_records(messages, own_block, *columns)
+        .withColumn("in_block", F.max("ts").over(Window.partitionBy(block).orderBy("msg_offset")))
+        .join(before_block, block)
+        .withColumn("behind", seconds_between("ts", F.greatest("newest", "in_block")))
+    )
 
 
 def lateness_losses(
@@ -64,7 +67,7 @@ def lateness_losses(
     by more than the lateness has been read before it.
     """
     n_tags = length_or_zero(hashtags("msg_value")).alias("n_tags")
-    records = distinct_records(read_table(spark, data_dir, "messages"), n_tags)
+    records = _delayed_records(read_table(spark, data_dir, "messages"), block_size, n_tags)
 
     def losses(lateness: int) -> Column:
         late = F.col("behind") > lateness
@@ -76,8 +79,7 @@ def lateness_losses(
         )
 
     return (
-        _with_delay(records, block_size)
-        .groupBy("topic")
+        records.groupBy("topic")
         .agg(F.array(*map(losses, LATENESS_CHOICES)).alias("choices"))
         .select("topic", F.inline("choices"))
     )

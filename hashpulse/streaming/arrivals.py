@@ -8,16 +8,39 @@ from pyspark.sql import functions as F
 from hashpulse.storage.batches import no_rows
 from hashpulse.streaming.job import BatchWriter, StreamJob
 
+COUNTERS_PER_ROW = 32
+
+
+def _packed_counters(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's ``deliveries``, with neighbours in the last key sharing one row of state."""
+    *others, number = keys
+    place = F.pmod(number, F.lit(COUNTERS_PER_ROW))
+    counts = [F.count_if(F.col("place") == index) for index in range(COUNTERS_PER_ROW)]
+    return (
+        rows.select(*others, place.alias("place"), (F.col(number) - place).alias("base"))
+        .groupBy(*others, "base")
+        .agg(F.array(counts).alias("counts"))
+        .select("*", F.posexplode("counts").alias("place", "deliveries"))
+        .where(F.col("deliveries") > 0)
+        .select(*others, (F.col("base") + F.col("place")).alias(number), "deliveries")
+    )
+
 
 def on_first_arrivals(
-    job: StreamJob, name: str, rows: DataFrame, keys: Sequence[str], write: BatchWriter
+    job: StreamJob,
+    name: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    write: BatchWriter,
+    dense: bool = False,
 ) -> None:
     """Add a step that passes ``write`` the earliest row of each key never seen before.
 
     ``dropDuplicates`` would keep an arbitrary row and send all copies of a key to one task.
     Instead, state counts each key's deliveries, which is pre-aggregated and holds no payload. A
     key is new if all of its deliveries lie in the current micro-batch. There is no watermark, so
-    no row is too late, and state keeps one counter per key.
+    no row is too late, and state keeps one counter per key. If the last key is ``dense``, like the
+    offsets of a log, the counters are packed and take little more than eight bytes each.
 
     With the setup's ``forget_after``, state holds only the keys of that long. Older rows are then
     dropped, and of a key's rows in one micro-batch any may be the one that is kept.
@@ -28,7 +51,10 @@ def on_first_arrivals(
         return
 
     payload = [column for column in rows.columns if column not in keys]
-    counters = rows.groupBy(*keys).agg(F.count("*").alias("deliveries"))
+    if dense:
+        counters = _packed_counters(rows, keys)
+    else:
+        counters = rows.groupBy(*keys).agg(F.count("*").alias("deliveries"))
 
     def write_new(batch: DataFrame, batch_id: int) -> None:
         arrivals = batch.groupBy(*keys).agg(

@@ -2,18 +2,19 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import accumulate, combinations, pairwise
+from itertools import accumulate, groupby, pairwise, permutations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hashpulse.operators.cooccurrence import repeated_pairs, tag_sets
+from hashpulse.operators.cooccurrence import Overlaps, tag_sets
 from hashpulse.operators.graphs import connected_components, find_roots
 from hashpulse.operators.ranking import SortedRows, rank_within
-from hashpulse.operators.runs import number_runs
+from hashpulse.operators.runs import find_runs
 from hashpulse.operators.skew import salted_join
-from hashpulse.plans.network.groups import tag_communities
+from hashpulse.plans.network.groups import tag_communities, tag_components
+from hashpulse.plans.network.neighbours import related_tags
 from hashpulse.sources.tables import read_table
 from hashpulse.storage.scratch import Scratch
 from tests.brute_force import tag_weights
@@ -68,10 +69,15 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, many_tasks, ho
 @pytest.mark.parametrize("block_size", [1, 7, 10_000])
 def test_runs_do_not_depend_on_the_block_size(spark, block_size):
     places = sorted(random.Random(2).sample(range(-100, 100), 150))
-    rows = spark.createDataFrame([("key", place) for place in places], "key string, place bigint")
-    runs = number_runs(rows, ["key"], "place", block_size, lambda a, b: b.place > a.place + 1)
-    numbers = accumulate((b > a + 1 for a, b in pairwise(places)), initial=1)
-    assert_same_rows(runs.select("place", "run_no"), zip(places, numbers))
+    rows = spark.createDataFrame([("k", place, 1) for place in places], ["key", "place", "n"])
+    runs = find_runs(rows, ["key"], "place", block_size, lambda a, b: b.place > a.place + 1)
+    expected, before = [], None
+    for _, run in groupby(places, lambda place: place - places.index(place)):
+        run = list(run)
+        expected.append((len(expected) + 1, before, run[0], run[-1], len(run)))
+        before = run[-1]
+    found = runs.select("run_no", F.array("before.place", "first.place", "last.place"), "n")
+    assert_same_rows([(number, *ends, n) for number, ends, n in rows_of(found)], expected)
 
 
 def test_roots_of_a_long_chain_and_a_wide_tree(spark, scratch):
@@ -91,14 +97,45 @@ def test_components_of_shuffled_paths(spark, scratch):
     assert_same_rows(found, [(node, min(path)) for path in paths for node in path])
 
 
-def test_pairs_are_exact_when_most_posts_are_wide(spark, scratch, tmp_path):
-    rng, tags = random.Random(6), [f"t{number}" for number in range(25)]
-    sets = [sorted(rng.sample(tags, rng.randrange(12))) for _ in range(40)]
-    sets += sets[:3]
+def scattered_sets(rng: random.Random) -> list[list[str]]:
+    tags = [f"t{number}" for number in range(25)]
+    sets = [rng.sample(tags, rng.randrange(12)) for _ in range(40)]
+    return sets + sets[:3]
+
+
+def sets_with_cohorts(rng: random.Random) -> list[list[str]]:
+    tags = [f"t{number}" for number in range(25)]
+    narrow = [rng.sample(tags, rng.randrange(4)) for _ in range(60)]
+    return [tags[:15], tags[:15], tags[8:], tags[12:], *narrow]
+
+
+@pytest.mark.parametrize("make_sets", [scattered_sets, sets_with_cohorts])
+def test_overlaps_are_exact_when_posts_are_wide(spark, scratch, tmp_path, make_sets):
+    sets = make_sets(random.Random(6))
     data_dir = write_tables(tmp_path, posts=[post(n, n, "", tags) for n, tags in enumerate(sets)])
-    shared = Counter(pair for tags in sets for pair in combinations(tags, 2))
-    found = repeated_pairs(tag_sets(read_table(spark, data_dir, "posts"), scratch), scratch, tile=3)
-    assert_same_rows(found, [(*pair, n) for pair, n in shared.items() if n >= 2])
+    posts = Counter(tag for tags in sets for tag in tags)
+    shared = Counter(pair for tags in sets for pair in permutations(tags, 2))
+    pairs = [(a, b, n, posts[a] + posts[b] - n) for (a, b), n in shared.items() if n >= 2]
+
+    def two_closest(rows: list[tuple]) -> list[tuple]:
+        ordered = sorted(rows, key=lambda row: (row[0], -row[2] / row[3], -row[2], row[1]))
+        return [row for _, own in groupby(ordered, lambda row: row[0]) for row in list(own)[:2]]
+
+    overlaps = Overlaps(tag_sets(read_table(spark, data_dir, "posts"), scratch), scratch, tile=3)
+    assert_same_rows(overlaps.closest(len(posts)), pairs)
+    assert_same_rows(two_closest(rows_of(overlaps.closest(2))), two_closest(pairs))
+    links = Counter(a for a, _, n, either in pairs if 4 * n >= either)
+    assert_same_rows(overlaps.link_counts(4), links.items())
+
+
+def test_a_reposted_post_with_very_many_tags_is_not_paired_up(spark, tmp_path):
+    # Pairing these tags would make 2.5 billion rows.
+    tags = [f"t{number:05}" for number in range(50_000)]
+    data_dir = write_tables(tmp_path, posts=[post(n, n, "", tags) for n in range(2)])
+    expected = [(tag, 1, tags[tag == tags[0]], 2, 1.0) for tag in tags]
+    assert_same_rows(related_tags(spark, data_dir, k=1), expected)
+    expected = [(tag, tags[0], len(tags), len(tags) - 1) for tag in tags]
+    assert_same_rows(tag_components(spark, data_dir), expected)
 
 
 def test_a_tag_that_is_everywhere_does_not_merge_themes(spark, tmp_path):
