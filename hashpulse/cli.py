@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from hashpulse.operators.windows import Windows
 from hashpulse.plans import all_jobs, all_queries
 from hashpulse.session import build_session
+from hashpulse.sources.lines import stream_lines
 from hashpulse.sources.tables import SCHEMAS, stream_files
 from hashpulse.sources.topics import Subscription, open_log
 from hashpulse.streaming.job import JobSetup, wall_clock
@@ -18,6 +19,7 @@ from hashpulse.streaming.job import JobSetup, wall_clock
 # Parameters that take rows, and the table whose columns these have.
 STREAM_INPUTS = {"posts": "posts", "events": "flume_events", "notices": "feed_notices"}
 TABLE_INPUTS = {"rules": "track_rules", "commits": "consumer_offsets"}
+FILE_FORMATS = ["parquet", "orc", "json", "lines"]
 LOG_ADDRESS = {"metavar": "ADDRESS", "help": "kafka://host:port[,...] or a folder of topics"}
 
 
@@ -94,8 +96,9 @@ def _job_options() -> ArgumentParser:
     add("--lateness", type=int, default=JobSetup.lateness, help="seconds to wait for late records")
     add("--state-partitions", type=int, help="fixed at the first start")
     add("--forget-after", type=int, metavar="SECONDS", help="stop looking out for a redelivery")
-    add("--format", choices=["parquet", "orc", "json"], default="parquet", help="of landing files")
+    add("--format", choices=FILE_FORMATS, default="parquet", help="of landing files")
     add("--files-per-batch", type=int, help="spread a backlog of files over micro-batches")
+    add("--records-per-batch", type=int, help="spread a Kafka backlog over micro-batches")
     add("--echo", action="store_true", help="also print each batch's newest report")
     timing = parser.add_mutually_exclusive_group()
     timing.add_argument("--catch-up", action="store_true", help="process what is there, then stop")
@@ -116,13 +119,15 @@ def _query_options() -> ArgumentParser:
 def _argument(spark: SparkSession, options: Namespace, name: str):
     """What a parameter gets: the input that its option names, or else the option's value."""
     value = getattr(options, name)
+    if name in STREAM_INPUTS and options.format == "lines":
+        return stream_lines(spark, value, STREAM_INPUTS[name], options.files_per_batch)
     if name in STREAM_INPUTS:
         schema = SCHEMAS[STREAM_INPUTS[name]]
         return stream_files(spark, value, schema, options.format, options.files_per_batch)
     if name in TABLE_INPUTS and value is not None:
         return spark.read.schema(SCHEMAS[TABLE_INPUTS[name]]).parquet(value)
     if name in ("log", "messages"):
-        log = open_log(spark, value, options.files_per_batch)
+        log = open_log(spark, value, options.files_per_batch, options.records_per_batch)
         return log if name == "log" else log.from_beginning(Subscription())
     return value
 

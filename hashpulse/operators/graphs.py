@@ -6,12 +6,15 @@ survives the loss of executors. Results read from that folder.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashpulse.storage.scratch import Scratch
 
+JUMPS_PER_PASS = 3
+
 
 def _jump(rows: DataFrame, ancestors: DataFrame) -> DataFrame:
     """Move each row's ``root`` on to where that node has got; it is ``done`` at a true root."""
@@ -30,7 +33,7 @@ def _jump(rows: DataFrame, ancestors: DataFrame) -> DataFrame:
 def find_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     """For each ``node`` with a ``parent`` in a forest: its ``root`` and its ``depth`` below it.
 
-    Every pass doubles the distance covered, so a chain of a million takes 20 passes. Only inner
+    Every pass quadruples the distance covered, so a chain of a million takes 10 passes. Only inner
     nodes take part; the leaves, which are most of a wide tree, are attached once at the end.
     """
     start = links.select(
@@ -39,7 +42,8 @@ def find_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     parents = links.select(F.col("parent").alias("node")).distinct()
     inner = start.join(parents, "node", "left_semi")
     while True:
-        inner = scratch.store(_jump(inner.where("not done"), inner).union(inner.where("done")))
+        moved = reduce(_jump, [inner] * JUMPS_PER_PASS, inner.where("not done"))
+        inner = scratch.store(moved.union(inner.where("done")))
         if inner.where("not done").isEmpty():
             return _jump(start, inner).drop("done")
 

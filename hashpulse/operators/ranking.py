@@ -1,6 +1,7 @@
 """Top lists and complete rankings that never bring a whole group into one task."""
 
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,19 +53,31 @@ class SortedRows:
 
     The sorted ranges are stored, so their borders are the same for every later pass and after the
     loss of an executor. Only one number per range is fetched to find where each range starts.
+
+    A row takes one place, or as many as its small, positive number in the column ``places``.
     """
 
-    def __init__(self, rows: DataFrame, order: Order, scratch: Scratch):
+    def __init__(self, rows: DataFrame, order: Order, scratch: Scratch, places: str | None = None):
         ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        self.rows = scratch.store(
-            ranges.withColumns({"_range": F.spark_partition_id(), "_place": place_in_task()})
-        )
+        numbers = {"_range": F.spark_partition_id(), "_place": place_in_task()}
+        if places:
+            # Counting copies as they pass gives a running sum without another shuffle.
+            copies = ranges.withColumn("_copy", F.explode(F.sequence(F.lit(1), places)))
+            numbered = copies.withColumns(numbers).where(F.col("_copy") == 1).drop("_copy")
+        else:
+            numbered = ranges.withColumns(numbers)
+        self.rows = scratch.store(numbered)
+        self._places = F.col(places) if places else F.lit(1)
 
     def position(self) -> Column:
-        """Each row's place from 1."""
-        earlier, _ = self._in_earlier_ranges(F.lit(1))
+        """Each row's first place, from 1."""
+        earlier, _ = self._counted
         return earlier + F.col("_place") + 1
 
+    def last_position(self) -> int:
+        _, total = self._counted
+        return total
+
     def running_sum(self, column: str) -> tuple[Column, int]:
         """The sum of a whole-number column up to and including each row, and over all rows."""
         earlier, total = self._in_earlier_ranges(F.col(column))
@@ -72,6 +85,10 @@ class SortedRows:
         so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return earlier + F.sum(column).over(so_far), total
 
+    @cached_property
+    def _counted(self) -> tuple[Column, int]:
+        return self._in_earlier_ranges(self._places)
+
     def _in_earlier_ranges(self, value: Column) -> tuple[Column, int]:
         sums = dict(self.rows.groupBy("_range").agg(F.sum(value)).collect())
         in_order = (sums.get(index, 0) for index in range(max(sums, default=0) + 1))

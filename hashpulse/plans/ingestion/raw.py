@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashpulse.functions.text import decode_utf8
+from hashpulse.operators.bodies import recover_texts
 from hashpulse.operators.feed_lines import POST_COLUMNS, UNUSABLE, parse_lines
 from hashpulse.sources.tables import read_table
 from hashpulse.storage.scratch import Scratch
@@ -45,3 +46,11 @@ def decode_event_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
         decode_utf8(F.col("body")).alias("text"),
         F.is_valid_utf8(F.col("body").cast("string")).alias("well_formed"),
     )
+
+
+def unpack_event_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single posts in the agent's events, with what was wrong with their bodies repaired.
+
+    Plain decoding leaves framing bytes stuck to tags and breaks the accents of Latin-1 texts.
+    """
+    return recover_texts(read_table(spark, data_dir, "flume_events"))

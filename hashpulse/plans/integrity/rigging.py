@@ -1,16 +1,21 @@
 """Two ways of pushing a hashtag: flooding it, and posting it only to delete the traces."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashpulse.functions.periods import MINUTE, period_end
+from hashpulse.functions.periods import MINUTE, period_end, period_start
 from hashpulse.functions.text import hashtags, length_or_zero
 from hashpulse.operators.deliveries import each_tag, tagged_posts
+from hashpulse.operators.skew import salted_join
 from hashpulse.sources.tables import read_table
+from hashpulse.storage.scratch import Scratch
 from hashpulse.streaming.arrivals import first_posts
 from hashpulse.streaming.job import JobSetup, StreamJob
 from hashpulse.streaming.replay import Replay
 
+# The notices for one post that came in one minute and one micro-batch.
+BURST = ["deleted_id", "minute", "batch_id"]
+
 
 def tag_flooding_accounts(
     spark: SparkSession, data_dir: str, *, seconds: int = 10 * MINUTE, min_posts: int = 5
@@ -36,6 +41,11 @@ def tag_flooding_accounts(
     )
 
 
+def _near_post(time: str, before: int, after: int) -> Column:
+    earliest = F.col("posted_at") - F.expr(f"INTERVAL {before} SECONDS")
+    return F.col(time).between(earliest, F.col("posted_at") + F.expr(f"INTERVAL {after} SECONDS"))
+
+
 def quick_deletions_job(
     setup: JobSetup,
     posts: DataFrame,
@@ -45,31 +55,56 @@ def quick_deletions_job(
 ) -> StreamJob:
     """Write to ``matches`` each deletion that comes shortly after its tagged post, or overtakes it.
 
-    The watermarks and the time bounds let the join forget both sides after a few minutes.
+    The watermarks and the time bounds let the join forget both sides after a few minutes. A flood
+    of notices for one post would land in one of its tasks, so it sees only one row per burst of
+    notices. The notices of the bursts that match are then fetched from a log, by a salted join.
     """
     job = StreamJob(posts.sparkSession, setup, interval=5)
+    burst = "deleted_id bigint, minute timestamp, batch_id bigint"
+    log = job.output("deletions", f"{burst}, notice_id bigint, deleted_at timestamp")
+    bursts = job.output("bursts", f"{burst}, count bigint")
+    matches = job.output(
+        "matches",
+        "post_id bigint, notice_id bigint, user_id bigint, posted_at timestamp, "
+        "deleted_at timestamp, n_tags int",
+    )
+
+    def sum_up(deletions: DataFrame, batch_id: int) -> None:
+        numbered = deletions.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        bursts.write(log.write(numbered, batch_id).groupBy(BURST).count(), batch_id)
+
+    def fetch_notices(hits: DataFrame, batch_id: int) -> None:
+        with Scratch(job.spark, "hits") as scratch:
+            hits = scratch.store(hits)
+            first, last = hits.agg(F.min("batch_id"), F.max("batch_id")).first()
+            if first is not None:
+                logged = log.read_batches(range(first, last + 1))
+                near = salted_join(logged, hits, BURST, size="count", spread_by="notice_id")
+                matches.write(near.where(_near_post("deleted_at", before, after)), batch_id)
+
+    deletions = notices.where((F.col("kind") == "delete") & F.col("post_id").isNotNull()).select(
+        F.col("post_id").alias("deleted_id"),
+        period_start("ts", MINUTE).alias("minute"),
+        "notice_id",
+        F.col("ts").alias("deleted_at"),
+    )
+    job.step("bursts", deletions, sum_up)
+
     n_tags = length_or_zero(hashtags("text")).alias("n_tags")
     deliveries = posts.select("post_id", "ts", "user_id", n_tags)
-    with_tags = first_posts(job, deliveries, lambda new: new.where(F.col("n_tags") > 0))
-    deletions = notices.where((F.col("kind") == "delete") & F.col("post_id").isNotNull())
-    deletions = deletions.select("notice_id", F.col("post_id").alias("deleted_id"), "ts")
-
-    posted_at = F.col("posted_at")
-    in_time = F.col("deleted_at").between(
-        posted_at - F.expr(f"INTERVAL {before} SECONDS"),
-        posted_at + F.expr(f"INTERVAL {after} SECONDS"),
-    )
-    wait = f"{setup.lateness} seconds"
-    matches = (
-        with_tags.withColumnRenamed("ts", "posted_at")
-        .withWatermark("posted_at", wait)
+    hits = (
+        first_posts(job, deliveries, lambda new: new.where(F.col("n_tags") > 0))
+        .withColumnRenamed("ts", "posted_at")
+        .withWatermark("posted_at", f"{setup.lateness} seconds")
         .join(
-            deletions.withColumnRenamed("ts", "deleted_at").withWatermark("deleted_at", wait),
-            (F.col("post_id") == F.col("deleted_id")) & in_time,
+            bursts.stream().withWatermark("minute", f"{setup.lateness + MINUTE} seconds"),
+            [
+                F.col("post_id") == F.col("deleted_id"),
+                _near_post("minute", before + MINUTE, after),
+            ],
         )
-        .select("post_id", "notice_id", "user_id", "posted_at", "deleted_at", "n_tags")
     )
-    job.step("matches", matches, job.output("matches", matches.schema.toDDL()).write)
+    job.step("matches", hits, fetch_notices)
     return job
 
 

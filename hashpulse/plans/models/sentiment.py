@@ -32,11 +32,11 @@ MAX_TERMS = 50_000
 def _with_terms(rows: DataFrame) -> DataFrame:
     """Add ``terms``: a text's words and, to catch negation, its pairs of neighbouring words."""
 
-    def with_next(word: Column, place: Column) -> Column:
-        return F.concat_ws(" ", word, F.get("words", place + 1))
+    def with_previous(word: Column, place: Column) -> Column:
+        return F.concat(F.get("words", place), F.lit(" "), word)
 
-    terms = F.array_union("words", F.transform("words", with_next))
-    return rows.withColumn("words", words("text")).withColumn("terms", terms)
+    pairs = F.transform(F.slice("words", 2, F.size("words")), with_previous)
+    return rows.withColumn("words", words("text")).withColumn("terms", F.concat("words", pairs))
 
 
 def _telling_terms(examples: DataFrame) -> list[str]:
@@ -72,11 +72,12 @@ class SentimentModel:
         label = (F.array_position(F.lit(SENTIMENTS), F.col("sentiment")) - 1).alias("label")
         texts = rated.where(F.col("sentiment").isin(SENTIMENTS)).select("text", label).distinct()
         with Scratch(spark, "examples") as scratch:
-            examples = scratch.store(_with_terms(texts).select("label", "terms"))
+            terms = F.array_distinct("terms").alias("terms")
+            examples = scratch.store(_with_terms(texts).select("label", terms))
             # An empty term and an empty example of each sentiment keep a model possible and its
             # classes in place when ratings are few.
             vectorizer = CountVectorizerModel.from_vocabulary(
-                ["", *_telling_terms(examples)], inputCol="terms", outputCol="features"
+                ["", *_telling_terms(examples)], inputCol="terms", outputCol="features", binary=True
             )
             blanks = spark.range(len(SENTIMENTS), numPartitions=1).select("id", F.array())
             features = vectorizer.transform(examples.union(blanks))

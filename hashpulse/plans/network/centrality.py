@@ -17,6 +17,8 @@ from hashpulse.sources.tables import read_table
 from hashpulse.storage.scratch import Scratch, materialize
 
 PASSES_PER_STORE = 4
+# The scores of this many tags, 40 bytes each, are sent to the posts. More are joined by a shuffle.
+MAX_BROADCAST_TAGS = 500_000
 
 
 def _chebyshev_steps(damping: float, tolerance: float) -> Iterator[float]:
@@ -49,6 +51,27 @@ def _next_scores(
     )
 
 
+def page_rank(
+    members: DataFrame, nodes: DataFrame, damping: float, tolerance: float, scratch: Scratch
+) -> DataFrame:
+    """The ``score`` of ``nodes`` with a ``strength``, linked by being ``members`` of sets."""
+    count = nodes.count()
+    few, even = count <= MAX_BROADCAST_TAGS, 1 / max(count, 1)
+    if few:
+        # Kept together, the members of a set are neither shuffled nor sorted again in any pass.
+        members = members.repartition("set_id").sortWithinPartitions("set_id").persist()
+    try:
+        scores = nodes.withColumns({"score": F.lit(even), "previous": F.lit(even)})
+        for done, step in enumerate(_chebyshev_steps(damping, tolerance)):
+            if done and done % PASSES_PER_STORE == 0:
+                scores = scratch.store(scores)
+            sent = F.broadcast(scores) if few else scores
+            scores = _next_scores(members, sent, (1 - damping) * even, damping, step)
+        return scratch.store(scores.select("node", "score"))
+    finally:
+        members.unpersist()
+
+
 def tag_centrality(
     spark: SparkSession, data_dir: str, *, damping: float = 0.85, tolerance: float = 2e-9
 ) -> DataFrame:
@@ -59,12 +82,5 @@ def tag_centrality(
         strengths = named.groupBy("tag").agg(F.sum("weights").alias("strength"))
         tags = scratch.store(strengths.withColumn("node", F.monotonically_increasing_id()))
         members = scratch.store(named.join(tags, "tag").select("set_id", "posts", "node"))
-
-        even = 1 / max(tags.count(), 1)
-        scores = tags.drop("tag").withColumns({"score": F.lit(even), "previous": F.lit(even)})
-        for done, step in enumerate(_chebyshev_steps(damping, tolerance)):
-            if done and done % PASSES_PER_STORE == 0:
-                scores = scratch.store(scores)
-            scores = _next_scores(members, scores, (1 - damping) * even, damping, step)
-        named_scores = tags.join(scores.select("node", "score"), "node")
-        return materialize(named_scores.select("tag", "strength", "score"), "centrality")
+        scores = page_rank(members, tags.drop("tag"), damping, tolerance, scratch)
+        return materialize(tags.join(scores, "node").drop("node"), "centrality")

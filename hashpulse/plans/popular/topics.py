@@ -16,7 +16,7 @@ from hashpulse.operators.offsets import RECORD, committed_positions, from_positi
 from hashpulse.operators.rendering import MESSAGES_RECEIVED
 from hashpulse.operators.windows import TOPIC_WINDOWS, Windows, each_window, spans_ending_in
 from hashpulse.sources.tables import read_table
-from hashpulse.sources.topics import Subscription, TopicLog, pin_positions
+from hashpulse.sources.topics import Subscription, TopicSource, pin_positions
 from hashpulse.storage.batches import BatchTable, RepeatingTable
 from hashpulse.streaming.job import JobSetup, StreamJob, wall_clock
 from hashpulse.streaming.panes import closed_panes, on_final_windows, tagged
@@ -53,7 +53,7 @@ def _for_group(setup: JobSetup, group: str) -> JobSetup:
 
 def topics_job(
     setup: JobSetup,
-    log: TopicLog,
+    log: TopicSource,
     group: str,
     topics: Topics,
     parallelism: int | None = None,
@@ -74,7 +74,7 @@ def popular_tags_from_topics(
 
 def at_least_once_job(
     setup: JobSetup,
-    log: TopicLog,
+    log: TopicSource,
     group: str,
     topics: Topics,
     commits: DataFrame | None = None,
@@ -111,7 +111,7 @@ def popular_tags_at_least_once(
 
 def exactly_once_job(
     setup: JobSetup,
-    log: TopicLog,
+    log: TopicSource,
     topics: Topics,
     from_beginning: bool = False,
     parallelism: int | None = None,

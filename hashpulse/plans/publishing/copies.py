@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hashpulse.functions.periods import MINUTE, period_start, seconds_between
+from hashpulse.functions.periods import HOUR, MINUTE, period_start, seconds_between
 from hashpulse.functions.text import hashtags, length_or_zero
 from hashpulse.operators.deliveries import delivered_tag_uses, distinct_records, each_tag
 from hashpulse.operators.offsets import RECORD
@@ -12,6 +12,8 @@ from hashpulse.operators.skew import salted_join
 from hashpulse.sources.tables import read_table
 from hashpulse.storage.scratch import Scratch, materialize
 
+MEMORY_CHOICES = (10, MINUTE, 5 * MINUTE, 30 * MINUTE, 2 * HOUR)
+
 
 def fanout_amplification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tag's count and rank in the posts, and after publishing one copy per entity."""
@@ -93,3 +95,32 @@ def redelivery_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(counts.columns)
         .agg(rank("n_delivered").alias("rank_delivered"), rank("n_once").alias("rank_once"))
     )
+
+
+def redelivery_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour and choice of ``forget_after``, the posts that a job could count more than once.
+
+    A job that forgets a post so many seconds after its first arrival keeps little state, but takes
+    a later redelivery for a new post. Posts belong to the hour of their first arrival.
+    """
+
+    def risk(forget_after: int) -> Column:
+        return F.struct(
+            F.lit(forget_after).alias("forget_after"),
+            F.count("*").alias("n_posts"),
+            F.count_if(F.col("deliveries") > 1).alias("redelivered"),
+            F.count_if(seconds_between("first_ts", "last_ts") > forget_after).alias("at_risk"),
+        )
+
+    return (
+        read_table(spark, data_dir, "posts")
+        .groupBy("post_id")
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.count("*").alias("deliveries"),
+        )
+        .groupBy(period_start("first_ts", HOUR).alias("hour_start"))
+        .agg(F.array(*map(risk, MEMORY_CHOICES)).alias("choices"))
+        .select("hour_start", F.inline("choices"))
+    )

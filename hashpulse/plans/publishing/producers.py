@@ -44,15 +44,14 @@ def fan_out(posts: DataFrame, first_key: int, scratch: Scratch) -> tuple[DataFra
     # Sorting samples its input first, so storing it saves filtering it twice. The extra number
     # lets a flood of equal deliveries spread over several ranges.
     stored = scratch.store(sized.withColumn("delivery", F.monotonically_increasing_id()))
-    ordered = SortedRows(stored, ["ts", "post_id", "delivery"], scratch)
-    so_far, total = ordered.running_sum("copies")
-    keys = F.sequence(F.col("after") - F.col("copies"), F.col("after") - 1)
+    ordered = SortedRows(stored, ["ts", "post_id", "delivery"], scratch, places="copies")
+    keys = F.sequence("key", F.col("key") + F.col("copies") - 1)
     records = (
-        ordered.rows.withColumn("after", so_far + first_key)
+        ordered.rows.withColumn("key", ordered.position() - 1 + first_key)
         .select(F.explode(keys).alias("msg_key"), F.col("text").alias("msg_value"), "post_id", "ts")
         .withColumn("msg_key", F.col("msg_key").cast("string"))
     )
-    return records, first_key + total
+    return records, first_key + ordered.last_position()
 
 
 def producer_job(

@@ -1,4 +1,9 @@
-"""A popularity score that fades smoothly, where a window forgets all at once."""
+"""A popularity score that fades smoothly, where a window forgets all at once.
+
+Valued at a common moment, fading weights simply add up, so a score is a running sum. It is taken
+over one row per tag and second, however busy the tag is. Single uses are looked at only in the few
+seconds that could hold the tag's peak.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,46 +19,62 @@ from hashpulse.streaming.replay import Replay
 MEMORY_HALF_LIVES = 128
 
 
-def fading_scores(instants: DataFrame, half_life: int) -> DataFrame:
-    """Each tag's ``score`` at its ``last_ts`` and its ``peak_score``, from weights at instants.
-
-    Valued at a common moment, fading weights simply add up, so a score is a running sum. It is
-    taken in two levels to spread out a busy tag: inside each second, and over the seconds of an
-    *era* and the era before it. Eras also keep the powers of two from overflowing.
-    """
+def _growth(ts: str, half_life: int) -> Column:
+    """What a weight at ``ts`` is worth, valued at the start of its second."""
+    return F.pow(2.0, F.pmod(F.unix_micros(ts), F.lit(MICROS)) / MICROS / half_life)
 
-    def growth(seconds: Column) -> Column:
-        return F.pow(2.0, seconds / half_life)
 
-    era = half_life * MEMORY_HALF_LIVES
-    since_second = growth(F.pmod(F.unix_micros("ts"), F.lit(MICROS)) / MICROS)
-    valued = instants.withColumns(
-        {"second": F.unix_seconds("ts"), "value": F.col("weight") * since_second}
+def _by_second(weights: DataFrame, half_life: int) -> DataFrame:
+    return weights.groupBy("tag", F.unix_seconds("ts").alias("second")).agg(
+        F.sum(F.col("weight") * _growth("ts", half_life)).alias("value"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
     )
 
+
+def _crests(seconds: DataFrame, half_life: int) -> DataFrame:
+    """The seconds that may be a tag's last or hold its peak, with the value ``carried`` into them.
+
+    ``score`` is that at the second's last use, and no score within it is above ``ceiling``. The sum
+    runs over an *era* and the era before it, which keeps the powers of two from overflowing.
+    """
+    era = half_life * MEMORY_HALF_LIVES
     own_era = floor_to(F.col("second"), era)
-    since_era = growth(F.col("second") - F.col("era"))
-    in_era = Window.partitionBy("tag", "era").orderBy("second")
-    earlier = in_era.rowsBetween(Window.unboundedPreceding, -1)
-    at_seconds = (
-        valued.groupBy("tag", "second")
-        .agg(F.sum("value").alias("value"))
-        .withColumn("era", F.explode(F.array(own_era, own_era + era)))
-        .withColumn("carried", F.sum(F.col("value") * since_era).over(earlier) / since_era)
+    since_era = F.pow(2.0, (F.col("second") - F.col("era")) / half_life)
+    so_far = Window.partitionBy("tag", "era").orderBy("second")
+    earlier = so_far.rangeBetween(Window.unboundedPreceding, -1)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    added = F.sum(F.col("value") * since_era)
+    total = added.over(so_far) / since_era
+    scored = (
+        seconds.withColumn("era", F.explode(F.array(own_era, own_era + era)))
+        .withColumns(
+            {
+                "carried": F.coalesce(added.over(earlier) / since_era, F.lit(0.0)),
+                "total": total,
+                "last_ts": F.max("last_ts").over(so_far),
+            }
+        )
         .where(F.col("era") == own_era)
-        .select("tag", "second", F.coalesce("carried", F.lit(0.0)).alias("carried"))
+        .withColumn("score", F.col("total") / _growth("last_ts", half_life))
+        .withColumn("ceiling", F.col("total") / _growth("first_ts", half_life))
     )
+    high = F.col("ceiling") >= F.max("score").over(whole)
+    last = F.col("second") == F.max("second").over(whole)
+    crests = scored.withColumn("crest", high | last).where("crest")
+    return crests.select("tag", "second", "last_ts", "carried", "score", "ceiling")
 
-    in_second = F.sum("value").over(Window.partitionBy("tag", "second").orderBy("ts"))
+
+def _scores_inside(seconds: DataFrame, weights: DataFrame, half_life: int) -> DataFrame:
+    """``tag`` and its score at each use within the given ``seconds``."""
+    so_far = F.sum("value").over(Window.partitionBy("tag", "second").orderBy("ts"))
     return (
-        valued.join(at_seconds, ["tag", "second"])
-        .withColumn("score", (F.col("carried") + in_second) / since_second)
-        .groupBy("tag")
-        .agg(
-            F.max("ts").alias("last_ts"),
-            F.max_by("score", "ts").alias("score"),
-            F.max("score").alias("peak_score"),
-        )
+        weights.withColumn("second", F.unix_seconds("ts"))
+        .join(seconds, ["tag", "second"])
+        .groupBy("tag", "carried", "ts")
+        .agg((F.sum("weight") * _growth("ts", half_life)).alias("value"))
+        .withColumn("second", F.unix_seconds("ts"))
+        .select("tag", (F.col("carried") + so_far) / _growth("ts", half_life))
     )
 
 
@@ -68,20 +89,28 @@ def scores_job(setup: JobSetup, posts: DataFrame, half_life: int = MINUTE) -> St
     )
 
     def update(uses: DataFrame, batch_id: int) -> None:
-        with Scratch(job.spark, "instants") as scratch:
-            instants = scratch.store(uses.groupBy("tag", "ts").agg(F.count("*").alias("weight")))
-            known = scores.before(batch_id, keys_of=instants)
+        with Scratch(job.spark, "seconds") as scratch:
+            seconds = scratch.store(_by_second(uses, half_life))
+            known = scores.before(batch_id, keys_of=seconds)
             # A stored score acts like that many uses at the time of the last one.
             past = known.select("tag", F.col("last_ts").alias("ts"), F.col("score").alias("weight"))
-            peaks = known.select("tag", F.col("peak_score").alias("past_peak"))
+            crests = scratch.store(_crests(seconds.union(_by_second(past, half_life)), half_life))
+            unsure = crests.where(F.col("ceiling") > F.col("score"))
+            unsure = scratch.store(unsure.select("tag", "second", "carried").distinct())
+            inside = _scores_inside(unsure, past.unionByName(uses), half_life)
+            peaks = known.select("tag", "peak_score").union(inside)
             changed = (
-                fading_scores(instants.unionByName(past), half_life)
-                .join(peaks, "tag", "left")
-                .withColumn("peak_score", F.greatest("peak_score", "past_peak"))
+                crests.unionByName(peaks, allowMissingColumns=True)
+                .groupBy("tag")
+                .agg(
+                    F.max("last_ts").alias("last_ts"),
+                    F.max_by("score", "last_ts").alias("score"),
+                    F.max(F.greatest("score", "peak_score")).alias("peak_score"),
+                )
             )
             scores.write(changed, batch_id)
 
-    job.step("scores", delivered_tag_uses(posts, "text"), update)
+    job.step("scores", delivered_tag_uses(posts, "text", F.lit(1.0).alias("weight")), update)
     return job
 
 

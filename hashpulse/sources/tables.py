@@ -6,6 +6,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hashpulse.storage import files
 
@@ -40,6 +41,10 @@ SCHEMAS = {
 INPUTS = ("posts", "flume_events", "messages")
 
 
+def column_names(table: str) -> list[str]:
+    return StructType.fromDDL(SCHEMAS[table]).names
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies: a Parquet file, or a folder of them."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"

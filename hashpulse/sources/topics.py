@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hashpulse.functions.text import decode_utf8
-from hashpulse.operators.offsets import RECORD, from_positions, newest_positions
+from hashpulse.operators.offsets import from_positions, newest_positions
 from hashpulse.operators.ranking import ROWS_PER_TASK, place_in_task
-from hashpulse.sources.tables import SCHEMAS, stream_files
+from hashpulse.sources.tables import SCHEMAS, column_names, stream_files
 from hashpulse.storage import files
 from hashpulse.storage.batches import STAGING, write_once
 
@@ -58,15 +58,15 @@ class Subscription:
             raise ValueError(f"read parallelism must be at least 1, got {self.parallelism}")
 
 
-class TopicLog(Protocol):
-    spark: SparkSession
-
+class TopicSource(Protocol):
     def from_beginning(self, subscription: Subscription) -> DataFrame:
         """Stream everything that the subscribed topics hold; all topics if it names none."""
 
     def from_newest(self, subscription: Subscription, checkpoint_dir: str) -> DataFrame:
         """Stream what is added after the first start with this checkpoint folder."""
 
+
+class TopicLog(TopicSource, Protocol):
     def publish(self, records: DataFrame, batch_id: int) -> None:
         """Add rows with ``topic``, ``msg_key``, ``msg_value`` and ``ts``."""
 
@@ -79,6 +79,18 @@ def pin_positions(positions: DataFrame, checkpoint_dir: str) -> DataFrame:
     return spark.read.schema(positions.schema).parquet(path)
 
 
+def subscribed(records: DataFrame, subscription: Subscription) -> DataFrame:
+    """What a subscription gets from a stream of all topics."""
+    if subscription.topics is not None:
+        records = records.where(F.col("topic").isin(topic_list(subscription.topics)))
+    return records.repartition(subscription.parallelism) if subscription.parallelism else records
+
+
+def from_pinned_newest(records: DataFrame, held: DataFrame, checkpoint_dir: str) -> DataFrame:
+    """The records that lie behind all that the log ``held`` at a job's first start."""
+    return from_positions(records, pin_positions(newest_positions(held), checkpoint_dir))
+
+
 @dataclass(frozen=True)
 class TopicFolder:
     """Topic records as Parquet files. Each topic in it takes one publishing job."""
@@ -107,16 +119,11 @@ class TopicFolder:
     def from_beginning(self, subscription: Subscription) -> DataFrame:
         records = stream_files(
             self.spark, self.path, FOLDER_SCHEMA, files_per_batch=self.files_per_batch
-        ).select(*RECORD, "ts", "msg_key", "msg_value")
-        if subscription.topics is not None:
-            records = records.where(F.col("topic").isin(topic_list(subscription.topics)))
-        if subscription.parallelism:
-            records = records.repartition(subscription.parallelism)
-        return records
+        )
+        return subscribed(records.select(column_names("messages")), subscription)
 
     def from_newest(self, subscription: Subscription, checkpoint_dir: str) -> DataFrame:
-        start = pin_positions(newest_positions(self.read()), checkpoint_dir)
-        return from_positions(self.from_beginning(subscription), start)
+        return from_pinned_newest(self.from_beginning(subscription), self.read(), checkpoint_dir)
 
     def publish(self, records: DataFrame, batch_id: int) -> None:
         """Write ``topic=<name>/batch=<id>`` folders; a replayed batch only adds missing ones.
@@ -138,10 +145,14 @@ class TopicFolder:
 
 @dataclass(frozen=True)
 class KafkaCluster:
-    """Topics on Kafka brokers. Needs the ``spark-sql-kafka`` package on the class path."""
+    """Topics on Kafka brokers. Needs the ``spark-sql-kafka`` package on the class path.
+
+    ``records_per_batch`` spreads a backlog over several micro-batches.
+    """
 
     spark: SparkSession
     servers: str
+    records_per_batch: int | None = None
 
     def __post_init__(self):
         if not all(":" in server for server in self.servers.split(",")):
@@ -157,6 +168,8 @@ class KafkaCluster:
             options["groupIdPrefix"] = subscription.group
         if subscription.parallelism:
             options["minPartitions"] = str(subscription.parallelism)
+        if self.records_per_batch:
+            options["maxOffsetsPerTrigger"] = str(self.records_per_batch)
         return options
 
     def write_options(self) -> dict[str, str]:
@@ -177,10 +190,15 @@ class KafkaCluster:
         return from_kafka(self.spark.readStream.format("kafka").options(**options).load())
 
 
-def open_log(spark: SparkSession, address: str, files_per_batch: int | None = None) -> TopicLog:
+def open_log(
+    spark: SparkSession,
+    address: str,
+    files_per_batch: int | None = None,
+    records_per_batch: int | None = None,
+) -> TopicLog:
     """The topics at ``kafka://host:port[,host:port...]``, or else in the folder of that name."""
     if address.startswith(KAFKA_SCHEME):
-        return KafkaCluster(spark, address.removeprefix(KAFKA_SCHEME))
+        return KafkaCluster(spark, address.removeprefix(KAFKA_SCHEME), records_per_batch)
     return TopicFolder.create(spark, address, files_per_batch)
 
 

@@ -1,6 +1,7 @@
 """Running a streaming job over recorded tables, to rebuild its output or to try out a change."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
 
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from hashpulse.functions.periods import DAY
 from hashpulse.session import SHUFFLE_WIDTH, executor_heap
-from hashpulse.sources.tables import SCHEMAS, read_table, stream_files, table_path
-from hashpulse.sources.topics import TopicFolder
+from hashpulse.sources.tables import SCHEMAS, column_names, read_table, stream_files, table_path
+from hashpulse.sources.topics import Subscription, from_pinned_newest, subscribed
 from hashpulse.storage import files
 from hashpulse.storage.scratch import Scratch
 from hashpulse.streaming.job import END_OF_INPUT, JobSetup, StreamJob
@@ -19,6 +20,8 @@ MIB = 2**20
 # How much stored input one state partition takes on per slice. This bounds the state that piles
 # up before the watermark moves.
 SLICE_BYTES_PER_PARTITION = 256 * MIB
+# Each slice is a source in the job's plan. Beyond this many, slices grow instead.
+MAX_SLICES = 100
 # State takes up to some ten times the size of the stored input. It counts as small if it would fit
 # into one executor's heap four times over.
 HEAP_PER_INPUT_BYTE = 40
@@ -34,15 +37,45 @@ def _state_partitions(spark: SparkSession, size: int) -> int:
     return max(busy_cores, min(widest, size // SLICE_BYTES_PER_PARTITION))
 
 
+def _between(rows: DataFrame, since: int | None, until: int | None) -> DataFrame:
+    """The rows that arrived in a stretch of epoch microseconds. The bounds reach the scan."""
+    if since is not None:
+        rows = rows.where(F.col("ts") >= F.timestamp_micros(F.lit(since)))
+    if until is not None:
+        rows = rows.where(F.col("ts") < F.timestamp_micros(F.lit(until)))
+    return rows
+
+
+@dataclass(frozen=True)
+class RecordedTopics:
+    """A topic log to read from, which held ``past`` when the job started and gets ``coming``."""
+
+    past: DataFrame
+    coming: DataFrame
+
+    def from_beginning(self, subscription: Subscription) -> DataFrame:
+        return subscribed(self.coming, subscription)
+
+    def from_newest(self, subscription: Subscription, checkpoint_dir: str) -> DataFrame:
+        return from_pinned_newest(self.from_beginning(subscription), self.past, checkpoint_dir)
+
+
+@dataclass(frozen=True)
+class Recording:
+    """Stands for an input among a job's arguments. It is opened anew for each slice."""
+
+    open: Callable[[int], DataFrame | RecordedTopics]
+
+
 class Replay:
-    """Feeds recorded tables to a job in order of arrival.
+    """Feeds recorded tables to a job in order of arrival, without copying them.
 
-    History is cut into at least ``slices`` stretches of time, and into more if it is large. Each
-    is dropped into a landing folder; the job is started, catches up and stops. Every slice after
-    the first is therefore a restart from the checkpoint. A single slice is read where it lies.
-    With the last slice the clock signals the end of input, which closes all open windows.
+    History is cut into at least ``slices`` stretches of time, and into more if it is large. For
+    each, the job is started, catches up and stops, so every slice after the first is a restart from
+    the checkpoint. With the last slice the clock signals the end of input, which closes all open
+    windows.
 
-    Rows that arrived before ``start_micros`` are already there when the job is first started.
+    Rows that arrived before ``start_micros`` are the job's past, and aren't streamed.
     """
 
     def __init__(
@@ -53,86 +86,75 @@ class Replay:
         slices: int = 1,
         start_micros: int | None = None,
     ):
-        if slices < 1:
-            raise ValueError(f"a replay needs at least one slice, got {slices}")
+        if not 1 <= slices <= MAX_SLICES:
+            raise ValueError(f"a replay takes 1 to {MAX_SLICES} slices, got {slices}")
         self.spark = spark
         self._data_dir = data_dir
-        self._tables = tables
         self._work = Scratch(spark, "replay")
-        self._start = start_micros
+        self._clock_dir = self._work.part("clock").path
 
         size = sum(files.size_in_bytes(spark, table_path(data_dir, table)) for table in tables)
         partitions = _state_partitions(spark, size)
-        self._slices = max(slices, round(size / (SLICE_BYTES_PER_PARTITION * partitions)))
-        self._in_place = self._slices == 1 and start_micros is None
-        self._landings = {name: self._work.part(f"landing/{name}") for name in (*tables, "clock")}
+        needed = min(round(size / (SLICE_BYTES_PER_PARTITION * partitions)), MAX_SLICES)
+        borders = self._borders(tables, start_micros, max(slices, needed))
+        self._slices = list(pairwise([start_micros, *borders, None]))
         self.setup = JobSetup(
             output_dir=Scratch(spark, "output").path,
             checkpoint_dir=f"{self._work.path}/checkpoint",
-            clock=spark.readStream.schema("ts timestamp").parquet(self._landing("clock")),
+            clock=spark.readStream.schema("ts timestamp").parquet(self._clock_dir),
             state_partitions=partitions,
             small_state=size * HEAP_PER_INPUT_BYTE <= executor_heap(spark),
         )
 
-    def stream(self, table: str) -> DataFrame:
-        return stream_files(self.spark, self._source(table), SCHEMAS[table])
+    def stream(self, table: str) -> Recording:
+        """An argument for ``run`` that gives the job a table as a stream."""
+        return Recording(lambda due: self._stream(table, due))
+
+    def topics(self) -> Recording:
+        """An argument for ``run`` that gives the job the ``messages`` table as a topic log."""
+
+        def open_topics(due: int) -> RecordedTopics:
+            since, _ = self._slices[due]
+            messages = read_table(self.spark, self._data_dir, "messages")
+            past = messages.limit(0) if since is None else _between(messages, None, since)
+            return RecordedTopics(past, self._stream("messages", due))
 
-    def topics(self) -> TopicFolder:
-        return TopicFolder(self.spark, self._source("messages"))
+        return Recording(open_topics)
 
     def run(self, build: Callable[..., StreamJob], *arguments) -> StreamJob:
         """Replay everything through ``build(setup, *arguments)``, built anew for each restart."""
         with self._work:
-            if self._start is not None:
-                self._deliver(None, self._start)
-            borders = [self._start, *self._borders(), None]
-            for since, until in pairwise(borders):
-                job = build(self.setup, *arguments)
-                if not self._in_place:
-                    self._deliver(since, until)
+            for due, (_, until) in enumerate(self._slices):
+                given = [one.open(due) if isinstance(one, Recording) else one for one in arguments]
+                job = build(self.setup, *given)
                 if until is None:
                     self._signal_end()
                 job.catch_up()
-                self._empty_landings()
         return job
 
-    def _landing(self, name: str) -> str:
-        return self._landings[name].path
+    def _stream(self, table: str, due: int) -> DataFrame:
+        """A stream that brings the slice that is due.
 
-    def _empty_landings(self) -> None:
-        """Keep the scratch space at one slice, however long the history is."""
-        for folder in self._landings.values():
-            folder.remove()
-            files.make_folder(self.spark, folder.path)
+        A file source reads each file once, so every slice has a source of its own. A checkpoint
+        needs the same sources at every start, so the others are there too, but find no files.
+        """
+        paths = [f"{self._clock_dir}/*.none"] * len(self._slices)
+        paths[due] = table_path(self._data_dir, table)
+        sources = [stream_files(self.spark, path, SCHEMAS[table]) for path in paths]
+        rows = reduce(DataFrame.unionByName, sources).select(column_names(table))
+        return _between(rows, *self._slices[due])
 
-    def _source(self, table: str) -> str:
-        return table_path(self._data_dir, table) if self._in_place else self._landing(table)
-
-    def _arrived(self, table: str, since: int | None, until: int | None) -> DataFrame:
-        rows = read_table(self.spark, self._data_dir, table)
-        if since is not None:
-            rows = rows.where(F.col("ts") >= F.timestamp_micros(F.lit(since)))
-        if until is not None:
-            rows = rows.where(F.col("ts") < F.timestamp_micros(F.lit(until)))
-        return rows
-
-    def _deliver(self, since: int | None, until: int | None) -> None:
-        for table in self._tables:
-            self._arrived(table, since, until).write.mode("append").parquet(self._landing(table))
-
-    def _borders(self) -> list[int]:
+    def _borders(self, tables: Sequence[str], start: int | None, slices: int) -> list[int]:
         """Instants, in epoch microseconds, that cut history into slices of about equal size."""
-        if self._slices == 1:
+        if slices == 1:
             return []
-        times = [self._arrived(table, self._start, None).select("ts") for table in self._tables]
-        shares = [index / self._slices for index in range(1, self._slices)]
-        quantiles = F.percentile_approx(F.unix_micros("ts"), shares, 100 * self._slices)
-        (borders,) = reduce(DataFrame.union, times).agg(quantiles).first()
+        times = [read_table(self.spark, self._data_dir, table).select("ts") for table in tables]
+        shares = [index / slices for index in range(1, slices)]
+        quantiles = F.percentile_approx(F.unix_micros("ts"), shares, 100 * slices)
+        (borders,) = _between(reduce(DataFrame.union, times), start, None).agg(quantiles).first()
         return sorted(set(borders or []))
 
     def _signal_end(self) -> None:
         # The second tick moves the watermark past the first, so that the first comes out.
         ticks = self.spark.range(END_OF_INPUT, END_OF_INPUT + 2 * DAY, DAY, numPartitions=1)
-        ticks.select(F.timestamp_seconds("id").alias("ts")).write.mode("append").parquet(
-            self._landing("clock")
-        )
+        ticks.select(F.timestamp_seconds("id").alias("ts")).write.parquet(self._clock_dir, "append")

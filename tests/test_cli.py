@@ -1,12 +1,13 @@
 """The command line, from options to written tables."""
 
 import json
+import os
 
 import pytest
 
 from hashpulse.cli import main
 from tests.comparing import assert_same_rows
-from tests.made_up import message, post, write_rows, write_tables
+from tests.made_up import ORIGIN, message, post, write_rows, write_tables
 
 
 @pytest.fixture
@@ -40,6 +41,25 @@ def test_json_posts_are_reported_on_the_console(stream, tmp_path, capsys):
     assert "Rain again" in printed and "#dry" not in printed
 
 
+@pytest.mark.parametrize(
+    "job, lines",
+    [
+        ("posts", [b'{"id": 1, "text": "#a #a"}', b'{"limit": {}}', b'{"id": 2, "text": "#cut']),
+        ("events", [b"#a", b"", b"\xff #a"]),
+    ],
+)
+def test_raw_lines_arrive_with_their_file(spark, stream, tmp_path, job, lines):
+    # The lines are made up, and the last of each job is damaged on purpose.
+    (tmp_path / "landing").mkdir()
+    for second in (1, 16):
+        file = tmp_path / f"landing/{second}.txt"
+        file.write_bytes(b"\n".join(lines))
+        os.utime(file, (ORIGIN + second, ORIGIN + second))
+    output = stream(job, f"--{job}", tmp_path / "landing", "--format=lines")
+    reports = spark.read.parquet(f"{output}/reports").select("window_seconds", "tag", "n")
+    assert_same_rows(reports, [(60, "#a", 2), (10, "#a", 2)])
+
+
 def test_a_consumer_reads_what_a_producer_published(spark, stream, tmp_path):
     posts = [post(1, 0, "#a #b", ["a", "b"]), post(2, 13, "#c", ["c"])]
     write_rows(tmp_path / "landing/1.parquet", "posts", posts)

@@ -46,6 +46,14 @@ def test_positions_and_running_sums_carry_across_tasks(spark, scratch, many_task
     )
 
 
+def test_rows_can_take_several_places(spark, scratch, many_tasks):
+    rows = spark.range(500).withColumn("width", F.col("id") % 3 + 1)
+    ordered = SortedRows(rows, ["id"], scratch, places="width")
+    *starts, end = accumulate((number % 3 + 1 for number in range(500)), initial=1)
+    assert ordered.last_position() == end - 1
+    assert_same_rows(ordered.rows.select("id", ordered.position()), enumerate(starts))
+
+
 def test_a_dominant_group_is_ranked_across_tasks(spark, scratch, many_tasks):
     sizes = {"a": 1, "hot": 400, "z": 30}
     rows = [(group, value) for group, size in sizes.items() for value in range(size)]

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from hashpulse.functions import text
 from hashpulse.operators.keywords import MAX_KEYWORDS, check_keywords, keep_tracked
+from hashpulse.plans.ingestion.raw import unpack_event_bodies
 from hashpulse.plans.ingestion.tags import repair_cut_tags
 from tests.brute_force import tags_in
-from tests.comparing import assert_same_rows
-from tests.made_up import post, write_tables
+from tests.comparing import assert_same_rows, rows_of, stored_rows
+from tests.made_up import at, post, write_tables
 
 
 def applied(spark, function, values, kind="string") -> list:
@@ -59,6 +60,42 @@ def test_damaged_bytes_are_replaced_as_unicode_recommends(spark):
     assert applied(spark, text.decode_utf8, bodies, "binary") == expected
 
 
+def test_bodies_are_unpacked_and_repaired(spark, tmp_path):
+    # Made-up bodies, damaged on purpose.
+    expected = {
+        None: [],
+        b"": [],
+        b"\0\xfe": [],
+        "#кот\n\ufffd".encode(): [("#кот\n\ufffd", None)],
+        "#a".encode("utf-8-sig"): [("#a", None)],
+        "#café au lait".encode("latin-1"): [("#café au lait", "latin1")],
+        "#кот".encode()[:-1]: [("#ко", "cut")],
+        b"\xff " + "#кот".encode(): [("\ufffd #кот", "garbled")],
+        b"\x01\0\x85\x02one\t#a\0\xfe\x90\x02#b": [("one\t#a", "framed"), ("#b", "framed")],
+    }
+    events = [{"event_id": n, "ts": at(0), "body": body} for n, body in enumerate(expected)]
+    assert_same_rows(
+        unpack_event_bodies(spark, write_tables(tmp_path, flume_events=events)),
+        [
+            (event_id, at(0), part_no, *part)
+            for event_id, parts in enumerate(expected.values())
+            for part_no, part in enumerate(parts)
+        ],
+    )
+
+
+def test_recovered_texts_encode_back_into_their_bodies(spark, data_dirs):
+    bodies = {row.event_id: row.body for row in stored_rows(data_dirs["medium"], "flume_events")}
+    rows = rows_of(unpack_event_bodies(spark, data_dirs["medium"]))
+    assert {row.fault for row in rows} >= {None, "framed", "cut", "latin1"}
+    for row in rows:
+        body = bodies[row.event_id]
+        if row.fault is None:
+            assert row.text == body.decode("utf-8-sig")
+        elif row.fault != "garbled":
+            assert row.text.encode("latin-1" if row.fault == "latin1" else "utf-8") in body
+
+
 def test_a_cut_tag_is_repaired_only_if_one_entity_fits(spark, tmp_path):
     # Made-up texts, cut on purpose.
     entities = [["rain", "rain", "sun", None], ["rain"], ["rain", "rail"], ["Rain"], [], None]

@@ -21,13 +21,14 @@ def test_topic_names_are_taken_as_written():
 
 
 def test_kafka_options(spark):
-    cluster = open_log(spark, f"kafka://{BROKERS}")
+    cluster = open_log(spark, f"kafka://{BROKERS}", records_per_batch=5000)
     assert cluster.read_options(Subscription("a,b", "board", 12), "latest") == {
         "kafka.bootstrap.servers": BROKERS,
         "subscribe": "a,b",
         "startingOffsets": "latest",
         "groupIdPrefix": "board",
         "minPartitions": "12",
+        "maxOffsetsPerTrigger": "5000",
     }
     assert "subscribePattern" in cluster.read_options(Subscription(), "earliest")
     assert cluster.write_options()["kafka.acks"] == "all"
