@@ -4,8 +4,6 @@ Adaptive execution splits such a key only if both sides are shuffled just for th
 the key in one task if a side was grouped by it before, or if the result is grouped by it after.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,19 +16,19 @@ MAX_SALTS = 4_096
 def salted_join(
     rows: DataFrame,
     facts: DataFrame,
-    keys: Sequence[str],
-    size: str,
+    sizes: DataFrame,
     spread_by: str,
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """An inner or left join of ``rows`` with the few ``facts`` about each key.
 
-    The column ``size`` of the facts says how many rows their key has. The rows of a large key are
+    ``sizes`` has the columns to join on and, last, about how many rows each key has. It should
+    cover keys without a fact too, as they are shuffled all the same. The rows of a large key are
     dealt to several tasks by their ``spread_by`` column, and its facts are copied to each.
     """
-    keys = list(keys)
-    large = facts.where(F.col(size) > rows_per_salt).groupBy(keys).agg(F.max(size).alias("_size"))
+    *keys, size = sizes.columns
+    large = sizes.where(F.col(size) > rows_per_salt).groupBy(keys).agg(F.max(size).alias("_size"))
     hot = F.broadcast(large.orderBy(F.desc("_size"), *keys).limit(HOT_KEYS))
     salts = F.least(F.ceil(F.coalesce("_size", F.lit(1)) / rows_per_salt), F.lit(MAX_SALTS))
     own_salt = F.pmod(F.xxhash64(spread_by), salts)

@@ -1,6 +1,6 @@
 """Tracing reposts to their origin, to tell one viral post from many independent ones."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashpulse.operators.graphs import find_roots
@@ -9,13 +9,15 @@ from hashpulse.sources.tables import read_table
 from hashpulse.storage.scratch import Scratch, materialize
 
 
-def _place_parents(posts: DataFrame, scratch: Scratch) -> DataFrame:
-    """The posts that were reposted, each with its direct ``reposts`` and its place in a cascade."""
-    has_parent = F.col("parent") < F.col("node")
-    counts = posts.where(has_parent).groupBy("parent").count().toDF("node", "reposts")
-    parents = scratch.store(posts.join(counts, "node"))
+def _has_parent() -> Column:
+    return F.col("parent") < F.col("node")
+
+
+def _place_parents(posts: DataFrame, reposts: DataFrame, scratch: Scratch) -> DataFrame:
+    """The posts that were reposted, each with its place in a cascade."""
+    parents = scratch.store(posts.join(reposts.toDF("node", "reposts"), "node"))
     known = parents.select(F.col("node").alias("parent"))
-    links = scratch.store(parents.where(has_parent).join(known, "parent", "left_semi"))
+    links = scratch.store(parents.where(_has_parent()).join(known, "parent", "left_semi"))
     placed = scratch.store(
         parents.join(find_roots(links, scratch), "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
@@ -26,9 +28,8 @@ def _place_parents(posts: DataFrame, scratch: Scratch) -> DataFrame:
         (F.sum("reposts") + 1).alias("cascade_posts"),
         F.min_by("is_repost", "depth").alias("cut_off"),
     )
-    return salted_join(placed, cascades, ["root"], size="parents", spread_by="node").select(
-        "node", "root", "depth", "cascade_posts", "cut_off", "reposts"
-    )
+    sized = salted_join(placed, cascades, cascades.select("root", "parents"), spread_by="node")
+    return sized.select("node", "root", "depth", "cascade_posts", "cut_off")
 
 
 def repost_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,14 +53,14 @@ def repost_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         "posts",
     )
+    reposts = materialize(posts.where(_has_parent()).groupBy("parent").count(), "reposts")
     with Scratch(spark, "ancestors") as scratch:
-        parents = materialize(_place_parents(posts, scratch), "parents")
+        parents = materialize(_place_parents(posts, reposts, scratch), "parents")
 
     leaves = salted_join(
         posts.join(parents, "node", "left_anti"),
         parents.withColumnRenamed("node", "parent"),
-        ["parent"],
-        size="reposts",
+        reposts,
         spread_by="node",
         how="left",
     )
@@ -69,4 +70,4 @@ def repost_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("depth") + 1, F.lit(0)).alias("depth"),
         F.coalesce("cascade_posts", F.lit(1)).alias("cascade_posts"),
         F.coalesce("cut_off", "is_repost").alias("cut_off"),
-    ).union(parents.drop("reposts"))
+    ).union(parents)

@@ -78,8 +78,9 @@ def quick_deletions_job(
             hits = scratch.store(hits)
             first, last = hits.agg(F.min("batch_id"), F.max("batch_id")).first()
             if first is not None:
-                logged = log.read_batches(range(first, last + 1))
-                near = salted_join(logged, hits, BURST, size="count", spread_by="notice_id")
+                batch_ids = range(first, last + 1)
+                sizes = bursts.read_batches(batch_ids)
+                near = salted_join(log.read_batches(batch_ids), hits, sizes, spread_by="notice_id")
                 matches.write(near.where(_near_post("deleted_at", before, after)), batch_id)
 
     deletions = notices.where((F.col("kind") == "delete") & F.col("post_id").isNotNull()).select(

@@ -61,7 +61,7 @@ def _shared_posts(posts: DataFrame, alike: DataFrame) -> DataFrame:
     """How many posts have both tags, for the pairs in ``alike`` that ever meet."""
     uses = posts.where(F.size("tags") > 1).select("post_id", "tags", F.explode("tags").alias("tag"))
     return (
-        salted_join(uses, alike, ["tag"], size="posts", spread_by="post_id")
+        salted_join(uses, alike, uses.groupBy("tag").count(), spread_by="post_id")
         .where(F.array_contains("tags", F.col("similar_tag")))
         .groupBy("tag", "similar_tag")
         .agg(F.count("*").alias("shared_posts"))
@@ -84,7 +84,7 @@ def similar_tags(
     with Scratch(spark, "likeness") as scratch:
         posts = scratch.store(posts.where(F.size("tags") > 0).drop("ts"))
         vectors = store_result(tag_vectors(posts, min_posts, scratch), output_dir)
-        alike = scratch.store(nearest_tags(vectors, k).join(vectors.drop("vector"), "tag"))
+        alike = scratch.store(nearest_tags(vectors, k))
         listed = (
             alike.join(_shared_posts(posts, alike), ["tag", "similar_tag"], "left")
             .fillna({"shared_posts": 0})

@@ -20,14 +20,14 @@ ATTEMPTS = 10
 def usage_profiles(uses: DataFrame, min_uses: int) -> DataFrame:
     """Per tag, ``n`` and its ``profile``: the shares of ``n`` in ten equal slices of its life."""
     timed = uses.select("tag", "post_id", F.unix_micros("ts").alias("at"))
-    lives = (
-        timed.groupBy("tag")
-        .agg(F.count("*").alias("n"), F.min("at").alias("first"), F.max("at").alias("last"))
-        .where((F.col("n") >= min_uses) & (F.col("first") < F.col("last")))
+    tags = timed.groupBy("tag").agg(
+        F.count("*").alias("n"), F.min("at").alias("first"), F.max("at").alias("last")
     )
+    common = materialize(tags.where(F.col("n") >= min_uses), "lives")
+    lives = common.where(F.col("first") < F.col("last"))
     place = F.least(F.expr(f"(at - first) * {SLICES} div (last - first)"), F.lit(SLICES - 1))
     shares = [F.count_if(place == index) / F.col("n") for index in range(SLICES)]
-    in_life = salted_join(timed, lives, ["tag"], size="n", spread_by="post_id")
+    in_life = salted_join(timed, lives, common.select("tag", "n"), spread_by="post_id")
     return in_life.groupBy("tag", "n").agg(F.array(*shares).alias("profile"))
 
 

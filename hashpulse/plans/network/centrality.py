@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hashpulse.operators.cooccurrence import tag_sets
 from hashpulse.operators.deliveries import each_tag
+from hashpulse.operators.skew import salted_join
 from hashpulse.sources.tables import read_table
 from hashpulse.storage.scratch import Scratch, materialize
 
@@ -79,8 +80,10 @@ def tag_centrality(
     with Scratch(spark, "centrality") as scratch:
         sets = tag_sets(read_table(spark, data_dir, "posts"), scratch).where(F.size("tags") > 1)
         named = each_tag(sets.withColumn("weights", F.col("posts") * (F.size("tags") - 1)))
-        strengths = named.groupBy("tag").agg(F.sum("weights").alias("strength"))
-        tags = scratch.store(strengths.withColumn("node", F.monotonically_increasing_id()))
-        members = scratch.store(named.join(tags, "tag").select("set_id", "posts", "node"))
-        scores = page_rank(members, tags.drop("tag"), damping, tolerance, scratch)
-        return materialize(tags.join(scores, "node").drop("node"), "centrality")
+        sums = F.sum("weights").alias("strength"), F.count("*").alias("sets")
+        tags = named.groupBy("tag").agg(*sums).withColumn("node", F.monotonically_increasing_id())
+        tags = scratch.store(tags)
+        members = salted_join(named, tags, tags.select("tag", "sets"), spread_by="set_id")
+        members = scratch.store(members.select("set_id", "posts", "node"))
+        scores = page_rank(members, tags.select("node", "strength"), damping, tolerance, scratch)
+        return materialize(tags.join(scores, "node").drop("node", "sets"), "centrality")

@@ -22,7 +22,7 @@ def tag_components(spark: SparkSession, data_dir: str, *, one_post_in: int = 20)
         nodes = overlaps.link_counts(one_post_in).withColumnRenamed("tag", "node")
         members = materialize(connected_components(nodes, edges, scratch), "components")
     sizes = members.groupBy("root").agg(F.count("*").alias("component_size"))
-    return salted_join(members, sizes, ["root"], size="component_size", spread_by="node").select(
+    return salted_join(members, sizes, sizes, spread_by="node").select(
         F.col("node").alias("tag"), F.col("root").alias("component"), "component_size", "links"
     )
 
@@ -56,5 +56,5 @@ def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min_by("node", F.struct(-F.col("volume"), "node")).alias("community"),
         F.count("*").alias("community_size"),
     )
-    named = salted_join(members, themes, ["root"], size="community_size", spread_by="node")
+    named = salted_join(members, themes, themes.select("root", "community_size"), spread_by="node")
     return named.select(F.col("node").alias("tag"), "community", "community_size")

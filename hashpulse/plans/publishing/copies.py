@@ -77,10 +77,7 @@ def redelivery_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     by_delivered, by_once = (
         first_rows(counts, ["minute_start"], by_count(count)) for count in ("n_delivered", "n_once")
     )
-    sizes = counts.groupBy("minute_start").agg(F.count("*").alias("minute_tags"))
-    listed = materialize(
-        by_delivered.union(by_once).drop("rank").distinct().join(sizes, "minute_start"), "listed"
-    )
+    listed = materialize(by_delivered.union(by_once).drop("rank").distinct(), "listed")
 
     # A minute lists at most 20 tags. Their ranks come from counting the tags ahead of them, so the
     # others are never sorted.
@@ -91,7 +88,7 @@ def redelivery_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
     others = counts.select("minute_start", F.struct("tag", "n_delivered", "n_once").alias("other"))
     return (
-        salted_join(others, listed, ["minute_start"], size="minute_tags", spread_by="other.tag")
+        salted_join(others, listed, counts.groupBy("minute_start").count(), spread_by="other.tag")
         .groupBy(counts.columns)
         .agg(rank("n_delivered").alias("rank_delivered"), rank("n_once").alias("rank_once"))
     )

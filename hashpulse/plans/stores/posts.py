@@ -156,10 +156,10 @@ class PostStore:
             .agg(F.max("post_id").alias("scrub_up_to"))
         )
         stored = self.table.read()
-        authors = stored.groupBy("user_id").count().join(scrubs, "user_id")
+        authors = stored.groupBy("user_id").count()
         to_scrub = (F.col("post_id") <= F.col("scrub_up_to")) & ~F.col("scrubbed")
         return (
-            salted_join(stored, authors, ["user_id"], size="count", spread_by="post_id", how="left")
+            salted_join(stored, scrubs, authors, spread_by="post_id", how="left")
             .join(deletions, "post_id", "left")
             .where(F.col("deleted") | to_scrub)
             .select("post_id", "hour", F.col("deleted").isNull().alias("stays"))

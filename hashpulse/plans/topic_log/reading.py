@@ -18,6 +18,7 @@ from hashpulse.operators.offsets import (
 from hashpulse.plans.popular.topics import BOARD_GROUP, BOARD_TOPICS
 from hashpulse.sources.tables import read_table
 from hashpulse.sources.topics import topic_list
+from hashpulse.storage.scratch import materialize
 
 LATENESS_CHOICES = (1, 2, 5, 10, 30, 60, 300)
 
@@ -33,7 +34,9 @@ def unread_records(
     messages = read_table(spark, data_dir, "messages")
     subscribed = messages.where(F.col("topic").isin(topic_list(topics)))
     positions = committed_positions(read_table(spark, data_dir, "consumer_offsets"), group)
-    return from_positions(subscribed, positions).select(*RECORD, "ts", "msg_value")
+    # Stored, the positions have a known size, and Spark broadcasts them as long as they are few.
+    unread = from_positions(subscribed, materialize(positions, "positions"))
+    return unread.select(*RECORD, "ts", "msg_value")
 
 
 def _delayed_records(messages: DataFrame, block_size: int, *columns: Column) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hashpulse.functions.periods import MICROS, MINUTE, floor_to
 from hashpulse.operators.deliveries import delivered_tag_uses
+from hashpulse.operators.skew import salted_join
 from hashpulse.storage.batches import KeyedTable
 from hashpulse.storage.scratch import Scratch
 from hashpulse.streaming.job import JobSetup, StreamJob
@@ -27,6 +28,7 @@ def _growth(ts: str, half_life: int) -> Column:
 def _by_second(weights: DataFrame, half_life: int) -> DataFrame:
     return weights.groupBy("tag", F.unix_seconds("ts").alias("second")).agg(
         F.sum(F.col("weight") * _growth("ts", half_life)).alias("value"),
+        F.count("*").alias("uses"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
@@ -65,12 +67,13 @@ def _crests(seconds: DataFrame, half_life: int) -> DataFrame:
     return crests.select("tag", "second", "last_ts", "carried", "score", "ceiling")
 
 
-def _scores_inside(seconds: DataFrame, weights: DataFrame, half_life: int) -> DataFrame:
+def _scores_inside(
+    seconds: DataFrame, weights: DataFrame, sizes: DataFrame, half_life: int
+) -> DataFrame:
     """``tag`` and its score at each use within the given ``seconds``."""
     so_far = F.sum("value").over(Window.partitionBy("tag", "second").orderBy("ts"))
     return (
-        weights.withColumn("second", F.unix_seconds("ts"))
-        .join(seconds, ["tag", "second"])
+        salted_join(weights.withColumn("second", F.unix_seconds("ts")), seconds, sizes, "use_no")
         .groupBy("tag", "carried", "ts")
         .agg((F.sum("weight") * _growth("ts", half_life)).alias("value"))
         .withColumn("second", F.unix_seconds("ts"))
@@ -96,8 +99,13 @@ def scores_job(setup: JobSetup, posts: DataFrame, half_life: int = MINUTE) -> St
             past = known.select("tag", F.col("last_ts").alias("ts"), F.col("score").alias("weight"))
             crests = scratch.store(_crests(seconds.union(_by_second(past, half_life)), half_life))
             unsure = crests.where(F.col("ceiling") > F.col("score"))
-            unsure = scratch.store(unsure.select("tag", "second", "carried").distinct())
-            inside = _scores_inside(unsure, past.unionByName(uses), half_life)
+            numbered = uses.withColumn("use_no", F.monotonically_increasing_id())
+            inside = _scores_inside(
+                scratch.store(unsure.select("tag", "second", "carried").distinct()),
+                past.unionByName(numbered, allowMissingColumns=True),
+                seconds.select("tag", "second", "uses"),
+                half_life,
+            )
             peaks = known.select("tag", "peak_score").union(inside)
             changed = (
                 crests.unionByName(peaks, allowMissingColumns=True)

@@ -64,11 +64,11 @@ def test_a_dominant_group_is_ranked_across_tasks(spark, scratch, many_tasks):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, many_tasks, how):
-    keys = ["hot"] * 400 + ["cold", "cold", "unknown", None]
+    keys = ["hot"] * 400 + ["hot without a fact"] * 600 + ["cold", "cold", "unknown", None]
     rows = spark.createDataFrame(enumerate(keys), "id bigint, key string")
-    facts = [("hot", 400, "x"), ("hot", 400, "y"), ("cold", 2, "z"), ("unused", 90, "z")]
-    facts = spark.createDataFrame(facts, "key string, n bigint, fact string")
-    joined = salted_join(rows, facts, ["key"], "n", "id", how, rows_per_salt=10)
+    facts = [("hot", "x"), ("hot", "y"), ("cold", "z"), ("unused", "z")]
+    facts = spark.createDataFrame(facts, "key string, fact string")
+    joined = salted_join(rows, facts, rows.groupBy("key").count(), "id", how, rows_per_salt=10)
     assert_same_rows(joined, rows.join(facts, "key", how))
     per_task = Counter(row[0] for row in rows_of(joined.select(F.spark_partition_id(), "*")))
     assert max(per_task.values()) < 500
