@@ -16,7 +16,7 @@ from hashpulse.session import SHUFFLE_WIDTH
 from hashpulse.storage import files
 from hashpulse.storage.batches import BatchTable, Carry
 
-# State on disk, whose size isn't limited by the heap. The session's own values win.
+# State on disk, whose size isn't limited by the heap.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,6 +24,15 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# For checkpoints on a local or mounted disk, where the default manager starts several processes to
+# rename one file. This one renames directly, through a file system that keeps its own checksums.
+LOCAL_CHECKPOINT = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 # A clock that reaches this second (the year 9000) says that the input has ended.
 END_OF_INPUT = 221_845_392_000
 
@@ -171,10 +180,15 @@ class StreamJob:
             for writer in writers:
                 self.queries.append(writer.trigger(**trigger).start())
 
+    def _default_settings(self) -> dict[str, str]:
+        """What suits the job's state and checkpoint folder. The session's own values win."""
+        local = files.on_local_disk(self.spark, self.setup.checkpoint_dir)
+        return ({} if self.setup.small_state else LARGE_STATE) | (LOCAL_CHECKPOINT if local else {})
+
     @contextmanager
     def _state_settings(self) -> Iterator[None]:
         """A query copies the session's settings as it starts, so they change only meanwhile."""
-        conf, defaults = self.spark.conf, {} if self.setup.small_state else LARGE_STATE
+        conf, defaults = self.spark.conf, self._default_settings()
         with _settings_lock:
             wanted = {key: conf.get(key, None) or value for key, value in defaults.items()}
             if self.setup.state_partitions:
