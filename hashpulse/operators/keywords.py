@@ -31,15 +31,12 @@ def _phrase_words(phrase: str | None) -> list[str]:
     return sorted(set(re.findall(WORD, (phrase or "").lower(), re.ASCII)))
 
 
-def keep_tracked(rows: DataFrame, keywords: Sequence[str | None], text: str = "text") -> DataFrame:
-    """The rows that match any phrase. Null and wordless phrases are ignored; with none, all stay.
-
-    This is a plain filter, so it works on streams and needs no shuffle.
-    """
+def is_tracked(keywords: Sequence[str | None], text: str = "text") -> Column:
+    """Whether a text matches any phrase. Wordless phrases are ignored; with none, all match."""
     check_keywords(keywords)
     phrases = [phrase for phrase in map(_phrase_words, keywords) if phrase]
     if not phrases:
-        return rows
+        return F.lit(True)
     single = [phrase[0] for phrase in phrases if len(phrase) == 1]
     longer = [phrase for phrase in phrases if len(phrase) > 1]
     known = sorted({word for phrase in phrases for word in phrase})
@@ -53,7 +50,12 @@ def keep_tracked(rows: DataFrame, keywords: Sequence[str | None], text: str = "t
 
     # The one-element array names the keywords found, so that each text is cut only once.
     found = F.filter(words(text), lambda word: word.isin(known))
-    return rows.where(F.exists(F.array(found), matches))
+    return F.exists(F.array(found), matches)
+
+
+def keep_tracked(rows: DataFrame, keywords: Sequence[str | None], text: str = "text") -> DataFrame:
+    """The rows that match any phrase, by a plain filter that works on streams too."""
+    return rows.where(is_tracked(keywords, text))
 
 
 def match_rules(rows: DataFrame, rules: DataFrame, text: str = "text") -> DataFrame:

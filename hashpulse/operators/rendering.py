@@ -1,12 +1,11 @@
-"""What operators read: report text, counts of received records and samples of them."""
+"""What operators read: report text and counts of received records."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashpulse.functions.periods import HOUR, period_end, period_start
-from hashpulse.operators.ranking import Order, first_rows
+from hashpulse.functions.periods import HOUR, period_start
 from hashpulse.operators.windows import WINDOW, instants
 
 # The wording of the readable output.
@@ -15,8 +14,6 @@ TAG_LINE = "%s (%d tweets)"
 EVENTS_RECEIVED = "Received %d flume events."
 MESSAGES_RECEIVED = "Received %d kafka messages."
 
-SAMPLE_SIZE = 10
-
 
 def render_reports(
     reports: DataFrame, windows: DataFrame | None = None, by: Sequence[str] = ()
@@ -54,10 +51,3 @@ def received_lines(counts: DataFrame, ends: range, wording: str) -> DataFrame:
     """Counts ``n`` per ``batch_end`` filled up with zeros, each with its readable ``line``."""
     batches = instants(counts.sparkSession, ends, "batch_end").join(counts, "batch_end", "left")
     return batches.fillna({"n": 0}).withColumn("line", F.format_string(wording, "n"))
-
-
-def sample_batches(rows: DataFrame, seconds: int, order: Order, k: int = SAMPLE_SIZE) -> DataFrame:
-    """The first ``k`` rows of every batch interval, with ``batch_end`` and ``sample_no``."""
-    batched = rows.withColumn("batch_end", period_end("ts", seconds))
-    samples = first_rows(batched, ["batch_end"], order, k, rank="sample_no")
-    return samples.select("batch_end", "sample_no", *rows.columns)

@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hashpulse.functions.periods import MINUTE, period_end
+from hashpulse.operators.deliveries import each_tag, tagged_posts
 from hashpulse.operators.graphs import find_roots
+from hashpulse.operators.ranking import REPORT_SIZE, by_count, first_rows
 from hashpulse.operators.skew import salted_join
 from hashpulse.sources.tables import read_table
 from hashpulse.storage.scratch import Scratch, materialize
@@ -71,3 +74,28 @@ def repost_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("cascade_posts", F.lit(1)).alias("cascade_posts"),
         F.coalesce("cut_off", "is_repost").alias("cut_off"),
     ).union(parents)
+
+
+def repost_driven_tags(
+    spark: SparkSession, data_dir: str, *, seconds: int = 10 * MINUTE, k: int = REPORT_SIZE
+) -> DataFrame:
+    """The ten tags with the most posts per ten minutes, and how much of that is only reposts.
+
+    ``top_parent`` is the post that most of these reposts name, ties to the lower id, and
+    ``top_reposts`` counts them. A tag with few posts besides those is one viral post, not a topic.
+    """
+    reposts = F.when(F.col("repost_of").isNotNull(), F.col("count")).otherwise(0)
+    tags = (
+        each_tag(tagged_posts(read_table(spark, data_dir, "posts"), "repost_of"))
+        .groupBy(period_end("ts", seconds).alias("window_end"), "tag", "repost_of")
+        .count()
+        .groupBy("window_end", "tag")
+        .agg(
+            F.sum("count").alias("n_posts"),
+            F.sum(reposts).alias("reposts"),
+            F.min_by("repost_of", F.struct(-reposts, "repost_of")).alias("top_parent"),
+            F.max(reposts).alias("top_reposts"),
+        )
+    )
+    top = first_rows(tags, ["window_end"], by_count("n_posts"), k)
+    return top.select("window_end", "rank", *tags.columns[1:])

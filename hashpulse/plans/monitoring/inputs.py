@@ -1,29 +1,23 @@
 """What the inputs deliver, batch by batch and minute by minute."""
 
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hashpulse.functions.periods import MINUTE, period_end, period_start
-from hashpulse.operators.deliveries import delivered_tag_uses, source_texts
+from hashpulse.functions.periods import HOUR, MINUTE, period_end, period_start
 from hashpulse.operators.offsets import RECORD
-from hashpulse.operators.ranking import by_count, first_rows
-from hashpulse.operators.rendering import (
-    EVENTS_RECEIVED,
-    MESSAGES_RECEIVED,
-    SAMPLE_SIZE,
-    received_lines,
-    sample_batches,
-)
+from hashpulse.operators.rendering import EVENTS_RECEIVED, MESSAGES_RECEIVED, received_lines
+from hashpulse.operators.samples import SAMPLE_SIZE, sample_batches
 from hashpulse.operators.windows import FEED_WINDOWS, TOPIC_WINDOWS, ends_covering, instants
-from hashpulse.sources.tables import INPUTS, read_table
+from hashpulse.sources.tables import read_table
 
 BATCHED_INPUTS = {
     "flume_events": (FEED_WINDOWS.slide, EVENTS_RECEIVED),
     "messages": (TOPIC_WINDOWS.slide, MESSAGES_RECEIVED),
 }
+PAYLOADS = {"posts": "text", "flume_events": "body", "messages": "msg_value"}
+INTERVAL_CHOICES = (1, 2, 5, 10, 30)
 
 
 def batch_input_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +35,7 @@ def batch_input_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_samples(spark: SparkSession, data_dir: str, *, k: int = SAMPLE_SIZE) -> DataFrame:
     """The first ten raw records of every batch of the topic log."""
     messages = read_table(spark, data_dir, "messages")
-    return sample_batches(messages, TOPIC_WINDOWS.slide, ["ts", *RECORD], k).drop("ts")
+    return sample_batches(messages, TOPIC_WINDOWS.slide, RECORD, k).drop("ts")
 
 
 def feed_health_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,32 +104,34 @@ def event_health_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minute by minute, how far the top tens of each two inputs agree."""
-    texts = source_texts(*[read_table(spark, data_dir, source) for source in INPUTS])
-    named = [rows.withColumn("source", F.lit(name)) for name, rows in texts.items()]
-    uses = delivered_tag_uses(reduce(DataFrame.union, named), "text", "source")
-    counts = uses.groupBy(period_start("ts", MINUTE).alias("minute_start"), "source", "tag").count()
-    top = first_rows(counts, ["minute_start", "source"], by_count("count"))
-
-    def top_list(source: str) -> Column:
-        places = F.collect_list(F.when(F.col("source") == source, F.struct("rank", "tag")))
-        return F.sort_array(places)["tag"].alias(source)
-
-    def comparison(a: str, b: str) -> Column:
-        return F.struct(
-            F.lit(a).alias("source_a"),
-            F.lit(b).alias("source_b"),
-            F.size(a).alias("size_a"),
-            F.size(b).alias("size_b"),
-            F.size(F.array_intersect(a, b)).alias("shared"),
-            F.get(a, 0).eqNullSafe(F.get(b, 0)).alias("same_leader"),
-        )
+def batch_interval_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per input, hour and choice of batch interval, how full the batches would have been.
 
-    comparisons = F.array(*[comparison(a, b) for a, b in combinations(sorted(INPUTS), 2)])
+    A job keeps up if it handles ``peak_records`` and ``peak_bytes`` of text within one interval,
+    so this sizes its cluster. ``batches`` counts the intervals in which anything arrived.
+    """
+    deliveries = [
+        read_table(spark, data_dir, source).select(
+            F.lit(source).alias("source"),
+            period_start("ts", 1).alias("second"),
+            F.coalesce(F.octet_length(payload), F.lit(0)).alias("bytes"),
+        )
+        for source, payload in PAYLOADS.items()
+    ]
+    hour = period_start("start", HOUR).alias("hour_start")
     return (
-        top.groupBy("minute_start")
-        .agg(*map(top_list, INPUTS))
-        .select("minute_start", F.inline(comparisons))
-        .where(F.col("size_a") + F.col("size_b") > 0)
+        reduce(DataFrame.union, deliveries)
+        .groupBy("source", "second")
+        .agg(F.count("*").alias("records"), F.sum("bytes").alias("bytes"))
+        .withColumn("batch_seconds", F.explode(F.lit(list(INTERVAL_CHOICES))))
+        .withColumn("start", period_start("second", F.col("batch_seconds")))
+        .groupBy("source", "batch_seconds", "start")
+        .agg(F.sum("records").alias("records"), F.sum("bytes").alias("bytes"))
+        .groupBy("source", hour, "batch_seconds")
+        .agg(
+            F.count("*").alias("batches"),
+            F.avg("records").alias("mean_records"),
+            F.max("records").alias("peak_records"),
+            F.max("bytes").alias("peak_bytes"),
+        )
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hashpulse.functions.periods import seconds_between
 from hashpulse.functions.text import decode_utf8
 from hashpulse.operators.deliveries import source_texts
-from hashpulse.operators.keywords import keep_tracked, keyword_list
+from hashpulse.operators.keywords import is_tracked, keyword_list
 from hashpulse.operators.rendering import EVENTS_RECEIVED
 from hashpulse.operators.windows import FEED_WINDOWS, Windows
 from hashpulse.sources.tables import read_table
@@ -32,9 +32,12 @@ def posts_job(
 ) -> StreamJob:
     """Report on the posts that match a keyword, or on all posts if there are no keywords."""
     job = StreamJob(posts.sparkSession, setup, windows.slide)
-    kept = keep_tracked(posts.select("post_id", "ts", "text"), keywords)
-    add_reports(job, closed_panes(job.watermarked(tagged(kept)), windows.slide), windows)
-    add_samples(job, kept, order=["ts", "post_id"])
+    tracked, text = is_tracked(keywords), F.col("text")
+    # Other posts stay in without their text. They move time on, so that the reports for a rare
+    # keyword don't wait for its next match.
+    counted = posts.select("ts", F.when(text.contains("#") & tracked, text).alias("text"))
+    add_reports(job, closed_panes(job.watermarked(tagged(counted)), windows.slide), windows)
+    add_samples(job, posts.select("post_id", "ts", "text"), ties=["post_id"], wanted=tracked)
     return job
 
 
@@ -53,7 +56,7 @@ def events_job(setup: JobSetup, events: DataFrame, windows: Windows = FEED_WINDO
     texts = events.select("event_id", "ts", decode_utf8(F.col("body")).alias("text"))
     panes = closed_panes(job.watermarked(tagged(texts)), windows.slide)
     add_reports(job, panes, windows, received_wording=EVENTS_RECEIVED)
-    add_samples(job, texts, order=["ts", "event_id"])
+    add_samples(job, texts, ties=["event_id"])
     return job
 
 

@@ -42,7 +42,7 @@ def _board_job(
     counted = job.watermarked(tagged(records, "msg_value"))
     panes = closed_panes(counted, windows.slide, identity=identity)
     add_reports(job, panes, windows, received_wording=MESSAGES_RECEIVED, table_kind=table_kind)
-    add_samples(job, records, order=["ts", *RECORD])
+    add_samples(job, records, ties=RECORD)
     return job
 
 

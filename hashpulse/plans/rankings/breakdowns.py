@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from hashpulse.functions.periods import DAY, HOUR, MINUTE, period_end, period_start
 from hashpulse.functions.text import hashtags
-from hashpulse.operators.deliveries import each_tag_marking_firsts, first_deliveries, post_tag_uses
+from hashpulse.operators.deliveries import (
+    each_tag,
+    each_tag_marking_firsts,
+    first_deliveries,
+    post_tag_uses,
+)
 from hashpulse.operators.ranking import (
     REPORT_SIZE,
     SortedRows,
@@ -54,9 +59,10 @@ def top_tags_by_place(spark: SparkSession, data_dir: str, *, k: int = REPORT_SIZ
     """The hourly top ten of each one-degree map cell. (0, 0) stands for an unknown place."""
     lat, lon = F.col("geo.lat"), F.col("geo.lon")
     located = lat.between(-90, 90) & lon.between(-180, 180) & ((lat != 0) | (lon != 0))
+    # Most posts have no place, and their texts aren't searched for tags.
+    tags = F.when(located, hashtags("text")).alias("tags")
     counts = (
-        post_tag_uses(read_table(spark, data_dir, "posts"), "geo")
-        .where(located)
+        each_tag(first_deliveries(read_table(spark, data_dir, "posts"), "geo", tags))
         .groupBy(
             period_start("ts", HOUR).alias("hour_start"),
             F.floor(lat).cast("int").alias("cell_lat"),

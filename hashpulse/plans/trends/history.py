@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hashpulse.functions.periods import end_second
+from hashpulse.functions.periods import HOUR, end_second, period_start
 from hashpulse.operators.deliveries import post_tag_uses
 from hashpulse.operators.ranking import REPORT_SIZE, by_count
 from hashpulse.operators.windows import (
     FEED_WINDOWS,
     LAST_MINUTE,
+    Windows,
     add_spans,
     count_spans,
     pane_counts,
@@ -20,6 +21,7 @@ from hashpulse.operators.windows import (
 from hashpulse.sources.tables import read_table
 
 SLIDE = LAST_MINUTE.slide
+WINDOW_CHOICES = Windows((10, 30, 60, 300), SLIDE)
 
 
 def _minute_reports(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
@@ -43,28 +45,52 @@ def rising_tags(spark: SparkSession, data_dir: str, *, k: int = REPORT_SIZE) ->
     return leaders.select("window_end", "rank", "tag", "n10", "n60", "excess")
 
 
-def rank_movements(spark: SparkSession, data_dir: str, *, k: int = REPORT_SIZE) -> DataFrame:
-    """The changes from each top ten of the last minute to the next: entries, exits and moves."""
-    old, new = F.col("old_rank"), F.col("new_rank")
+def _old_and_new_ranks(reports: DataFrame) -> DataFrame:
+    """Per window and tag, its rank in the report before and in this one; null where unlisted."""
     # A place is the new one in its own report and the old one in the next.
     both_reports = F.explode(F.lit([0, SLIDE])).alias("ahead")
     report_end = F.timestamp_seconds(F.unix_seconds("window_end") + F.col("ahead"))
+    return (
+        reports.select("*", both_reports)
+        .groupBy("window_seconds", report_end.alias("window_end"), "tag")
+        .agg(
+            F.max(F.when(F.col("ahead") > 0, F.col("rank"))).alias("old_rank"),
+            F.max(F.when(F.col("ahead") == 0, F.col("rank"))).alias("new_rank"),
+        )
+    )
+
+
+def rank_movements(spark: SparkSession, data_dir: str, *, k: int = REPORT_SIZE) -> DataFrame:
+    """The changes from each top ten of the last minute to the next: entries, exits and moves."""
+    old, new = F.col("old_rank"), F.col("new_rank")
     movement = (
         F.when(old.isNull(), "entered")
         .when(new.isNull(), "left")
         .when(new < old, "up")
         .otherwise("down")
     )
+    ranks = _old_and_new_ranks(_minute_reports(spark, data_dir, k)).drop("window_seconds")
+    return ranks.where(~old.eqNullSafe(new)).withColumn("movement", movement)
+
+
+def top_ten_turnover(spark: SparkSession, data_dir: str, *, k: int = REPORT_SIZE) -> DataFrame:
+    """Per hour and choice of window length, how restless the top ten would have been.
+
+    ``turnover`` is the share of listed tags that weren't in the report 5 seconds earlier. A board
+    wants the shortest window that is still calm enough to read.
+    """
+    spans = tag_spans(post_tag_uses(read_table(spark, data_dir, "posts")), WINDOW_CHOICES)
+    old, leads = F.col("old_rank"), F.col("new_rank") == 1
     return (
-        _minute_reports(spark, data_dir, k)
-        .select("*", both_reports)
-        .groupBy(report_end.alias("window_end"), "tag")
+        _old_and_new_ranks(window_leaders(spans, SLIDE, by_count(), k=k))
+        .dropna(subset="new_rank")
+        .groupBy("window_seconds", period_start("window_end", HOUR).alias("hour_start"))
         .agg(
-            F.max(F.when(F.col("ahead") > 0, F.col("rank"))).alias("old_rank"),
-            F.max(F.when(F.col("ahead") == 0, F.col("rank"))).alias("new_rank"),
+            F.count_if(leads).alias("reports"),
+            F.count_if(old.isNull()).alias("entries"),
+            F.count_if(leads & ~old.eqNullSafe(1)).alias("new_leaders"),
+            (F.count_if(old.isNull()) / F.count("*")).alias("turnover"),
         )
-        .where(~old.eqNullSafe(new))
-        .withColumn("movement", movement)
     )
 
 

@@ -2,17 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashpulse.operators.ranking import Order
-from hashpulse.operators.rendering import (
-    SAMPLE_SIZE,
-    received_lines,
-    render_reports,
-    report_text,
-    sample_batches,
-)
+from hashpulse.operators.rendering import received_lines, render_reports, report_text
+from hashpulse.operators.samples import SAMPLE_SIZE, sample_batches, sample_candidates
 from hashpulse.operators.windows import Windows, all_windows, reports_ending_in
 from hashpulse.storage.batches import BatchTable, no_rows
 from hashpulse.streaming.job import StreamJob, side_by_side
@@ -75,11 +70,15 @@ def add_reports(
     on_final_windows(job, "reports", panes, windows, write)
 
 
-def add_samples(job: StreamJob, records: DataFrame, order: Order) -> None:
-    """Add a step that writes the first ten records of each batch interval to ``samples``."""
+def add_samples(
+    job: StreamJob, records: DataFrame, ties: Order, wanted: Column | None = None
+) -> None:
+    """Add a step that writes the first ten ``wanted`` records of each interval to ``samples``."""
 
     def sample(rows: DataFrame) -> DataFrame:
-        return sample_batches(rows, job.interval, order)
+        if wanted is not None:
+            rows = sample_candidates(rows, job.interval, wanted)
+        return sample_batches(rows, job.interval, ties)
 
     samples = job.output("samples", sample(no_rows(job.spark, records.schema)).schema)
 

@@ -97,6 +97,21 @@ def source_agreement(data_dir: str):
             yield end - MINUTE, a, b, len(one), len(other), shared, one[:1] == other[:1]
 
 
+def trend_lead_times(data_dir: str):
+    listings = defaultdict(lambda: defaultdict(list))
+    for source, uses in source_uses(data_dir).items():
+        for end, counts in window_counts(uses, 60, 60).items():
+            for rank, tag in enumerate(top_ten(counts), 1):
+                listings[tag][source].append((end - MINUTE, rank))
+    for tag, sources in listings.items():
+        earliest = min(minute for places in sources.values() for minute, _ in places)
+        for source, places in sources.items():
+            minutes, ranks = zip(*places)
+            behind = (min(minutes) - earliest) // MINUTE
+            if len(sources) > 1:
+                yield tag, source, min(minutes), len(minutes), min(ranks), behind, len(sources)
+
+
 def _json_object(line: str | None) -> dict | None:
     try:
         value = json.loads(line)

@@ -8,7 +8,7 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hashpulse.plans.popular.feeds import event_time_job, event_time_top_tags, events_job
+from hashpulse.plans.popular.feeds import event_time_job, event_time_top_tags, events_job, posts_job
 from hashpulse.plans.popular.topics import (
     exactly_once_job,
     topics_job,
@@ -93,6 +93,14 @@ def test_events_are_counted_sampled_and_rendered_even_when_damaged(setup, landin
     assert text.endswith(f"{caption} 10 seconds (0 total):\n")
 
 
+def test_reports_for_a_rare_keyword_do_not_wait_for_its_next_match(setup, landing):
+    landing.deliver("posts", post(1, 0, "rain #wet"), post(2, 1, "sun #dry"), post(3, 10, "sun"))
+    job = posts_job(setup, landing.stream("posts"), ["rain"])
+    job.catch_up()
+    assert_same_rows(job.read("reports"), [(length, at(5), 1, "#wet", 1, 1) for length in (60, 10)])
+    assert_same_rows(job.read("samples"), [(at(5), 1, 1, at(0), "rain #wet")])
+
+
 def test_only_the_first_start_skips_to_the_newest_offsets(setup, landing):
     landing.deliver("messages", message(1, 0, "#before"))
     exactly_once_job(setup, landing.log, "trends").catch_up()

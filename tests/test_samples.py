@@ -1,0 +1,39 @@
+"""Samples are the same whether or not the rest of a busy interval is skipped."""
+
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from hashpulse.operators.keywords import is_tracked
+from hashpulse.operators.samples import sample_batches, sample_candidates
+from hashpulse.sources.tables import read_table
+from tests.comparing import assert_same_rows
+from tests.made_up import post, write_tables
+
+
+@pytest.fixture
+def posts(spark, tmp_path):
+    """Three busy intervals, one that is busy only late, a flood at one instant and a lone post."""
+    rng = random.Random(4)
+    times = [rng.uniform(0, 15) for _ in range(3000)] + [rng.uniform(19, 20) for _ in range(200)]
+    times += [25] * 100 + [31]
+    rows = [post(n, time, rng.choice(["rain", "sun", None])) for n, time in enumerate(times)]
+    tables = write_tables(tmp_path, posts=rows + rows[:50])
+    return read_table(spark, tables, "posts").select("post_id", "ts", "text")
+
+
+@pytest.mark.parametrize("listed", [1, 100])
+def test_candidates_hold_the_sample_however_few_intervals_are_listed(posts, monkeypatch, listed):
+    monkeypatch.setattr("hashpulse.operators.samples.MAX_BUSY_INTERVALS", listed)
+    wanted = is_tracked(["rain"])
+    candidates, everything = sample_candidates(posts, 5, wanted), posts.where(wanted)
+    assert candidates.count() < everything.count()
+    assert_same_rows(*[sample_batches(rows, 5, ["post_id"]) for rows in (candidates, everything)])
+
+
+def test_the_rest_of_a_busy_interval_is_never_tested(spark):
+    rows = spark.range(5000).select("id", F.timestamp_millis("id").alias("ts"))
+    fails_if_late = F.assert_true(F.col("id") < 1000).isNull()
+    sample = sample_batches(sample_candidates(rows, 5, fails_if_late), 5, ["id"])
+    assert_same_rows(sample.select("id"), [(n,) for n in range(10)])
