@@ -27,6 +27,12 @@ def on_local_disk(spark: SparkSession, path: str) -> bool:
     return file_system.getUri().getScheme() == "file"
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and folder that Spark would assume, for use by other libraries."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
