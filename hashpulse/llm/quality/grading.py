@@ -21,6 +21,8 @@ from hashpulse.storage.scratch import Scratch
 BUCKETS = 2**22
 # A word's shape has one character for each run of small letters, capitals or digits.
 SHAPES = {r"[\p{Ll}\p{Lo}\p{Lm}\pM]+": "a", r"\p{Lu}+": "A", r"\pN+": "9"}
+# The bucket that stands for the shape of a word that comes for the third time in a row.
+STUTTER = 0
 # A feature has to occur in this many rated documents to get a weight.
 MIN_DOCUMENTS = 2
 
@@ -35,7 +37,10 @@ def _features(texts: pa.Array) -> Lists:
     # Inverted, so that the shape "a" and the word "a" are different features.
     shape_hashes = ~hashes_of(shapes.dictionary)[shapes.indices.to_numpy()]
     buckets = (np.column_stack([hashes_of(bare), shape_hashes]) % BUCKETS).astype(np.int32)
-    return Lists(buckets.take(words.values, axis=0).ravel(), 2 * words.offsets).distinct()
+    features, codes, rows = buckets.take(words.values, axis=0), words.values, words.rows()
+    thrice = (codes[2:] == codes[1:-1]) & (codes[2:] == codes[:-2]) & (rows[2:] == rows[:-2])
+    features[2:, 1][thrice] = STUTTER
+    return Lists(features.ravel(), 2 * words.offsets).distinct()
 
 
 @dataclass(frozen=True)

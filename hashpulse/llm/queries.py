@@ -25,7 +25,7 @@ END_ID = 2
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MAX_EPOCHS = 2
-JUNK, TOXIC, CLEAN = 0, 1, 2
+TOXIC, JUNK, CLEAN = 0, 1, 2
 
 
 def standard_mix(docs: DataFrame) -> Mix:
@@ -40,13 +40,10 @@ def standard_shards(docs: DataFrame, output_dir: str | None = None) -> TokenShar
 
 
 def graded_ratings(labels: DataFrame) -> DataFrame:
-    """The two hand ratings as one ``grade``: junk, well written but toxic, or clean."""
+    """The two hand ratings as one ``grade``: toxic, harmless junk, or clean."""
     quality, toxic = F.col("quality"), F.col("toxic")
-    grade = (
-        F.when(quality == 0, JUNK)
-        .when((quality == 1) & (toxic == 1), TOXIC)
-        .when((quality == 1) & (toxic == 0), CLEAN)
-    )
+    if_harmless = F.when(quality == 0, JUNK).when(quality == 1, CLEAN)
+    grade = F.when(toxic == 1, TOXIC).when(toxic == 0, if_harmless)
     return labels.select("doc_id", grade.alias("grade"))
 
 
