@@ -187,7 +187,7 @@ class Overlaps:
         )
 
     def link_counts(self, one_post_in: int) -> DataFrame:
-        """Per ``tag``, its ``links``: the tags that share at least one in so many of their posts."""
+        """Per ``tag``, its ``links``: the tags that share one in so many of their posts."""
 
         def linked(shared: str) -> Column:
             return (F.col(shared) >= 2) & (F.col(shared) * one_post_in >= _either(shared))

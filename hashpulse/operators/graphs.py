@@ -1,8 +1,8 @@
 """Iterative graph algorithms as joins and aggregations.
 
 No step gathers a node's neighbours: hubs are reduced by partial aggregation, and their joins are
-split by adaptive execution. Each pass is stored in a scratch folder, which cuts the lineage and
-survives the loss of executors. Results read from that folder.
+salted or split by adaptive execution. Each pass is stored in a scratch folder, which cuts the
+lineage and survives the loss of executors. Results read from that folder.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hashpulse.operators.skew import salted_join
 from hashpulse.storage.scratch import Scratch
 
 JUMPS_PER_PASS = 3
@@ -81,43 +82,45 @@ def connected_components(nodes: DataFrame, edges: DataFrame, scratch: Scratch) -
 
 
 def _volumes(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("volume"))
+    sums = F.sum("weight").alias("volume"), F.count("*").alias("degree")
+    return edges.groupBy(F.col("a").alias("node")).agg(*sums)
 
 
-def _best_heavier_neighbours(edges: DataFrame, chance: float) -> DataFrame:
+def _with_end(edges: DataFrame, end: str, nodes: DataFrame, value: str, name: str) -> DataFrame:
+    """Add the ``value`` of the node at one end of each edge. A hub's edges go to several tasks."""
+    facts, sizes = (nodes.select("node", column).toDF(end, name) for column in (value, "degree"))
+    return salted_join(edges, facts, sizes, spread_by="b" if end == "a" else "a")
+
+
+def _best_heavier_neighbours(edges: DataFrame, volumes: DataFrame, chance: float) -> DataFrame:
     """Links from each node to the heavier neighbour whose tie most exceeds what chance explains."""
-    volumes = _volumes(edges)
+    for end in "ab":
+        edges = _with_end(edges, end, volumes, "volume", f"volume_{end}")
     gain = F.col("weight") - chance * F.col("volume_a") * F.col("volume_b")
     heavier = (F.col("volume_b") > F.col("volume_a")) | (
         (F.col("volume_b") == F.col("volume_a")) & (F.col("b") < F.col("a"))
     )
-    return (
-        edges.join(volumes.toDF("a", "volume_a"), "a")
-        .join(volumes.toDF("b", "volume_b"), "b")
-        .where(heavier & (gain > 0))
-        .groupBy(F.col("a").alias("node"))
-        .agg(F.max_by("b", F.struct(gain, "b")).alias("parent"))
-    )
+    by_node = edges.where(heavier & (gain > 0)).groupBy(F.col("a").alias("node"))
+    return by_node.agg(F.max_by("b", F.struct(gain, "b")).alias("parent"))
 
 
 def _best_communities(edges: DataFrame, labels: DataFrame, chance: float) -> DataFrame:
     """Move each node to the neighbouring community that raises modularity most, if any does."""
-    sizes = labels.groupBy(F.col("root").alias("choice")).agg(F.sum("volume").alias("size"))
-    neighbours = labels.select(F.col("node").alias("b"), F.col("root").alias("choice"))
-    ties = edges.where(F.col("a") != F.col("b")).join(neighbours, "b")
-    stays = F.col("choice") == F.col("root")
-    others = F.col("size") - F.when(stays, F.col("volume")).otherwise(0)
-    gain = F.col("weight") - chance * F.col("volume") * others
-    return (
-        ties.select("a", "choice", "weight")
+    sums = F.sum("volume").alias("volume"), F.sum("degree").alias("degree")
+    groups = labels.groupBy(F.col("root").alias("node")).agg(*sums)
+    ties = _with_end(edges.where(F.col("a") != F.col("b")), "b", labels, "root", "choice")
+    choices = (
+        ties.select("a", F.col("choice").alias("b"), "weight")
         .union(labels.select("node", "root", F.lit(0)))
-        .groupBy(F.col("a").alias("node"), "choice")
+        .groupBy("a", "b")
         .agg(F.sum("weight").alias("weight"))
-        .join(labels, "node")
-        .join(sizes, "choice")
-        .groupBy("node", "volume")
-        .agg(F.max_by("choice", F.struct(gain, stays, "choice")).alias("root"))
     )
+    own = labels.withColumn("own", F.struct("root", "volume"))
+    choices = _with_end(_with_end(choices, "a", own, "own", "own"), "b", groups, "volume", "size")
+    stays, volume = F.col("b") == F.col("own.root"), F.col("own.volume")
+    gain = F.col("weight") - chance * volume * (F.col("size") - F.when(stays, volume).otherwise(0))
+    by_node = choices.groupBy(F.col("a").alias("node"), volume.alias("volume"))
+    return by_node.agg(F.max_by("b", F.struct(gain, stays, "b")).alias("root"))
 
 
 def communities(
@@ -132,12 +135,13 @@ def communities(
     """
     (total,) = edges.agg(F.sum("weight")).first()
     total = total or 1
-    coarse, merges = edges, []
+    nodes = scratch.store(_volumes(edges))
+    coarse, volumes, merges = edges, nodes, []
     for resolution in resolutions:
         if merges:
             merged = _renamed(_renamed(coarse, "a", merges[-1]), "b", merges[-1])
             coarse = scratch.store(merged.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
-        links = scratch.store(_best_heavier_neighbours(coarse, resolution / total))
+            volumes = scratch.store(_volumes(coarse))
+        links = scratch.store(_best_heavier_neighbours(coarse, volumes, resolution / total))
         merges.append(scratch.store(find_roots(links, scratch)))
-    labels = scratch.store(_final_roots(merges, _volumes(edges)))
-    return _best_communities(edges, labels, 1 / total)
+    return _best_communities(edges, scratch.store(_final_roots(merges, nodes)), 1 / total)

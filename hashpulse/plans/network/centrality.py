@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from hashpulse.operators.cooccurrence import tag_sets
 from hashpulse.operators.deliveries import each_tag
-from hashpulse.operators.skew import salted_join
+from hashpulse.operators.skew import ROWS_PER_SALT, salted_join
 from hashpulse.sources.tables import read_table
-from hashpulse.storage.scratch import Scratch, materialize
+from hashpulse.storage.scratch import Scratch, cached, materialize
 
 PASSES_PER_STORE = 4
 # The scores of this many tags, 40 bytes each, are sent to the posts. More are joined by a shuffle.
@@ -42,12 +42,13 @@ def _next_scores(
     from_others = F.sum(sent).over(Window.partitionBy("set_id")) - sent
     plain = base + damping * F.sum("received")
     return (
-        members.join(scores, "node")
+        members.join(scores, ["node", "salt"])
         .withColumn("received", F.col("posts") * from_others)
-        .groupBy("node", "strength")
+        .groupBy("node", "strength", "salts")
         .agg(
             (step * plain + (1 - step) * F.max("previous")).alias("score"),
             F.max("score").alias("previous"),
+            F.abs(1 - F.max("score") / plain).alias("residual"),
         )
     )
 
@@ -55,22 +56,26 @@ def _next_scores(
 def page_rank(
     members: DataFrame, nodes: DataFrame, damping: float, tolerance: float, scratch: Scratch
 ) -> DataFrame:
-    """The ``score`` of ``nodes`` with a ``strength``, linked by being ``members`` of sets."""
+    """The ``score`` of ``nodes`` with a ``strength``, linked by being ``members`` of sets.
+
+    A node's members are dealt over its ``salts`` by their ``salt``. Passes end once no score is
+    further than ``tolerance``, relatively, from what its neighbours give it.
+    """
     count = nodes.count()
     few, even = count <= MAX_BROADCAST_TAGS, 1 / max(count, 1)
-    if few:
-        # Kept together, the members of a set are neither shuffled nor sorted again in any pass.
-        members = members.repartition("set_id").sortWithinPartitions("set_id").persist()
-    try:
+    # Laid out once, the members aren't shuffled again to meet the scores.
+    layout = ["set_id"] if few else ["node", "salt"]
+    with cached(members.repartition(*layout).sortWithinPartitions(*layout)) as members:
         scores = nodes.withColumns({"score": F.lit(even), "previous": F.lit(even)})
         for done, step in enumerate(_chebyshev_steps(damping, tolerance)):
             if done and done % PASSES_PER_STORE == 0:
                 scores = scratch.store(scores)
-            sent = F.broadcast(scores) if few else scores
+                if scores.where(F.col("residual") > tolerance).isEmpty():
+                    break
+            sent = scores.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+            sent = F.broadcast(sent) if few else sent
             scores = _next_scores(members, sent, (1 - damping) * even, damping, step)
         return scratch.store(scores.select("node", "score"))
-    finally:
-        members.unpersist()
 
 
 def tag_centrality(
@@ -80,10 +85,12 @@ def tag_centrality(
     with Scratch(spark, "centrality") as scratch:
         sets = tag_sets(read_table(spark, data_dir, "posts"), scratch).where(F.size("tags") > 1)
         named = each_tag(sets.withColumn("weights", F.col("posts") * (F.size("tags") - 1)))
-        sums = F.sum("weights").alias("strength"), F.count("*").alias("sets")
+        salts = F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts")
+        sums = F.sum("weights").alias("strength"), F.count("*").alias("sets"), salts
         tags = named.groupBy("tag").agg(*sums).withColumn("node", F.monotonically_increasing_id())
         tags = scratch.store(tags)
         members = salted_join(named, tags, tags.select("tag", "sets"), spread_by="set_id")
-        members = scratch.store(members.select("set_id", "posts", "node"))
-        scores = page_rank(members, tags.select("node", "strength"), damping, tolerance, scratch)
-        return materialize(tags.join(scores, "node").drop("node", "sets"), "centrality")
+        salt = F.pmod(F.xxhash64("set_id"), "salts").alias("salt")
+        members = scratch.store(members.select("set_id", "posts", "node", salt))
+        scores = page_rank(members, tags.drop("tag", "sets"), damping, tolerance, scratch)
+        return materialize(tags.join(scores, "node").drop("node", "sets", "salts"), "centrality")

@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashpulse.operators.cooccurrence import TILE, Overlaps, both_ways, narrow_pairs, tag_sets
+from hashpulse.operators.cooccurrence import Overlaps, both_ways, tag_sets
 from hashpulse.operators.graphs import communities, connected_components
 from hashpulse.operators.skew import salted_join
 from hashpulse.sources.tables import read_table
 from hashpulse.storage.scratch import Scratch, materialize
 
-# What one post adds to the ties of each of its tags. Whole numbers make the sums repeatable.
-VOTE = 5_040
-
 
 def tag_components(spark: SparkSession, data_dir: str, *, one_post_in: int = 20) -> DataFrame:
     """Stories: tags connected by links. Linked tags share two posts and 1/20 of their posts."""
@@ -28,18 +25,13 @@ def tag_components(spark: SparkSession, data_dir: str, *, one_post_in: int = 20)
 
 
 def _ties(sets: DataFrame) -> DataFrame:
-    """Weighted edges in which every post gives each of its tags one vote, split among the others.
+    """Edges between each set of several tags and its tags, weighted by the set's posts.
 
-    The tags of a wide post aren't paired. They are tied to a node for the post, whose name has a
-    capital letter and so is no tag's.
+    No tags are paired, however many a post has. A set's name has a capital letter, so is no tag's.
     """
-    share = F.greatest(F.floor(VOTE / (F.size("tags") - 1)), F.lit(1))
-    direct = narrow_pairs(sets).select("a", "b", (F.col("posts") * share).alias("weight"))
-    through_post = sets.where(F.size("tags") > TILE).select(
-        F.explode("tags"), F.concat(F.lit("Post "), F.xxhash64("tags")), F.col("posts") * VOTE
-    )
-    votes = direct.union(through_post)
-    return both_ways(votes.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
+    name = F.concat(F.lit("Post "), F.xxhash64("tags"))
+    ties = sets.where(F.size("tags") > 1).select(F.explode("tags"), name, "posts")
+    return both_ways(ties.toDF("a", "b", "weight"))
 
 
 def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hashpulse.operators.cooccurrence import Overlaps, after_place, posts_per_tag, tag_sets
 from hashpulse.operators.deliveries import each_tag
 from hashpulse.operators.ranking import by_count, first_rows
+from hashpulse.operators.skew import salted_join
 from hashpulse.sources.tables import read_table
 from hashpulse.storage.scratch import Scratch, materialize
 
@@ -76,7 +77,8 @@ def frequent_tag_sets(
             levels.append(frequent)
             viable = frequent.groupBy("bundle").agg(F.collect_list("tag").alias("viable"))
             options = F.array_intersect("options", "viable")
-            bundles = bundles.join(viable, "bundle").withColumn("options", options)
+            sizes = bundles.groupBy("bundle").count()
+            bundles = salted_join(bundles, viable, sizes, "options").withColumn("options", options)
     members = F.array_append("bundle", F.col("tag"))
     return reduce(DataFrame.union, levels).select(
         F.array_join(members, " ").alias("tags"), F.size(members).alias("n_tags"), "support"

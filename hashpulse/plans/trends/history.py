@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hashpulse.functions.periods import HOUR, end_second, period_start
 from hashpulse.operators.deliveries import post_tag_uses
 from hashpulse.operators.ranking import REPORT_SIZE, by_count
+from hashpulse.operators.skew import salted_join
 from hashpulse.operators.windows import (
     FEED_WINDOWS,
     LAST_MINUTE,
@@ -120,9 +121,9 @@ def _halfway(uses: DataFrame, panes: DataFrame) -> DataFrame:
         .where(F.col("place").between(1, F.col("n")))
         .select("tag", "pane_end", "place")
     )
+    placed = uses.select("tag", "ts", "post_id", end_second("ts", SLIDE).alias("pane_end"))
     return (
-        uses.withColumn("pane_end", end_second("ts", SLIDE))
-        .join(middle_panes, ["tag", "pane_end"])
+        salted_join(placed, middle_panes, panes, spread_by="post_id")
         .groupBy("tag", "place", "ts")
         .count()
         .withColumn("so_far", F.sum("count").over(Window.partitionBy("tag").orderBy("ts")))
