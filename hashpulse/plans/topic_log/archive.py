@@ -1,17 +1,20 @@
 """A lasting copy of the topic log that holds each record exactly once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashpulse.functions.periods import HOUR, MINUTE, hour_label, period_start
 from hashpulse.operators.offsets import PARTITION, RECORD
 from hashpulse.sources.tables import SCHEMAS
 from hashpulse.storage import files
-from hashpulse.storage.hourly import hours_in
 from hashpulse.streaming.job import JobSetup, StreamJob
 from hashpulse.streaming.replay import Replay
 
 FOLDERS = ["topic", "hour"]
+OFFSET_RANGES = 32
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -20,17 +23,33 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return stored.fillna({"topic": ""})
 
 
+def _within_reach(records: DataFrame) -> Column:
+    """A filter for stored records that may be among these: by topic, hour and offset range.
+
+    Partitions share a few ranges by hash, which keeps the filter short however many there are.
+    """
+    share = F.pmod(F.xxhash64(*PARTITION), F.lit(OFFSET_RANGES))
+    sets = [F.collect_set(name).alias(name) for name in (*PARTITION, "hour")]
+    bounds = F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last")
+    reach = F.lit(False)
+    for found in records.groupBy(share).agg(*sets, *bounds).collect():
+        own = [F.col(name).isin(found[name]) for name in (*PARTITION, "hour")]
+        reach |= reduce(and_, own, F.col("msg_offset").between(found.first, found.last))
+    return reach
+
+
 def add_to_archive(records: DataFrame, path: str) -> None:
     """Append the records that the archive lacks, laid out by topic and UTC hour.
 
-    Copies of a record have the same time, so only the hours at hand are looked through. The
-    archive itself says what is known: redeliveries, replayed batches and half-finished writes
-    all come out right, however late they are, and no state is needed.
+    Copies of a record have the same time and offset, so only the hours and offsets at hand are
+    looked through. The archive itself says what is known: redeliveries, replayed batches and
+    half-finished writes all come out right, however late they are, and no state is needed.
     """
     placed = records.withColumn("hour", hour_label("ts"))
-    stored = read_archive(records.sparkSession, path).where(F.col("hour").isin(hours_in(placed)))
+    stored = read_archive(records.sparkSession, path).where(_within_reach(placed))
     new = placed.distinct().join(stored.select(RECORD), RECORD, "left_anti")
-    new.hint("rebalance", *FOLDERS).write.mode("append").partitionBy(FOLDERS).parquet(path)
+    ordered = new.hint("rebalance", *FOLDERS).sortWithinPartitions(*FOLDERS, *RECORD[1:])
+    ordered.write.mode("append").partitionBy(FOLDERS).parquet(path)
 
 
 def archive_job(setup: JobSetup, messages: DataFrame) -> StreamJob:

@@ -98,16 +98,22 @@ def _after_each_check(cells: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def _early_records(cells: DataFrame, positions: DataFrame, seconds: int) -> DataFrame:
-    """Per reader and check: the ``early`` records, if there are any."""
-    later_checks = F.sequence(F.col("check") + seconds, "read_until", F.lit(seconds))
-    arrivals = cells.withColumnsRenamed({"check": "later_check", "cut": "record_cut"})
+    """Per cut and check: the ``early`` records, if there are any.
+
+    They are one running sum back in time for each cut, however long a reader stays there.
+    """
+    ahead = positions.where(F.col("read_until") > F.col("check"))
+    checks = F.sequence(F.min("check"), F.max("read_until"), F.lit(seconds)).alias("check")
+    arrivals = cells.select(*PARTITION, "check", F.col("cut").alias("record_cut"), "n")
+    backward = Window.partitionBy(*PARTITION, "cut").orderBy(F.desc("check"))
     return (
-        positions.where(F.col("read_until") > F.col("check"))
-        .withColumn("later_check", F.explode(later_checks))
-        .join(arrivals.drop("oldest"), [*PARTITION, "later_check"])
-        .where(F.col("record_cut") < F.col("cut"))
-        .groupBy(*READER, "check")
-        .agg(F.sum("n").alias("early"))
+        ahead.groupBy(*PARTITION, "cut")
+        .agg(checks)
+        .withColumn("check", F.explode("check"))
+        .join(arrivals, [*PARTITION, "check"], "left")
+        .groupBy(*PARTITION, "cut", "check")
+        .agg(F.sum(F.when(F.col("record_cut") < F.col("cut"), F.col("n")).otherwise(0)).alias("n"))
+        .select(*PARTITION, "cut", "check", (F.sum("n").over(backward) - F.col("n")).alias("early"))
     )
 
 
@@ -130,7 +136,7 @@ def consumer_group_lag(
     backlog = F.col("unread") - F.col("to_come") + F.coalesce("early", F.lit(0))
     return (
         positions.join(_after_each_check(cells, positions), [*PARTITION, "check"])
-        .join(_early_records(cells, positions, seconds), [*READER, "check"], "left")
+        .join(_early_records(cells, positions, seconds), [*PARTITION, "cut", "check"], "left")
         .select(
             F.timestamp_seconds("check").alias("check_at"),
             *READER,
