@@ -1,79 +1,151 @@
-"""Nearest neighbours by cosine, at a cost that grows linearly with the number of vectors.
+"""Nearest neighbours by cosine, through an inverted file whose recall is measured.
 
-Similar vectors lie on the same side of most random hyperplanes, so sorting them by these sides
-brings them close together (Charikar, 2002). Each of several such orders is cut into blocks of a
-fixed size, however crowded a region is, and a task searches a block by one matrix product. With no
-more vectors than one block holds, the result is exact.
+Every vector is filed in the *cell* of its nearest centre, and is sought in the cells of several.
+How many is found by trial: some sampled vectors are compared with all others, and enough cells are
+probed to reach the wanted share of their true neighbours. Cells are searched in tiles of a bounded
+size, however crowded a region is. The method is the same for any number of vectors.
 """
 
+from collections.abc import Iterable, Iterator
+from math import isqrt
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashpulse.operators.ranking import SortedRows, by_count, first_rows
+from hashpulse.operators.ranking import by_count, first_rows
 from hashpulse.storage.scratch import Scratch
 
-BLOCK_SIZE = 4_096
-ORDERS = 8
-PLANES = 62
-ROWS_PER_PRODUCT = 512
+TILE_SIDE = 1_024
+# Centres are fitted to a sample of this many vectors, and recall is measured on the first of them.
+FITTING_SAMPLE = 32_768
+TRIAL_SAMPLE = 512
+MAX_CELLS = 4_096
+FITTING_PASSES = 5
+ROWS_PER_PRODUCT = 1_024
 
 
-def _in_blocks(vectors: DataFrame, block_size: int, orders: int) -> DataFrame:
-    """Each vector once per ``order``, with the ``block`` that it falls in there."""
-    count = vectors.count()
-    if count <= block_size:
-        return vectors.withColumns({"order": F.lit(0), "block": F.lit(0)})
+def _fit_centres(sample: np.ndarray, count: int) -> np.ndarray:
+    """Spherical k-means on unit vectors."""
+    centres = sample[-count:].copy()
+    parts = np.array_split(sample, -(-len(sample) // ROWS_PER_PRODUCT))
+    for _ in range(FITTING_PASSES):
+        nearest = np.concatenate([(part @ centres.T).argmax(axis=1) for part in parts])
+        # A trace of the old centre keeps one without members in its place.
+        centres *= 1e-3
+        np.add.at(centres, nearest, sample)
+        centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    return centres
 
-    @F.pandas_udf("array<bigint>")
-    def signatures(column: pd.Series) -> pd.Series:
-        matrix = np.stack(column)
-        planes = np.random.default_rng(0).normal(size=(matrix.shape[1], orders * PLANES))
-        sides = (matrix @ planes > 0).reshape(-1, orders, PLANES)
-        return pd.Series(list(sides @ (1 << np.arange(PLANES))))
 
-    signed = vectors.select("tag", F.posexplode(signatures("vector")).alias("order", "signature"))
-    scratch = Scratch(vectors.sparkSession, "orders")
-    ordered = SortedRows(scratch.store(signed), ["order", "signature", "tag"], scratch)
-    blocks = -(-count // block_size)
-    block = F.floor((ordered.position() - 1) % count * blocks / count)
-    return ordered.rows.select("tag", "order", block.alias("block")).join(vectors, "tag")
+def _nearest_cells(centres: Broadcast, count: int) -> Column:
+    @F.pandas_udf("array<int>")
+    def nearest_cells(units: pd.Series) -> pd.Series:
+        parts = np.array_split(np.stack(units), -(-len(units) // ROWS_PER_PRODUCT))
+        ranked = (np.argsort(-part @ centres.value.T, kind="stable") for part in parts)
+        return pd.Series([cells for part in ranked for cells in part[:, :count].astype(np.int32)])
+
+    return nearest_cells("unit")
+
+
+def _probes_needed(
+    filed: DataFrame, trial: pd.DataFrame, centres: np.ndarray, k: int, recall: float
+) -> int:
+    """In how many cells the ``trial`` vectors have to look to find ``recall`` of their nearest."""
+    tags, queries = trial["tag"].to_numpy(), np.stack(trial["unit"])
+
+    def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            cosines = queries @ np.stack(batch["unit"]).T
+            for column in np.flatnonzero(batch["tag"].isin(tags)):
+                cosines[tags == batch["tag"].iloc[column], column] = 0
+            best = np.argsort(-cosines)[:, :k]
+            yield pd.DataFrame(
+                {
+                    "query": np.arange(len(queries)).repeat(best.shape[1]),
+                    "cell": batch["cell"].to_numpy()[best.ravel()],
+                    "cosine": np.take_along_axis(cosines, best, axis=1).ravel(),
+                }
+            )
+
+    compared = filed.mapInPandas(compare, "query int, cell int, cosine float").where("cosine > 0")
+    true = first_rows(compared, ["query"], by_count("cosine", "cell"), k).collect()
+    turns = np.argsort(np.argsort(-queries @ centres.T, kind="stable"))
+    needed = [turns[row.query, row.cell] + 1 for row in true]
+    return int(np.quantile(needed or [1], recall, method="higher"))
+
+
+def _tiles(filed: DataFrame, asking: DataFrame, side: int) -> DataFrame:
+    """Both kinds of rows, dealt so that any two of a cell meet in one ``row`` and ``column``."""
+    asking, asks = asking.withColumn("asks", F.lit(True)), F.col("asks")
+    rows = filed.withColumn("asks", F.lit(False)).unionByName(asking)
+    grids = rows.groupBy("cell").agg(
+        F.ceil(F.count_if(asks) / side).alias("rows"),
+        F.ceil(F.count_if(~asks) / side).alias("columns"),
+    )
+    own = F.pmod(F.xxhash64("tag"), F.when(asks, F.col("rows")).otherwise(F.col("columns")))
+    others = F.when(asks, F.col("columns")).otherwise(F.col("rows"))
+    return (
+        rows.join(F.broadcast(grids.where("rows > 0 and columns > 0")), "cell")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
+        .withColumn("row", F.when(asks, own).otherwise(F.col("other")))
+        .withColumn("column", F.when(asks, F.col("other")).otherwise(own))
+    )
 
 
 def nearest_tags(
-    vectors: DataFrame, k: int, block_size: int = BLOCK_SIZE, orders: int = ORDERS
+    vectors: DataFrame, k: int, scratch: Scratch, recall: float = 0.97, tile_side: int = TILE_SIDE
 ) -> DataFrame:
     """For each ``tag`` and non-zero ``vector``, the ``k`` others with the greatest positive cosine.
 
-    More ``orders`` or larger blocks find more of the true neighbours and cost that much more.
+    About ``recall`` of the true neighbours are found. The result reads from ``scratch``.
     """
 
-    def search(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("tag")
-        tags, units = block["tag"].to_numpy(), np.stack(block["vector"])
-        units /= np.linalg.norm(units, axis=1, keepdims=True)
-        width, found = min(k, len(tags)), []
-        for start in range(0, len(tags), ROWS_PER_PRODUCT):
-            rows = slice(start, start + ROWS_PER_PRODUCT)
-            cosines = units[rows] @ units.T
-            np.fill_diagonal(cosines[:, rows], 0)
-            best = np.argpartition(cosines, -width)[:, -width:]
-            columns = {
-                "tag": tags[rows].repeat(width),
-                "similar_tag": tags[best.ravel()],
-                "cosine": np.take_along_axis(cosines, best, axis=1).ravel(),
-            }
-            found.append(pd.DataFrame(columns))
-        return pd.concat(found)
+    @F.pandas_udf("array<float>")
+    def unit(column: pd.Series) -> pd.Series:
+        matrix = np.stack(column)
+        return pd.Series(list(matrix / np.linalg.norm(matrix, axis=1, keepdims=True)))
+
+    def search(tile: pd.DataFrame) -> pd.DataFrame:
+        asking, filed = tile[tile["asks"]], tile[~tile["asks"]].sort_values("tag")
+        if asking.empty or filed.empty:
+            return pd.DataFrame()
+        cosines = np.stack(asking["unit"]) @ np.stack(filed["unit"]).T
+        # One more, because a tag can meet itself.
+        best = np.argsort(-cosines, kind="stable")[:, : k + 1]
+        columns = {
+            "tag": asking["tag"].to_numpy().repeat(best.shape[1]),
+            "similar_tag": filed["tag"].to_numpy()[best.ravel()],
+            "cosine": np.take_along_axis(cosines, best, axis=1).ravel(),
+        }
+        return pd.DataFrame(columns)
+
+    # Of tags with one vector, the first few are the nearest to all the others, which sit out.
+    keyed = vectors.select("tag", "vector", F.xxhash64("vector").alias("same"))
+    firsts = first_rows(keyed, ["same"], ["tag"], k + 1)
+    firsts = scratch.store(firsts.withColumn("unit", unit("vector")).drop("vector"))
+    twins = firsts.where(F.col("rank") <= k).withColumnRenamed("tag", "similar_tag")
+    others = keyed.drop("vector").join(firsts, "tag", "left_anti").join(twins, "same")
 
+    units = firsts.select("tag", "unit")
+    sample = units.orderBy(F.xxhash64("tag")).limit(FITTING_SAMPLE).toArrow().to_pandas()
+    filed = asking = units.withColumn("cell", F.lit(0))
+    if len(sample):
+        centres = _fit_centres(np.stack(sample["unit"]), min(isqrt(units.count()), MAX_CELLS))
+        shared = scratch.spark.sparkContext.broadcast(centres)
+        filed = scratch.store(units.withColumn("cell", _nearest_cells(shared, 1)[0]))
+        probes = _probes_needed(filed, sample[:TRIAL_SAMPLE], centres, k, recall)
+        sought = scratch.store(units.withColumn("cell", _nearest_cells(shared, probes)))
+        asking = sought.withColumn("cell", F.explode("cell"))
     candidates = (
-        _in_blocks(vectors.select("tag", "vector"), block_size, orders)
-        .groupBy("order", "block")
+        _tiles(filed, asking, tile_side)
+        .groupBy("cell", "row", "column")
         .applyInPandas(search, "tag string, similar_tag string, cosine float")
-        .where(F.col("cosine") > 0)
-        .groupBy("tag", "similar_tag")
-        .agg(F.max("cosine").cast("double").alias("cosine"))
+        .withColumn("similarity", F.round(F.col("cosine").cast("double"), 4))
+        .where((F.col("similarity") > 0) & (F.col("tag") != F.col("similar_tag")))
     )
     best = first_rows(candidates, ["tag"], by_count("cosine", "similar_tag"), k)
-    return best.select("tag", "rank", "similar_tag", F.round("cosine", 4).alias("similarity"))
+    columns = "tag", "rank", "similar_tag"
+    return best.select(*columns, "similarity").union(others.select(*columns, F.lit(1.0)))

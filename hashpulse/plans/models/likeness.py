@@ -9,10 +9,13 @@ from hashpulse.functions.text import prose_words
 from hashpulse.operators.deliveries import each_tag, tagged_posts
 from hashpulse.operators.nearest import nearest_tags
 from hashpulse.operators.skew import salted_join
+from hashpulse.operators.tag_words import tag_words
 from hashpulse.sources.tables import read_table
 from hashpulse.storage.scratch import Scratch, materialize, store_result
 
 DIMENSIONS = 256
+# A word in a single post can't make tags alike that never share one.
+MIN_WORD_POSTS = 2
 
 
 def _dense(cells: Column) -> Column:
@@ -34,35 +37,29 @@ def tag_vectors(posts: DataFrame, min_posts: int, scratch: Scratch) -> DataFrame
     A word weighs by its positive pointwise mutual information with the tag, damped where it is
     rare. Words are hashed to a dimension and a sign, which keeps angles about the same.
     """
-    tag_posts = each_tag(posts).groupBy("tag").agg(F.count("*").alias("posts"))
-    with_words = posts.select("tags", F.explode("words").alias("word"))
-    word_posts = with_words.groupBy("word").count()
-    information = F.log(F.col("shared") / F.col("posts") * posts.count() / F.col("count"))
+    tags, pairs = tag_words(posts, min_posts, MIN_WORD_POSTS, scratch)
+    information = F.log(F.col("shared") / F.col("posts") * posts.count() / F.col("word_posts"))
     sign = F.when(F.xxhash64("word") < 0, -1).otherwise(1)
     # Whole thousandths add up to the same in any order.
     weight = F.floor(1000 * information * F.log1p("shared")) * sign
     return (
-        each_tag(with_words)
-        .groupBy("tag", "word")
-        .agg(F.count("*").alias("shared"))
-        .join(scratch.store(tag_posts.where(F.col("posts") >= min_posts)), "tag")
-        .join(scratch.store(word_posts.where(F.col("count") >= min_posts)), "word")
-        .where(information > 0)
-        .groupBy("tag", "posts", F.pmod(F.hash("word"), F.lit(DIMENSIONS)).alias("dimension"))
+        pairs.where(information > 0)
+        .groupBy("cohort", F.pmod(F.hash("word"), F.lit(DIMENSIONS)).alias("dimension"))
         .agg(F.sum(weight).alias("weight"))
         .where(F.col("weight") != 0)
-        .groupBy("tag", "posts")
+        .groupBy("cohort")
         .agg(F.collect_list(F.struct("dimension", "weight")).alias("cells"))
+        .join(tags, "cohort")
         .select("tag", "posts", _dense(F.col("cells")).alias("vector"))
     )
 
 
 def _shared_posts(posts: DataFrame, alike: DataFrame) -> DataFrame:
     """How many posts have both tags, for the pairs in ``alike`` that ever meet."""
-    uses = posts.where(F.size("tags") > 1).select("post_id", "tags", F.explode("tags").alias("tag"))
+    uses = each_tag(posts.where(F.size("tags") > 1).select("post_id", "tags"))
     return (
         salted_join(uses, alike, uses.groupBy("tag").count(), spread_by="post_id")
-        .where(F.array_contains("tags", F.col("similar_tag")))
+        .join(uses.toDF("post_id", "similar_tag"), ["post_id", "similar_tag"])
         .groupBy("tag", "similar_tag")
         .agg(F.count("*").alias("shared_posts"))
     )
@@ -72,11 +69,11 @@ def similar_tags(
     spark: SparkSession,
     data_dir: str,
     *,
-    min_posts: int = 3,
+    min_posts: int = 1,
     k: int = 5,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """The five look-alikes of every tag in at least three posts, and the posts they share.
+    """The five look-alikes of every tag that is used among words, and the posts they share.
 
     The tags' vectors are stored as a table, for other uses.
     """
@@ -84,7 +81,7 @@ def similar_tags(
     with Scratch(spark, "likeness") as scratch:
         posts = scratch.store(posts.where(F.size("tags") > 0).drop("ts"))
         vectors = store_result(tag_vectors(posts, min_posts, scratch), output_dir)
-        alike = scratch.store(nearest_tags(vectors, k))
+        alike = scratch.store(nearest_tags(vectors, k, scratch))
         listed = (
             alike.join(_shared_posts(posts, alike), ["tag", "similar_tag"], "left")
             .fillna({"shared_posts": 0})

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashpulse.functions.text import distinct_words, without_tokens
-from hashpulse.operators.deliveries import each_tag, first_deliveries, tagged_posts
+from hashpulse.operators.deliveries import first_deliveries, tagged_posts
 from hashpulse.operators.ranking import by_count, first_rows
+from hashpulse.operators.skew import salted_join
+from hashpulse.operators.tag_words import tag_words
 from hashpulse.plans.models.holdout import time_cut
 from hashpulse.sources.tables import read_table
-from hashpulse.storage.scratch import materialize
+from hashpulse.storage.scratch import Scratch, materialize
 
 NUMBER_SIGNS = ["#", "\N{FULLWIDTH NUMBER SIGN}"]
 # A word that every text is taken to have. It votes for the most used tags.
@@ -21,29 +23,21 @@ MIN_SHARE = 0.02
 FULL_VOTE = 10**9
 
 
-def learn_votes(posts: DataFrame, k: int) -> DataFrame:
+def learn_votes(posts: DataFrame, k: int, scratch: Scratch) -> DataFrame:
     """Each ``word``'s ``vote`` for a ``tag``: the squared share of the word's posts that have it.
 
     Squaring lets one specific word outweigh several vague ones. A word only votes for tags that it
     makes clearly more likely than they are anyway.
     """
-    with_words = posts.where(F.size("tags") > 0).select("tags", F.explode("words").alias("word"))
-    anywhere = F.col("word") == ANY_TEXT
-    shares = materialize(
-        each_tag(with_words)
-        .groupBy("word", "tag")
-        .agg(F.count("*").alias("together"))
-        .where(anywhere | (F.col("together") >= 2))
-        .join(with_words.groupBy("word").count(), "word")
-        .select("word", "tag", (F.col("together") / (F.col("count") + DOUBT)).alias("share"))
-        .where(anywhere | (F.col("share") >= MIN_SHARE)),
-        "tag-shares",
-    )
-    overall = shares.where(anywhere)
-    telling = shares.join(overall.select("tag", F.col("share").alias("overall")), "tag").where(
-        F.col("share") > 1.5 * F.col("overall")
-    )
-    voters = telling.select(shares.columns).union(overall.orderBy(*by_count("share")).limit(k))
+    tags, pairs = tag_words(scratch.store(posts.where(F.size("tags") > 0)), 1, 1, scratch)
+    anywhere, share = F.col("word") == ANY_TEXT, F.col("shared") / (F.col("word_posts") + DOUBT)
+    backed = pairs.where(anywhere | ((F.col("shared") >= 2) & (share >= MIN_SHARE)))
+    shares = scratch.store(backed.withColumn("share", share))
+    (tagged,) = shares.agg(F.max("word_posts")).first()
+    # The tags of a cohort get equal votes, so only its first can ever be suggested.
+    named = shares.join(first_rows(tags.drop("posts"), ["cohort"], ["tag"], k), "cohort")
+    telling = named.where(F.col("share") > 1.5 * (F.col("posts") / ((tagged or 0) + DOUBT)))
+    voters = telling.union(named.where(anywhere).orderBy(*by_count("share")).limit(k))
     return voters.select("word", "tag", F.ceil(F.col("share") ** 2 * FULL_VOTE).alias("vote"))
 
 
@@ -53,13 +47,11 @@ def suggest_tags(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame
     words = F.array_append(distinct_words(without_tokens("text", NUMBER_SIGNS)), ANY_TEXT)
     held_out = F.col("ts") >= time_cut(deliveries)
     past = tagged_posts(deliveries.where(~held_out), words.alias("words"))
-    # Stored, the model has a known size, and Spark broadcasts it as long as it is small.
-    votes = materialize(learn_votes(past, k), "tag-votes")
-    scores = (
-        first_deliveries(deliveries, F.when(held_out, words).alias("words"))
-        .select("post_id", F.explode("words").alias("word"))
-        .join(votes, "word")
-        .groupBy("post_id", "tag")
-        .agg(F.sum("vote").alias("votes"))
-    )
-    return first_rows(scores, ["post_id"], by_count("votes"), k).select("post_id", "rank", "tag")
+    recent = first_deliveries(deliveries, F.when(held_out, words).alias("words"))
+    with Scratch(spark, "suggestions") as scratch:
+        votes = scratch.store(learn_votes(past, k, scratch))
+        asked = scratch.store(recent.select("post_id", F.explode("words").alias("word")))
+        cast = salted_join(asked, votes, asked.groupBy("word").count(), spread_by="post_id")
+        scores = cast.groupBy("post_id", "tag").agg(F.sum("vote").alias("votes"))
+        best = first_rows(scores, ["post_id"], by_count("votes"), k)
+        return materialize(best.select("post_id", "rank", "tag"), "suggestions")
