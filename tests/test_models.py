@@ -13,6 +13,7 @@ from hashpulse.plans.models.likeness import DIMENSIONS, similar_tags
 from hashpulse.plans.models.sentiment import post_sentiment
 from hashpulse.plans.models.shapes import tag_shape_clusters
 from hashpulse.plans.models.suggestions import suggest_tags
+from hashpulse.storage.scratch import Scratch
 from tests.brute_force import (
     MINUTE,
     entity_tags,
@@ -158,11 +159,14 @@ def test_entry_predictions(tables, result, data_dir):
     ]
     assert_same_rows([row[:4] for row in rows], expected)
     assert all(0 <= row.probability <= 1 for row in rows)
+
+    def area_under_curve(column: str) -> float:
+        entered = [getattr(row, column) for row in rows if row.entered]
+        stayed = [getattr(row, column) for row in rows if not row.entered]
+        return (np.sign(np.subtract.outer(entered, stayed)).mean() + 1) / 2
+
     if tables == "medium":
-        entered, stayed = (
-            [row.probability for row in rows if row.entered == outcome] for outcome in (True, False)
-        )
-        assert (np.sign(np.subtract.outer(entered, stayed)).mean() + 1) / 2 >= 0.8
+        assert area_under_curve("probability") >= max(0.8, area_under_curve("previous_n") - 0.01)
 
 
 @pytest.mark.parametrize("query", [forecast_tag_counts, predict_top_ten_entry])
@@ -229,7 +233,7 @@ def test_tags_that_never_meet_are_alike_by_their_words(spark, tmp_path):
     assert all(row.shared_posts == 0 for row in rows)
 
 
-def test_nearest_tags_are_exact(spark):
+def test_nearest_tags_are_exact_if_full_recall_is_asked_for(spark):
     matrix = np.random.default_rng(1).normal(size=(300, DIMENSIONS)).astype(np.float32)
     vectors = spark.createDataFrame(
         [(f"t{row}", 3, vector.tolist()) for row, vector in enumerate(matrix)],
@@ -238,7 +242,7 @@ def test_nearest_tags_are_exact(spark):
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     nearest = np.argsort(-units @ units.T)[:, 1:4]
     assert_same_rows(
-        nearest_tags(vectors, k=3).drop("similarity"),
+        nearest_tags(vectors, 3, Scratch(spark, "nearest"), recall=1).drop("similarity"),
         [
             (f"t{row}", rank, f"t{other}")
             for row, others in enumerate(nearest)
@@ -255,7 +259,7 @@ def test_near_tags_are_found_across_blocks_even_in_a_crowd(spark):
     vectors = spark.createDataFrame(
         zip(theme_of, matrix.tolist()), "tag string, vector array<float>"
     )
-    rows = rows_of(nearest_tags(vectors, k=3, block_size=100))
+    rows = rows_of(nearest_tags(vectors, 3, Scratch(spark, "nearest"), tile_side=100))
     right = sum(theme_of[row.tag] == theme_of[row.similar_tag] for row in rows)
     assert len(rows) == len({(row.tag, row.similar_tag) for row in rows}) == 3 * len(matrix)
     assert right >= 0.98 * len(rows)
@@ -271,3 +275,40 @@ def test_look_alikes_show_their_shared_posts(result, data_dir):
     rows = rows_of(result)
     assert rows and all(0 < row.similarity <= 1 and row.tag != row.similar_tag for row in rows)
     assert all(row.shared_posts == len(posts[row.tag] & posts[row.similar_tag]) for row in rows)
+
+
+def test_look_alikes_of_recorded_tags_have_a_high_recall(spark, tmp_path, data_dirs):
+    found = rows_of(similar_tags(spark, data_dirs["medium"], output_dir=f"{tmp_path}/vectors"))
+    tags, _, vectors = zip(*rows_of(spark.read.parquet(f"{tmp_path}/vectors")))
+    units = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = units @ units.T
+    np.fill_diagonal(cosines, 0)
+    best = np.sort(cosines)[:, -5:]
+    fifth = dict(zip(tags, best[:, 0]))
+    assert len(tags) > 1_000
+    assert sum(row.similarity >= fifth[row.tag] - 1e-4 for row in found) >= 0.9 * (best > 0).sum()
+
+
+@ON_TABLES
+@pytest.mark.parametrize("name", ["recommend_tags_to_accounts"])
+def test_recommendations_are_new_to_an_account_and_beat_popularity(tables, result, data_dir):
+    cut, past, future = last_arrival(data_dir) - 30 * MINUTE, defaultdict(set), defaultdict(set)
+    for row in first_posts(data_dir):
+        for tag in entity_tags(row):
+            (past if row.ts < cut else future)[row.user_id].add(tag)
+    accounts = Counter(tag for tags in past.values() for tag in tags)
+    popular = sorted(accounts, key=lambda tag: (-accounts[tag], tag))
+    plain = {user: [tag for tag in popular if tag not in own][:10] for user, own in past.items()}
+    rows, offered = rows_of(result), defaultdict(set)
+    ranks = [(user, rank) for user, tags in plain.items() for rank in range(1, len(tags) + 1)]
+    assert_same_rows([row[:2] for row in rows], ranks)
+    for row in rows:
+        assert row.tag in accounts and row.tag not in past[row.user_id] | offered[row.user_id]
+        offered[row.user_id].add(row.tag)
+    if tables == "medium":
+        new = {user: tags for user in past if (tags := future[user] - past[user])}
+        own, baseline = (
+            mean(not tags.isdisjoint(lists[user]) for user, tags in new.items())
+            for lists in (offered, plain)
+        )
+        assert own >= baseline + 0.07
