@@ -11,10 +11,10 @@ from pyspark.sql import SparkSession
 from hashpulse.operators.windows import Windows
 from hashpulse.plans import all_jobs, all_queries
 from hashpulse.session import build_session
-from hashpulse.sources.lines import stream_lines
+from hashpulse.sources.lines import stream_lines, unusable_lines
 from hashpulse.sources.tables import SCHEMAS, stream_files
 from hashpulse.sources.topics import Subscription, open_log
-from hashpulse.streaming.job import JobSetup, wall_clock
+from hashpulse.streaming.job import JobSetup
 
 # Parameters that take rows, and the table whose columns these have.
 STREAM_INPUTS = {"posts": "posts", "events": "flume_events", "notices": "feed_notices"}
@@ -93,16 +93,15 @@ def _job_options() -> ArgumentParser:
     add = parser.add_argument
     add("--output", required=True, metavar="DIR", help="where the job's tables go")
     add("--checkpoint", required=True, metavar="DIR", help="the job resumes from it if it exists")
-    add("--lateness", type=int, default=JobSetup.lateness, help="seconds to wait for late records")
+    add("--lateness", type=int, default=JobSetup.lateness, help="seconds that a report waits")
     add("--state-partitions", type=int, help="fixed at the first start")
     add("--forget-after", type=int, metavar="SECONDS", help="stop looking out for a redelivery")
     add("--format", choices=FILE_FORMATS, default="parquet", help="of landing files")
     add("--files-per-batch", type=int, help="spread a backlog of files over micro-batches")
     add("--records-per-batch", type=int, help="spread a Kafka backlog over micro-batches")
-    add("--echo", action="store_true", help="also print each batch's newest report")
-    timing = parser.add_mutually_exclusive_group()
-    timing.add_argument("--catch-up", action="store_true", help="process what is there, then stop")
-    timing.add_argument("--tick", action="store_true", help="close windows by the wall clock too")
+    add("--echo", action="store_true", help="also print every report, or the producer's log")
+    add("--catch-up", action="store_true", help="process what is there, then stop")
+    add("--no-tick", action="store_true", help="don't report by the wall clock during silence")
     parser.set_defaults(run=_run_job)
     return parser
 
@@ -119,12 +118,14 @@ def _query_options() -> ArgumentParser:
 def _argument(spark: SparkSession, options: Namespace, name: str):
     """What a parameter gets: the input that its option names, or else the option's value."""
     value = getattr(options, name)
+    if value is None:
+        return None
     if name in STREAM_INPUTS and options.format == "lines":
         return stream_lines(spark, value, STREAM_INPUTS[name], options.files_per_batch)
     if name in STREAM_INPUTS:
         schema = SCHEMAS[STREAM_INPUTS[name]]
         return stream_files(spark, value, schema, options.format, options.files_per_batch)
-    if name in TABLE_INPUTS and value is not None:
+    if name in TABLE_INPUTS:
         return spark.read.schema(SCHEMAS[TABLE_INPUTS[name]]).parquet(value)
     if name in ("log", "messages"):
         log = open_log(spark, value, options.files_per_batch, options.records_per_batch)
@@ -151,7 +152,7 @@ def _run_job(spark: SparkSession, options: Namespace) -> None:
             options.output,
             options.checkpoint,
             lateness=options.lateness,
-            clock=wall_clock(spark) if options.tick else None,
+            ticking=not options.no_tick,
             state_partitions=options.state_partitions,
             forget_after=options.forget_after,
             echo=options.echo,
@@ -159,6 +160,9 @@ def _run_job(spark: SparkSession, options: Namespace) -> None:
         job = options.function(setup, **_arguments(spark, options))
     except ValueError as error:
         options.refuse(str(error))
+    if options.format == "lines" and "posts" in options:
+        unusable = unusable_lines(spark, options.posts, options.files_per_batch)
+        job.step("quarantine", unusable, job.output("quarantine", unusable.schema).write)
     if options.catch_up:
         job.catch_up()
     else:

@@ -1,74 +1,40 @@
-"""Keyword matching. A text matches a phrase if it has all the phrase's words, in any order."""
+"""Keyword matching. A text matches a phrase if it has all the phrase's words, in any order.
 
-import re
-from collections.abc import Sequence
+Each phrase is filed under its longest word, which tends to be its rarest. Texts find phrases by an
+equi-join on that word, so a list can have any size.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashpulse.functions.text import WORD, distinct_words, words
+from hashpulse.functions.text import distinct_words
 
-# A keyword list becomes part of the query plan. Longer lists are joined as a table instead.
-MAX_KEYWORDS = 5_000
+# A list of phrases, or a table with the column ``phrase``.
+Keywords = Sequence[str | None] | DataFrame
 
 
-def keyword_list(rules: DataFrame, topic: str) -> list[str]:
-    """The phrases of one topic's rules, as the keyword list of a job."""
-    phrases = rules.where(F.col("topic") == topic).select("phrase").dropna().distinct()
-    keywords = sorted(row.phrase for row in phrases.take(MAX_KEYWORDS + 1))
-    check_keywords(keywords)
-    return keywords
+def topic_keywords(rules: DataFrame, topic: str) -> DataFrame:
+    """The phrases of one topic's rules."""
+    return rules.where(F.col("topic") == topic).select("phrase")
 
 
-def check_keywords(keywords: Sequence[str | None]) -> None:
+def _as_table(spark: SparkSession, keywords: Keywords) -> DataFrame:
+    if isinstance(keywords, DataFrame):
+        return keywords.select("phrase")
     if isinstance(keywords, str) or not all(isinstance(item, str | None) for item in keywords):
         raise TypeError(f"keywords must be a list of phrases, got {keywords!r}")
-    if len(keywords) > MAX_KEYWORDS:
-        raise ValueError(f"over {MAX_KEYWORDS} keywords; route posts by a table of rules instead")
-
-
-def _phrase_words(phrase: str | None) -> list[str]:
-    return sorted(set(re.findall(WORD, (phrase or "").lower(), re.ASCII)))
-
-
-def is_tracked(keywords: Sequence[str | None], text: str = "text") -> Column:
-    """Whether a text matches any phrase. Wordless phrases are ignored; with none, all match."""
-    check_keywords(keywords)
-    phrases = [phrase for phrase in map(_phrase_words, keywords) if phrase]
-    if not phrases:
-        return F.lit(True)
-    single = [phrase[0] for phrase in phrases if len(phrase) == 1]
-    longer = [phrase for phrase in phrases if len(phrase) > 1]
-    known = sorted({word for phrase in phrases for word in phrase})
-
-    def matches(found: Column) -> Column:
-        complete = F.exists(
-            F.lit(longer).cast("array<array<string>>"),
-            lambda phrase: F.forall(phrase, lambda word: F.array_contains(found, word)),
-        )
-        return (F.size(found) > 0) & (F.exists(found, lambda word: word.isin(single)) | complete)
+    return spark.createDataFrame(pa.table({"phrase": pa.array(keywords, pa.string())}))
 
-    # The one-element array names the keywords found, so that each text is cut only once.
-    found = F.filter(words(text), lambda word: word.isin(known))
-    return F.exists(F.array(found), matches)
-
-
-def keep_tracked(rows: DataFrame, keywords: Sequence[str | None], text: str = "text") -> DataFrame:
-    """The rows that match any phrase, by a plain filter that works on streams too."""
-    return rows.where(is_tracked(keywords, text))
-
-
-def match_rules(rows: DataFrame, rules: DataFrame, text: str = "text") -> DataFrame:
-    """One row per input row and rule that it matches, with the rule's ``rule_id`` and ``topic``.
 
-    Each rule is filed under its longest word, which tends to be its rarest. Texts find rules by an
-    equi-join on that word, so the rule table can have any size.
-    """
-    needed = distinct_words("phrase")
+def _matches(rows: DataFrame, phrases: DataFrame, text: str) -> DataFrame:
+    """One row per input row and phrase that it matches, with the phrase's other columns."""
+    needed, others = distinct_words("phrase"), phrases.drop("phrase").columns
     by_length = F.transform(needed, lambda word: F.struct(F.length(word), word.alias("word")))
-    filed = rules.select(
-        "rule_id", "topic", needed.alias("needed"), F.array_max(by_length)["word"].alias("word")
-    )
+    longest = F.array_max(by_length)["word"]
+    filed = phrases.select(*others, needed.alias("needed"), longest.alias("word"))
     # A lambda here would end code generation, and a text would be copied for each of its words.
     complete = (F.size("needed") == 1) | (F.size(F.array_except("needed", "words")) == 0)
     return (
@@ -76,5 +42,28 @@ def match_rules(rows: DataFrame, rules: DataFrame, text: str = "text") -> DataFr
         .withColumn("word", F.explode_outer("words"))
         .join(filed, "word")
         .where(complete)
-        .select(*rows.columns, "topic", "rule_id")
+        .select(*rows.columns, *others)
     )
+
+
+def tracking(
+    spark: SparkSession, keywords: Keywords, text: str = "text"
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps those rows of a table or micro-batch that match any phrase.
+
+    Repeated rows stay repeated. Wordless phrases are ignored; with none left, all rows match.
+    """
+    phrases = _as_table(spark, keywords)
+    if phrases.where(F.size(distinct_words("phrase")) > 0).isEmpty():
+        return lambda rows: rows
+
+    def keep_tracked(rows: DataFrame) -> DataFrame:
+        numbered = rows.withColumn("row_no", F.monotonically_increasing_id())
+        return _matches(numbered, phrases, text).distinct().drop("row_no")
+
+    return keep_tracked
+
+
+def match_rules(rows: DataFrame, rules: DataFrame, text: str = "text") -> DataFrame:
+    """One row per input row and rule that it matches, with the rule's ``topic`` and ``rule_id``."""
+    return _matches(rows, rules.select("topic", "rule_id", "phrase"), text)

@@ -1,12 +1,18 @@
 """Positions in a partitioned topic log."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hashpulse.functions.periods import floor_to
+
 PARTITION = ["topic", "partition_id"]
 RECORD = [*PARTITION, "msg_offset"]
 # The most offsets of one partition that are ever sorted together.
 OFFSET_BLOCK = 2**15
+# This many start positions are written into a plan. Any others are joined.
+POSITIONS_IN_SCAN = 64
 
 
 def newest_positions(messages: DataFrame) -> DataFrame:
@@ -22,6 +28,55 @@ def committed_positions(commits: DataFrame, group: str) -> DataFrame:
 
 
 def from_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
-    """The records at or after their partition's position; all of a partition that has none."""
+    """The records at or after their partition's position; all of a partition that has none.
+
+    The furthest positions also become a filter, with which a scan skips what has been consumed.
+    """
+    furthest = positions.orderBy(F.desc("next_offset"), *PARTITION).take(POSITIONS_IN_SCAN)
+    ahead = F.lit(True)
+    for start in furthest:
+        other = (F.col("topic") != start.topic) | (F.col("partition_id") != start.partition_id)
+        ahead &= other | (F.col("msg_offset") >= start.next_offset)
+    messages = messages.where(ahead)
+    if len(furthest) < POSITIONS_IN_SCAN:
+        return messages
     unread = F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))
-    return messages.join(positions, PARTITION, "left").where(unread).drop("next_offset")
+    return messages.join(positions, PARTITION, "left").where(unread).select(messages.columns)
+
+
+def _base() -> Column:
+    return F.shiftright("msg_offset", 6).alias("base")
+
+
+def _bit() -> Column:
+    return F.expr("shiftleft(1L, int(msg_offset & 63))")
+
+
+def offset_bitmaps(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Which records there are: per partition and ``base``, the ``bits`` of 64 offsets in a row."""
+    return records.groupBy(*by, *PARTITION, _base()).agg(F.bit_or(_bit()).alias("bits"))
+
+
+def unseen_records(records: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """Each record once, unless it is in any of the ``offset_bitmaps``."""
+    seen = bitmaps.groupBy(*PARTITION, "base").agg(F.bit_or("bits").alias("bits"))
+    marked = records.select("*", _base()).join(seen, [*PARTITION, "base"], "left")
+    unseen = F.coalesce("bits", F.lit(0)).bitwiseAND(_bit()) == 0
+    return marked.where(unseen).select(records.columns).distinct()
+
+
+def with_newest_so_far(records: DataFrame, block_size: int = OFFSET_BLOCK) -> DataFrame:
+    """Add ``newest``: the greatest ``ts`` in a record's partition up to and including its offset.
+
+    The running maximum is taken inside blocks of offsets, and then over one row per block.
+    """
+    block = [*PARTITION, "block"]
+    placed = records.withColumn("block", floor_to(F.col("msg_offset"), block_size))
+    in_partition = Window.partitionBy(PARTITION).orderBy("block")
+    earlier_blocks = in_partition.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = placed.groupBy(block).agg(F.max("ts").alias("newest"))
+    return (
+        placed.withColumn("own", F.max("ts").over(Window.partitionBy(block).orderBy("msg_offset")))
+        .join(blocks.withColumn("newest", F.max("newest").over(earlier_blocks)), block)
+        .select(*records.columns, F.greatest("newest", "own").alias("newest"))
+    )

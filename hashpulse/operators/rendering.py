@@ -1,18 +1,28 @@
 """What operators read: report text and counts of received records."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashpulse.functions.periods import HOUR, period_start
-from hashpulse.operators.windows import WINDOW, instants
+from hashpulse.operators.windows import WINDOW
 
 # The wording of the readable output.
 HEADING = "Popular topics in last %d seconds (%d total):"
 TAG_LINE = "%s (%d tweets)"
 EVENTS_RECEIVED = "Received %d flume events."
 MESSAGES_RECEIVED = "Received %d kafka messages."
+POST_LINE = "Tweet:%s"
+ENTITY_LINE = "Hashtag: %s"
+# For each kind of notice, its line and the columns that fill it.
+NOTICE_LINES = {
+    "delete": ("Got a status deletion notice id:%s", "post_id"),
+    "limit": ("Got track limitation notice:%s", "withheld"),
+    "scrub_geo": ("Got scrub_geo event userId:%supToStatusId:%s", "user_id", "post_id"),
+    "stall": ("Got stall warning:%s", "percent_full"),
+}
 
 
 def render_reports(
@@ -39,15 +49,52 @@ def render_reports(
     )
 
 
-def report_text(rendered: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each report as one paragraph under a caption, so that no file border can cut it."""
+def captioned(rendered: DataFrame, by: Sequence[str] = (), restated: bool = False) -> DataFrame:
+    """Reports with a first line that gives their time and group."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     utc = F.timestamp_add("second", F.unix_seconds("window_end"), epoch).cast("string")
-    caption = F.concat_ws(" ", F.concat(F.lit("["), utc, F.lit(" UTC]")), *by)
-    return rendered.select(F.concat_ws("\n", caption, "lines", F.lit("")).alias("value"))
+    time = F.concat(F.lit("["), utc, F.lit(" UTC, restated]" if restated else " UTC]"))
+    return rendered.withColumn("lines", F.array_prepend("lines", F.concat_ws(" ", time, *by)))
+
+
+def report_text(rendered: DataFrame) -> DataFrame:
+    """Each report as one paragraph under a caption, so that no file border can cut it."""
+    return captioned(rendered).select(F.concat_ws("\n", "lines", F.lit("")).alias("value"))
+
+
+def received_lines(counts: DataFrame, ends: DataFrame, wording: str) -> DataFrame:
+    """The sum of ``n`` per ``batch_end``, 0 for the other ``ends``, with its readable ``line``."""
+    sums = counts.unionByName(ends.withColumn("n", F.lit(0))).groupBy("batch_end")
+    return sums.agg(F.sum("n").alias("n")).withColumn("line", F.format_string(wording, "n"))
+
+
+def printed(column: str) -> Column:
+    """A value as it is printed, null too."""
+    return F.coalesce(F.col(column).cast("string"), F.lit("null"))
+
+
+def console_lines(
+    rendered: DataFrame,
+    received: DataFrame | None = None,
+    samples: DataFrame | None = None,
+    text: str = "text",
+) -> DataFrame:
+    """Each ``batch_end``'s ``line`` values by ``line_no``: sample, reports, then received count."""
+
+    def section(rows: DataFrame, end: str, part: int, place: Column, lines: Column) -> DataFrame:
+        fields = F.lit(part).alias("part"), place.alias("place"), lines.alias("lines")
+        return rows.select(F.col(end).alias("batch_end"), F.struct(*fields).alias("section"))
+
+    sections = [section(rendered, "window_end", 1, -F.col("window_seconds"), F.col("lines"))]
+    if samples is not None:
+        sections += [section(samples, "batch_end", 0, F.col("sample_no"), F.array(printed(text)))]
+    if received is not None:
+        sections += [section(received, "batch_end", 2, F.lit(0), F.array("line"))]
+    lines = F.flatten(F.sort_array(F.collect_list("section"))["lines"]).alias("lines")
+    return numbered_lines(reduce(DataFrame.union, sections).groupBy("batch_end").agg(lines))
 
 
-def received_lines(counts: DataFrame, ends: range, wording: str) -> DataFrame:
-    """Counts ``n`` per ``batch_end`` filled up with zeros, each with its readable ``line``."""
-    batches = instants(counts.sparkSession, ends, "batch_end").join(counts, "batch_end", "left")
-    return batches.fillna({"n": 0}).withColumn("line", F.format_string(wording, "n"))
+def numbered_lines(rows: DataFrame) -> DataFrame:
+    """One row per element of ``lines``, with ``line_no`` from 1 and ``line``."""
+    each = rows.select("*", F.posexplode(F.coalesce("lines", F.array())).alias("line_no", "line"))
+    return each.withColumn("line_no", F.col("line_no") + 1).drop("lines")

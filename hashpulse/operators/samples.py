@@ -1,16 +1,11 @@
 """The first few records of every batch interval, to see what is arriving."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from hashpulse.functions.periods import MICROS, period_end
+from hashpulse.functions.periods import period_end
 from hashpulse.operators.ranking import Order, first_rows
 
 SAMPLE_SIZE = 10
-# The opening of an interval is the first of this many equal parts.
-PARTS = 16
-# The most intervals that are listed as busy, 24 bytes each. Any others are looked at in full.
-MAX_BUSY_INTERVALS = 200_000
 
 
 def sample_batches(rows: DataFrame, seconds: int, ties: Order, k: int = SAMPLE_SIZE) -> DataFrame:
@@ -18,27 +13,3 @@ def sample_batches(rows: DataFrame, seconds: int, ties: Order, k: int = SAMPLE_S
     batched = rows.withColumn("batch_end", period_end("ts", seconds))
     samples = first_rows(batched, ["batch_end"], ["ts", *ties], k, rank="sample_no")
     return samples.select("batch_end", "sample_no", *rows.columns)
-
-
-def sample_candidates(
-    rows: DataFrame, seconds: int, wanted: Column, k: int = SAMPLE_SIZE
-) -> DataFrame:
-    """Enough of the ``wanted`` rows to hold the first ``k`` of every interval.
-
-    A busy interval has that many in its opening, so its other rows are neither tested nor sorted.
-    This reads ``rows`` twice, which pays if the test is costly.
-    """
-    opening = F.pmod(F.unix_micros("ts"), F.lit(seconds * MICROS)) < seconds * MICROS // PARTS
-    batched = rows.withColumn("_interval", period_end("ts", seconds))
-    busy = (
-        batched.groupBy("_interval")
-        .agg(
-            F.count_if(F.when(opening, wanted)).alias("_early"),
-            F.count_if(~opening).alias("_rest"),
-        )
-        .where(F.col("_early") >= k)
-        .orderBy(F.desc("_rest"), "_interval")
-        .limit(MAX_BUSY_INTERVALS)
-    )
-    marked = batched.join(F.broadcast(busy), "_interval", "left")
-    return marked.where(F.when(opening | F.col("_early").isNull(), wanted)).select(rows.columns)

@@ -225,7 +225,12 @@ def instants(spark: SparkSession, seconds: range, name: str) -> DataFrame:
     return numbers.select(F.timestamp_seconds("id").alias(name))
 
 
+def with_each_length(ends: DataFrame, windows: Windows) -> DataFrame:
+    """One row per ``window_end`` and window length."""
+    lengths = F.explode(F.lit(list(windows.lengths))).alias("window_seconds")
+    return ends.select(lengths, "window_end")
+
+
 def all_windows(spark: SparkSession, ends: range, windows: Windows) -> DataFrame:
     """One row per window length and end, whether or not anything happened in it."""
-    lengths = F.explode(F.lit(list(windows.lengths))).alias("window_seconds")
-    return instants(spark, ends, "window_end").select(lengths, "window_end")
+    return with_each_length(instants(spark, ends, "window_end"), windows)

@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from hashpulse.functions.text import length_or_zero, prose_words
 from hashpulse.operators.deliveries import each_tag, first_deliveries, tagged_posts
-from hashpulse.operators.keywords import keep_tracked, keyword_list, match_rules
+from hashpulse.operators.keywords import match_rules, topic_keywords, tracking
 from hashpulse.operators.ranking import REPORT_SIZE, by_count, first_rows
+from hashpulse.operators.tag_words import tag_words
 from hashpulse.sources.tables import read_table
+from hashpulse.storage.scratch import Scratch, materialize
 
 
 def tracked_posts(spark: SparkSession, data_dir: str, *, topic: str = "trends") -> DataFrame:
     """The deliveries that a topic's keyword list lets through, to preview what a job will see."""
-    keywords = keyword_list(read_table(spark, data_dir, "track_rules"), topic)
+    keywords = topic_keywords(read_table(spark, data_dir, "track_rules"), topic)
     posts = read_table(spark, data_dir, "posts")
-    return keep_tracked(posts.select("post_id", "ts", "text"), keywords)
+    return tracking(spark, keywords)(posts.select("post_id", "ts", "text"))
 
 
 def keyword_rule_yield(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,16 +69,9 @@ def tag_context_words(
 ) -> DataFrame:
     """The five words most typical of each common tag's posts: frequent there and rare elsewhere."""
     posts = tagged_posts(read_table(spark, data_dir, "posts"), prose_words("text").alias("words"))
-    common = each_tag(posts).groupBy("tag").count().where(F.col("count") >= min_posts)
-    word_posts = posts.select(F.explode("words").alias("word")).groupBy("word").count()
-    scores = (
-        each_tag(posts.select("tags", F.explode("words").alias("word")))
-        .groupBy("tag", "word")
-        .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") >= 2)
-        .join(common.select("tag"), "tag")
-        .join(word_posts.where(F.col("count") >= 2), "word")
-        .withColumn("score", F.col("shared").cast("double") * F.col("shared") / F.col("count"))
-    )
-    best = first_rows(scores, ["tag"], by_count("score", "word"), k)
-    return best.select("tag", "rank", "word", "shared", "score")
+    with Scratch(spark, "context") as scratch:
+        tags, pairs = tag_words(scratch.store(posts.drop("ts")), min_posts, 2, scratch)
+        score = F.col("shared").cast("double") * F.col("shared") / F.col("word_posts")
+        scores = pairs.where(F.col("shared") >= 2).withColumn("score", score)
+        best = first_rows(scores, ["cohort"], by_count("score", "word"), k).join(tags, "cohort")
+        return materialize(best.select("tag", "rank", "word", "shared", "score"), "context")

@@ -1,7 +1,7 @@
 """The mood of posts, learned from ratings made by hand, and the mood behind the top hashtags."""
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 from typing import Self
 
@@ -15,32 +15,39 @@ from hashpulse.functions.periods import MINUTE
 from hashpulse.functions.text import words
 from hashpulse.operators.deliveries import first_deliveries
 from hashpulse.operators.ranking import by_count, first_rows
+from hashpulse.operators.windows import Windows
 from hashpulse.plans.models.holdout import time_cut
 from hashpulse.sources.tables import read_table
+from hashpulse.storage.logs import HourlyLog
 from hashpulse.storage.scratch import Scratch
 from hashpulse.streaming.arrivals import first_posts
 from hashpulse.streaming.job import JobSetup, StreamJob
-from hashpulse.streaming.panes import closed_panes, tagged
+from hashpulse.streaming.panes import Due, PaneStep, tag_sums, tagged
 from hashpulse.streaming.replay import Replay
 
 SENTIMENTS = ["negative", "neutral", "positive"]
-# A term is used if its chi-squared statistic is this high (p < 0.01), up to a fixed model size.
+# A term is used if its chi-squared statistic is this high (p < 0.01).
 MIN_CHI_SQUARED = 9.21
-MAX_TERMS = 50_000
+# Terms are known by one of this many hash values, which bounds the model and leaves no term out.
+TERM_BUCKETS = 2**20
 
 
 def _with_terms(rows: DataFrame) -> DataFrame:
-    """Add ``terms``: a text's words and, to catch negation, its pairs of neighbouring words."""
+    """Add ``terms``: the hashed words of a text and, to catch negation, its pairs of words."""
 
     def with_previous(word: Column, place: Column) -> Column:
         return F.concat(F.get("words", place), F.lit(" "), word)
 
+    def hashed(term: Column) -> Column:
+        return F.pmod(F.xxhash64(term), F.lit(TERM_BUCKETS)).cast("string")
+
     pairs = F.transform(F.slice("words", 2, F.size("words")), with_previous)
-    return rows.withColumn("words", words("text")).withColumn("terms", F.concat("words", pairs))
+    terms = F.transform(F.concat("words", pairs), hashed)
+    return rows.withColumn("words", words("text")).withColumn("terms", terms)
 
 
 def _telling_terms(examples: DataFrame) -> list[str]:
-    """The terms whose presence depends most clearly on the label."""
+    """All hashed terms whose presence clearly depends on the label."""
     sizes = dict(examples.groupBy("label").count().collect())
     surprises = []
     for label, size in sorted(sizes.items()):
@@ -51,9 +58,8 @@ def _telling_terms(examples: DataFrame) -> list[str]:
         .groupBy("term")
         .agg(reduce(add, surprises, F.lit(0.0)).alias("chi_squared"))
         .where(F.col("chi_squared") >= MIN_CHI_SQUARED)
-        .orderBy(*by_count("chi_squared", "term"))
     )
-    return [row.term for row in telling.take(MAX_TERMS)]
+    return sorted(row.term for row in telling.collect())
 
 
 @dataclass(frozen=True)
@@ -122,22 +128,24 @@ def mood_job(setup: JobSetup, posts: DataFrame, model_dir: str) -> StreamJob:
     model = SentimentModel.load(model_dir)
     moods = {f"n_{name}": (F.col("predicted") == name).cast("int") for name in SENTIMENTS}
     counts = ", ".join(f"{name} bigint" for name in ("n", *moods))
-    reports = job.output("reports", f"minute_start timestamp, rank int, tag string, {counts}")
+    schema = f"minute_start timestamp, rank int, tag string, {counts}, window_end timestamp"
+    reports = job.output("reports", schema, HourlyLog)
 
     def score(new: DataFrame) -> DataFrame:
         return tagged(model.score(new).withColumns(moods))
 
-    def report(panes: DataFrame, batch_id: int) -> None:
-        minute = F.timestamp_seconds(F.col("pane_end") - MINUTE)
-        minutes = panes.dropna(subset="tag").withColumn("minute_start", minute)
-        reports.write(first_rows(minutes, ["minute_start"], by_count()), batch_id)
+    def report(due: Due) -> None:
+        start = F.timestamp_seconds(F.col("pane_end") - MINUTE).alias("minute_start")
+        end = F.timestamp_seconds("pane_end").alias("window_end")
+        sums = [F.sum(name).alias(name) for name in ("n", *moods)]
+        minutes = due.last_panes().dropna(subset="tag").groupBy(start, end, "tag").agg(*sums)
+        due.store(reports, first_rows(minutes, ["minute_start"], by_count()))
 
     # Texts without a tag don't show in the report, so they aren't shuffled or scored.
     text = F.when(F.col("text").contains("#"), F.col("text")).alias("text")
     scored = first_posts(job, posts.select("post_id", "ts", text), score)
-    job.step(
-        "reports", closed_panes(job.watermarked(scored), MINUTE, measures=["n", *moods]), report
-    )
+    summarise = partial(tag_sums, measures=["n", *moods])
+    PaneStep(job, scored, Windows((MINUTE,), MINUTE), summarise, report)
     return job
 
 
@@ -146,4 +154,5 @@ def top_tag_sentiment(spark: SparkSession, data_dir: str, *, slices: int = 1) ->
     replay = Replay(spark, data_dir, "posts", slices=slices)
     model_dir = f"{replay.setup.output_dir}/model"
     train_sentiment_model(spark, data_dir, model_dir)
-    return replay.run(mood_job, replay.stream("posts"), model_dir).read("reports")
+    job = replay.run(mood_job, replay.stream("posts"), model_dir)
+    return job.read("reports").drop("window_end")

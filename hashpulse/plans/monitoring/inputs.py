@@ -26,8 +26,8 @@ def batch_input_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     for source, (seconds, wording) in BATCHED_INPUTS.items():
         rows = read_table(spark, data_dir, source)
         batch_end = period_end("ts", seconds).alias("batch_end")
-        counts = rows.groupBy(batch_end).agg(F.count("*").alias("n"))
-        lines = received_lines(counts, ends_covering(rows, seconds), wording)
+        ends = instants(spark, ends_covering(rows, seconds), "batch_end")
+        lines = received_lines(rows.select(batch_end, F.lit(1).alias("n")), ends, wording)
         series.append(lines.select(F.lit(source).alias("source"), "*"))
     return reduce(DataFrame.union, series)
 

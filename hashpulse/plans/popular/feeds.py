@@ -4,40 +4,41 @@ Each ``*_job`` function builds a job on live streams. The query after it replays
 tables through that job and returns what it wrote.
 """
 
-from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashpulse.functions.periods import seconds_between
-from hashpulse.functions.text import decode_utf8
+from hashpulse.functions.text import decode_utf8, hashtags
 from hashpulse.operators.deliveries import source_texts
-from hashpulse.operators.keywords import is_tracked, keyword_list
-from hashpulse.operators.rendering import EVENTS_RECEIVED
+from hashpulse.operators.keywords import Keywords, topic_keywords, tracking
+from hashpulse.operators.rendering import EVENTS_RECEIVED, console_lines
 from hashpulse.operators.windows import FEED_WINDOWS, Windows
 from hashpulse.sources.tables import read_table
+from hashpulse.storage.logs import HourlyLog
 from hashpulse.streaming.arrivals import first_posts
-from hashpulse.streaming.job import JobSetup, StreamJob
-from hashpulse.streaming.panes import closed_panes, tagged
+from hashpulse.streaming.job import JobSetup, StreamJob, print_lines
+from hashpulse.streaming.panes import Due
+from hashpulse.streaming.progress import Timing
 from hashpulse.streaming.replay import Replay
-from hashpulse.streaming.reports import add_reports, add_samples
+from hashpulse.streaming.reports import Board, Written, add_board
 
 MERGED_WINDOWS = Windows((60,), slide=10)
 SOURCE_SHARES = {"posts": "from_posts", "flume_events": "from_events", "messages": "from_messages"}
 
 
 def posts_job(
-    setup: JobSetup, posts: DataFrame, keywords: Sequence[str] = (), windows: Windows = FEED_WINDOWS
+    setup: JobSetup, posts: DataFrame, keywords: Keywords = (), windows: Windows = FEED_WINDOWS
 ) -> StreamJob:
-    """Report on the posts that match a keyword, or on all posts if there are no keywords."""
+    """Report on the posts that match a keyword, or on all posts if there are no keywords.
+
+    Other posts move time on too, so the reports for a rare keyword don't wait for its next match.
+    """
     job = StreamJob(posts.sparkSession, setup, windows.slide)
-    tracked, text = is_tracked(keywords), F.col("text")
-    # Other posts stay in without their text. They move time on, so that the reports for a rare
-    # keyword don't wait for its next match.
-    counted = posts.select("ts", F.when(text.contains("#") & tracked, text).alias("text"))
-    add_reports(job, closed_panes(job.watermarked(tagged(counted)), windows.slide), windows)
-    add_samples(job, posts.select("post_id", "ts", "text"), ties=["post_id"], wanted=tracked)
+    board = Board(windows, keep=tracking(job.spark, keywords), sample_ties=["post_id"])
+    add_board(job, posts.select("post_id", "ts", "text"), board)
     return job
 
 
@@ -45,18 +46,23 @@ def popular_tags_from_posts(
     spark: SparkSession, data_dir: str, *, topic: str = "trends", slices: int = 1
 ) -> DataFrame:
     """The top ten of the last 60 and 10 seconds among the posts that match a topic's keywords."""
-    keywords = keyword_list(read_table(spark, data_dir, "track_rules"), topic)
+    keywords = topic_keywords(read_table(spark, data_dir, "track_rules"), topic)
     replay = Replay(spark, data_dir, "posts", slices=slices)
     return replay.run(posts_job, replay.stream("posts"), keywords).read("reports")
 
 
+def _event_texts(events: DataFrame) -> DataFrame:
+    return events.select("event_id", "ts", decode_utf8(F.col("body")).alias("text"))
+
+
+def _event_board(windows: Windows) -> Board:
+    return Board(windows, received=EVENTS_RECEIVED, sample_ties=["event_id"])
+
+
 def events_job(setup: JobSetup, events: DataFrame, windows: Windows = FEED_WINDOWS) -> StreamJob:
     """Report on the decoded bodies of an agent's binary events."""
     job = StreamJob(events.sparkSession, setup, windows.slide)
-    texts = events.select("event_id", "ts", decode_utf8(F.col("body")).alias("text"))
-    panes = closed_panes(job.watermarked(tagged(texts)), windows.slide)
-    add_reports(job, panes, windows, received_wording=EVENTS_RECEIVED)
-    add_samples(job, texts, ties=["event_id"])
+    add_board(job, _event_texts(events), _event_board(windows))
     return job
 
 
@@ -66,6 +72,36 @@ def popular_tags_from_events(spark: SparkSession, data_dir: str, *, slices: int
     return replay.run(events_job, replay.stream("flume_events")).read("reports")
 
 
+def console_job(
+    setup: JobSetup, events: DataFrame, windows: Windows = FEED_WINDOWS, quiet: bool = False
+) -> StreamJob:
+    """Print every interval's sample, reports and received count, once and in order.
+
+    The lines also go to the table ``console``, and only there if the job is ``quiet``. A late event
+    corrects that table; what has been printed isn't printed again.
+    """
+    job = StreamJob(events.sparkSession, replace(setup, echo=False), windows.slide)
+    schema = "batch_end timestamp, line_no int, line string"
+    console = job.output("console", schema, HourlyLog, time="batch_end")
+
+    def show(due: Due, written: Written) -> None:
+        lines = due.store(console, console_lines(*written))
+        if due.restated is None and not quiet:
+            print_lines(lines, ["batch_end", "line_no"])
+
+    add_board(job, _event_texts(events), _event_board(windows), Timing(runs_out=False), then=show)
+    return job
+
+
+def board_console_output(
+    spark: SparkSession, data_dir: str, *, echo: bool = False, slices: int = 1
+) -> DataFrame:
+    """Every line that the events board prints. With ``echo`` the replay prints them too."""
+    replay = Replay(spark, data_dir, "flume_events", slices=slices)
+    job = replay.run(console_job, replay.stream("flume_events"), FEED_WINDOWS, not echo)
+    return job.read("console")
+
+
 def event_time_job(
     setup: JobSetup, posts: DataFrame, max_delay: int = 30, windows: Windows = FEED_WINDOWS
 ) -> StreamJob:
@@ -77,13 +113,13 @@ def event_time_job(
     late = seconds_between("created_at", "ts") > max_delay
     job.step("late_posts", posts.where(late), job.output("late_posts", posts.schema).write)
 
-    on_time = posts.where(~late).select("post_id", "ts", "created_at", "text")
+    only_tags = F.array_join(hashtags("text"), " ").alias("text")
+    on_time = posts.where(~late).select("post_id", "ts", "created_at", only_tags)
     # A post dated in the future must not close the windows that others are still to arrive for.
-    progress = first_posts(job, tagged(on_time)).withColumn("ts", F.least("ts", "created_at"))
-    counted = job.watermarked(progress, extra_wait=max_delay)
-    panes = closed_panes(counted, windows.slide, event_time="created_at")
+    progress = first_posts(job, on_time).withColumn("ts", F.least("ts", "created_at"))
+    timing = Timing(wait=setup.lateness + max_delay, event_time="created_at")
     # Nor may it bring on an empty report for every window up to its date.
-    add_reports(job, panes, windows, empty_too=False)
+    add_board(job, progress, Board(windows, empty_too=False), timing)
     return job
 
 
@@ -102,17 +138,16 @@ def merged_sources_job(
 ) -> StreamJob:
     """Report on all three inputs together and show each one's share of a count.
 
-    Every input has its own watermark, so a report waits for the input that is furthest behind.
+    A report waits for whichever of the delivering inputs is furthest behind.
     """
     job = StreamJob(posts.sparkSession, setup, windows.slide)
     shares = list(SOURCE_SHARES.values())
     inputs = []
     for source, texts in source_texts(posts, events, messages).items():
         own_share = {share: F.lit(int(share == SOURCE_SHARES[source])) for share in shares}
-        inputs.append(job.watermarked(tagged(texts).withColumns(own_share)))
+        inputs.append(texts.withColumns(own_share))
     merged = reduce(DataFrame.unionByName, inputs)
-    panes = closed_panes(merged, windows.slide, measures=["n", *shares])
-    add_reports(job, panes, windows, shares=shares)
+    add_board(job, merged, Board(windows, shares=shares), Timing(lanes=shares))
     return job
 
 

@@ -12,16 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashpulse.functions.periods import MICROS, MINUTE
-from hashpulse.operators.offsets import RECORD, committed_positions, from_positions
+from hashpulse.operators.offsets import PARTITION, RECORD, committed_positions
 from hashpulse.operators.rendering import MESSAGES_RECEIVED
 from hashpulse.operators.windows import TOPIC_WINDOWS, Windows, each_window, spans_ending_in
 from hashpulse.sources.tables import read_table
 from hashpulse.sources.topics import Subscription, TopicSource, pin_positions
-from hashpulse.storage.batches import BatchTable, RepeatingTable
-from hashpulse.streaming.job import JobSetup, StreamJob, wall_clock
-from hashpulse.streaming.panes import closed_panes, on_final_windows, tagged
+from hashpulse.storage.logs import HourlyLog
+from hashpulse.streaming.job import JobSetup, StreamJob
+from hashpulse.streaming.panes import Due, PaneStep, tag_sums, tagged
+from hashpulse.streaming.progress import BY_PARTITION
 from hashpulse.streaming.replay import Replay
-from hashpulse.streaming.reports import add_reports, add_samples
+from hashpulse.streaming.reports import Board, add_board
 
 BOARD_TOPICS = "trends,sports"
 BOARD_GROUP = "tag_board"
@@ -30,23 +31,18 @@ PER_TOPIC_WINDOWS = Windows((60,), slide=2)
 Topics = str | Sequence[str]
 
 
-def _board_job(
-    setup: JobSetup,
-    records: DataFrame,
-    windows: Windows,
-    identity: Sequence[str] = (),
-    table_kind: type[BatchTable] = BatchTable,
-) -> StreamJob:
-    """Reports, received counts and samples for a stream of topic records."""
-    job = StreamJob(records.sparkSession, setup, windows.slide)
-    counted = job.watermarked(tagged(records, "msg_value"))
-    panes = closed_panes(counted, windows.slide, identity=identity)
-    add_reports(job, panes, windows, received_wording=MESSAGES_RECEIVED, table_kind=table_kind)
-    add_samples(job, records, ties=RECORD)
+def topic_board(windows: Windows, **options) -> Board:
+    """Reports, received counts and samples for topic records."""
+    return Board(windows, "msg_value", received=MESSAGES_RECEIVED, sample_ties=RECORD, **options)
+
+
+def _board_job(setup: JobSetup, records: DataFrame, board: Board) -> StreamJob:
+    job = StreamJob(records.sparkSession, setup, board.windows.slide)
+    add_board(job, records, board, BY_PARTITION)
     return job
 
 
-def _for_group(setup: JobSetup, group: str) -> JobSetup:
+def for_group(setup: JobSetup, group: str) -> JobSetup:
     """Give each consumer group its own progress inside the checkpoint folder."""
     return replace(setup, checkpoint_dir=f"{setup.checkpoint_dir}/group-{quote(group, safe='')}")
 
@@ -61,7 +57,7 @@ def topics_job(
 ) -> StreamJob:
     """Report on several topics as one input, read from the beginning."""
     records = log.from_beginning(Subscription(topics, group, parallelism))
-    return _board_job(_for_group(setup, group), records.drop("msg_key"), windows)
+    return _board_job(for_group(setup, group), records.drop("msg_key"), topic_board(windows))
 
 
 def popular_tags_from_topics(
@@ -86,12 +82,13 @@ def at_least_once_job(
     Without a checkpoint, each partition starts at the group's latest position in ``commits``, or
     else at its beginning.
     """
-    records = log.from_beginning(Subscription(topics, group, parallelism))
-    setup = _for_group(setup, group)
-    if commits is not None:
+    subscription, setup = Subscription(topics, group, parallelism), for_group(setup, group)
+    if commits is None:
+        records = log.from_beginning(subscription)
+    else:
         start = pin_positions(committed_positions(commits, group), setup.checkpoint_dir)
-        records = from_positions(records, start)
-    return _board_job(setup, records.drop("msg_key"), windows, table_kind=RepeatingTable)
+        records = log.from_offsets(subscription, start)
+    return _board_job(setup, records.drop("msg_key"), topic_board(windows, repeating=True))
 
 
 def popular_tags_at_least_once(
@@ -127,7 +124,7 @@ def exactly_once_job(
         records = log.from_beginning(subscription)
     else:
         records = log.from_newest(subscription, setup.checkpoint_dir)
-    return _board_job(setup, records, windows, identity=RECORD)
+    return _board_job(setup, records, topic_board(windows, once=True))
 
 
 def popular_tags_exactly_once(
@@ -149,11 +146,8 @@ def per_topic_job(
     setup: JobSetup, messages: DataFrame, windows: Windows = PER_TOPIC_WINDOWS
 ) -> StreamJob:
     """Keep a separate report for every topic, counting each record once."""
-    job = StreamJob(messages.sparkSession, setup, windows.slide)
-    counted = job.watermarked(tagged(messages, "msg_value"))
-    panes = closed_panes(counted, windows.slide, by=["topic"], identity=RECORD)
-    add_reports(job, panes, windows, by=["topic"])
-    return job
+    board = Board(windows, "msg_value", by=["topic"], once=True)
+    return _board_job(setup, messages.drop("msg_key"), board)
 
 
 def top_tags_per_topic(spark: SparkSession, data_dir: str, *, slices: int = 1) -> DataFrame:
@@ -171,16 +165,16 @@ def window_counts_job(
     counts = job.output(
         "counts",
         "window_seconds int, window_start timestamp, window_end timestamp, tag string, n bigint",
+        HourlyLog,
     )
 
-    def write(panes: DataFrame, ends: range, batch_id: int) -> None:
-        if ends:
-            final = each_window(spans_ending_in(panes, windows, ends), windows.slide)
-            start = F.timestamp_seconds(F.unix_seconds("window_end") - F.col("window_seconds"))
-            counts.write(final.withColumn("window_start", start), batch_id)
+    def write(due: Due) -> None:
+        final = each_window(spans_ending_in(due.panes, windows, due.ends), windows.slide)
+        start = F.timestamp_seconds(F.unix_seconds("window_end") - F.col("window_seconds"))
+        due.store(counts, final.withColumn("window_start", start))
 
-    panes = closed_panes(job.watermarked(tagged(messages, "msg_value")), windows.slide)
-    on_final_windows(job, "counts", panes, windows, write)
+    records = tagged(messages.select(*PARTITION, "ts", "msg_value"), "msg_value")
+    PaneStep(job, records, windows, tag_sums, write, BY_PARTITION)
     return job
 
 
@@ -188,28 +182,3 @@ def sliding_tag_counts(spark: SparkSession, data_dir: str, *, slices: int = 1) -
     """Every tag's count in the last 60 and 10 seconds over all topics, every 2 seconds."""
     replay = Replay(spark, data_dir, "messages", slices=slices)
     return replay.run(window_counts_job, replay.stream("messages")).read("counts")
-
-
-def wall_clock_job(
-    setup: JobSetup, messages: DataFrame, windows: Windows = TOPIC_WINDOWS
-) -> StreamJob:
-    """Report on records that have no time of their own, stamping them as they are read.
-
-    The stamp is the micro-batch's time, which Spark keeps in the checkpoint, so a replayed batch
-    falls in the same windows. Unless the setup has a clock, the job brings one that ticks every
-    second, so reports go on, down to empty ones, when the input falls silent.
-    """
-    spark = messages.sparkSession
-    clock = wall_clock(spark) if setup.clock is None else setup.clock
-    # Stamps never go back, so there is nothing to wait for.
-    job = StreamJob(spark, replace(setup, lateness=1, clock=clock), windows.slide)
-    stamped = tagged(messages.select(F.current_timestamp().alias("ts"), "msg_value"), "msg_value")
-    panes = closed_panes(job.watermarked(stamped), windows.slide)
-    add_reports(job, panes, windows, received_wording=MESSAGES_RECEIVED)
-    return job
-
-
-def wall_clock_top_tags(spark: SparkSession, data_dir: str, *, slices: int = 2) -> DataFrame:
-    """The top ten of the last 60 and 10 seconds by the time of reading, which differs per run."""
-    replay = Replay(spark, data_dir, "messages", slices=slices)
-    return replay.run(wall_clock_job, replay.stream("messages")).read("reports")

@@ -4,26 +4,24 @@ Each ``*_job`` function builds a job on a live stream. The query after it replay
 posts through that job, into a folder of topics, and returns what was published.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashpulse.functions.text import length_or_zero
-from hashpulse.operators.keywords import keep_tracked, keyword_list, match_rules
+from hashpulse.operators.keywords import Keywords, match_rules, topic_keywords
+from hashpulse.operators.offsets import PARTITION
 from hashpulse.operators.ranking import SortedRows
 from hashpulse.operators.rendering import MESSAGES_RECEIVED
 from hashpulse.operators.windows import TOPIC_WINDOWS, Windows
+from hashpulse.plans.publishing.logs import PUBLISH_INTERVAL, add_producer_step
 from hashpulse.sources.tables import read_table
 from hashpulse.sources.topics import Subscription, TopicFolder, TopicLog, topic_list
-from hashpulse.storage.scratch import Scratch
+from hashpulse.storage.scratch import Scratch, cached
 from hashpulse.streaming.arrivals import on_first_arrivals
 from hashpulse.streaming.job import JobSetup, StreamJob
-from hashpulse.streaming.panes import closed_panes, tagged
+from hashpulse.streaming.progress import BY_PARTITION
 from hashpulse.streaming.replay import Replay
-from hashpulse.streaming.reports import add_reports
-
-PUBLISH_INTERVAL = 2
+from hashpulse.streaming.reports import Board, add_board
 
 
 def _with_entities(posts: DataFrame, *columns: Column | str) -> DataFrame:
@@ -41,10 +39,10 @@ def fan_out(posts: DataFrame, first_key: int, scratch: Scratch) -> tuple[DataFra
     Posts are numbered first and copied last, so no copy is ever shuffled.
     """
     sized = _with_entities(posts, "text", length_or_zero("hashtag_entities").alias("copies"))
-    # Sorting samples its input first, so storing it saves filtering it twice. The extra number
+    # Sorting samples its input first, so caching it saves filtering it twice. The extra number
     # lets a flood of equal deliveries spread over several ranges.
-    stored = scratch.store(sized.withColumn("delivery", F.monotonically_increasing_id()))
-    ordered = SortedRows(stored, ["ts", "post_id", "delivery"], scratch, places="copies")
+    with cached(sized.withColumn("delivery", F.monotonically_increasing_id())) as numbered:
+        ordered = SortedRows(numbered, ["ts", "post_id", "delivery"], scratch, places="copies")
     keys = F.sequence("key", F.col("key") + F.col("copies") - 1)
     records = (
         ordered.rows.withColumn("key", ordered.position() - 1 + first_key)
@@ -55,9 +53,17 @@ def fan_out(posts: DataFrame, first_key: int, scratch: Scratch) -> tuple[DataFra
 
 
 def producer_job(
-    setup: JobSetup, posts: DataFrame, log: TopicLog, topic: str, keywords: Sequence[str] = ()
+    setup: JobSetup,
+    posts: DataFrame,
+    log: TopicLog,
+    topic: str,
+    keywords: Keywords = (),
+    notices: DataFrame | None = None,
 ) -> StreamJob:
-    """Publish the text of each matching post once per hashtag entity, under a running number."""
+    """Publish the text of each matching post once per hashtag entity, under a running number.
+
+    Given the feed's ``notices``, or if it is to echo, the job also logs what it does.
+    """
     topic_list([topic])
     job = StreamJob(posts.sparkSession, setup, PUBLISH_INTERVAL)
     counter = job.carry("next_key", "id bigint")
@@ -69,8 +75,7 @@ def producer_job(
             log.publish(records.withColumn("topic", F.lit(topic)), batch_id)
         counter.write(job.spark.range(next_key, next_key + 1, numPartitions=1), batch_id)
 
-    wanted = keep_tracked(_with_entities(posts, "text", "hashtag_entities"), keywords)
-    job.step("producer", wanted, publish)
+    add_producer_step(job, posts, notices, keywords, publish)
     return job
 
 
@@ -78,7 +83,7 @@ def publish_tagged_posts(
     spark: SparkSession, data_dir: str, *, topic: str = "trends", slices: int = 2
 ) -> DataFrame:
     """The records that the producer writes for a topic's keywords: one per hashtag entity."""
-    keywords = keyword_list(read_table(spark, data_dir, "track_rules"), topic)
+    keywords = topic_keywords(read_table(spark, data_dir, "track_rules"), topic)
     replay = Replay(spark, data_dir, "posts", slices=slices)
     log = _new_topics(replay)
     replay.run(producer_job, replay.stream("posts"), log, topic, keywords)
@@ -90,15 +95,14 @@ def producer_and_consumer_job(
     posts: DataFrame,
     log: TopicLog,
     topic: str,
-    keywords: Sequence[str] = (),
+    keywords: Keywords = (),
     windows: Windows = TOPIC_WINDOWS,
 ) -> StreamJob:
     """Run the producer together with a consumer that reports on its topic."""
     job = producer_job(setup, posts, log, topic, keywords)
     job.then()
-    records = tagged(log.from_beginning(Subscription([topic])), "msg_value")
-    panes = closed_panes(job.watermarked(records), windows.slide)
-    add_reports(job, panes, windows, received_wording=MESSAGES_RECEIVED)
+    records = log.from_beginning(Subscription([topic])).select(*PARTITION, "ts", "msg_value")
+    add_board(job, records, Board(windows, "msg_value", received=MESSAGES_RECEIVED), BY_PARTITION)
     return job
 
 
@@ -106,7 +110,7 @@ def publish_then_rank_tags(
     spark: SparkSession, data_dir: str, *, topic: str = "trends", slices: int = 1
 ) -> DataFrame:
     """The top ten as a consumer of the producer's topic sees it, multiplied by the copies."""
-    keywords = keyword_list(read_table(spark, data_dir, "track_rules"), topic)
+    keywords = topic_keywords(read_table(spark, data_dir, "track_rules"), topic)
     replay = Replay(spark, data_dir, "posts", slices=slices)
     posts, log = replay.stream("posts"), _new_topics(replay)
     return replay.run(producer_and_consumer_job, posts, log, topic, keywords).read("reports")

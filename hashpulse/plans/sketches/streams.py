@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 
 from hashpulse.functions.periods import MINUTE
 from hashpulse.functions.text import hashtags
+from hashpulse.operators.offsets import PARTITION
 from hashpulse.operators.ranking import REPORT_SIZE, by_count, first_rows
-from hashpulse.operators.windows import TOPIC_WINDOWS
+from hashpulse.operators.windows import TOPIC_WINDOWS, Windows, each_window, only_ends
+from hashpulse.storage.logs import HourlyLog
 from hashpulse.streaming.job import JobSetup, StreamJob
+from hashpulse.streaming.panes import Due, PaneStep
+from hashpulse.streaming.progress import BY_PARTITION
 from hashpulse.streaming.replay import Replay
 
 # 2^12 HyperLogLog registers: 4 KiB, for a standard error of 1.6%.
@@ -18,10 +22,12 @@ SHARDS = 16
 COUNTERS = 2_000
 
 
-def _tag_uses(job: StreamJob, messages: DataFrame) -> DataFrame:
-    """``ts`` and ``tag``; a record without tags stays in, with a null tag, to move time on."""
-    tag = F.explode_outer(hashtags("msg_value")).alias("tag")
-    return job.watermarked(messages.select("ts", tag))
+def _tags_of(messages: DataFrame) -> DataFrame:
+    return messages.select(*PARTITION, "ts", hashtags("msg_value").alias("tags"))
+
+
+def _uses(records: DataFrame) -> DataFrame:
+    return records.select("pane_end", F.explode("tags").alias("tag"))
 
 
 def distinct_tags_job(
@@ -32,20 +38,23 @@ def distinct_tags_job(
     A tag goes into the sketch of its pane only; windows are unions of the panes' sketches.
     """
     job = StreamJob(messages.sparkSession, setup, slide)
-    totals = (
-        _tag_uses(job, messages)
-        .groupBy(F.window("ts", f"{slide} seconds").alias("pane"))
-        .agg(F.count("tag").alias("uses"), F.hll_sketch_agg("tag", REGISTER_BITS).alias("tags"))
-        .groupBy(F.window("pane", f"{length} seconds", f"{slide} seconds"))
-        .agg(
+    schema = "window_end timestamp, occurrences bigint, approx_total bigint"
+    totals = job.output("totals", schema, HourlyLog)
+
+    def sketch(records: DataFrame) -> DataFrame:
+        tags = F.hll_sketch_agg("tag", REGISTER_BITS).alias("tags")
+        return _uses(records).groupBy("pane_end").agg(F.count("*").alias("uses"), tags)
+
+    def estimate(due: Due) -> None:
+        reach = {"since": F.col("pane_end"), "until": F.col("pane_end") + length}
+        windows = each_window(only_ends(due.panes.withColumns(reach), due.ends), slide)
+        estimates = windows.groupBy("window_end").agg(
             F.sum("uses").alias("occurrences"),
             F.hll_sketch_estimate(F.hll_union_agg("tags")).alias("approx_total"),
         )
-        .where(F.col("occurrences") > 0)
-        .withColumn("window_end", F.col("window.end"))
-    )
-    table = job.output("totals", "window_end timestamp, occurrences bigint, approx_total bigint")
-    job.step("totals", totals, table.write)
+        due.store(totals, estimates)
+
+    PaneStep(job, _tags_of(messages), Windows((length,), slide), sketch, estimate, BY_PARTITION)
     return job
 
 
@@ -60,33 +69,40 @@ def frequent_tags_job(
 ) -> StreamJob:
     """Write each period's estimated top ten to ``reports``."""
     job = StreamJob(messages.sparkSession, setup, interval=10)
-    reports = job.output(
-        "reports", "window_end timestamp, rank int, tag string, approx_n bigint, occurrences bigint"
-    )
-    # A sketch would count null as a tag, so those rows get a group of their own.
-    shard = F.when(F.col("tag").isNotNull(), F.pmod(F.xxhash64("tag"), F.lit(SHARDS)))
-    shards = (
-        _tag_uses(job, messages)
-        .groupBy(F.window("ts", f"{seconds} seconds"), shard)
-        .agg(
-            F.count("tag").alias("uses"),
-            F.expr(f"approx_top_k(tag, {REPORT_SIZE}, {counters})").alias("frequent"),
+    schema = "window_end timestamp, rank int, tag string, approx_n bigint, occurrences bigint"
+    reports = job.output("reports", schema, HourlyLog)
+
+    def sketch(records: DataFrame) -> DataFrame:
+        shard = F.pmod(F.xxhash64("tag"), F.lit(SHARDS)).alias("shard")
+        shards = _uses(records).groupBy("pane_end", shard)
+        return shards.agg(
+            F.count("*").alias("uses"),
+            F.expr(f"approx_top_k_accumulate(tag, {counters})").alias("sketch"),
             F.min("tag").alias("witness"),
         )
-        .where(F.col("uses") > 0)
-        .select(F.col("window.end").alias("window_end"), "uses", "frequent", "witness")
-    )
 
-    def report(closed: DataFrame, batch_id: int) -> None:
+    def merge(sketches: DataFrame) -> DataFrame:
+        return sketches.groupBy("pane_end", "shard").agg(
+            F.sum("uses").alias("uses"),
+            F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
+            F.min("witness").alias("witness"),
+        )
+
+    def report(due: Due) -> None:
+        frequent = F.expr(f"approx_top_k_estimate(sketch, {REPORT_SIZE})")
         # A sketch that saw only rare tags names none. One tag that it saw keeps the list full.
         witness = F.struct(F.col("witness").alias("item"), F.lit(1).cast("bigint").alias("count"))
-        listed = F.when(F.size("frequent") > 0, F.col("frequent")).otherwise(F.array(witness))
-        candidates = closed.withColumn(
+        listed = F.when(F.size(frequent) > 0, frequent).otherwise(F.array(witness))
+        shards = merge(due.last_panes()).select(
+            F.timestamp_seconds("pane_end").alias("window_end"), "uses", listed.alias("listed")
+        )
+        candidates = shards.withColumn(
             "occurrences", F.sum("uses").over(Window.partitionBy("window_end"))
-        ).select("window_end", "occurrences", F.inline(listed).alias("tag", "approx_n"))
-        reports.write(first_rows(candidates, ["window_end"], by_count("approx_n")), batch_id)
+        ).select("window_end", "occurrences", F.inline("listed").alias("tag", "approx_n"))
+        due.store(reports, first_rows(candidates, ["window_end"], by_count("approx_n")))
 
-    job.step("reports", shards, report)
+    windows = Windows((seconds,), seconds)
+    PaneStep(job, _tags_of(messages), windows, sketch, report, BY_PARTITION, merge=merge)
     return job
 
 

@@ -1,6 +1,6 @@
 """Stored counts that streaming jobs keep up to date."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashpulse.functions.periods import MINUTE, period_start
@@ -8,7 +8,6 @@ from hashpulse.functions.text import hashtags
 from hashpulse.operators.deliveries import each_tag_marking_firsts
 from hashpulse.operators.offsets import RECORD
 from hashpulse.storage.batches import KeyedTable
-from hashpulse.storage.scratch import Scratch
 from hashpulse.streaming.arrivals import on_first_arrivals
 from hashpulse.streaming.job import JobSetup, StreamJob
 from hashpulse.streaming.replay import Replay
@@ -16,14 +15,6 @@ from hashpulse.streaming.replay import Replay
 UPDATE_INTERVAL = 10
 
 
-def _upsert(table: KeyedTable, changes: DataFrame, batch_id: int, *merged: Column) -> None:
-    """Combine a batch's changes with the stored rows of their keys by the aggregates ``merged``."""
-    with Scratch(table.spark, "changes") as scratch:
-        changes = scratch.store(changes.groupBy(table.keys).agg(*merged))
-        both = table.before(batch_id, keys_of=changes).unionByName(changes)
-        table.write(both.groupBy(table.keys).agg(*merged), batch_id)
-
-
 def totals_job(setup: JobSetup, messages: DataFrame) -> StreamJob:
     """Keep the table ``totals`` at each tag's all-time count, taking each record once."""
     job = StreamJob(messages.sparkSession, setup, UPDATE_INTERVAL)
@@ -32,6 +23,12 @@ def totals_job(setup: JobSetup, messages: DataFrame) -> StreamJob:
         "tag string, n bigint, records bigint, first_ts timestamp, last_ts timestamp",
         KeyedTable,
         keys=["tag"],
+        merged=[
+            F.sum("n").alias("n"),
+            F.sum("records").alias("records"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+        ],
     )
 
     def add(new: DataFrame, batch_id: int) -> None:
@@ -42,15 +39,7 @@ def totals_job(setup: JobSetup, messages: DataFrame) -> StreamJob:
             F.col("ts").alias("first_ts"),
             F.col("ts").alias("last_ts"),
         )
-        _upsert(
-            totals,
-            changes,
-            batch_id,
-            F.sum("n").alias("n"),
-            F.sum("records").alias("records"),
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-        )
+        totals.write(changes, batch_id)
 
     with_tags = messages.where(F.col("msg_value").contains("#"))
     records = with_tags.select(*RECORD, "ts", hashtags("msg_value").alias("tags"))
@@ -77,6 +66,7 @@ def retraction_job(setup: JobSetup, posts: DataFrame, notices: DataFrame) -> Str
         "minute_start timestamp, tag string, n_seen bigint, n_retracted bigint, n_net bigint",
         KeyedTable,
         keys=["minute_start", "tag"],
+        merged=[F.sum(name).alias(name) for name in ("n_seen", "n_retracted", "n_net")],
     )
     deletions = notices.where((F.col("kind") == "delete") & F.col("post_id").isNotNull())
     deliveries = posts.select("post_id", "ts", hashtags("text").alias("tags"))
@@ -105,8 +95,7 @@ def retraction_job(setup: JobSetup, posts: DataFrame, notices: DataFrame) -> Str
             "n_retracted",
             (F.col("n_seen") - F.col("n_retracted")).alias("n_net"),
         )
-        sums = [F.sum(name).alias(name) for name in ("n_seen", "n_retracted", "n_net")]
-        _upsert(counts, changes, batch_id, *sums)
+        counts.write(changes, batch_id)
 
     both = known.unionByName(events.select("post_id", "deletes"), allowMissingColumns=True)
     job.step("counts", both, correct, mode="update")

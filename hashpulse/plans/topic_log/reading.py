@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashpulse.functions.periods import MINUTE, floor_to, period_end, seconds_between
+from hashpulse.functions.periods import MINUTE, period_end, seconds_between
 from hashpulse.functions.text import hashtags, length_or_zero
 from hashpulse.operators.deliveries import distinct_records
 from hashpulse.operators.offsets import (
@@ -14,11 +14,11 @@ from hashpulse.operators.offsets import (
     RECORD,
     committed_positions,
     from_positions,
+    with_newest_so_far,
 )
 from hashpulse.plans.popular.topics import BOARD_GROUP, BOARD_TOPICS
 from hashpulse.sources.tables import read_table
 from hashpulse.sources.topics import topic_list
-from hashpulse.storage.scratch import materialize
 
 LATENESS_CHOICES = (1, 2, 5, 10, 30, 60, 300)
 
@@ -34,40 +34,22 @@ def unread_records(
     messages = read_table(spark, data_dir, "messages")
     subscribed = messages.where(F.col("topic").isin(topic_list(topics)))
     positions = committed_positions(read_table(spark, data_dir, "consumer_offsets"), group)
-    # Stored, the positions have a known size, and Spark broadcasts them as long as they are few.
-    unread = from_positions(subscribed, materialize(positions, "positions"))
-    return unread.select(*RECORD, "ts", "msg_value")
+    return from_positions(subscribed, positions).select(*RECORD, "ts", "msg_value")
 
 
 def _delayed_records(messages: DataFrame, block_size: int, *columns: Column) -> DataFrame:
-    """Each record once, with ``behind``: how many seconds it lags the newest at a lower offset.
-
-    The running maximum is taken inside blocks of offsets, and then over one row per block.
-    """
-    block = [*PARTITION, "block"]
-    own_block = floor_to(F.col("msg_offset"), block_size).alias("block")
-    in_partition = Window.partitionBy(PARTITION).orderBy("block")
-    earlier_blocks = in_partition.rowsBetween(Window.unboundedPreceding, -1)
-    before_block = (
-        messages.groupBy(*PARTITION, own_block)
-        .agg(F.max("ts").alias("newest"))
-        .withColumn("newest", F.max("newest").over(earlier_blocks))
-    )
-    return (
-        distinct_records(messages, own_block, *columns)
-        .withColumn("in_block", F.max("ts").over(Window.partitionBy(block).orderBy("msg_offset")))
-        .join(before_block, block)
-        .withColumn("behind", seconds_between("ts", F.greatest("newest", "in_block")))
-    )
+    """Each record once, with ``behind``: how many seconds it lags the newest at a lower offset."""
+    records = with_newest_so_far(distinct_records(messages, *columns), block_size)
+    return records.withColumn("behind", seconds_between("ts", "newest"))
 
 
 def lateness_losses(
     spark: SparkSession, data_dir: str, *, block_size: int = OFFSET_BLOCK
 ) -> DataFrame:
-    """Per topic and choice of lateness, the records and tag uses that a live job could miss.
+    """Per topic and choice of lateness, the records and tag uses that could miss their report.
 
     A partition is read in order of offsets, not of time. A record is at risk if one that is newer
-    by more than the lateness has been read before it.
+    by more than the lateness has been read before it. A live job then restates its windows.
     """
     n_tags = length_or_zero(hashtags("msg_value")).alias("n_tags")
     records = _delayed_records(read_table(spark, data_dir, "messages"), block_size, n_tags)

@@ -1,60 +1,78 @@
 """Hashtags that have never been seen before."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hashpulse.functions.periods import MINUTE
+from hashpulse.functions.periods import MINUTE, end_second
+from hashpulse.functions.text import hashtags
 from hashpulse.operators.ranking import SortedRows
-from hashpulse.storage.batches import KeyedTable
+from hashpulse.operators.windows import Windows
 from hashpulse.storage.scratch import Scratch
 from hashpulse.streaming.job import JobSetup, StreamJob
-from hashpulse.streaming.panes import closed_panes, tagged
+from hashpulse.streaming.panes import Due, PaneStep, stacked
 from hashpulse.streaming.replay import Replay
 
 
-def _debuts(counts: DataFrame, known: DataFrame) -> DataFrame:
-    """The first minute of each tag that isn't known yet, and its uses ``n`` in that minute."""
-    return (
-        counts.groupBy("tag")
-        .agg(F.min("minute_start").alias("minute_start"), F.min_by("n", "minute_start").alias("n"))
-        .join(known, "tag", "left_anti")
-    )
+def _counts(batch: DataFrame) -> DataFrame:
+    """``n`` per minute and tag, with the end of the tag's first minute so far, ``debut``."""
+    rows = batch.dropna(subset="tag").groupBy("pane_end", "tag")
+    counts = rows.agg(F.count("ts").alias("n"), F.min("debut").alias("debut"))
+    debut = F.min("debut").over(Window.partitionBy("tag"))
+    return counts.withColumn("debut", debut).dropna(subset="pane_end")
 
 
-def _minute_summaries(counts: DataFrame, debuts: DataFrame) -> DataFrame:
-    strongest = F.min_by("tag", F.struct(-F.col("n"), "tag")).alias("top_new_tag")
-    new = debuts.groupBy("minute_start").agg(F.count("*").alias("new_tags"), strongest)
-    active = counts.groupBy("minute_start").agg(F.count("*").alias("active_tags"))
-    return active.join(new, "minute_start", "left").fillna({"new_tags": 0})
+def _minute_summaries(due: Due, known: int, scratch: Scratch) -> tuple[DataFrame, int]:
+    """The minutes that are due, and how many tags are known after them."""
+    sums = F.sum("n").alias("n"), F.min("debut").alias("debut")
+    # A tag's first use may have come after a later one, so all its minutes at hand have a say.
+    is_new = F.col("pane_end") == F.min("debut").over(Window.partitionBy("tag"))
+    counts = due.panes.groupBy("pane_end", "tag").agg(*sums).withColumn("new", is_new)
+    minute = F.timestamp_seconds(F.col("pane_end") - MINUTE).alias("minute_start")
+    minutes = due._replace(panes=counts).last_panes().groupBy(minute)
+    summaries = minutes.agg(
+        F.count("*").alias("active_tags"),
+        F.count_if("new").alias("new_tags"),
+        F.min(F.when(F.col("new"), F.struct(-F.col("n"), "tag"))).tag.alias("top_new_tag"),
+    )
+    ordered = SortedRows(summaries, ["minute_start"], scratch)
+    so_far, added = ordered.running_sum("new_tags")
+    known_tags = (so_far + known).alias("known_tags")
+    columns = "minute_start", "active_tags", "new_tags", known_tags, "top_new_tag"
+    return ordered.rows.select(*columns), known + added
 
 
 def newcomers_job(setup: JobSetup, posts: DataFrame) -> StreamJob:
-    """Sum up each finished minute in ``minutes``, and remember every tag in ``known_tags``."""
+    """Sum up each finished minute in ``minutes``.
+
+    Keyed state holds each tag's first minute, so a micro-batch looks up only its own tags. If posts
+    came too late for what was written, reading the minutes through the job works them out afresh.
+    """
     job = StreamJob(posts.sparkSession, setup, MINUTE)
-    known = job.output(
-        "known_tags", "tag string, minute_start timestamp, n bigint", KeyedTable, keys=["tag"]
-    )
+    counter = job.carry("known_tags", "id bigint")
     minutes = job.output(
         "minutes",
         "minute_start timestamp, active_tags bigint, new_tags bigint, known_tags bigint, "
         "top_new_tag string",
     )
 
-    def sum_up(panes: DataFrame, batch_id: int) -> None:
-        minute = F.timestamp_seconds(F.col("pane_end") - MINUTE).alias("minute_start")
+    def sum_up(due: Due) -> None:
+        if due.restated is not None:
+            return
+        (known,) = counter.received_by(due.batch_id).first() or (0,)
         with Scratch(job.spark, "minutes") as scratch:
-            counts = scratch.store(panes.dropna(subset="tag").select(minute, "tag", "n"))
-            if counts.isEmpty():
-                known.write(counts, batch_id)
-                return
-            earlier = known.before(batch_id)
-            debuts = known.write(_debuts(counts, earlier), batch_id)
-            ordered = SortedRows(_minute_summaries(counts, debuts), ["minute_start"], scratch)
-            so_far, _ = ordered.running_sum("new_tags")
-            minutes.write(ordered.rows.withColumn("known_tags", so_far + earlier.count()), batch_id)
+            summaries, known = _minute_summaries(due, known, scratch)
+            minutes.write(summaries, due.batch_id)
+        counter.write(job.spark.range(known, known + 1, numPartitions=1), due.batch_id)
+
+    def afresh(due: Due) -> DataFrame:
+        return _minute_summaries(due, 0, Scratch(job.spark, "minutes"))[0]
 
-    counted = job.watermarked(tagged(posts.select("ts", "text")))
-    job.step("minutes", closed_panes(counted, MINUTE), sum_up)
+    # Posts without tags stay in, under a null tag, because they too move time on.
+    uses = posts.select("ts", F.explode_outer(hashtags("text")).alias("tag"))
+    debuts = uses.groupBy("tag").agg(F.min(end_second("ts", MINUTE)).alias("debut"))
+    at_hand = Windows(((2 + setup.lateness // MINUTE) * MINUTE,), MINUTE)
+    step = PaneStep(job, stacked(debuts, uses), at_hand, _counts, sum_up, mode="update")
+    job.readers["minutes"] = lambda: step.corrected(minutes.read(), afresh)
     return job
 
 

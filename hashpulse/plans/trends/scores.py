@@ -5,14 +5,18 @@ over one row per tag and second, however busy the tag is. Single uses are looked
 seconds that could hold the tag's peak.
 """
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hashpulse.functions.periods import MICROS, MINUTE, floor_to
 from hashpulse.operators.deliveries import delivered_tag_uses
 from hashpulse.operators.skew import salted_join
 from hashpulse.storage.batches import KeyedTable
-from hashpulse.storage.scratch import Scratch
+from hashpulse.storage.scratch import Scratch, cached
 from hashpulse.streaming.job import JobSetup, StreamJob
 from hashpulse.streaming.replay import Replay
 
@@ -81,6 +85,52 @@ def _scores_inside(
     )
 
 
+def _earlier_scores(uses: DataFrame, half_life: int) -> DataFrame:
+    """For each known tag in a micro-batch, its score before that batch, from Spark's keyed state.
+
+    The score comes as the ``weight`` of one use at the time of the tag's last.
+    """
+
+    def summed(weights: pd.DataFrame) -> pd.DataFrame:
+        last = weights.groupby("tag")["micros"].transform("max")
+        faded = weights["weight"] * 0.5 ** ((last - weights["micros"]) / (half_life * MICROS))
+        valued = weights.assign(micros=last, weight=faded)
+        return valued.groupby(["tag", "micros"], as_index=False).sum()
+
+    def advance(
+        key: tuple, parts: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        weights = [pair for part in parts for pair in zip(part["micros"], part["weight"])]
+        if state.exists:
+            weights.append(state.get)
+            yield pd.DataFrame([(*key, *state.get)], columns=["tag", "micros", "weight"])
+        last = max(micros for micros, _ in weights)
+        faded = (weight * 0.5 ** ((last - at) / (half_life * MICROS)) for at, weight in weights)
+        state.update((last, sum(faded)))
+
+    held = "micros bigint, weight double"
+    # As bytes, because pandas would group strings only up to a NUL character.
+    rows = uses.select(F.col("tag").cast("binary"), F.unix_micros("ts").alias("micros"), "weight")
+    # Summing up within each task first keeps a hot tag's uses out of the shuffle.
+    sums = rows.mapInPandas(lambda batches: map(summed, batches), f"tag binary, {held}")
+    by_tag = sums.withColumn("tag", F.col("tag").cast("string")).groupBy("tag")
+    earlier = by_tag.applyInPandasWithState(
+        advance, f"tag string, {held}", held, "update", GroupStateTimeout.NoTimeout
+    )
+    return earlier.select(F.timestamp_micros("micros").alias("ts"), "weight", "tag")
+
+
+def _changed_scores(weights: DataFrame, half_life: int, scratch: Scratch) -> DataFrame:
+    """Rows that hold each tag's ``score`` at its ``last_ts``, and its ``peak_score`` among them."""
+    seconds = scratch.store(_by_second(weights, half_life))
+    crests = scratch.store(_crests(seconds, half_life))
+    unsure = crests.where(F.col("ceiling") > F.col("score")).select("tag", "second", "carried")
+    numbered = weights.withColumn("use_no", F.monotonically_increasing_id())
+    inside = _scores_inside(unsure, numbered, seconds.select("tag", "second", "uses"), half_life)
+    at_last_uses = crests.withColumn("peak_score", F.col("score"))
+    return at_last_uses.unionByName(inside.toDF("tag", "peak_score"), allowMissingColumns=True)
+
+
 def scores_job(setup: JobSetup, posts: DataFrame, half_life: int = MINUTE) -> StreamJob:
     """Keep the table ``scores`` up to date; each batch writes the tags that it changed."""
     job = StreamJob(posts.sparkSession, setup, interval=5)
@@ -89,36 +139,19 @@ def scores_job(setup: JobSetup, posts: DataFrame, half_life: int = MINUTE) -> St
         "tag string, last_ts timestamp, score double, peak_score double",
         KeyedTable,
         keys=["tag"],
+        merged=[
+            F.max("last_ts").alias("last_ts"),
+            F.max(F.struct("last_ts", "score")).score.alias("score"),
+            F.max("peak_score").alias("peak_score"),
+        ],
     )
 
-    def update(uses: DataFrame, batch_id: int) -> None:
-        with Scratch(job.spark, "seconds") as scratch:
-            seconds = scratch.store(_by_second(uses, half_life))
-            known = scores.before(batch_id, keys_of=seconds)
-            # A stored score acts like that many uses at the time of the last one.
-            past = known.select("tag", F.col("last_ts").alias("ts"), F.col("score").alias("weight"))
-            crests = scratch.store(_crests(seconds.union(_by_second(past, half_life)), half_life))
-            unsure = crests.where(F.col("ceiling") > F.col("score"))
-            numbered = uses.withColumn("use_no", F.monotonically_increasing_id())
-            inside = _scores_inside(
-                scratch.store(unsure.select("tag", "second", "carried").distinct()),
-                past.unionByName(numbered, allowMissingColumns=True),
-                seconds.select("tag", "second", "uses"),
-                half_life,
-            )
-            peaks = known.select("tag", "peak_score").union(inside)
-            changed = (
-                crests.unionByName(peaks, allowMissingColumns=True)
-                .groupBy("tag")
-                .agg(
-                    F.max("last_ts").alias("last_ts"),
-                    F.max_by("score", "last_ts").alias("score"),
-                    F.max(F.greatest("score", "peak_score")).alias("peak_score"),
-                )
-            )
-            scores.write(changed, batch_id)
-
-    job.step("scores", delivered_tag_uses(posts, "text", F.lit(1.0).alias("weight")), update)
+    def update(weights: DataFrame, batch_id: int) -> None:
+        with cached(weights), Scratch(job.spark, "seconds") as scratch:
+            scores.write(_changed_scores(weights, half_life, scratch), batch_id)
+
+    uses = delivered_tag_uses(posts, "text", F.lit(1.0).alias("weight"))
+    job.step("scores", _earlier_scores(uses, half_life).unionByName(uses), update, mode="update")
     return job
 
 

@@ -1,80 +1,90 @@
 """Spells of activity of each hashtag, separated by silence."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hashpulse.functions.periods import MICROS, MINUTE, end_second
+from hashpulse.functions.periods import MICROS, MINUTE
+from hashpulse.operators.deliveries import each_tag
+from hashpulse.operators.skew import salted_join
+from hashpulse.operators.windows import Windows
 from hashpulse.storage.scratch import Scratch
 from hashpulse.streaming.job import JobSetup, StreamJob
-from hashpulse.streaming.panes import tagged
+from hashpulse.streaming.panes import Due, PaneStep, tagged
 from hashpulse.streaming.replay import Replay
 
 SPELL = "first_ts timestamp, last_ts timestamp, n bigint"
+AUTHOR = ["pane_end", "tag", "user_id"]
 
 
-def _merged_spell() -> list[Column]:
+def _merged_spell() -> dict[str, Column]:
     """The aggregates that make one spell of several."""
-    return [
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-        F.sum("n").alias("n"),
-    ]
-
-
-def _ended_sessions(periods: DataFrame, gap: int) -> DataFrame:
-    """Watermarked spells joined into sessions, with the batches that logged their authors."""
-    length = (F.unix_micros("last_ts") - F.unix_micros("first_ts")).cast("decimal(18,0)") / MICROS
-    open_for = F.make_interval(secs=F.coalesce(length, F.lit(0)) + gap)
-    batches = F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch")
-    sessions = periods.groupBy("tag", F.session_window("ts", open_for))
-    return sessions.agg(*_merged_spell(), *batches).drop("session_window")
-
-
-def _with_authors(sessions: DataFrame, logged: DataFrame, gap: int) -> DataFrame:
-    covered = F.sequence(end_second("first_ts", gap), end_second("last_ts", gap), F.lit(gap))
-    return (
-        sessions.withColumn("period", F.explode(covered))
-        .join(logged.select("tag", "period", "user_id"), ["tag", "period"])
-        .groupBy("tag", "first_ts", "last_ts", "n")
-        .agg(F.count_distinct("user_id").alias("n_authors"))
+    return {"first_ts": F.min("first_ts"), "last_ts": F.max("last_ts"), "n": F.sum("n")}
+
+
+def _merged_by(spells: DataFrame, *keys: str) -> DataFrame:
+    """One spell per key, with the number of ``rows`` that it was made of."""
+    merged = [value.alias(name) for name, value in _merged_spell().items()]
+    return spells.groupBy(*keys).agg(*merged, F.count("*").alias("rows"))
+
+
+def _by_author(posts: DataFrame) -> DataFrame:
+    uses = each_tag(posts).withColumns({"first_ts": F.col("ts"), "last_ts": F.col("ts")})
+    return _merged_by(uses, *AUTHOR).drop("rows")
+
+
+def _session_authors(spells: DataFrame, gap: int, now: int, scratch: Scratch) -> DataFrame:
+    """One spell per session and author, in the session's last pane, marked if ``ended``."""
+    panes = scratch.store(_merged_by(spells, "tag", "pane_end"))
+    in_time = Window.partitionBy("tag").orderBy("pane_end")
+    session = Window.partitionBy("tag", "nth")
+    silent_from = F.unix_micros("last_ts") + gap * MICROS
+    sessions = (
+        panes.withColumn("starts", F.unix_micros("first_ts") > F.lag(silent_from).over(in_time))
+        .withColumn("nth", F.count_if("starts").over(in_time))
+        .select(
+            "tag",
+            "pane_end",
+            F.max("pane_end").over(session).alias("last_pane"),
+            (F.max(silent_from).over(session) < now * MICROS).alias("ended"),
+        )
     )
+    placed = salted_join(spells, sessions, panes.select("tag", "pane_end", "rows"), "user_id")
+    moved = placed.withColumn("pane_end", F.col("last_pane"))
+    return scratch.store(_merged_by(moved, *AUTHOR, "ended"))
+
+
+def _ended_sessions(authors: DataFrame) -> DataFrame:
+    sessions = _merged_by(authors.where("ended"), "tag", "pane_end")
+    return sessions.drop("pane_end").withColumnRenamed("rows", "n_authors")
 
 
 def sessions_job(setup: JobSetup, posts: DataFrame, gap: int = MINUTE) -> StreamJob:
     """Write each tag's sessions to ``sessions`` once ``gap`` seconds pass without a use.
 
-    A popular tag never falls silent, so neither its uses nor its authors can be held in state.
-    Uses within one period of ``gap`` seconds always share a session. The first step sums them up
-    per period and logs their authors; the second joins the periods into session windows and, when
-    a session has ended, counts its authors from the log.
+    Uses within one pane of ``gap`` seconds always share a session, so sessions are joined from
+    panes. Of a session that goes on, only one row per author is kept. If posts came too late for
+    what was written, reading the sessions through the job works them out afresh.
     """
     job = StreamJob(posts.sparkSession, setup, interval=10)
-    authors = job.output("authors", f"tag string, period bigint, user_id bigint, {SPELL}")
-    periods = job.output("periods", f"tag string, batch_id bigint, {SPELL}")
+    ongoing = job.carry("authors", f"pane_end bigint, tag string, user_id bigint, {SPELL}")
     sessions = job.output("sessions", f"tag string, {SPELL}, n_authors bigint")
 
-    def sum_up(uses: DataFrame, batch_id: int) -> None:
-        spells = uses.withColumns({"first_ts": F.col("ts"), "last_ts": F.col("ts")})
-        by_author = spells.groupBy("tag", end_second("ts", gap).alias("period"), "user_id")
-        logged = authors.write(by_author.agg(*_merged_spell()), batch_id)
-        by_period = logged.groupBy("tag", "period").agg(*_merged_spell())
-        periods.write(by_period.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-
-    def count_authors(ended: DataFrame, batch_id: int) -> None:
+    def advance(due: Due) -> None:
+        if due.restated is not None:
+            return
+        spells = due.last_panes().unionByName(ongoing.received_by(due.batch_id))
         with Scratch(job.spark, "sessions") as scratch:
-            ended = scratch.store(ended.dropna(subset="tag"))
-            first, last = ended.agg(F.min("first_batch"), F.max("last_batch")).first()
-            if first is not None:
-                logged = authors.read_batches(range(first, last + 1))
-                sessions.write(_with_authors(ended, logged, gap), batch_id)
-
-    # Posts without tags stay in, under a null tag, because they too move time on.
-    uses = tagged(posts.select("ts", "user_id", "text")).withColumn("tag", F.explode_outer("tags"))
-    author = F.when(F.col("tag").isNotNull(), F.col("user_id")).alias("user_id")
-    job.step("periods", uses.select("tag", "ts", "n", author), sum_up)
-    job.then()
-    spells = job.watermarked(periods.stream().withColumn("ts", F.col("first_ts")))
-    job.step("sessions", _ended_sessions(spells, gap), count_authors)
+            authors = _session_authors(spells, gap, due.ends[-1], scratch)
+            ongoing.write(authors.where("not ended"), due.batch_id)
+            sessions.write(_ended_sessions(authors), due.batch_id)
+
+    def afresh(due: Due) -> DataFrame:
+        kept = Scratch(job.spark, "sessions")
+        return _ended_sessions(_session_authors(due.last_panes(), gap, due.ends[-1], kept))
+
+    uses = tagged(posts.select("ts", "user_id", "text"))
+    step = PaneStep(job, uses, Windows((gap,), gap), _by_author, advance)
+    job.readers["sessions"] = lambda: step.corrected(sessions.read(), afresh)
     return job
 
 

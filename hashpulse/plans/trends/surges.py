@@ -12,8 +12,9 @@ from hashpulse.operators.windows import (
     window_leaders,
     window_totals,
 )
+from hashpulse.storage.logs import HourlyLog
 from hashpulse.streaming.job import JobSetup, StreamJob
-from hashpulse.streaming.panes import closed_panes, on_final_windows, tagged
+from hashpulse.streaming.panes import Due, PaneStep, tag_sums, tagged
 from hashpulse.streaming.replay import Replay
 
 SLIDE = LAST_MINUTE.slide
@@ -24,9 +25,9 @@ OPENS_AT_ONE_IN = 20
 HOLDS_AT_ONE_IN = 50
 
 
-def _strong_tags(panes: DataFrame, ends: range) -> DataFrame:
+def _strong_tags(due: Due) -> DataFrame:
     """Each window's tags that would hold an alert, with ``opened_at`` if they would open one."""
-    spans = spans_ending_in(panes, LAST_MINUTE, ends)
+    spans = spans_ending_in(due.panes, LAST_MINUTE, due.ends)
     # No more than 50 tags can each have 1/50 of the uses.
     leaders = window_leaders(spans, SLIDE, by_count(), k=HOLDS_AT_ONE_IN)
     n, everything = F.col("n"), F.col("occurrences")
@@ -38,7 +39,7 @@ def _strong_tags(panes: DataFrame, ends: range) -> DataFrame:
     )
 
 
-def _alerts(strong: DataFrame) -> DataFrame:
+def _alerts(strong: DataFrame, due: Due) -> DataFrame:
     """One row per streak of strong windows in which an alert opens, up to its last window."""
     in_streak = Window.partitionBy("tag", "streak").orderBy("window_end")
     return (
@@ -47,36 +48,44 @@ def _alerts(strong: DataFrame) -> DataFrame:
         .dropna(subset="opened_at")
         .groupBy("tag", "opened_at")
         .agg(F.max("window_end").alias("window_end"), F.max("n").alias("n"))
+        .withColumn("open", F.unix_seconds("window_end") == due.ends[-1])
     )
 
 
+def _closed(alerts: DataFrame) -> DataFrame:
+    closed_at = F.timestamp_seconds(F.unix_seconds("window_end") + SLIDE).alias("closed_at")
+    over = alerts.where("not open")
+    return over.select("tag", "opened_at", closed_at, F.col("n").alias("peak_n"))
+
+
 def surge_job(setup: JobSetup, posts: DataFrame) -> StreamJob:
-    """Write each surge to ``opened`` when it begins and to ``alerts`` when it is over."""
+    """Write each surge to ``opened`` when it begins and to ``alerts`` when it is over.
+
+    An alert that was raised isn't taken back. If posts came too late for what was written, reading
+    the alerts through the job works them out afresh.
+    """
     job = StreamJob(posts.sparkSession, setup, SLIDE)
     surges = job.carry(
         "surges", "tag string, window_end timestamp, opened_at timestamp, n bigint, open boolean"
     )
-    opened = job.output("opened", "tag string, opened_at timestamp")
-    alerts = job.output(
-        "alerts", "tag string, opened_at timestamp, closed_at timestamp, peak_n bigint"
-    )
+    opened = job.output("opened", "tag string, opened_at timestamp", HourlyLog, time="opened_at")
+    schema = "tag string, opened_at timestamp, closed_at timestamp, peak_n bigint"
+    alerts = job.output("alerts", schema, HourlyLog, time="closed_at")
 
-    def advance(panes: DataFrame, ends: range, batch_id: int) -> None:
-        ongoing = surges.received_by(batch_id).where("open")
-        if not ends:
-            surges.write(ongoing, batch_id)
+    def advance(due: Due) -> None:
+        if due.restated is not None:
             return
         # An open alert stands in for its windows so far, as one window with its peak count.
-        current = _alerts(_strong_tags(panes, ends).unionByName(ongoing.drop("open")))
-        still_open = F.unix_seconds("window_end") == ends[-1]
-        current = surges.write(current.withColumn("open", still_open), batch_id)
-        opened.write(current.where(F.unix_seconds("opened_at") >= ends.start), batch_id)
-        closed_at = F.timestamp_seconds(F.unix_seconds("window_end") + SLIDE)
-        over = current.where(~F.col("open"))
-        alerts.write(over.withColumns({"closed_at": closed_at, "peak_n": F.col("n")}), batch_id)
-
-    panes = closed_panes(job.watermarked(tagged(posts.select("ts", "text"))), SLIDE)
-    on_final_windows(job, "surges", panes, LAST_MINUTE, advance)
+        ongoing = surges.received_by(due.batch_id).where("open").drop("open")
+        current = surges.write(_alerts(_strong_tags(due).unionByName(ongoing), due), due.batch_id)
+        due.store(opened, current.where(F.unix_seconds("opened_at") >= due.ends.start))
+        due.store(alerts, _closed(current))
+
+    def afresh(due: Due) -> DataFrame:
+        return _closed(_alerts(_strong_tags(due), due))
+
+    step = PaneStep(job, tagged(posts.select("ts", "text")), LAST_MINUTE, tag_sums, advance)
+    job.readers["alerts"] = lambda: step.corrected(alerts.read(), afresh)
     return job
 
 

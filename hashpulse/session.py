@@ -1,6 +1,5 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -24,6 +23,15 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# For a session on one machine, where the default checkpoint manager starts several processes to
+# rename one file. This one renames directly, through a file system that keeps its own checksums.
+LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 def build_session(
@@ -32,18 +40,13 @@ def build_session(
     """Get or create a session. Without ``master`` it is left to ``spark-submit``."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if is_local(spark) and not spark.conf.get(SHUFFLE_WIDTH, None):
-        spark.conf.set(SHUFFLE_WIDTH, spark.sparkContext.defaultParallelism)
+    if is_local(spark):
+        local = LOCAL_SETTINGS | {SHUFFLE_WIDTH: spark.sparkContext.defaultParallelism}
+        for key, value in local.items():
+            spark.conf.set(key, spark.conf.get(key, None) or value)
     return spark
 
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
-
-
-def executor_heap(spark: SparkSession) -> int:
-    """The heap of one executor in bytes, or 0 if the setting names no unit."""
-    setting = "spark.driver.memory" if is_local(spark) else "spark.executor.memory"
-    size = re.fullmatch(r"(\d+)([kmgt])b?", spark.conf.get(setting, "1g").lower())
-    return int(size[1]) * 1024 ** (1 + "kmgt".index(size[2])) if size else 0

@@ -7,10 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hashpulse.operators.feed_lines import POST_COLUMNS, parse_lines
+from hashpulse.operators.feed_lines import POST_COLUMNS, UNUSABLE, parse_lines
 from hashpulse.sources.tables import SCHEMAS, stream_files
 
 
+def _raw_lines(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
+    stored = stream_files(spark, path, "raw_line string", "text", files_per_batch)
+    return stored.select("raw_line", F.col("_metadata.file_modification_time").alias("ts"))
+
+
 def _as_posts(lines: DataFrame) -> DataFrame:
     # A filter would be pushed below the parsing, and each line would be parsed many times.
     if_post = F.when(F.col("verdict") == "post", F.array(F.struct("ts", *POST_COLUMNS)))
@@ -31,11 +36,18 @@ def stream_lines(
 ) -> DataFrame:
     """Follow text files as rows of a table. Columns that a line doesn't give are null.
 
-    For ``posts``, lines are the post service's own JSON, and those that hold no post are skipped.
+    For ``posts``, lines are the post service's own JSON, and those that hold no post are passed
+    over; ``unusable_lines`` has the damaged ones.
     For ``flume_events``, each line is the body of one event.
     """
     if table not in LINE_READERS:
         raise ValueError(f"{table} can't be read from raw lines")
-    stored = stream_files(spark, path, "raw_line string", "text", files_per_batch)
-    lines = stored.select("raw_line", F.col("_metadata.file_modification_time").alias("ts"))
+    lines = _raw_lines(spark, path, files_per_batch)
     return LINE_READERS[table](lines).to(StructType.fromDDL(SCHEMAS[table]))
+
+
+def unusable_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow a collector's lines that are no post, notice or blank, each with its ``verdict``."""
+    kept = F.array(F.struct("ts", "verdict", "raw_line"))
+    parsed = parse_lines(_raw_lines(spark, path, files_per_batch))
+    return parsed.select(F.inline(F.when(F.col("verdict").isin(UNUSABLE), kept)))

@@ -3,6 +3,7 @@
 Both deliver rows shaped like the ``messages`` table, so a job doesn't know which it has.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol, Self
@@ -19,6 +20,10 @@ from hashpulse.storage import files
 from hashpulse.storage.batches import STAGING, write_once
 
 KAFKA_SCHEME = "kafka://"
+# The header that carries a record's ``ts`` through Kafka, as epoch microseconds in decimal.
+TIME_HEADER = "ts"
+# The connector's name for a partition's first offset.
+EARLIEST = -2
 # Kafka producer settings: wait for all replicas, leave retries to Spark, send small batches soon.
 PRODUCER_OPTIONS = {
     "kafka.acks": "all",
@@ -65,6 +70,9 @@ class TopicSource(Protocol):
     def from_newest(self, subscription: Subscription, checkpoint_dir: str) -> DataFrame:
         """Stream what is added after the first start with this checkpoint folder."""
 
+    def from_offsets(self, subscription: Subscription, positions: DataFrame) -> DataFrame:
+        """Stream each partition from its ``next_offset``, or else from its beginning."""
+
 
 class TopicLog(TopicSource, Protocol):
     def publish(self, records: DataFrame, batch_id: int) -> None:
@@ -125,6 +133,9 @@ class TopicFolder:
     def from_newest(self, subscription: Subscription, checkpoint_dir: str) -> DataFrame:
         return from_pinned_newest(self.from_beginning(subscription), self.read(), checkpoint_dir)
 
+    def from_offsets(self, subscription: Subscription, positions: DataFrame) -> DataFrame:
+        return from_positions(self.from_beginning(subscription), positions)
+
     def publish(self, records: DataFrame, batch_id: int) -> None:
         """Write ``topic=<name>/batch=<id>`` folders; a replayed batch only adds missing ones.
 
@@ -159,7 +170,11 @@ class KafkaCluster:
             raise ValueError(f"expected host:port[,host:port...], got {self.servers!r}")
 
     def read_options(self, subscription: Subscription, start: str) -> dict[str, str]:
-        options = {"kafka.bootstrap.servers": self.servers, "startingOffsets": start}
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "startingOffsets": start,
+            "includeHeaders": "true",
+        }
         if subscription.topics is None:
             options["subscribePattern"] = ".*"
         else:
@@ -181,6 +196,28 @@ class KafkaCluster:
     def from_newest(self, subscription: Subscription, checkpoint_dir: str) -> DataFrame:
         return self._stream(subscription, "latest")
 
+    def from_offsets(self, subscription: Subscription, positions: DataFrame) -> DataFrame:
+        return self._stream(subscription, self.starting_offsets(subscription, positions))
+
+    def starting_offsets(self, subscription: Subscription, positions: DataFrame) -> str:
+        """Positions as the connector takes them: it wants one for every partition."""
+        given = {(row.topic, row.partition_id): row.next_offset for row in positions.collect()}
+        starts = {
+            topic: {part: given.get((topic, part), EARLIEST) for part in self.partitions(topic)}
+            for topic in topic_list(subscription.topics)
+        }
+        return json.dumps(starts)
+
+    def partitions(self, topic: str) -> list[int]:
+        """Ask the brokers for a topic's partitions, through the connector's own client."""
+        client = self.spark._jvm.org.apache.kafka.clients.admin.AdminClient
+        admin = client.create({"bootstrap.servers": self.servers})
+        try:
+            described = admin.describeTopics([topic]).allTopicNames().get()[topic]
+            return [part.partition() for part in described.partitions()]
+        finally:
+            admin.close()
+
     def publish(self, records: DataFrame, batch_id: int) -> None:
         """Send the records at least once; a replayed batch comes again under the same keys."""
         to_kafka(records).write.format("kafka").options(**self.write_options()).save()
@@ -203,16 +240,24 @@ def open_log(
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source in the shape of the ``messages`` table."""
+    """Rows of Spark's Kafka source in the shape of the ``messages`` table.
+
+    A record's time is that in its header, or without one the time that Kafka gave it.
+    """
+    own = F.filter("headers", lambda header: header["key"] == TIME_HEADER)
+    micros = F.try_element_at(own, F.lit(-1))["value"].cast("string").try_cast("bigint")
     return records.select(
         "topic",
         F.col("partition").cast("bigint").alias("partition_id"),
         F.col("offset").alias("msg_offset"),
-        F.col("timestamp").alias("ts"),
+        F.coalesce(F.timestamp_micros(micros), "timestamp").alias("ts"),
         decode_utf8(F.col("key")).alias("msg_key"),
         decode_utf8(F.col("value")).alias("msg_value"),
     )
 
 
 def to_kafka(records: DataFrame) -> DataFrame:
-    return records.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    micros = F.unix_micros("ts").cast("string").cast("binary")
+    header = F.struct(F.lit(TIME_HEADER).alias("key"), micros.alias("value"))
+    sent = records.select("topic", "msg_key", "msg_value", F.array(header))
+    return sent.toDF("topic", "key", "value", "headers")

@@ -8,7 +8,7 @@ batch, and a replay changes nothing. Like Spark's own checkpoints, this needs at
 from collections import deque
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,13 +23,13 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
-def write_once(rows: DataFrame, target: str, file_format: str = "parquet") -> OwnFolder | None:
+def write_once(rows: DataFrame, target: str) -> OwnFolder | None:
     """Write a folder atomically, or leave it alone if it exists. Returns the folder if it is new.
 
     The rows are computed either way: a stateful stream commits its state as its output is read.
     """
     staged = OwnFolder(rows.sparkSession, target.rsplit("/", 1)[0], STAGING)
-    rows.write.format(file_format).save(staged.path)
+    rows.write.parquet(staged.path)
     if staged.move_to(target):
         return staged
     staged.remove()
@@ -39,18 +39,15 @@ def write_once(rows: DataFrame, target: str, file_format: str = "parquet") -> Ow
 class BatchTable:
     """An append-only table that takes each micro-batch exactly once."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.file_format = file_format
         files.make_folder(spark, path)
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a micro-batch's rows and return them as stored."""
-        write_once(rows.select(self.schema.names), self._folder(batch_id), self.file_format)
+        write_once(rows.select(self.schema.names), self._folder(batch_id))
         return self.read_batches([batch_id])
 
     def read(self) -> DataFrame:
@@ -67,55 +64,43 @@ class BatchTable:
     def batch_ids(self) -> list[int]:
         return sorted(map(int, files.partition_values(self.spark, self.path, "batch")))
 
+    def is_empty(self) -> bool:
+        return not self.batch_ids()
+
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id}"
 
     def _load(self, reader, path: str | list[str]) -> DataFrame:
-        return reader.load(path, self.file_format, self.schema, recursiveFileLookup=True)
-
-
-class RepeatingTable(BatchTable):
-    """An at-least-once table: every attempt at a micro-batch is appended, with no rename."""
-
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        attempt = OwnFolder(self.spark, self._folder(batch_id), "attempt").path
-        rows.select(self.schema.names).write.save(attempt, self.file_format, mode="append")
-        return self._load(self.spark.read, attempt)
+        return reader.load(path, "parquet", self.schema, recursiveFileLookup=True)
 
 
-class RollingTable(BatchTable):
-    """A table that needs only its newest batches. Older ones go if this run wrote them."""
+class Carry(BatchTable):
+    """Rows that a micro-batch hands to those after it, kept beside the job's checkpoint."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keep: int):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         super().__init__(spark, path, schema)
-        self.keep = keep
         self._written: deque[OwnFolder] = deque()
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         if folder := write_once(rows.select(self.schema.names), self._folder(batch_id)):
             self._written.append(folder)
-        if len(self._written) > self.keep:
+        # Only the newest batch can be replayed, and it needs just the rows from before it.
+        if len(self._written) > 2:
             self._written.popleft().remove()
         return self.read_batches([batch_id])
 
-
-class Carry(RollingTable):
-    """Rows that each micro-batch hands to the next, kept beside the job's checkpoint."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        # Only the newest batch can be replayed, and it needs just the one before it.
-        super().__init__(spark, path, schema, keep=2)
-
     def received_by(self, batch_id: int) -> DataFrame:
-        return self.read_batches([batch_id - 1] if batch_id else [])
+        """What was last written before a batch."""
+        return self.read_batches([one for one in self.batch_ids() if one < batch_id][-1:])
 
 
-class KeyedTable(RollingTable):
+class KeyedTable(BatchTable):
     """A table with one row per key that every micro-batch upserts into.
 
-    A batch stores the rows it changed and the newest row of a key wins, so the batch folders are
-    also a feed of recent changes. Every ``snapshot_every``-th batch stores all rows, which bounds
-    the number of folders that a read opens and that have to be kept.
+    A batch stores only its own changes and reads nothing, so it costs what it holds. Readers
+    combine a key's rows by the aggregates ``merged``. To keep the folders few, every ``fan_in``
+    batches are merged into one folder, every ``fan_in`` of these into one, and so on: a row is
+    rewritten once per level. Merged folders are removed if this run wrote them.
     """
 
     def __init__(
@@ -124,33 +109,50 @@ class KeyedTable(RollingTable):
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        snapshot_every: int = 30,
+        merged: Sequence[Column],
+        fan_in: int = 30,
     ):
-        # The snapshot before the newest stays for readers that are still at it.
-        super().__init__(spark, path, schema, keep=2 * snapshot_every)
-        self.keys = list(keys)
-        self.snapshot_every = snapshot_every
+        super().__init__(spark, path, schema)
+        self._keys, self._merged, self._fan_in = list(keys), merged, fan_in
+        self._written: dict[range, OwnFolder] = {}
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        if batch_id % self.snapshot_every == 0:
-            unchanged = self.before(batch_id).join(rows, self.keys, "left_anti")
-            rows = unchanged.unionByName(rows.select(self.schema.names))
-        return super().write(rows, batch_id)
+        """Store a batch's changes, and return them with one row per key."""
+        if batch_id and batch_id % self._fan_in == 0:
+            # What the last merge replaced has stayed until now, for readers that were still at it.
+            current = self._spans_up_to(batch_id - 1)
+            for span in self._written.keys() - set(current):
+                self._written.pop(span).remove()
+            whole = self._spans_up_to(batch_id)[-2]
+            self._store(self._rows_of([span for span in current if span.start in whole]), whole)
+        self._store(rows, range(batch_id, batch_id + 1))
+        return self.read_batches([batch_id])
 
     def read(self) -> DataFrame:
-        return self.before(max(self.batch_ids(), default=-1) + 1)
-
-    def before(self, batch_id: int, keys_of: DataFrame | None = None) -> DataFrame:
-        """The table as a batch finds it, optionally only for the keys in ``keys_of``."""
-        if batch_id == 0:
+        if self.is_empty():
             return no_rows(self.spark, self.schema)
-        snapshot = (batch_id - 1) // self.snapshot_every * self.snapshot_every
-        folders = [self._folder(earlier) for earlier in range(snapshot, batch_id)]
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        versions = reader.parquet(*folders)
-        if keys_of is not None:
-            versions = versions.join(keys_of.select(self.keys).distinct(), self.keys, "left_semi")
-        if len(folders) == 1:
-            return versions.select(self.schema.names)
-        newest = F.max_by(F.struct(*self.schema.names), "batch").alias("newest")
-        return versions.groupBy(self.keys).agg(newest).select("newest.*")
+        return self._by_key(self._rows_of(self._spans_up_to(self.batch_ids()[-1])))
+
+    def _spans_up_to(self, batch_id: int) -> list[range]:
+        """The spans of batches that have a folder each once a batch is written, oldest first."""
+        spans, width = [range(batch_id, batch_id + 1)], 1
+        while end := spans[-1].start:
+            while end % (width * self._fan_in) == 0:
+                width *= self._fan_in
+            spans.append(range(end - width, end))
+        return spans[::-1]
+
+    def _by_key(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self._keys).agg(*self._merged).select(self.schema.names)
+
+    def _store(self, rows: DataFrame, span: range) -> None:
+        if folder := write_once(self._by_key(rows), self._folder_of(span)):
+            self._written[span] = folder
+
+    def _rows_of(self, spans: Sequence[range]) -> DataFrame:
+        return self._load(self.spark.read, [self._folder_of(span) for span in spans])
+
+    def _folder_of(self, span: range) -> str:
+        if len(span) == 1:
+            return self._folder(span[0])
+        return f"{self.path}/merged={span[0]}-{span[-1]}"

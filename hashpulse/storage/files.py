@@ -7,8 +7,12 @@ from typing import Self
 from pyspark.sql import SparkSession
 
 
+def _hadoop_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop_class(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -22,11 +26,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def on_local_disk(spark: SparkSession, path: str) -> bool:
-    file_system, _ = _locate(spark, path)
-    return file_system.getUri().getScheme() == "file"
-
-
 def full_uri(spark: SparkSession, path: str) -> str:
     """A path with the scheme and folder that Spark would assume, for use by other libraries."""
     file_system, location = _locate(spark, path)
@@ -43,12 +42,20 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of what a folder holds; none if it doesn't exist."""
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that fit a pattern; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    found = file_system.listStatus(location, _hadoop_class(spark, "GlobFilter")(pattern))
+    return sorted(status.getPath().getName() for status in found)
+
+
+def date_in_name_order(spark: SparkSession, folder: str) -> None:
+    """Give a folder's files rising times, so that a stream reads them in order of name."""
+    for second, name in enumerate(names_in(spark, folder), 1):
+        file_system, location = _locate(spark, f"{folder}/{name}")
+        file_system.setTimes(location, 1000 * second, -1)
 
 
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:

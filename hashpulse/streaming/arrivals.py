@@ -26,6 +26,13 @@ def _packed_counters(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _not_read_lately(rows: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
+    """The keys that are ``unknown``, because no row of theirs was read in the last ``seconds``."""
+    stamped = rows.select(*keys, F.current_timestamp().alias("read_at"))
+    recent = stamped.withWatermark("read_at", f"{seconds} seconds")
+    return recent.dropDuplicatesWithinWatermark([*keys]).select(*keys, F.lit(True).alias("unknown"))
+
+
 def on_first_arrivals(
     job: StreamJob,
     name: str,
@@ -42,25 +49,21 @@ def on_first_arrivals(
     no row is too late, and state keeps one counter per key. If the last key is ``dense``, like the
     offsets of a log, the counters are packed and take little more than eight bytes each.
 
-    With the setup's ``forget_after``, state holds only the keys of that long. Older rows are then
-    dropped, and of a key's rows in one micro-batch any may be the one that is kept.
+    With the setup's ``forget_after``, state holds only the keys that were read within that long.
+    It goes by the time of reading, so an old row is no more dropped than a new one.
     """
-    if job.setup.forget_after is not None:
-        recent = rows.withWatermark("ts", f"{job.setup.forget_after} seconds")
-        job.step(name, recent.dropDuplicatesWithinWatermark(list(keys)), write)
-        return
-
     payload = [column for column in rows.columns if column not in keys]
-    if dense:
+    is_new = F.count("ts") == F.max("deliveries")
+    if job.setup.forget_after is not None:
+        counters, is_new = _not_read_lately(rows, keys, job.setup.forget_after), F.max("unknown")
+    elif dense:
         counters = _packed_counters(rows, keys)
     else:
         counters = rows.groupBy(*keys).agg(F.count("*").alias("deliveries"))
 
     def write_new(batch: DataFrame, batch_id: int) -> None:
-        arrivals = batch.groupBy(*keys).agg(
-            F.min_by(F.struct(*payload), "ts").alias("first"),
-            (F.count("ts") == F.max("deliveries")).alias("new"),
-        )
+        first = F.min_by(F.struct(*payload), "ts").alias("first")
+        arrivals = batch.groupBy(*keys).agg(first, is_new.alias("new"))
         write(arrivals.where("new").select(*keys, "first.*"), batch_id)
 
     job.step(name, counters.unionByName(rows, allowMissingColumns=True), write_new, mode="update")

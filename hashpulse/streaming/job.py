@@ -1,5 +1,6 @@
 """A long-running job: a few streaming queries that share an output and a checkpoint folder."""
 
+import sys
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -15,24 +16,16 @@ from pyspark.sql.types import StructType
 from hashpulse.session import SHUFFLE_WIDTH
 from hashpulse.storage import files
 from hashpulse.storage.batches import BatchTable, Carry
+from hashpulse.storage.logs import HourlyLog
 
 # State on disk, whose size isn't limited by the heap.
-LARGE_STATE = {
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# For checkpoints on a local or mounted disk, where the default manager starts several processes to
-# rename one file. This one renames directly, through a file system that keeps its own checksums.
-LOCAL_CHECKPOINT = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
 # A clock that reaches this second (the year 9000) says that the input has ended.
 END_OF_INPUT = 221_845_392_000
 
@@ -41,18 +34,18 @@ BatchWriter = Callable[[DataFrame, int], object]
 _settings_lock = threading.Lock()
 
 
-def wall_clock(spark: SparkSession) -> DataFrame:
-    """A clock for ``JobSetup`` that ticks every second with the time of the micro-batch."""
-    ticks = spark.readStream.format("rate").option("numPartitions", 1).load()
-    return ticks.select(F.current_timestamp().alias("ts"))
-
-
-def side_by_side(spark: SparkSession, writers: Sequence[Callable], *arguments) -> None:
+def side_by_side(spark: SparkSession, writers: Sequence[Callable], *arguments) -> list:
     """Call independent writers at once. Stopping the calling query cancels their work too."""
     targets = [inheritable_thread_target(spark)(write) for write in writers]
     with ThreadPoolExecutor(len(targets)) as pool:
-        for written in [pool.submit(target, *arguments) for target in targets]:
-            written.result()
+        return [call.result() for call in [pool.submit(target, *arguments) for target in targets]]
+
+
+def print_lines(rows: DataFrame, order: Sequence[str]) -> None:
+    """Print every ``line``. Only one partition of them is in this process at a time."""
+    for (line,) in rows.orderBy(*order).select("line").toLocalIterator():
+        print(line)
+    sys.stdout.flush()
 
 
 @dataclass(frozen=True)
@@ -62,22 +55,23 @@ class JobSetup:
     Attributes:
         output_dir: Where the job's tables go.
         checkpoint_dir: Where it keeps its progress and state, and resumes from.
-        lateness: How many seconds a record may lag behind the newest one and still be counted in a
-            window. Results wait that long.
-        clock: A stream of ``ts`` values that moves time on while no records come.
+        lateness: How many seconds a report waits for records that lag behind. Later ones count
+            too: their windows are restated.
+        ticking: Whether a running job goes on reporting by the wall clock while no records come.
+        clock: A stream of ``ts`` values to use in place of the wall clock.
         state_partitions: Fixed at the first start; by default the session's shuffle partitions.
-        small_state: Keep state on the heap, which is faster than the disk if it surely fits.
-        forget_after: In how many seconds any redelivery has come. Without it, jobs that take each
-            post or record once remember all of them.
-        echo: Also print the newest report, count and sample of each micro-batch.
+        forget_after: Within how many seconds of a post or record any redelivery is read. Without
+            it, jobs that take each once remember all of them.
+        echo: Also print what the job writes: each interval's sample, reports and count, or what
+            the producer publishes.
     """
 
     output_dir: str
     checkpoint_dir: str
     lateness: int = 10
+    ticking: bool = True
     clock: DataFrame | None = None
     state_partitions: int | None = None
-    small_state: bool = False
     forget_after: int | None = None
     echo: bool = False
 
@@ -101,27 +95,33 @@ class StreamJob:
         self.spark = spark
         self.setup = setup
         self.interval = interval
-        self.outputs: dict[str, BatchTable] = {}
+        self.outputs: dict[str, BatchTable | HourlyLog] = {}
+        self.readers: dict[str, Callable[[], DataFrame]] = {}
+        # Catching up leaves the last windows open, whatever the wall clock says.
+        self.follows_clock = setup.clock is not None
         self.queries: list[StreamingQuery] = []
         self._stages: list[list[DataStreamWriter]] = [[]]
 
     def output(self, name: str, schema: StructType | str, kind=BatchTable, **options):
         """Declare a table in the job's output folder."""
         self.outputs[name] = kind(self.spark, f"{self.setup.output_dir}/{name}", schema, **options)
+        self.readers[name] = self.outputs[name].read
         return self.outputs[name]
 
     def read(self, output: str) -> DataFrame:
         """What the job has written to one of its tables so far."""
-        return self.outputs[output].read()
+        return self.readers[output]()
 
     def carry(self, name: str, schema: StructType | str) -> Carry:
         return Carry(self.spark, f"{self.setup.checkpoint_dir}/carried/{name}", schema)
 
-    def watermarked(self, rows: DataFrame, extra_wait: int = 0) -> DataFrame:
-        """The rows and the clock's ticks, which are null but for ``ts``, with a watermark."""
-        if self.setup.clock is not None:
-            rows = rows.unionByName(self.setup.clock, allowMissingColumns=True)
-        return rows.withWatermark("ts", f"{self.setup.lateness + extra_wait} seconds")
+    def clock(self) -> DataFrame | None:
+        """A stream of ``ts`` that moves time on in silence: by default each micro-batch's time."""
+        if self.setup.clock is not None or not self.setup.ticking:
+            return self.setup.clock
+        source = self.spark.readStream.format("rate-micro-batch")
+        ticks = source.load(rowsPerBatch=1, numPartitions=1)
+        return ticks.select(F.current_timestamp().alias("ts"))
 
     def step(self, name: str, stream: DataFrame, write: BatchWriter, mode: str = "append") -> None:
         """Add a query that hands each of its micro-batches to ``write``."""
@@ -134,6 +134,7 @@ class StreamJob:
 
     def start(self) -> None:
         """Start all steps in the background, each with a micro-batch per interval."""
+        self.follows_clock = True
         writers = [writer for stage in self._stages for writer in stage]
         self._launch(writers, processingTime=f"{self.interval} seconds")
 
@@ -174,23 +175,18 @@ class StreamJob:
         # A new checkpoint numbers its batches from 0, and old output would pass for replays.
         if not files.exists(self.spark, self._steps_dir):
             for table in self.outputs.values():
-                if table.batch_ids():
+                if not table.is_empty():
                     raise ValueError(f"{table.path} was written under another checkpoint folder")
         with self._state_settings():
             for writer in writers:
                 self.queries.append(writer.trigger(**trigger).start())
 
-    def _default_settings(self) -> dict[str, str]:
-        """What suits the job's state and checkpoint folder. The session's own values win."""
-        local = files.on_local_disk(self.spark, self.setup.checkpoint_dir)
-        return ({} if self.setup.small_state else LARGE_STATE) | (LOCAL_CHECKPOINT if local else {})
-
     @contextmanager
     def _state_settings(self) -> Iterator[None]:
         """A query copies the session's settings as it starts, so they change only meanwhile."""
-        conf, defaults = self.spark.conf, self._default_settings()
+        conf = self.spark.conf
         with _settings_lock:
-            wanted = {key: conf.get(key, None) or value for key, value in defaults.items()}
+            wanted = {key: conf.get(key, None) or value for key, value in STATE_SETTINGS.items()}
             if self.setup.state_partitions:
                 wanted[SHUFFLE_WIDTH] = str(self.setup.state_partitions)
             before = {key: conf.get(key, None) for key in wanted}

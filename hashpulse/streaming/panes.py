@@ -1,23 +1,32 @@
-"""Sliding windows on a stream.
+"""Sliding windows on a stream, in which no record is ever too late.
 
-Spark's state holds one count per tag and *pane* (one slide of time), not one per window, and the
-watermark releases each pane once it is complete. Each micro-batch then puts the released panes
-together with those of the last window length, and the batch operators work out the windows that
-have just become final. Streams and tables therefore give the same reports.
+Each micro-batch is read once and summed up per *pane*, one slide of time. The panes that windows
+still need are handed from batch to batch, and the batch operators work out the windows that are
+due, so streams and tables give the same reports. Older panes are filed by hour.
+
+There is no watermark, which would drop whatever is behind it. If a record comes after its windows
+were reported, just those windows are worked out again from the filed panes and *restated*.
 """
 
 from collections.abc import Callable, Sequence
-from functools import lru_cache
+from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashpulse.functions.periods import end_second
+from hashpulse.functions.periods import HOUR, MINUTE, end_second, floor_to, hour_label
 from hashpulse.functions.text import hashtags
-from hashpulse.operators.windows import Windows
+from hashpulse.operators.offsets import offset_bitmaps, unseen_records
+from hashpulse.operators.windows import Windows, instants
+from hashpulse.storage.batches import no_rows
+from hashpulse.storage.hourly import hours_in
+from hashpulse.storage.logs import HourlyLog
+from hashpulse.storage.scratch import cached
 from hashpulse.streaming.job import END_OF_INPUT, StreamJob
+from hashpulse.streaming.progress import Lane, Progress, Timing, due_ends, known
 
-WindowWriter = Callable[[DataFrame, range, int], object]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 def tagged(records: DataFrame, text: str = "text") -> DataFrame:
@@ -25,65 +34,194 @@ def tagged(records: DataFrame, text: str = "text") -> DataFrame:
     return records.withColumns({"tags": hashtags(text), "n": F.lit(1)}).drop(text)
 
 
-def closed_panes(
-    records: DataFrame,
-    slide: int,
-    by: Sequence[str] = (),
-    measures: Sequence[str] = ("n",),
-    identity: Sequence[str] = (),
-    event_time: str = "ts",
+def tag_sums(
+    records: DataFrame, by: Sequence[str] = (), measures: Sequence[str] = ("n",)
 ) -> DataFrame:
-    """Sums per pane and tag of watermarked, ``tagged`` records, each released once.
+    """Sums per ``pane_end`` and tag of ``tagged`` records. A null tag sums a pane's records."""
+    tags_and_null = F.array_append(F.coalesce("tags", F.array()), F.lit(None).cast("string"))
+    uses = records.withColumn("tag", F.explode(tags_and_null))
+    return uses.groupBy("pane_end", *by, "tag").agg(*[F.sum(name).alias(name) for name in measures])
+
+
+def stacked(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """Rows of several kinds in one table, with nulls in the columns of the other kinds."""
+    for rows in others:
+        first = first.unionByName(rows, allowMissingColumns=True)
+    return first
+
+
+class Due(NamedTuple):
+    """Windows to write: all of ``ends`` for the first time, or those ``restated`` among them again.
 
-    A pane also has a row with a null tag that sums its records, with or without tags. Records
-    equal in the ``identity`` columns count once. ``event_time`` decides a record's ``pane_end``,
-    and the watermarked ``ts`` decides ``closed_at``, when it is released.
+    ``panes`` holds all that they cover, and can have several rows to add up for a pane and key.
     """
-    pane = ["window", "pane_end"]
-    pane_end = end_second(F.coalesce(event_time, "ts"), slide).alias("pane_end")
-    placed = records.select("*", F.window("ts", f"{slide} seconds"), pane_end)
-    if identity:
-        # Unlike ``dropDuplicates``, grouping collapses copies before the shuffle.
-        record = dict.fromkeys([*pane, *identity, *by, "tags"])
-        placed = placed.groupBy(*record).agg(*[F.max(name).alias(name) for name in measures])
-    tags_and_null = F.array_append(F.coalesce("tags", F.array()), F.lit(None).cast("string"))
-    return (
-        placed.withColumn("tag", F.explode(tags_and_null))
-        .groupBy(*pane, *by, "tag")
-        .agg(*[F.sum(name).alias(name) for name in measures])
-        .select(F.unix_seconds("window.end").alias("closed_at"), "pane_end", *by, "tag", *measures)
-    )
 
+    panes: DataFrame
+    ends: range
+    batch_id: int
+    restated: DataFrame | None = None
+
+    def instants(self, name: str) -> DataFrame:
+        """The window ends as a column of timestamps."""
+        if self.restated is None:
+            return instants(self.panes.sparkSession, self.ends, name)
+        return self.restated.toDF(name)
+
+    def last_panes(self) -> DataFrame:
+        """The panes that end with one of ``ends``."""
+        return self.panes.where(F.col("pane_end").between(self.ends[0], self.ends[-1]))
 
-def on_final_windows(
-    job: StreamJob, name: str, panes: DataFrame, windows: Windows, write: WindowWriter
-) -> None:
-    """Add a step that calls ``write(panes, ends, batch_id)`` for every micro-batch.
+    def store(self, table: HourlyLog, rows: DataFrame) -> DataFrame:
+        """Write those rows whose time is one of the window ends, and return them as stored."""
+        if self.restated is not None:
+            rows = rows.join(self.instants(table.time), table.time, "left_semi")
+        return table.write(rows, self.batch_id, self.restated)
 
-    ``ends`` are the window ends that have become final, possibly none, and ``panes`` holds all
-    that these windows cover. Successive calls get successive ends, also across restarts.
+
+class PaneStep:
+    """A step of a job that calls ``write`` with the windows that are ``Due``.
+
+    First reports get successive ends, also across restarts. ``summarise`` turns a micro-batch's
+    records, with ``pane_end`` added, into rows of panes. ``merge`` can shrink the panes at hand.
+    With ``once``, a topic record that is delivered again is left out.
     """
-    recent = job.carry(f"{name}_panes", panes.schema)
-
-    @lru_cache(maxsize=2)
-    def final_ends(batch_id: int) -> range:
-        """From the oldest pane that a batch holds to the newest window end that is final."""
-        real_end = F.when(F.col("closed_at") < END_OF_INPUT, F.col("pane_end"))
-        extremes = F.min("closed_at"), F.max(real_end), F.max("closed_at")
-        oldest, newest, closed = recent.read_batches([batch_id]).agg(*extremes).first()
-        if newest is None:
-            return range(0)
-        # When the input ends, time runs on to the first window that is empty.
-        last = closed if closed < END_OF_INPUT else newest + windows.longest
-        return range(oldest, last + windows.slide, windows.slide)
-
-    def assemble(released: DataFrame, batch_id: int) -> None:
-        reported = final_ends(batch_id - 1) if batch_id else range(0)
-        if reported:
-            still_needed = F.col("pane_end") > reported[-1] - windows.longest
-            released = released.unionByName(recent.received_by(batch_id).where(still_needed))
-        held = recent.write(released, batch_id)
-        ends = final_ends(batch_id)
-        write(held, range(reported.stop, ends.stop, windows.slide) if reported else ends, batch_id)
-
-    job.step(name, panes, assemble)
+
+    def __init__(
+        self,
+        job: StreamJob,
+        records: DataFrame,
+        windows: Windows,
+        summarise: Transform,
+        write: Callable[[Due], object],
+        timing: Timing = Timing(),
+        *,
+        merge: Transform = lambda panes: panes,
+        once: bool = False,
+        mode: str = "append",
+    ):
+        self._job, self._windows = job, windows
+        self._summarise, self._merge, self._write, self._once = summarise, merge, write, once
+        self._timing = replace(timing, wait=known(timing.wait, job.setup.lateness)[0])
+        self._latest: tuple[int, Progress] | None = None
+
+        placed = records.withColumn("pane_end", end_second(timing.event_time, windows.slide))
+        self._columns = placed.columns
+        nothing = no_rows(job.spark, placed.schema)
+        panes = stacked(summarise(nothing), self._seen(nothing)) if once else summarise(nothing)
+        folder = f"{job.setup.checkpoint_dir}/filed_panes"
+        self._filed = HourlyLog(job.spark, folder, panes.schema, time="pane_end")
+        self._held = job.carry("panes", stacked(panes, self._marker(Progress())).schema)
+
+        stream = placed.withColumn("is_clock", F.lit(False))
+        if (clock := job.clock()) is not None:
+            marks = {"pane_end": end_second("ts", windows.slide), "is_clock": F.lit(True)}
+            stream = stacked(stream, clock.withColumns(marks))
+        job.step("panes", stream.withColumn("read_at", F.current_timestamp()), self._advance, mode)
+
+    def corrected(self, written: DataFrame, recompute: Callable[[Due], DataFrame]) -> DataFrame:
+        """For results that build on all before them, and so can't be restated window by window.
+
+        Gives the ``written`` rows if no record was late, and else computes them from all panes.
+        """
+        batch_id = max(self._held.batch_ids(), default=-1)
+        progress = self._progress_after(batch_id)
+        if not progress.restatements:
+            return written
+        held = self._held.read_batches([batch_id]).dropna(subset="pane_end").drop("progress")
+        panes = held.unionByName(self._filed.read())
+        (first,), slide = panes.agg(F.min("pane_end")).first(), self._windows.slide
+        return recompute(Due(panes, range(first, progress.closed + slide, slide), batch_id))
+
+    def _advance(self, batch: DataFrame, batch_id: int) -> None:
+        before = self._progress_after(batch_id - 1)
+        kept, horizon = self._file_old_panes(before, batch_id)
+        with cached(batch):
+            lanes = self._lanes(batch)
+            first = min((lane.first_pane for lane in lanes if not lane.is_clock), default=None)
+            is_late = first is not None and before.closed is not None and first <= before.closed
+            records = batch.where(~F.col("is_clock")).select(self._columns)
+            late = records.where(F.col("pane_end") <= before.closed).select("pane_end").distinct()
+            filed = [self._filed_around(late)] if is_late else []
+
+            ends, after = self._next_progress(before, horizon, lanes, is_late)
+            panes = stacked(kept, *self._new_panes(records, stacked(kept, *filed)))
+            held = self._held.write(stacked(self._merge(panes), self._marker(after)), batch_id)
+            held = held.dropna(subset="pane_end").drop("progress")
+            if ends:
+                self._write(Due(held, ends, batch_id))
+            if is_late:
+                self._restate(stacked(held, *filed), late, first, before.closed, batch_id)
+        self._latest = batch_id, after
+
+    def _lanes(self, batch: DataFrame) -> list[Lane]:
+        """One small row per lane. A record dated in the future doesn't move time beyond now."""
+        reached = F.when(F.col("is_clock"), F.col("ts")).otherwise(F.least("ts", "read_at"))
+        extremes = F.min("pane_end"), F.max("pane_end"), F.unix_seconds(F.max(reached))
+        grouped = batch.dropna(subset="ts").groupBy("is_clock", *self._timing.lanes)
+        lanes = [Lane(*row) for row in grouped.agg(*extremes).drop(*self._timing.lanes).collect()]
+        return [lane for lane in lanes if self._job.follows_clock or not lane.is_clock]
+
+    def _next_progress(
+        self, before: Progress, horizon: int | None, lanes: Sequence[Lane], is_late: bool
+    ) -> tuple[range, Progress]:
+        firsts = [lane.first_pane for lane in lanes if lane.first_pane < END_OF_INPUT]
+        lasts = [lane.last_pane for lane in lanes if not lane.is_clock]
+        oldest = min(known(before.oldest if horizon is None else horizon, *firsts), default=None)
+        newest = max(known(before.newest, *lasts), default=None)
+        progress = Progress(before.closed, oldest, newest, before.restatements + is_late)
+        ends = due_ends(progress, lanes, self._windows, self._timing)
+        return ends, progress._replace(closed=ends[-1]) if ends else progress
+
+    def _file_old_panes(self, before: Progress, batch_id: int) -> tuple[DataFrame, int | None]:
+        """Once a minute, file what no new window needs. Gives the rest and where it starts."""
+        panes = self._held.received_by(batch_id).dropna(subset="pane_end").drop("progress")
+        if before.closed is None:
+            return panes, None
+        horizon = (before.closed - self._windows.longest) // MINUTE * MINUTE
+        if before.oldest >= horizon:
+            return panes, None
+        self._filed.write(panes.where(F.col("pane_end") < horizon), batch_id)
+        return panes.where(F.col("pane_end") >= horizon), horizon
+
+    def _filed_around(self, late: DataFrame) -> DataFrame:
+        """The filed hours that share a window with any of the ``late`` panes."""
+        pane_end, reach = F.col("pane_end"), self._windows.longest
+        seconds = F.sequence(floor_to(pane_end - reach, HOUR), pane_end + reach, F.lit(HOUR))
+        starts = late.select(F.explode(seconds).alias("second"))
+        hour = hour_label(F.timestamp_seconds("second"))
+        return self._filed.read(hours_in(starts.select(hour.alias("hour"))))
+
+    def _new_panes(self, records: DataFrame, earlier: DataFrame) -> list[DataFrame]:
+        if not self._once:
+            return [self._summarise(records)]
+        # Copies of a record have one time, so its pane knows whether it was delivered before.
+        new = unseen_records(records, earlier.dropna(subset="seen").select("seen.*"))
+        return [self._summarise(new), self._seen(records)]
+
+    def _restate(
+        self, panes: DataFrame, late: DataFrame, first: int, closed: int, batch_id: int
+    ) -> None:
+        slide, longest = self._windows.slide, self._windows.longest
+        last_end = F.least(F.col("pane_end") + longest - slide, F.lit(closed))
+        touched = late.select(F.explode(F.sequence("pane_end", last_end, F.lit(slide)))).toDF("end")
+        needed = panes.where(F.col("pane_end").between(first - longest, closed))
+        with cached(touched.select(F.timestamp_seconds("end")).distinct()) as restated:
+            self._write(Due(needed, range(first, closed + slide, slide), batch_id, restated))
+
+    @staticmethod
+    def _seen(records: DataFrame) -> DataFrame:
+        bitmaps = offset_bitmaps(records, by=["pane_end"])
+        return bitmaps.select("pane_end", F.struct(bitmaps.drop("pane_end").columns).alias("seen"))
+
+    def _marker(self, progress: Progress) -> DataFrame:
+        """The row that keeps the progress among the panes, so that both are stored at once."""
+        values = F.array(*[F.lit(value).cast("bigint") for value in progress])
+        return self._job.spark.range(1, numPartitions=1).select(values.alias("progress"))
+
+    def _progress_after(self, batch_id: int) -> Progress:
+        if batch_id < 0:
+            return Progress()
+        if self._latest and self._latest[0] == batch_id:
+            return self._latest[1]
+        markers = self._held.read_batches([batch_id]).select("progress").dropna()
+        return Progress(*markers.collect()[0].progress)

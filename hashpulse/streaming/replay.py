@@ -8,8 +8,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashpulse.functions.periods import DAY
-from hashpulse.session import SHUFFLE_WIDTH, executor_heap
+from hashpulse.functions.periods import MICROS
+from hashpulse.operators.offsets import from_positions
+from hashpulse.session import SHUFFLE_WIDTH
 from hashpulse.sources.tables import SCHEMAS, column_names, read_table, stream_files, table_path
 from hashpulse.sources.topics import Subscription, from_pinned_newest, subscribed
 from hashpulse.storage import files
@@ -17,14 +18,10 @@ from hashpulse.storage.scratch import Scratch
 from hashpulse.streaming.job import END_OF_INPUT, JobSetup, StreamJob
 
 MIB = 2**20
-# How much stored input one state partition takes on per slice. This bounds the state that piles
-# up before the watermark moves.
-SLICE_BYTES_PER_PARTITION = 256 * MIB
-# Each slice is a source in the job's plan. Beyond this many, slices grow instead.
+# How much stored input one state partition takes on.
+BYTES_PER_PARTITION = 256 * MIB
+# Each slice is a source in the job's plan, which can't have very many.
 MAX_SLICES = 100
-# State takes up to some ten times the size of the stored input. It counts as small if it would fit
-# into one executor's heap four times over.
-HEAP_PER_INPUT_BYTE = 40
 
 
 def _state_partitions(spark: SparkSession, size: int) -> int:
@@ -34,7 +31,7 @@ def _state_partitions(spark: SparkSession, size: int) -> int:
     """
     busy_cores = min(spark.sparkContext.defaultParallelism, 2 + size // MIB)
     widest = int(spark.conf.get(SHUFFLE_WIDTH))
-    return max(busy_cores, min(widest, size // SLICE_BYTES_PER_PARTITION))
+    return max(busy_cores, min(widest, size // BYTES_PER_PARTITION))
 
 
 def _between(rows: DataFrame, since: int | None, until: int | None) -> DataFrame:
@@ -59,6 +56,9 @@ class RecordedTopics:
     def from_newest(self, subscription: Subscription, checkpoint_dir: str) -> DataFrame:
         return from_pinned_newest(self.from_beginning(subscription), self.past, checkpoint_dir)
 
+    def from_offsets(self, subscription: Subscription, positions: DataFrame) -> DataFrame:
+        return from_positions(self.from_beginning(subscription), positions)
+
 
 @dataclass(frozen=True)
 class Recording:
@@ -70,10 +70,9 @@ class Recording:
 class Replay:
     """Feeds recorded tables to a job in order of arrival, without copying them.
 
-    History is cut into at least ``slices`` stretches of time, and into more if it is large. For
-    each, the job is started, catches up and stops, so every slice after the first is a restart from
-    the checkpoint. With the last slice the clock signals the end of input, which closes all open
-    windows.
+    History is cut into ``slices`` stretches of time. For each, the job is started, catches up and
+    stops, so every slice after the first is a restart from the checkpoint. With the last slice the
+    clock signals the end of input, which closes all open windows.
 
     Rows that arrived before ``start_micros`` are the job's past, and aren't streamed.
     """
@@ -94,16 +93,13 @@ class Replay:
         self._clock_dir = self._work.part("clock").path
 
         size = sum(files.size_in_bytes(spark, table_path(data_dir, table)) for table in tables)
-        partitions = _state_partitions(spark, size)
-        needed = min(round(size / (SLICE_BYTES_PER_PARTITION * partitions)), MAX_SLICES)
-        borders = self._borders(tables, start_micros, max(slices, needed))
+        borders = self._borders(tables, start_micros, slices)
         self._slices = list(pairwise([start_micros, *borders, None]))
         self.setup = JobSetup(
             output_dir=Scratch(spark, "output").path,
             checkpoint_dir=f"{self._work.path}/checkpoint",
             clock=spark.readStream.schema("ts timestamp").parquet(self._clock_dir),
-            state_partitions=partitions,
-            small_state=size * HEAP_PER_INPUT_BYTE <= executor_heap(spark),
+            state_partitions=_state_partitions(spark, size),
         )
 
     def stream(self, table: str) -> Recording:
@@ -128,10 +124,32 @@ class Replay:
                 given = [one.open(due) if isinstance(one, Recording) else one for one in arguments]
                 job = build(self.setup, *given)
                 if until is None:
-                    self._signal_end()
+                    self.tick(END_OF_INPUT * MICROS)
                 job.catch_up()
         return job
 
+    def trickle(self, build: Callable[..., StreamJob], table: str, batches: int) -> StreamJob:
+        """Feed one table to ``build(setup, stream)`` in many micro-batches, without restarts.
+
+        For that the table is copied once, so that each micro-batch has files of its own.
+        """
+        folder, width = f"{self._work.path}/batches", self.setup.state_partitions
+        with self._work:
+            rows = read_table(self.spark, self._data_dir, table)
+            rows.repartitionByRange(batches * width, "ts").write.parquet(folder)
+            files.date_in_name_order(self.spark, folder)
+            stream = stream_files(self.spark, folder, SCHEMAS[table], files_per_batch=width)
+            job = build(self.setup, stream)
+            job.catch_up()
+            self.tick(END_OF_INPUT * MICROS)
+            job.catch_up()
+        return job
+
+    def tick(self, micros: int) -> None:
+        """Let the job's clock show an instant, in epoch microseconds."""
+        ticks = self.spark.range(micros, micros + 1, numPartitions=1)
+        ticks.select(F.timestamp_micros("id").alias("ts")).write.parquet(self._clock_dir, "append")
+
     def _stream(self, table: str, due: int) -> DataFrame:
         """A stream that brings the slice that is due.
 
@@ -153,8 +171,3 @@ class Replay:
         quantiles = F.percentile_approx(F.unix_micros("ts"), shares, 100 * slices)
         (borders,) = _between(reduce(DataFrame.union, times), start, None).agg(quantiles).first()
         return sorted(set(borders or []))
-
-    def _signal_end(self) -> None:
-        # The second tick moves the watermark past the first, so that the first comes out.
-        ticks = self.spark.range(END_OF_INPUT, END_OF_INPUT + 2 * DAY, DAY, numPartitions=1)
-        ticks.select(F.timestamp_seconds("id").alias("ts")).write.parquet(self._clock_dir, "append")

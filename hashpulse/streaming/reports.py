@@ -1,91 +1,144 @@
 """The outputs that all popular-hashtag jobs have in common."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashpulse.operators.ranking import Order
-from hashpulse.operators.rendering import received_lines, render_reports, report_text
-from hashpulse.operators.samples import SAMPLE_SIZE, sample_batches, sample_candidates
-from hashpulse.operators.windows import Windows, all_windows, reports_ending_in
-from hashpulse.storage.batches import BatchTable, no_rows
-from hashpulse.streaming.job import StreamJob, side_by_side
-from hashpulse.streaming.panes import on_final_windows
-
-
-def _print_first(rows: DataFrame, order: Order, column: str, count: int) -> None:
-    for (line,) in rows.orderBy(*order).select(column).take(count):
-        print(line, flush=True)
-
+from hashpulse.operators.rendering import (
+    captioned,
+    console_lines,
+    received_lines,
+    render_reports,
+)
+from hashpulse.operators.samples import sample_batches
+from hashpulse.operators.windows import Windows, reports_ending_in, with_each_length
+from hashpulse.storage.batches import no_rows
+from hashpulse.storage.logs import HourlyLog, HourlyText
+from hashpulse.streaming.job import StreamJob, print_lines, side_by_side
+from hashpulse.streaming.panes import Due, PaneStep, Transform, stacked, tag_sums, tagged
+from hashpulse.streaming.progress import Timing
+
+
+class Written(NamedTuple):
+    """What a board has just stored for some windows."""
+
+    rendered: DataFrame
+    received: DataFrame | None
+    samples: DataFrame | None
+
+
+@dataclass(frozen=True)
+class Board:
+    """What a popular-hashtag job counts and writes.
+
+    Its tables are ``reports``, the same as readable text in ``report_text`` and, if asked for,
+    ``received`` and ``samples``. All are laid out by hour and restated for late records.
+
+    Attributes:
+        windows: The windows to report on.
+        text: The column to take tags from.
+        keep: Picks the records that count. The others still move time on.
+        by: Text columns with a report of their own for each value.
+        shares: Further columns to sum up beside a tag's count.
+        received: The wording for the number of records in each interval.
+        sample_ties: What orders records of one time, for the first ten of each interval.
+        once: Count a topic record once, however often it is delivered.
+        repeating: Let a replayed micro-batch append its rows again.
+        empty_too: Without ``by``, give windows without tags a heading in the text.
+    """
 
-def add_reports(
+    windows: Windows
+    text: str = "text"
+    keep: Transform | None = None
+    by: Sequence[str] = ()
+    shares: Sequence[str] = ()
+    received: str | None = None
+    sample_ties: Sequence[str] = ()
+    once: bool = False
+    repeating: bool = False
+    empty_too: bool = True
+
+    @property
+    def report_schema(self) -> str:
+        columns = [
+            *[f"{name} string" for name in self.by],
+            "window_seconds int, window_end timestamp, rank int, tag string",
+            *[f"{name} bigint" for name in ("n", *self.shares, "total")],
+        ]
+        return ", ".join(columns)
+
+    def sample(self, records: DataFrame) -> DataFrame:
+        return sample_batches(records, self.windows.slide, self.sample_ties)
+
+    def summarise(self, records: DataFrame) -> DataFrame:
+        """A micro-batch's counts, and the records that may turn out to be in a sample."""
+        records = self.keep(records) if self.keep else records
+        counts = tag_sums(tagged(records, self.text), self.by, ["n", *self.shares])
+        if not self.sample_ties:
+            return counts
+        record = F.struct(records.drop("pane_end").columns).alias("sample")
+        return stacked(counts, self.sample(records).select("pane_end", record))
+
+    def echo(self, due: Due, written: Written) -> None:
+        """Print every interval's sample, reports and count. Of restated ones, only the reports."""
+        reports = captioned(written.rendered, self.by, due.restated is not None)
+        others = (written.received, written.samples) if due.restated is None else ()
+        print_lines(console_lines(reports, *others, text=self.text), ["batch_end", "line_no"])
+
+
+def add_board(
     job: StreamJob,
-    panes: DataFrame,
-    windows: Windows,
-    by: Sequence[str] = (),
-    shares: Sequence[str] = (),
-    received_wording: str | None = None,
-    table_kind: type[BatchTable] = BatchTable,
-    empty_too: bool = True,
+    records: DataFrame,
+    board: Board,
+    timing: Timing = Timing(),
+    then: Callable[[Due, Written], object] | None = None,
 ) -> None:
-    """Add a step that reports on every window once it is final.
-
-    It writes the table ``reports``, the same as readable text in ``report_text`` and, given its
-    wording, the number of records in each interval in ``received``. There is one report per value
-    of the text columns ``by``. ``shares`` are further sums to show beside a tag's count. With
-    ``empty_too`` and no ``by``, the text has a heading for windows without tags as well.
-    """
-    columns = [
-        *[f"{name} string" for name in by],
-        "window_seconds int, window_end timestamp, rank int, tag string",
-        *[f"{name} bigint" for name in ("n", *shares, "total")],
-    ]
-    reports = job.output("reports", ", ".join(columns), table_kind)
-    text = job.output("report_text", "value string", table_kind, file_format="text")
-    if received_wording:
-        received = job.output("received", "batch_end timestamp, n bigint, line string", table_kind)
-
-    def write_reports(held: DataFrame, ends: range, batch_id: int) -> None:
-        top = reports.write(reports_ending_in(held, windows, ends, by, shares), batch_id)
-        even_if_empty = all_windows(job.spark, ends, windows) if empty_too and not by else None
-        paragraphs = report_text(render_reports(top, even_if_empty, by), by)
-        text.write(paragraphs, batch_id)
-        if job.setup.echo:
-            _print_first(paragraphs, [F.desc("value")], "value", len(windows.lengths))
-
-    def write_received(held: DataFrame, ends: range, batch_id: int) -> None:
+    """Add the step that writes a board's tables, and ``then`` passes on what it wrote."""
+
+    def table(name: str, schema, kind=HourlyLog, **options) -> HourlyLog:
+        return job.output(name, schema, kind, repeating=board.repeating, **options)
+
+    reports = table("reports", board.report_schema)
+    order = [*board.by, "window_end", F.desc("window_seconds")]
+    text = table("report_text", "value string", HourlyText, order=order)
+    if board.received:
+        received = table("received", "batch_end timestamp, n bigint, line string", time="batch_end")
+    if board.sample_ties:
+        schema = board.sample(no_rows(job.spark, records.schema)).schema
+        samples = table("samples", schema, time="batch_end")
+
+    def write_reports(due: Due) -> DataFrame:
+        top = reports_ending_in(due.panes, board.windows, due.ends, board.by, board.shares)
+        every = with_each_length(due.instants("window_end"), board.windows)
+        even_if_empty = every if board.empty_too and not board.by else None
+        rendered = render_reports(due.store(reports, top), even_if_empty, board.by)
+        paragraphs = captioned(rendered, board.by, due.restated is not None)
+        due.store(text, paragraphs.withColumn("value", F.concat_ws("\n", "lines", F.lit(""))))
+        return rendered
+
+    def write_received(due: Due) -> DataFrame | None:
+        if not board.received:
+            return None
         batch_end = F.timestamp_seconds("pane_end").alias("batch_end")
-        records = held.where(F.col("tag").isNull()).select(batch_end, "n")
-        written = received.write(received_lines(records, ends, received_wording), batch_id)
-        if job.setup.echo:
-            _print_first(written, [F.desc("batch_end")], "line", 1)
-
-    writers = [write_reports, write_received] if received_wording else [write_reports]
-
-    def write(held: DataFrame, ends: range, batch_id: int) -> None:
-        if ends:
-            side_by_side(job.spark, writers, held, ends, batch_id)
-
-    on_final_windows(job, "reports", panes, windows, write)
-
-
-def add_samples(
-    job: StreamJob, records: DataFrame, ties: Order, wanted: Column | None = None
-) -> None:
-    """Add a step that writes the first ten ``wanted`` records of each interval to ``samples``."""
-
-    def sample(rows: DataFrame) -> DataFrame:
-        if wanted is not None:
-            rows = sample_candidates(rows, job.interval, wanted)
-        return sample_batches(rows, job.interval, ties)
-
-    samples = job.output("samples", sample(no_rows(job.spark, records.schema)).schema)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        written = samples.write(sample(batch), batch_id)
+        counts = due.last_panes().where(F.col("tag").isNull()).select(batch_end, "n")
+        lines = received_lines(counts, due.instants("batch_end"), board.received)
+        return due.store(received, lines)
+
+    def write_samples(due: Due) -> DataFrame | None:
+        if not board.sample_ties:
+            return None
+        candidates = due.last_panes().dropna(subset="sample").select("sample.*")
+        return due.store(samples, board.sample(candidates))
+
+    def write(due: Due) -> None:
+        writers = write_reports, write_received, write_samples
+        written = Written(*side_by_side(job.spark, writers, due))
         if job.setup.echo:
-            lines = written.withColumn("line", F.to_json(F.struct(records.columns)))
-            _print_first(lines, [F.desc("batch_end"), "sample_no"], "line", SAMPLE_SIZE)
+            board.echo(due, written)
+        if then:
+            then(due, written)
 
-    job.step("samples", records, write)
+    PaneStep(job, records, board.windows, board.summarise, write, timing, once=board.once)

@@ -76,6 +76,22 @@ def popular_tags_from_events(data_dir: str):
     return reports(source_uses(data_dir)["flume_events"])
 
 
+def board_console_output(data_dir: str):
+    step, texts = 5 * SECOND, defaultdict(list)
+    for row in sorted(stored_rows(data_dir, "flume_events"), key=lambda e: (e.ts, e.event_id)):
+        text = "null" if row.body is None else decoded(row.body)
+        texts[row.ts // step * step + step].append(text)
+    uses = source_uses(data_dir)["flume_events"]
+    windows = {length: window_counts(uses, length, 5) for length in (60, 10)}
+    for end in range(min(texts), max(texts) + 1, step):
+        lines = texts[end][:10]
+        for length, counts in windows.items():
+            lines.append(f"Popular topics in last {length} seconds ({len(counts[end])} total):")
+            lines += [f"{tag} ({counts[end][tag]} tweets)" for tag in top_ten(counts[end])]
+        lines.append(f"Received {len(texts[end])} flume events.")
+        yield from ((end, number, line) for number, line in enumerate(lines, 1))
+
+
 def decode_event_bodies(data_dir: str):
     for event_id, ts, body in stored_rows(data_dir, "flume_events"):
         yield event_id, ts, decoded(body), None if body is None else decoded(body).encode() == body

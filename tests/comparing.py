@@ -59,11 +59,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         expected = pa.table(database.sql(sql))
     actual = result.toArrow()
 
+    def type_name(kind: pa.DataType) -> str:
+        if pa.types.is_list(kind):
+            return f"list of {type_name(kind.value_type)}"
+        return str(kind).split("[")[0].removeprefix("large_")
+
     def columns(table: pa.Table) -> list[tuple]:
-        return [
-            (field.name, str(field.type).split("[")[0].removeprefix("large_"))
-            for field in table.schema
-        ]
+        return [(field.name, type_name(field.type)) for field in table.schema]
 
     assert columns(actual) == columns(expected), f"{columns(actual)} is not {columns(expected)}"
     assert_same_rows(_plain(actual), _plain(expected))

@@ -38,7 +38,7 @@ def test_json_posts_are_reported_on_the_console(stream, tmp_path, capsys):
     for seconds in (60, 10):
         heading = f"[2024-03-14 23:00:05 UTC]\nPopular topics in last {seconds} seconds (2 total):"
         assert f"{heading}\n#wet (2 tweets)\n#cold (1 tweets)\n" in printed
-    assert "Rain again" in printed and "#dry" not in printed
+    assert printed.startswith("rain #wet #wet #cold\n") and "#dry" not in printed
 
 
 @pytest.mark.parametrize(
@@ -58,6 +58,9 @@ def test_raw_lines_arrive_with_their_file(spark, stream, tmp_path, job, lines):
     output = stream(job, f"--{job}", tmp_path / "landing", "--format=lines")
     reports = spark.read.parquet(f"{output}/reports").select("window_seconds", "tag", "n")
     assert_same_rows(reports, [(60, "#a", 2), (10, "#a", 2)])
+    if job == "posts":
+        set_aside = spark.read.parquet(f"{output}/quarantine").select("verdict", "raw_line")
+        assert_same_rows(set_aside, [("malformed", lines[-1].decode())] * 2)
 
 
 def test_a_consumer_reads_what_a_producer_published(spark, stream, tmp_path):

@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 
 from hashpulse.operators.skew import salted_join
-from hashpulse.plans import defining_sql
+from hashpulse.plans import all_queries, defining_sql
 from hashpulse.plans.integrity.rigging import quickly_deleted_posts
 from hashpulse.plans.network.centrality import tag_centrality
 from hashpulse.plans.stores.counts import upsert_tag_totals
@@ -14,7 +14,7 @@ from hashpulse.plans.trends.scores import decayed_tag_scores
 from hashpulse.sources.tables import read_table, table_path
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.made_up import notice, post, write_tables
+from tests.made_up import at, message, notice, post, write_tables
 
 
 def test_a_table_of_partition_folders_is_replayed_where_it_lies(spark, tmp_path, data_dirs):
@@ -44,5 +44,48 @@ def test_a_flood_of_deletions_for_one_post(spark, tmp_path, monkeypatch):
 @pytest.mark.parametrize("tables", ["awkward"])
 def test_centrality_of_too_many_tags_to_broadcast(spark, data_dir, monkeypatch):
     monkeypatch.setattr("hashpulse.plans.network.centrality.MAX_BROADCAST_TAGS", 0)
+    monkeypatch.setattr("hashpulse.plans.network.centrality.ROWS_PER_SALT", 5)
     expected = brute_force.tag_centrality(data_dir)
     assert_same_rows(tag_centrality(spark, data_dir), expected, tolerance=1e-7)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["tracked_posts", "popular_tags_from_posts", "publish_tagged_posts", "publish_then_rank_tags"],
+)
+def test_twenty_thousand_keywords(spark, tmp_path, name):
+    phrases = [f"w{n} x{n % 7}" if n % 2 else f"W{n}" for n in range(20_000)]
+    rules = [{"rule_id": n, "topic": "trends", "phrase": text} for n, text in enumerate(phrases)]
+    posts = [post(n, n, f"w{n * 731} w{n * 977} x{n % 5} #t{n % 3}", ["t"]) for n in range(40)]
+    data_dir = write_tables(tmp_path, posts=posts * 2, track_rules=rules)
+    query = all_queries()[name]
+    assert_matches_sql(query(spark, data_dir), defining_sql(query), data_dir)
+
+
+@pytest.mark.parametrize(
+    "name, rows", [("tag_context_words", 250_000), ("suggest_tags", 3), ("similar_tags", 250_000)]
+)
+def test_a_post_with_very_many_tags_and_words_is_not_paired_up(spark, tmp_path, name, rows):
+    tags, text = [f"t{n}" for n in range(50_000)], " ".join(f"w{n}" for n in range(50_000))
+    posts = [post(n, n, text, tags) for n in range(2)]
+    posts += [post(8, 8, "other", ["other"]), post(9, 9_000, "w1")]
+    options = {"min_posts": 2} if name == "tag_context_words" else {}
+    result = all_queries()[name](spark, write_tables(tmp_path, posts=posts), **options)
+    assert result.count() == rows
+
+
+def test_a_commit_beyond_the_log_that_lasts_for_months(spark, tmp_path):
+    # Pairing these 20,000 checks would make 200 million rows.
+    records = [message(offset, offset * 1_200_000) for offset in range(11)]
+    commit = {"consumer_group": "g", "topic": "trends", "partition_id": 0, "committed_at": at(0)}
+    tables = {"messages": records, "consumer_offsets": [commit | {"next_offset": 99}]}
+    lag = all_queries()["consumer_group_lag"](spark, write_tables(tmp_path, **tables))
+    assert_same_rows(lag.groupBy("next_offset", "backlog").count(), [(99, 0, 20_001)])
+
+
+@pytest.mark.parametrize("tables", ["awkward"])
+@pytest.mark.parametrize("name", ["tag_context_words", "tag_lifecycles", "tag_sessions"])
+def test_salting_every_key_changes_no_row(spark, data_dir, monkeypatch, name):
+    monkeypatch.setattr(salted_join, "__defaults__", ("inner", 2))
+    query = all_queries()[name]
+    assert_matches_sql(query(spark, data_dir), defining_sql(query), data_dir)

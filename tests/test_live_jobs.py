@@ -3,40 +3,30 @@
 import threading
 import time
 from dataclasses import replace
-from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hashpulse.plans.popular.feeds import event_time_job, event_time_top_tags, events_job, posts_job
-from hashpulse.plans.popular.topics import (
-    exactly_once_job,
-    topics_job,
-    wall_clock_job,
-    wall_clock_top_tags,
+from hashpulse.operators.offsets import RECORD
+from hashpulse.operators.samples import sample_batches
+from hashpulse.plans.popular.feeds import (
+    console_job,
+    event_time_job,
+    event_time_top_tags,
+    events_job,
+    posts_job,
 )
-from hashpulse.plans.publishing.producers import tag_producer_job
-from hashpulse.sources.tables import SCHEMAS, stream_files
+from hashpulse.plans.popular.receipts import receipt_job, wall_clock_job, wall_clock_top_tags
+from hashpulse.plans.popular.topics import exactly_once_job, topics_job
+from hashpulse.plans.publishing.producers import producer_job, tag_producer_job
+from hashpulse.sources.tables import read_table
 from hashpulse.sources.topics import TopicFolder
 from hashpulse.streaming.job import JobSetup, StreamJob
 from hashpulse.streaming.replay import Replay
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of, stored_rows
-from tests.made_up import at, message, post, write_rows, write_tables
-
-
-class Landing:
-    """A folder into which a test drops one file after another."""
-
-    def __init__(self, spark, folder):
-        self.spark, self.folder, self.numbers = spark, folder, count()
-        self.log = TopicFolder.create(spark, str(folder))
-
-    def deliver(self, table: str, *rows: dict) -> None:
-        write_rows(self.folder / f"{next(self.numbers)}.parquet", table, list(rows))
-
-    def stream(self, table: str):
-        return stream_files(self.spark, str(self.folder), SCHEMAS[table])
+from tests.landing import Landing
+from tests.made_up import at, message, notice, post, write_tables
 
 
 @pytest.fixture
@@ -49,11 +39,11 @@ def setup(tmp_path) -> JobSetup:
     return JobSetup(f"{tmp_path}/output", f"{tmp_path}/checkpoint", lateness=4, state_partitions=2)
 
 
-def test_a_running_job_reports_final_windows_and_waits_only_for_its_lateness(setup, landing):
-    job = topics_job(setup, landing.log, "board", "trends", parallelism=3)
+def test_a_running_job_waits_only_for_its_lateness_and_restates_what_is_later(setup, landing):
+    job = topics_job(replace(setup, ticking=False), landing.log, "board", "trends", parallelism=3)
     deliveries = [
         [message(1, 0, "#a #b"), message(2, 1, "#other", topic="Trends"), message(3, 7, "#a")],
-        [message(4, 1, "#too_late"), message(5, 3.5, "#in_time"), message(6, 12, "#still_open")],
+        [message(4, 1, "#late"), message(5, 3.5, "#in_time"), message(6, 12, "#still_open")],
     ]
     job.start()
     try:
@@ -64,10 +54,10 @@ def test_a_running_job_reports_final_windows_and_waits_only_for_its_lateness(set
     finally:
         job.stop()
 
-    uses = [(at(0), "#a"), (at(0), "#b"), (at(3.5), "#in_time"), (at(7), "#a")]
+    uses = [(at(0), "#a"), (at(0), "#b"), (at(1), "#late"), (at(3.5), "#in_time"), (at(7), "#a")]
     final = [row for row in brute_force.reports(uses, slide=2) if row[1] <= at(8)]
     assert_same_rows(job.read("reports"), final)
-    received = {2: 1, 4: 1, 6: 0, 8: 1}
+    received = {2: 2, 4: 1, 6: 0, 8: 1}
     assert_same_rows(
         job.read("received"),
         [(at(end), n, f"Received {n} kafka messages.") for end, n in received.items()],
@@ -137,11 +127,8 @@ def test_a_post_dated_a_century_ahead_gets_its_own_windows(spark, tmp_path):
     assert_same_rows(reports, brute_force.reports([(ahead, "#ahead"), (at(90), "#now")], slide=5))
 
 
-def test_a_large_replay_is_cut_into_slices_and_keeps_state_on_disk(spark, data_dirs, monkeypatch):
-    assert Replay(spark, data_dirs["small"], "messages").setup.small_state
-    monkeypatch.setattr("hashpulse.streaming.replay.HEAP_PER_INPUT_BYTE", 2**30)
-    monkeypatch.setattr("hashpulse.streaming.replay.SLICE_BYTES_PER_PARTITION", 1024)
-    replay, batches = Replay(spark, data_dirs["small"], "messages"), []
+def test_a_replay_brings_its_slices_in_order_of_time(spark, data_dirs):
+    replay, batches = Replay(spark, data_dirs["small"], "messages", slices=4), []
 
     def recording_job(setup, messages):
         job = StreamJob(spark, setup, interval=1)
@@ -149,20 +136,76 @@ def test_a_large_replay_is_cut_into_slices_and_keeps_state_on_disk(spark, data_d
         return job
 
     replay.run(recording_job, replay.stream("messages"))
-    assert not replay.setup.small_state and len(batches) > 1
+    assert len(batches) == 4
     times = [row.ts for batch in batches for row in sorted(batch)]
     assert times == sorted(row.ts for row in stored_rows(data_dirs["small"], "messages"))
 
 
-@pytest.mark.parametrize("forget_after, times", [(None, [0]), (60, [0, 501])])
-def test_redeliveries_are_known_until_forgotten(spark, setup, landing, forget_after, times):
-    setup = replace(setup, forget_after=forget_after)
+@pytest.mark.parametrize("slices", [1, 2, 5])
+def test_an_interval_is_sampled_once_wherever_batches_cut_it(spark, tmp_path, slices):
+    records = [message(offset, offset / 16, f"value {offset}") for offset in range(40)]
+    data_dir = write_tables(tmp_path, messages=records + records[:3])
+    replay = Replay(spark, data_dir, "messages", slices=slices)
+    job = replay.run(exactly_once_job, replay.topics(), "trends", True)
+    expected = sample_batches(read_table(spark, data_dir, "messages").distinct(), 2, RECORD)
+    assert_same_rows(job.read("samples"), expected)
+    assert len(job.queries) == 1
+
+
+def test_the_console_gets_each_interval_once_and_in_order(setup, landing, capsys):
+    for second, body in [(1, b"#a"), (2, None), (14, b"open"), (3, b"#late")]:
+        landing.deliver("flume_events", {"event_id": second, "ts": at(second), "body": body})
+    job = console_job(setup, landing.stream("flume_events"))
+    job.catch_up()
+    reports = [
+        line
+        for seconds in (60, 10)
+        for line in (f"Popular topics in last {seconds} seconds (1 total):", "#a (1 tweets)")
+    ]
+    first = ["#a", "null", *reports, "Received 2 flume events."]
+    assert capsys.readouterr().out.splitlines() == [*first, *reports, "Received 0 flume events."]
+    assert "Received 3 flume events." in [row.line for row in job.read("console").collect()]
+
+
+def test_a_producer_prints_its_log_while_it_publishes(spark, setup, landing, tmp_path, capsys):
+    notices = Landing(spark, tmp_path / "notices")
+    log = TopicFolder.create(spark, f"{tmp_path}/log")
+    landing.deliver("posts", post(1, 0, "rain #a", ["a"]), post(2, 1, "sun #b", ["b"]))
+    notices.deliver("feed_notices", notice(1, 2, "limit", withheld=7))
+    inputs = landing.stream("posts"), log, "news", ["rain"], notices.stream("feed_notices")
+    producer_job(replace(setup, echo=True), *inputs).catch_up()
+    expected = ["Tweet:rain #a", "Hashtag: a", "Got track limitation notice:7"]
+    assert capsys.readouterr().out.splitlines() == expected
+    assert_same_rows(log.read().select("msg_key", "msg_value"), [("0", "rain #a")])
+
+
+@pytest.mark.parametrize("forget_after, again", [(None, []), (1, [("1-0", at(9_001))])])
+def test_redeliveries_are_known_until_forgotten(spark, setup, landing, forget_after, again):
+    setup = replace(setup, lateness=1, forget_after=forget_after)
     log = TopicFolder.create(spark, f"{setup.output_dir}/topics")
-    first = [post(1, 0, "", ["a"]), post(1, 0, "", ["a"]), post(2, 500)]
-    for posts in (first, [post(1, 501, "", ["a"])]):
+    first = [post(1, 5_001, "", ["a"]), post(1, 5_000, "", ["a"])]
+    for posts in (first, [post(2, 0, "", ["old"])], [post(1, 9_001, "", ["a"])]):
         landing.deliver("posts", *posts)
         tag_producer_job(setup, landing.stream("posts"), log).catch_up()
-    assert_same_rows(log.read().select("msg_key", "ts"), [("1-0", at(time)) for time in times])
+        time.sleep(2.1 if forget_after and posts is first else 0)
+    expected = [("1-0", at(5_000)), ("2-0", at(0)), *again]
+    assert_same_rows(log.read().select("msg_key", "ts"), expected)
+
+
+def test_a_board_by_receipt_counts_a_backlog_now_and_reports_through_silence(setup, landing):
+    landing.deliver("messages", message(1, 9_000, "#a"), message(2, -9_000, "#a"))
+    job, started = receipt_job(setup, landing.log, "board", "trends"), time.time()
+    job.start()
+    try:
+        while job.read("received").count() < 7 and time.time() < started + 120:
+            time.sleep(1)
+    finally:
+        job.stop()
+    receipt_job(setup, landing.log, "board", "trends").catch_up()
+    received = sorted(rows_of(job.read("received")))
+    assert [row.n for row in received[:7]] == [2, 0, 0, 0, 0, 0, 0]
+    assert received[0].batch_end / 1e6 >= started
+    assert ("Popular topics in last 10 seconds (0 total):",) in rows_of(job.read("report_text"))
 
 
 def test_the_wall_clock_closes_windows_without_further_input(setup, landing):
@@ -181,7 +224,7 @@ def test_the_wall_clock_closes_windows_without_further_input(setup, landing):
 
 def test_every_stamped_record_is_in_thirty_long_and_five_short_windows(spark, tmp_path):
     data_dir = write_tables(tmp_path, messages=[message(n, n * 900, "#a") for n in range(4)])
-    sums = wall_clock_top_tags(spark, data_dir).groupBy("window_seconds").sum("n")
+    sums = wall_clock_top_tags(spark, data_dir, batches=2).groupBy("window_seconds").sum("n")
     assert_same_rows(sums, [(60, 4 * 30), (10, 4 * 5)])
 
 

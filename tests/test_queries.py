@@ -1,6 +1,8 @@
 """Every query with a fixed result, against its SQL definition or a plain Python version."""
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as LocalDataFrame
 
 from hashpulse.operators.deliveries import record_tag_uses
 from hashpulse.plans import all_queries, defining_sql
@@ -11,6 +13,26 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 QUERIES = all_queries()
 WITH_SQL = sorted(name for name, query in QUERIES.items() if defining_sql(query))
 WITH_PYTHON = sorted(name for name in QUERIES if hasattr(brute_force, name))
+UNSCALABLE = ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "BatchEvalPython")
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    plan = rows._jdf.queryExecution().simpleString()
+    assert not [node for node in UNSCALABLE if node in plan], plan
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes():
+    """Fails a query if a table that it writes on the way, in a micro-batch too, has a bad plan."""
+    writer_of = LocalDataFrame.write.fget
+
+    def checked_writer(rows: DataFrame):
+        assert_scalable(rows)
+        return writer_of(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(LocalDataFrame, "write", property(checked_writer))
+        yield
 
 
 @pytest.mark.parametrize("tables", ["small", "awkward"])
@@ -33,11 +55,8 @@ def test_empty_tables_give_no_rows(result):
 
 @pytest.mark.parametrize("tables", ["small"])
 @pytest.mark.parametrize("name", WITH_SQL + WITH_PYTHON)
-def test_plan_has_no_cross_join_single_task_or_row_wise_python(result, capsys):
-    result.explain()
-    plan = capsys.readouterr().out
-    for node in ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "BatchEvalPython"):
-        assert node not in plan
+def test_plan_has_no_cross_join_single_task_or_row_wise_python(result):
+    assert_scalable(result)
 
 
 @pytest.mark.parametrize("name, tables", [("latest_top_tags", "small")])

@@ -33,33 +33,30 @@ class Supervisor:
                     raise
                 self.job = self.rebuild()
 
-    def read(self, output: str):
-        return self.job.read(output)
-
 
 @pytest.fixture(scope="module", autouse=True)
-def crashes() -> Iterator[set]:
+def crashing() -> Iterator[None]:
     happened, step, run = set(), StreamJob.step, Replay.run
 
     def crashing_step(job, name, stream, write, mode="append"):
         def write_and_crash(batch, batch_id):
             write(batch, batch_id)
             attempt = job.setup.checkpoint_dir, name, batch_id
-            if name != "samples" and batch_id in CRASHING_BATCHES and attempt not in happened:
+            if batch_id in CRASHING_BATCHES and attempt not in happened:
                 happened.add(attempt)
                 raise RuntimeError(CRASH)
 
         step(job, name, stream, write_and_crash, mode)
 
     def supervised_run(replay, build, *arguments):
-        return run(replay, lambda *given: Supervisor(build, *given), *arguments)
+        job = run(replay, lambda *given: Supervisor(build, *given), *arguments).job
+        assert any(folder == job.setup.checkpoint_dir for folder, *_ in list(happened))
+        return job
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(StreamJob, "step", crashing_step)
         patch.setattr(Replay, "run", supervised_run)
-        # Recover from state on disk, as a large job would.
-        patch.setattr("hashpulse.streaming.replay.executor_heap", lambda spark: 0)
-        yield happened
+        yield
 
 
 @pytest.mark.parametrize("tables", ["small"])
@@ -79,10 +76,13 @@ def crashes() -> Iterator[set]:
         "upsert_tag_totals",
         "retract_deleted_tags",
         "decayed_tag_scores",
+        "board_console_output",
+        "compact_report_store",
+        "producer_console_log",
+        "trend_riding_posts",
     ],
 )
-def test_replayed_batches_change_nothing(name, result, data_dir, crashes):
-    assert crashes
+def test_replayed_batches_change_nothing(name, result, data_dir):
     if sql := defining_sql(all_queries()[name]):
         assert_matches_sql(result, sql, data_dir)
     else:

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from hashpulse.plans.ingestion.raw import ingest_feed_lines
 from hashpulse.plans.rankings.sliding import report_lines
@@ -42,22 +43,27 @@ def test_carried_rows_are_removed_only_by_the_run_that_wrote_them(spark, tmp_pat
     assert restarted.received_by(3).count() == 2
 
 
-def test_the_newest_row_of_a_key_wins_across_snapshots(spark, tmp_path):
-    schema, expected = "key string, value int", {}
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=3)
-    for batch_id, changes in enumerate([{"a": 1, "b": 1}, {"a": 2}, {}, {"c": 3}, {"b": 4}]):
-        table.write(spark.createDataFrame(list(changes.items()), schema), batch_id)
-        assert_same_rows(table.before(batch_id), expected.items())
-        expected |= changes
-    assert_same_rows(table.read(), expected.items())
+def sums_by_key(spark, folder: Path, **options) -> KeyedTable:
+    merged = [F.sum("n").alias("n")]
+    return KeyedTable(spark, str(folder), "id bigint, n bigint", ["id"], merged, **options)
 
 
-def test_a_keyed_table_does_not_pile_up_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], snapshot_every=2)
-    for batch_id in range(6):
-        table.write(spark.range(batch_id, batch_id + 1), batch_id)
-    assert table.batch_ids() == [2, 3, 4, 5]
-    assert_same_rows(table.read(), spark.range(6))
+def test_upserts_add_up_across_merges_and_replays_in_few_folders(spark, tmp_path):
+    table = sums_by_key(spark, tmp_path, fan_in=2)
+    for batch_id in [0, 1, 2, 2, 3, 4, 4, 5, 6]:
+        table.write(spark.range(batch_id + 1).withColumn("n", F.lit(1)), batch_id)
+        assert_same_rows(table.read(), enumerate(range(batch_id + 1, 0, -1)))
+    folders = sorted(path.name for path in tmp_path.iterdir())
+    assert folders == ["batch=4", "batch=5", "batch=6", "merged=0-3", "merged=4-5"]
+
+
+def test_a_one_row_upsert_neither_reads_nor_rewrites_the_table(spark, tmp_path):
+    table = sums_by_key(spark, tmp_path)
+    table.write(spark.range(1_000).withColumn("n", F.lit(1)), 0)
+    # The damage is made up for the test: any look at the stored rows would fail.
+    for path in data_files(tmp_path):
+        path.write_bytes(b"unreadable")
+    assert_same_rows(table.write(spark.range(1).withColumn("n", F.lit(5)), 1), [(0, 5)])
 
 
 def test_hours_of_an_earlier_run_are_superseded_but_not_removed(spark, tmp_path):

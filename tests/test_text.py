@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hashpulse.functions import text
-from hashpulse.operators.keywords import MAX_KEYWORDS, check_keywords, keep_tracked
+from hashpulse.operators.keywords import tracking
 from hashpulse.plans.ingestion.raw import unpack_event_bodies
 from hashpulse.plans.ingestion.tags import repair_cut_tags
 from tests.brute_force import tags_in
@@ -120,11 +120,9 @@ TEXTS = [None, "", "Heavy #RAIN!", "rain, sun", "rainy", "sun"]
 )
 def test_keyword_filter(spark, keywords, kept):
     rows = spark.createDataFrame([(value,) for value in TEXTS], "text string")
-    assert [row.text for row in keep_tracked(rows, keywords).collect()] == kept
+    assert_same_rows(tracking(spark, keywords)(rows), [(text,) for text in kept])
 
 
-def test_keywords_must_be_a_short_list():
+def test_keywords_must_be_a_list(spark):
     with pytest.raises(TypeError):
-        check_keywords("rain")
-    with pytest.raises(ValueError, match="table of rules"):
-        check_keywords(["rain"] * (MAX_KEYWORDS + 1))
+        tracking(spark, "rain")

@@ -1,8 +1,14 @@
 """Topic folders, and what can be checked of the Kafka side without a broker."""
 
+import json
+
+import pytest
 from pyspark.sql import functions as F
 
+from hashpulse.operators.offsets import from_positions
+from hashpulse.sources.tables import read_table
 from hashpulse.sources.topics import (
+    KafkaCluster,
     Subscription,
     TopicFolder,
     from_kafka,
@@ -11,9 +17,11 @@ from hashpulse.sources.topics import (
     topic_list,
 )
 from tests.comparing import assert_same_rows
+from tests.made_up import message, write_tables
 
 # Made-up broker addresses; nothing connects to them.
 BROKERS = "one.invalid:9092,two.invalid:9092"
+POSITIONS = "topic string, partition_id bigint, next_offset bigint"
 
 
 def test_topic_names_are_taken_as_written():
@@ -26,6 +34,7 @@ def test_kafka_options(spark):
         "kafka.bootstrap.servers": BROKERS,
         "subscribe": "a,b",
         "startingOffsets": "latest",
+        "includeHeaders": "true",
         "groupIdPrefix": "board",
         "minPartitions": "12",
         "maxOffsetsPerTrigger": "5000",
@@ -34,15 +43,35 @@ def test_kafka_options(spark):
     assert cluster.write_options()["kafka.acks"] == "all"
 
 
-def test_records_survive_the_way_to_kafka_and_back(spark):
-    rows = [("a", "0", "#кот"), ("a", None, None)]
-    sent = to_kafka(spark.createDataFrame(rows, "topic string, msg_key string, msg_value string"))
+def test_kafka_is_told_where_every_partition_starts(spark, monkeypatch):
+    monkeypatch.setattr(KafkaCluster, "partitions", lambda cluster, topic: [0, 1])
+    positions = spark.createDataFrame([("a", 1, 70), ("a", 9, 5), ("other", 0, 3)], POSITIONS)
+    starts = KafkaCluster(spark, BROKERS).starting_offsets(Subscription("a,b"), positions)
+    assert json.loads(starts) == {"a": {"0": -2, "1": 70}, "b": {"0": -2, "1": -2}}
+
+
+@pytest.mark.parametrize("in_scan", [1, 64])
+def test_consumed_offsets_are_skipped_by_the_scan(spark, tmp_path, monkeypatch, capsys, in_scan):
+    monkeypatch.setattr("hashpulse.operators.offsets.POSITIONS_IN_SCAN", in_scan)
+    records = [message(offset, 0, partition_id=part) for part in range(3) for offset in range(3)]
+    messages = read_table(spark, write_tables(tmp_path, messages=records), "messages")
+    positions = spark.createDataFrame([("trends", 0, 3), ("trends", 1, 2)], POSITIONS)
+    unread = from_positions(messages, positions).select("partition_id", "msg_offset")
+    assert_same_rows(unread, [(1, 2), (2, 0), (2, 1), (2, 2)])
+    unread.explain("formatted")
+    assert "GreaterThanOrEqual(msg_offset,3)" in capsys.readouterr().out
+
+
+def test_records_keep_their_time_on_the_way_to_kafka_and_back(spark):
+    rows = [("a", 3, "0", "#кот"), ("a", None, None, None)]
+    records = spark.createDataFrame(rows, "topic string, ts long, msg_key string, msg_value string")
+    sent = to_kafka(records.withColumn("ts", F.timestamp_micros("ts")))
     as_bytes = {name: F.col(name).cast("binary") for name in ("key", "value")}
     place = {
         "partition": F.lit(1), "offset": F.lit(2**40), "timestamp": F.timestamp_micros(F.lit(7))
     }
     received = from_kafka(sent.withColumns(as_bytes | place))
-    assert_same_rows(received, [(topic, 1, 2**40, 7, key, value) for topic, key, value in rows])
+    assert_same_rows(received, [(topic, 1, 2**40, ts or 7, *rest) for topic, ts, *rest in rows])
 
 
 def test_a_folder_takes_each_batch_once_under_unique_offsets(spark, tmp_path):
