@@ -129,8 +129,12 @@ class PaneStep:
             return written
         held = self._held.read_batches([batch_id]).dropna(subset="pane_end").drop("progress")
         panes = held.unionByName(self._filed.read())
-        (first,), slide = panes.agg(F.min("pane_end")).first(), self._windows.slide
-        return recompute(Due(panes, range(first, progress.closed + slide, slide), batch_id))
+        (first,) = panes.agg(F.min("pane_end")).first()
+        ends = self._ends(min(known(first, progress.closed)), progress.closed)
+        return recompute(Due(panes, ends, batch_id))
+
+    def _ends(self, first: int, last: int) -> range:
+        return range(first, last + self._windows.slide, self._windows.slide)
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
         before = self._progress_after(batch_id - 1)
@@ -143,12 +147,15 @@ class PaneStep:
             late = records.where(F.col("pane_end") <= before.closed).select("pane_end").distinct()
             filed = [self._filed_around(late)] if is_late else []
 
-            ends, after = self._next_progress(before, horizon, lanes, is_late)
+            after = self._next_progress(before, horizon, lanes, is_late)
+            if self._latest is None and batch_id in self._held.batch_ids():
+                # A replayed batch sticks to what it decided, even under other settings.
+                after = self._progress_after(batch_id)
             panes = stacked(kept, *self._new_panes(records, stacked(kept, *filed)))
             held = self._held.write(stacked(self._merge(panes), self._marker(after)), batch_id)
             held = held.dropna(subset="pane_end").drop("progress")
-            if ends:
-                self._write(Due(held, ends, batch_id))
+            if after.first_due is not None:
+                self._write(Due(held, self._ends(after.first_due, after.closed), batch_id))
             if is_late:
                 self._restate(stacked(held, *filed), late, first, before.closed, batch_id)
         self._latest = batch_id, after
@@ -163,14 +170,14 @@ class PaneStep:
 
     def _next_progress(
         self, before: Progress, horizon: int | None, lanes: Sequence[Lane], is_late: bool
-    ) -> tuple[range, Progress]:
+    ) -> Progress:
         firsts = [lane.first_pane for lane in lanes if lane.first_pane < END_OF_INPUT]
         lasts = [lane.last_pane for lane in lanes if not lane.is_clock]
         oldest = min(known(before.oldest if horizon is None else horizon, *firsts), default=None)
         newest = max(known(before.newest, *lasts), default=None)
         progress = Progress(before.closed, oldest, newest, before.restatements + is_late)
         ends = due_ends(progress, lanes, self._windows, self._timing)
-        return ends, progress._replace(closed=ends[-1]) if ends else progress
+        return progress._replace(first_due=ends[0], closed=ends[-1]) if ends else progress
 
     def _file_old_panes(self, before: Progress, batch_id: int) -> tuple[DataFrame, int | None]:
         """Once a minute, file what no new window needs. Gives the rest and where it starts."""
@@ -206,7 +213,7 @@ class PaneStep:
         touched = late.select(F.explode(F.sequence("pane_end", last_end, F.lit(slide)))).toDF("end")
         needed = panes.where(F.col("pane_end").between(first - longest, closed))
         with cached(touched.select(F.timestamp_seconds("end")).distinct()) as restated:
-            self._write(Due(needed, range(first, closed + slide, slide), batch_id, restated))
+            self._write(Due(needed, self._ends(first, closed), batch_id, restated))
 
     @staticmethod
     def _seen(records: DataFrame) -> DataFrame:

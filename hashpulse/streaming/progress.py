@@ -52,12 +52,14 @@ class Progress(NamedTuple):
         oldest: The oldest pane that may still be at hand.
         newest: The newest pane that any record fell in.
         restatements: In how many micro-batches records came after their windows were reported.
+        first_due: The first of the ends, up to ``closed``, that this micro-batch reports, if any.
     """
 
     closed: int | None = None
     oldest: int | None = None
     newest: int | None = None
     restatements: int = 0
+    first_due: int | None = None
 
 
 def known(*values: int | None) -> list[int]:

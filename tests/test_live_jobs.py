@@ -112,6 +112,20 @@ def test_output_is_not_shared_with_another_checkpoint(setup, landing):
         exactly_once_job(elsewhere, landing.log, "trends").catch_up()
 
 
+def test_a_batch_replayed_under_another_lateness_skips_no_window(setup, landing, monkeypatch):
+    def crash(*_):
+        raise OSError("crashed on purpose")
+
+    monkeypatch.setattr("hashpulse.streaming.reports.print_lines", crash)
+    landing.deliver("messages", message(1, 0, "#a"), message(2, 12))
+    with pytest.raises(StreamingQueryException, match="on purpose"):
+        topics_job(replace(setup, echo=True), landing.log, "board", "trends").catch_up()
+    landing.deliver("messages", message(3, 100))
+    job = topics_job(replace(setup, lateness=1), landing.log, "board", "trends")
+    job.catch_up()
+    assert_same_rows(job.read("reports"), brute_force.reports([(at(0), "#a")], slide=2))
+
+
 def test_late_posts_are_set_aside(setup, landing):
     posts = [post(1, 30, "#a", created_at=at(0)), post(2, 30.000001, "#b", created_at=at(0))]
     landing.deliver("posts", *posts)
