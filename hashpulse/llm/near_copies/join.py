@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from hashpulse.llm.near_copies.blocks import block_members, profile_sets
 from hashpulse.llm.near_copies.count_tree import CountTree, count_vectors, is_similar
 from hashpulse.llm.near_copies.shingles import set_digests, shingle_sets
+from hashpulse.llm.sieve import sifted
 from hashpulse.llm.texts import Lists, in_chunks, offsets_of, whole_text
 from hashpulse.operators.graphs import connected_components
 from hashpulse.operators.ranking import first_rows
@@ -114,7 +115,8 @@ def _tiles(texts: DataFrame, seated: DataFrame, width: int) -> DataFrame:
             yield rows.filter(pc.equal(set_digests(sets), batch["digest"].cast(pa.binary())))
 
     schema = f"{seated.drop('digest').schema.toDDL()}, shingles array<bigint>"
-    sets = seated.join(texts, "doc_id").mapInArrow(attach_shingles, schema)
+    needed, _ = sifted(texts, seated)
+    sets = seated.join(needed, "doc_id").mapInArrow(attach_shingles, schema)
     slab, other = F.pmod(F.xxhash64("doc_id"), "seat.slabs"), F.col("other")
     return (
         first_rows(sets, ["doc_id"], ["copies"], k=1)
