@@ -8,15 +8,18 @@
 4. A tile returns each set's number of links and the least set it is connected with there, not the
    links themselves. Connected components finish the groups.
 
-No link is lost: nothing is sampled or capped.
+A huge group of near copies has quadratically many links, but few are needed to connect it. So at
+first only one slab of a block *leads*, that is, meets all others. Then the sets that have not ended
+up in the block's largest group lead. Any pair that never met is connected already, so the groups
+are exact. Only counting the links makes every set lead.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashpulse.llm.near_copies.blocks import block_members, profile_sets
@@ -95,14 +98,28 @@ def _search_tiles(tiles: DataFrame, percent: int) -> DataFrame:
     return by_tile.applyInArrow(search_tile, "doc_id bigint, least bigint, n_links bigint")
 
 
+def _slabs(slab_sets: int, counted: Column) -> Column:
+    """An aggregate: the number of slabs that the ``counted`` members of a block need."""
+    sets, shingles = F.count_if(counted), F.sum(F.when(counted, F.col("n_shingles")))
+    return F.least(F.ceil(F.greatest(sets / slab_sets, shingles / SLAB_SHINGLES)), sets)
+
+
 def _seats(members: DataFrame, slab_sets: int, scratch: Scratch) -> DataFrame:
-    """Each ``doc_id`` with its ``seats``: the blocks that it shares, and their number of slabs."""
-    load = F.greatest(F.count("*") / slab_sets, F.sum("n_shingles") / SLAB_SHINGLES)
-    sizes = F.count("*").alias("n"), F.least(F.ceil(load), F.count("*")).alias("slabs")
-    blocks = scratch.store(members.groupBy("block").agg(*sizes).where("n > 1"))
-    seated = salted_join(members, blocks.drop("n"), blocks.drop("slabs"), "doc_id")
-    seats = F.sort_array(F.collect_list(F.struct("block", "slabs")))
-    return seated.groupBy("doc_id").agg(seats.alias("seats"))
+    """Each ``doc_id``'s ``seats``: per block its ``slab``, and how many from 0 it ``meets``.
+
+    The members that have ``leads`` set fill the first slabs.
+    """
+    leads, lot, front, back = F.col("leads"), F.xxhash64("doc_id"), F.col("front"), F.col("back")
+    counts = _slabs(slab_sets, leads).alias("front"), _slabs(slab_sets, ~leads).alias("back")
+    blocks = members.groupBy("block").agg(*counts, F.count("*").alias("n"))
+    blocks = scratch.store(blocks.where("n > 1 and front > 0"))
+    seat = F.struct(
+        "block",
+        F.when(leads, F.pmod(lot, front)).otherwise(front + F.pmod(lot, back)).alias("slab"),
+        F.when(leads, front + back).otherwise(front).alias("meets"),
+    )
+    seated = salted_join(members, blocks.drop("n"), blocks.select("block", "n"), "doc_id")
+    return seated.groupBy("doc_id").agg(F.sort_array(F.collect_list(seat)).alias("seats"))
 
 
 def _tiles(texts: DataFrame, seated: DataFrame, width: int) -> DataFrame:
@@ -117,16 +134,16 @@ def _tiles(texts: DataFrame, seated: DataFrame, width: int) -> DataFrame:
     schema = f"{seated.drop('digest').schema.toDDL()}, shingles array<bigint>"
     needed, _ = sifted(texts, seated)
     sets = seated.join(needed, "doc_id").mapInArrow(attach_shingles, schema)
-    slab, other = F.pmod(F.xxhash64("doc_id"), "seat.slabs"), F.col("other")
+    slab, other = F.col("seat.slab"), F.col("other")
     return (
         first_rows(sets, ["doc_id"], ["copies"], k=1)
         .select("*", F.posexplode("seats").alias("nth", "seat"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("seat.slabs") - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("seat.meets") - 1)))
         .select(
             "seat.block",
             F.least(slab, other).alias("first"),
             F.greatest(slab, other).alias("second"),
-            slab.alias("slab"),
+            slab,
             F.slice(F.col("seats.block"), 1, F.col("nth")).alias("earlier"),
             "doc_id",
             "copies",
@@ -135,14 +152,47 @@ def _tiles(texts: DataFrame, seated: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _roots(found: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``doc_id`` that was found with the ``least`` one that any chain of links leads to."""
+    nodes = found.select(F.col("doc_id").alias("node")).distinct()
+    edges = found.select(F.col("least").alias("a"), F.col("doc_id").alias("b"))
+    return connected_components(nodes, edges, scratch).toDF("doc_id", "least")
+
+
+def _connect(
+    members: DataFrame, search: Callable[[DataFrame], DataFrame], slab_sets: int, scratch: Scratch
+) -> DataFrame:
+    """The ``_roots`` of all links, without looking for those inside a block's largest group."""
+    sums = _slabs(slab_sets, F.lit(True)).alias("slabs"), F.count("*").alias("n")
+    crowded = scratch.store(members.groupBy("block").agg(*sums).where("slabs > 1"))
+    if crowded.isEmpty():
+        return _roots(search(members.withColumn("leads", F.lit(True))), scratch)
+    sizes = crowded.drop("slabs")
+    members = salted_join(members, crowded.drop("n"), sizes, "doc_id", "left")
+    in_first_slab = F.pmod(F.hash("doc_id"), F.coalesce("slabs", F.lit(1))) == 0
+    roots = scratch.store(_roots(search(members.withColumn("leads", in_first_slab)), scratch))
+
+    grouped = members.dropna(subset="slabs").join(roots, "doc_id", "left")
+    grouped = scratch.store(grouped.withColumn("least", F.coalesce("least", "doc_id")))
+    groups = grouped.groupBy("block", "least").count().groupBy("block")
+    largest = scratch.store(groups.agg(F.max(F.struct("count", "least")).least.alias("largest")))
+    strays_lead = F.col("least") != F.col("largest")
+    more = search(salted_join(grouped, largest, sizes, "doc_id").withColumn("leads", strays_lead))
+    return _roots(roots.union(more.select(roots.columns)), scratch)
+
+
 def link_near_copies(
-    docs: DataFrame, percent: int = 75, width: int = 5, slab_sets: int = SLAB_SETS
+    docs: DataFrame,
+    percent: int = 75,
+    width: int = 5,
+    count_links: bool = False,
+    slab_sets: int = SLAB_SETS,
 ) -> DataFrame:
-    """For every document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """For every document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     Two documents are linked if their sets of ``width``-word shingles have a Jaccard similarity of
-    at least ``percent``. ``component_id`` is the least id that links lead to, its own included, and
-    ``n_links`` counts the other documents that it is linked with.
+    at least ``percent``. ``component_id`` is the least id that links lead to, its own included.
+    With ``count_links``, ``n_links`` counts the other documents that it is linked with.
 
     A null or wordless text has no shingles and no links. Rows with one ``doc_id`` are one document,
     with the largest of their sets. Rows with a null id can't be named and are left out. Other
@@ -161,24 +211,27 @@ def link_near_copies(
         merged = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
         sets = scratch.store(filled.groupBy("digest", "n_shingles").agg(*merged))
 
+        def search(members: DataFrame) -> DataFrame:
+            seats = _seats(members, slab_sets, scratch)
+            seated = scratch.store(seats.join(sets.drop("n_shingles"), "doc_id"))
+            return scratch.store(_search_tiles(_tiles(texts, seated, width), percent))
+
         members = scratch.store(block_members(texts, profiles, sets, width, percent))
-        seats = _seats(members, slab_sets, scratch)
-        seated = scratch.store(seats.join(sets.drop("n_shingles"), "doc_id"))
-        found = scratch.store(_search_tiles(_tiles(texts, seated, width), percent))
-
-        nodes = found.groupBy(F.col("doc_id").alias("node")).agg(F.sum("n_links").alias("n_links"))
-        edges = found.select(F.col("least").alias("a"), F.col("doc_id").alias("b"))
-        groups = connected_components(nodes, edges, scratch).withColumnRenamed("node", "doc_id")
-        verdicts = sets.join(groups, "doc_id", "left").select(
-            "digest",
-            F.coalesce("root", "doc_id").alias("component_id"),
-            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        )
-        linked = salted_join(filled, verdicts, sets.select("digest", "copies"), "doc_id")
+        verdict = {"component_id": F.coalesce("least", "doc_id")}
+        if count_links:
+            found = search(members.withColumn("leads", F.lit(True)))
+            counts = found.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
+            groups = _roots(found, scratch).join(counts, "doc_id")
+            verdict["n_links"] = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
+        else:
+            groups = _connect(members, search, slab_sets, scratch)
+
+        judged = sets.join(groups, "doc_id", "left").withColumns(verdict).select("digest", *verdict)
+        linked = salted_join(filled, judged, sets.select("digest", "copies"), "doc_id")
         alone = {"component_id": F.col("doc_id"), "n_links": F.lit(0)}
-        result = linked.unionByName(documents.where("n_shingles = 0").withColumns(alone))
-        columns = "doc_id", "n_shingles", "component_id", "n_links"
-        return materialize(result.select(*columns), "near-copies")
+        wordless = documents.where("n_shingles = 0").withColumns(alone)
+        columns = "doc_id", "n_shingles", *verdict
+        return materialize(linked.select(*columns).union(wordless.select(*columns)), "near-copies")
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
@@ -189,8 +242,10 @@ def drop_near_copies(docs: DataFrame, percent: int = 75, width: int = 5) -> Data
     """
     groups = link_near_copies(docs, percent, width)
     copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    repeated = docs.select("doc_id").dropna().groupBy("doc_id").count().where("count > 1")
+    doubtful, clear = sifted(docs, copies.union(repeated.select("doc_id")))
     size = F.octet_length(whole_text()).alias("size")
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"), size)
+    rows = doubtful.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"), size)
     named = rows.where(F.col("doc_id").isNotNull()).join(copies, "doc_id", "left_anti")
     kept = first_rows(named, ["doc_id"], [F.desc("size")], k=1).select("row.*")
-    return kept.union(docs.where(F.col("doc_id").isNull()))
+    return clear.union(kept).union(doubtful.where(F.col("doc_id").isNull()))

@@ -2,12 +2,15 @@
 
 import random
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hashpulse.llm.definitions import corpus_sql
+
 COLUMNS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
 )
@@ -49,3 +52,9 @@ def lower_ascii(text: str | None) -> str:
 def parsed_spans(listed: str) -> list[tuple[str, int, int]]:
     parts = (span.split(":") for span in listed.split(",") if span)
     return [(kind, int(start), int(end)) for kind, start, end in parts]
+
+
+def rows_by_sql(query: Callable, data_dir: str) -> list[tuple]:
+    with duckdb.connect() as database:
+        database.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+        return database.sql(corpus_sql(query)).fetchall()

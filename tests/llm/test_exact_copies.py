@@ -1,11 +1,9 @@
 import random
 from collections import Counter
 
-import duckdb
 import pyarrow as pa
 import pytest
 
-from hashpulse.llm.definitions import corpus_sql
 from hashpulse.llm.exact_copies import (
     drop_exact_copies,
     find_exact_copies,
@@ -15,7 +13,7 @@ from hashpulse.llm.exact_copies import (
 )
 from hashpulse.llm.queries import exact_copy_groups
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, documents, lower_ascii, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, documents, lower_ascii, rows_by_sql, with_clashing_columns
 
 TEXTS = [*ODD_TEXTS, "Same", "sAME", "é", "É", "x" * 4_000_000 + "a", "x" * 4_000_000 + "b"]
 ROWS = [
@@ -28,9 +26,7 @@ ROWS = [
 
 
 def test_the_query_equals_its_sql(spark, corpus_dir):
-    with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW documents AS FROM '{corpus_dir}/documents.parquet'")
-        expected = database.sql(corpus_sql(exact_copy_groups)).fetchall()
+    expected = rows_by_sql(exact_copy_groups, corpus_dir)
     assert_same_rows(exact_copy_groups(spark, corpus_dir), expected)
 
 

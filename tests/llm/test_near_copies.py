@@ -5,19 +5,20 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hashpulse.llm.near_copies import blocks
+from hashpulse.llm.near_copies import blocks, join
 from hashpulse.llm.near_copies.blocks import block_members, profile_sets
 from hashpulse.llm.near_copies.count_tree import CountTree, count_vectors
 from hashpulse.llm.near_copies.join import drop_near_copies, link_near_copies
 from hashpulse.llm.near_copies.shingles import shingle_sets
 from hashpulse.llm.queries import near_copy_groups
-from tests.comparing import assert_same_rows, stored_rows
+from tests.comparing import assert_same_rows
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents,
     lower_ascii,
     numbered,
     prose,
+    rows_by_sql,
     with_clashing_columns,
     words_of,
 )
@@ -44,7 +45,7 @@ def plain_groups(rows: list[tuple], percent: int = 75, width: int = 5) -> list[t
     for a, b in plain_links(sets, percent):
         n_links[a], n_links[b] = n_links[a] + 1, n_links[b] + 1
         groups.update(dict.fromkeys(both := groups[a] | groups[b], both))
-    return [(doc_id, len(own), min(groups[doc_id]), n_links[doc_id]) for doc_id, own in sets.items()]
+    return [(i, len(own), min(groups[i]), n_links[i]) for i, own in sets.items()]
 
 
 def drifting_texts(rng: random.Random, count: int) -> list[str]:
@@ -58,22 +59,37 @@ def drifting_texts(rng: random.Random, count: int) -> list[str]:
     return [" ".join(words) for words in texts]
 
 
-def test_the_query_equals_comparing_all_pairs(spark, corpus_dir):
-    expected = plain_groups(stored_rows(corpus_dir, "documents"))
-    assert_same_rows(near_copy_groups(spark, corpus_dir), expected)
+def test_the_query_equals_its_sql(spark, corpus_dir):
+    assert_same_rows(near_copy_groups(spark, corpus_dir), rows_by_sql(near_copy_groups, corpus_dir))
 
 
 @pytest.mark.parametrize(
-    ("percent", "width", "slab_sets", "listed"), [(75, 5, 6, 20), (50, 2, 512, 10_000)]
+    ("percent", "width", "count_links", "listed"),
+    [(75, 5, True, 20), (75, 5, False, 10_000), (50, 2, True, 10_000)],
 )
-def test_no_link_is_lost_or_counted_twice(spark, monkeypatch, percent, width, slab_sets, listed):
+def test_no_link_is_lost_or_counted_twice(spark, monkeypatch, percent, width, count_links, listed):
     monkeypatch.setattr(blocks, "MAX_WIDESPREAD", listed)
     rng = random.Random(percent)
     texts = [*ODD_TEXTS, *ODD_TEXTS, *drifting_texts(rng, 300)]
     rows = [(rng.randrange(-(2**63), 2**63), text) for text in texts]
     docs = with_clashing_columns(documents(spark, rows)).repartition(3)
-    found = link_near_copies(docs, percent, width, slab_sets)
-    assert_same_rows(found, plain_groups(rows, percent, width))
+    found = link_near_copies(docs, percent, width, count_links, slab_sets=6)
+    assert_same_rows(found, [row[: 3 + count_links] for row in plain_groups(rows, percent, width)])
+
+
+def test_a_large_group_of_near_copies_is_connected_by_linearly_many_tiles(spark, monkeypatch):
+    searched, search_tiles = [], join._search_tiles
+
+    def counting(tiles, percent):
+        searched.append(tiles.count())
+        return search_tiles(tiles, percent)
+
+    monkeypatch.setattr(join, "_search_tiles", counting)
+    text = prose(random.Random(4), 40)
+    docs = numbered(spark, [f"{text} {number}" for number in range(2_000)])
+    groups = link_near_copies(docs, slab_sets=20).groupBy("component_id").count()
+    assert_same_rows(groups, [(0, 2_000)])
+    assert sum(searched) < 5 * 2_000
 
 
 def test_the_tree_keeps_every_similar_pair_and_few_others():
