@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashpulse.llm.decontamination.tiling import greedy_tiles
+from hashpulse.llm.sieve import sifted
 from hashpulse.llm.texts import Lists, hashed_ngrams, hashed_words, per_text, ranges
 from hashpulse.operators.skew import salted_join
 from hashpulse.storage.scratch import Scratch, materialize
@@ -125,7 +126,7 @@ def find_leaks(
     min_match: int = 4,
     min_words: int = 8,
 ) -> DataFrame:
-    """For every row of ``docs``: ``doc_id``, ``contaminated``, ``n_items``, ``coverage``, ``item_id``.
+    """For every row: ``doc_id``, ``contaminated``, ``n_items``, ``coverage``, ``item_id``.
 
     A document leaks an item if tiles of at least ``min_match`` words cover ``min_coverage`` of the
     item, and also ``min_words`` of its words or all of them. ``n_items`` is the number of distinct
@@ -192,4 +193,6 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, **thresholds) -> DataFrame
     Rows that share a ``doc_id``, null included, go together if any of them leaks.
     """
     leaks = find_leaks(docs, benchmark, **thresholds).where("contaminated").select("doc_id")
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
+    doubtful, clear = sifted(docs, leaks)
+    leaked = F.col("docs.doc_id").eqNullSafe(F.col("leaks.doc_id"))
+    return clear.union(doubtful.alias("docs").join(leaks.alias("leaks"), leaked, "left_anti"))

@@ -76,7 +76,7 @@ def test_reordered_passages_leak_and_shared_instructions_do_not(spark):
     heading, parts = "Answer the following question with care:", [prose(rng, 6) for _ in range(4)]
     item = f"{heading} {'. '.join(parts)}"
     others = [(index, f"{heading} {prose(rng, 24)}") for index in range(10, 15)]
-    items = [(2, item), (1, item.upper()), (3, None), (4, "too short"), (None, "no id at all"), *others]
+    items = [(2, item), (1, item.upper()), (3, None), (4, "too short"), (None, "no id at all")]
     reordered = f" {prose(rng, 9)}\n".join(parts[::-1]).upper().replace(" ", "!! ")
     rows = [
         (1, reordered),
@@ -87,7 +87,7 @@ def test_reordered_passages_leak_and_shared_instructions_do_not(spark):
         *enumerate(ODD_TEXTS, 10),
     ]
     docs = with_clashing_columns(documents(spark, rows))
-    tests = with_clashing_columns(benchmark(spark, items))
+    tests = with_clashing_columns(benchmark(spark, items + others))
     found = rows_of(find_leaks(docs, tests))
     assert len(found) == len(rows)
     leaks = [(1, True, 1, 0.8, 1)] * 2 + [(2, True, 1, 1.0, 1), (None, True, 1, 1.0, None)]
