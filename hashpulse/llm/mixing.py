@@ -41,7 +41,7 @@ def _div(dividend: Column, divisor: Column | int) -> Column:
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Each ``source``, by code point with null last, and the next ``weight`` of a repeating list."""
+    """Each ``source``, by code point with null last, and the next ``weight`` of a cycle."""
     sources = docs.select("source", _source_key()).distinct()
     ordered = SortedRows(sources, ["key"], Scratch(docs.sparkSession, "weights"))
     turn = ((ordered.position() - 1) % len(cycle)).cast("int")

@@ -17,7 +17,7 @@ MAX_CARD_DIGITS = 19
 
 
 class Generator(NamedTuple):
-    """``pattern`` is tried on texts that show the ``sign``. Valid ``strict`` matches always count."""
+    """``pattern`` is tried on texts with the ``sign``. Valid ``strict`` matches always count."""
 
     kind: str
     strict: bool

@@ -71,7 +71,7 @@ class Detector:
         return without_nested(F.filter(let(whole_text(text), candidates), selected)["span"])
 
     def redact(self, docs: DataFrame) -> DataFrame:
-        """The same rows with ``[EMAIL]``, ``[IP]``, ``[CARD]`` and ``[PHONE]`` put into ``text``."""
+        """The same rows with ``[EMAIL]``, ``[IP]``, ``[CARD]`` and ``[PHONE]`` in ``text``."""
         return docs.withColumn("text", redacted(F.col("text"), self.spans()))
 
 

@@ -97,7 +97,7 @@ def train_quality_model(
 
     The sample is chosen by hash and has two bounds: ``max_ratings`` rows, and ``max_features``
     features summed over its texts. Ratings with a null, and those of missing or wordless
-    documents, are ignored. A repeated rating counts once; differing ratings of a document all count.
+    documents, are ignored. A repeated rating counts once; differing ones all count.
     """
 
     def hash_features(texts: pa.Array) -> pa.Array:

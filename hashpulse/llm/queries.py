@@ -105,7 +105,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's expected grade from 0 to 2, its chance of being clean, and whether to keep it."""
+    """Each document's expected grade (0 to 2), chance of being clean, and whether to keep it."""
     docs = read_corpus(spark, data_dir)
     model = train_quality_model(docs, graded_ratings(read_corpus(spark, data_dir, "labels")))
     graded = docs.select("doc_id", model.grade(CLEAN).alias("graded"))

@@ -114,7 +114,9 @@ def write_token_shards(
     return TokenShards(spark, folder)
 
 
-def _read_shard(uri: str, shard: dict, wanted: Sequence[int] | None) -> Iterator[tuple[dict, Lists]]:
+def _read_shard(
+    uri: str, shard: dict, wanted: Sequence[int] | None
+) -> Iterator[tuple[dict, Lists]]:
     """Bounded batches of a shard's documents: their columns, and their token ids."""
     file_system, path = FileSystem.from_uri(f"{uri}/{shard['shard']}")
     width = shard["id_bytes"]

@@ -74,7 +74,8 @@ def test_the_report_has_the_rules_spans_and_leaves_plain_prose_alone(spark, corp
 
 def test_rule_spans_equal_the_plain_patterns_on_awkward_texts(spark, detector):
     rng = random.Random(1)
-    pieces = [*"..@@+- ()_é😀\n", "a", "b.c", "1", "25", "255.", "256.", "007.", "4111", "1111", "00"]
+    numbers = ["1", "25", "255.", "256.", "007.", "4111", "1111", "00"]
+    pieces = [*"..@@+- ()_é😀\n", "a", "b.c", *numbers]
     texts = [
         *ODD_TEXTS,
         "a@b.c_d@e.f",
