@@ -96,7 +96,7 @@ def _tiles(filed: DataFrame, asking: DataFrame, side: int) -> DataFrame:
 
 
 def nearest_tags(
-    vectors: DataFrame, k: int, scratch: Scratch, recall: float = 0.97, tile_side: int = TILE_SIDE
+    vectors: DataFrame, k: int, scratch: Scratch, recall: float = 0.94, tile_side: int = TILE_SIDE
 ) -> DataFrame:
     """For each ``tag`` and non-zero ``vector``, the ``k`` others with the greatest positive cosine.
 
