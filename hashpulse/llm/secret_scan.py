@@ -138,8 +138,8 @@ def secret_spans(text: Column | str = "text", allowed: Sequence[str] = ALLOWED)
 
     def scan_for_secrets(texts: pa.Array) -> pa.Array:
         # Most texts have no candidate, which one pass over the Arrow buffer shows.
-        suspects = pc.if_else(pc.match_substring_regex(texts, anything), texts, None)
-        spans = [_secrets_in(one, allowed) if one else [] for one in suspects.to_pylist()]
+        tested = zip(texts, pc.match_substring_regex(texts, anything).to_pylist())
+        spans = [_secrets_in(one.as_py(), allowed) if suspect else [] for one, suspect in tested]
         return pa.array(spans, pa.list_(pa.struct(fields)))
 
     return per_text(scan_for_secrets, SPANS, text)

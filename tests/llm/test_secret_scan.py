@@ -77,7 +77,11 @@ def test_rule_spans_equal_the_plain_patterns_on_awkward_texts(spark):
 
 @pytest.mark.parametrize(
     "alphabet",
-    [string.ascii_letters + string.digits + "+/", string.ascii_uppercase + "234567", "0123456789ABCDEF"],
+    [
+        string.ascii_letters + string.digits + "+/",
+        string.ascii_uppercase + "234567",
+        string.digits + "ABCDEF",
+    ],
 )
 def test_random_keys_are_found_without_a_rule(spark, alphabet):
     rng = random.Random(2)
@@ -110,6 +114,12 @@ def test_very_long_texts_are_scanned_to_their_end(spark):
     assert [spans[-1].end for spans in spans_in(spark, texts)] == list(map(len, texts))
 
 
+def test_texts_in_later_chunks_of_a_batch_get_their_own_spans(spark):
+    texts = [f"{'é ' * (300_000 + number)}token=value{number}" for number in range(12)]
+    found = numbered(spark, texts).coalesce(1).select(secret_spans().alias("spans")).collect()
+    assert [[span[:3] for span in row.spans] for row in found] == list(map(rule_spans, texts))
+
+
 def test_secrets_can_be_redacted_in_repeated_rows_with_other_columns(spark):
     text = f"😀 secret: {'0af3' * 8} and {RANDOM_KEY}!"
     docs = with_clashing_columns(documents(spark, [(None, text), (None, text), (1, None)]))
