@@ -72,7 +72,7 @@ def due_ends(progress: Progress, lanes: Sequence[Lane], windows: Windows, timing
     While records come, the slowest lane moves time on, so a backlog is reported in order. In
     silence the clock does.
     """
-    closed, oldest, newest, _ = progress
+    closed, oldest, newest = progress.closed, progress.oldest, progress.newest
     clock = max((lane.reached for lane in lanes if lane.is_clock), default=None)
     delivering = [lane.reached for lane in lanes if not lane.is_clock]
     if oldest is None or not lanes:
