@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from hashpulse.llm.language.automata import phrase_counts, suffix_automaton
 from hashpulse.llm.texts import Lists, per_text, whole_text
-from hashpulse.operators.ranking import first_rows
 
 UNDETERMINED = "und"
 # References are made of many short excerpts, so that no single or mislabelled text matters.
@@ -91,11 +90,12 @@ def train_language_model(
     anywhere = F.substring("text", start.cast("int"), EXCERPT_CHARS)
     from_a_letter = F.regexp_extract("text", rf"(?s)\p{{L}}.{{0,{EXCERPT_CHARS - 1}}}", 0)
     excerpt = F.when(anywhere.rlike(r"\p{L}"), anywhere).otherwise(from_a_letter)
-    excerpts = rows.where(F.col("text").rlike(r"\p{L}")).select(
-        "lang", lot.alias("lot"), excerpt.alias("excerpt")
-    )
-    sample = first_rows(excerpts, ["lang"], ["lot"], size // SHORT_TEXT_BYTES).toArrow()
-    sample = sample.sort_by([("lang", "ascending"), ("rank", "ascending")])
+    lettered = rows.where(F.col("text").rlike(r"\p{L}"))
+    excerpts = lettered.select("lang", lot.alias("lot"), excerpt.alias("excerpt"))
+    # Texts compete for seats by lot. Each task settles its own first, and copies share a seat.
+    seat = F.pmod("lot", F.lit(size // SHORT_TEXT_BYTES)).alias("seat")
+    seated = excerpts.groupBy("lang", seat).agg(F.min_by("excerpt", "lot").alias("excerpt"))
+    sample = seated.toArrow().sort_by([("lang", "ascending"), ("seat", "ascending")])
 
     pieces: dict[str, list[str]] = {}
     cleaned = _letters(sample["excerpt"].combine_chunks()).to_pylist()
