@@ -1,7 +1,7 @@
 """Suffix automata, and the Ziv-Merhav parse of many texts at once against them.
 
 An automaton is a pair of arrays: ``columns`` maps a byte to a column of ``moves``, which has a row
-per state. Column 0 stands for the bytes that the reference lacks.
+per state. Column 0 stands for the bytes that the exemplar lacks.
 """
 
 import numpy as np
@@ -16,8 +16,8 @@ DEAD, ROOT = 0, 1
 LANE_BYTES = 512
 
 
-def suffix_automaton(reference: bytes) -> Automaton:
-    """The automaton that can read just the substrings of ``reference``: two states a byte at most.
+def suffix_automaton(exemplar: bytes) -> Automaton:
+    """The automaton that can read just the substrings of ``exemplar``: two states a byte at most.
 
     This is the online construction of Blumer et al. (1985).
     """
@@ -29,7 +29,7 @@ def suffix_automaton(reference: bytes) -> Automaton:
         longest.append(length)
         return len(edges) - 1
 
-    for byte in reference:
+    for byte in exemplar:
         state, last = last, new_state({}, ROOT, longest[last] + 1)
         while state != DEAD and byte not in edges[state]:
             edges[state][byte] = last
@@ -44,7 +44,7 @@ def suffix_automaton(reference: bytes) -> Automaton:
                 edges[state][byte] = clone
                 state = link[state]
 
-    alphabet = sorted(set(reference))
+    alphabet = sorted(set(exemplar))
     columns = np.zeros(256, np.intp)
     columns[alphabet] = np.arange(1, len(alphabet) + 1)
     moves = np.zeros((len(edges), len(alphabet) + 1), np.min_scalar_type(len(edges)))
@@ -57,7 +57,7 @@ def suffix_automaton(reference: bytes) -> Automaton:
 def phrase_counts(texts: Lists, automata: list[Automaton]) -> np.ndarray:
     """Into how many phrases each automaton (row) cuts the bytes of each text (column).
 
-    A phrase is the longest next stretch that occurs in the reference, or else a single byte.
+    A phrase is the longest next stretch that occurs in the exemplar, or else a single byte.
     """
     lanes = -(-texts.sizes() // LANE_BYTES)
     owners = np.repeat(np.arange(len(texts)), lanes)

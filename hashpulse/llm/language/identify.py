@@ -1,7 +1,7 @@
 """Language identification by cross-parsing entropy.
 
-Each language is known by a bounded reference text. A document is cut greedily into the longest
-phrases that occur in a reference. Naming a phrase takes log2(size of the reference) bits, and the
+Each language is known by a bounded exemplar text. A document is cut greedily into the longest
+phrases that occur in an exemplar. Naming a phrase takes log2(size of the exemplar) bits, and the
 language that needs the fewest bits wins. Prediction is one map over the texts, with no shuffle.
 """
 
@@ -18,9 +18,9 @@ from hashpulse.llm.language.automata import phrase_counts, suffix_automaton
 from hashpulse.llm.texts import Lists, per_text, whole_text
 
 UNDETERMINED = "und"
-# References are made of many short excerpts, so that no single or mislabelled text matters.
+# Exemplars are made of many short excerpts, so that no single or mislabelled text matters.
 EXCERPT_CHARS = 200
-# Enough excerpts are fetched to fill a reference even if texts are only this long.
+# Enough excerpts are fetched to fill an exemplar even if texts are only this long.
 SHORT_TEXT_BYTES = 25
 # A text that no language can tell in fewer bits than its own bytes is in none of them.
 RAW_BITS_PER_BYTE = 8
@@ -101,10 +101,10 @@ def train_language_model(
     cleaned = _letters(sample["excerpt"].combine_chunks()).to_pylist()
     for language, piece in zip(sample["lang"].to_pylist(), cleaned):
         pieces.setdefault(language, []).append(piece)
-    references = ["".join(dict.fromkeys(own)).encode()[:size] for own in pieces.values()]
-    automata = [suffix_automaton(reference) for reference in references]
-    # A phrase is a place in the reference or one of 256 bytes.
-    phrase_bits = np.log2([len(reference) + 256 for reference in references])
+    exemplars = ["".join(dict.fromkeys(own)).encode()[:size] for own in pieces.values()]
+    automata = [suffix_automaton(exemplar) for exemplar in exemplars]
+    # A phrase is a place in the exemplar or one of 256 bytes.
+    phrase_bits = np.log2([len(exemplar) + 256 for exemplar in exemplars])
     shared = labelled.sparkSession.sparkContext.broadcast(automata)
     return LanguageModel(list(pieces), shared, phrase_bits)
 

@@ -16,34 +16,34 @@ from tests.llm.corpora import documents, numbered, prose, with_clashing_columns
 ALPHABETS = {"xa": "abcdef", "xb": "uvwxyz", "xc": "абвгде"}
 
 
-def plain_phrase_count(text: bytes, reference: bytes) -> int:
+def plain_phrase_count(text: bytes, exemplar: bytes) -> int:
     count = 0
     for first in range(0, len(text), LANE_BYTES):
         rest = text[first : first + LANE_BYTES]
         while rest:
             length = 1
-            while length < len(rest) and rest[: length + 1] in reference:
+            while length < len(rest) and rest[: length + 1] in exemplar:
                 length += 1
             count, rest = count + 1, rest[length:]
     return count
 
 
-def counted(texts: list[str], reference: str) -> list[float]:
+def counted(texts: list[str], exemplar: str) -> list[float]:
     data = Lists.of_bytes(pa.array(texts, pa.string()))
-    return phrase_counts(data, [suffix_automaton(reference.encode())])[0].tolist()
+    return phrase_counts(data, [suffix_automaton(exemplar.encode())])[0].tolist()
 
 
 @given(st.lists(st.text("abcé", max_size=40), max_size=5), st.text("abé", max_size=200))
-def test_phrases_are_the_longest_matches_in_the_reference(texts, reference):
-    expected = [plain_phrase_count(text.encode(), reference.encode()) for text in texts]
-    assert counted(texts, reference) == expected
+def test_phrases_are_the_longest_matches_in_the_exemplar(texts, exemplar):
+    expected = [plain_phrase_count(text.encode(), exemplar.encode()) for text in texts]
+    assert counted(texts, exemplar) == expected
 
 
 def test_every_byte_of_a_long_text_is_parsed():
     rng = random.Random(1)
-    texts, reference = [prose(rng, size, "abc") for size in (900, 0, 3, 250)], prose(rng, 500, "ab")
-    expected = [plain_phrase_count(text.encode(), reference.encode()) for text in texts]
-    assert counted(texts, reference) == expected
+    texts, exemplar = [prose(rng, size, "abc") for size in (900, 0, 3, 250)], prose(rng, 500, "ab")
+    expected = [plain_phrase_count(text.encode(), exemplar.encode()) for text in texts]
+    assert counted(texts, exemplar) == expected
 
 
 @pytest.fixture(scope="module")
