@@ -94,7 +94,7 @@ def wall_clock_job(
     return _received_board(setup, received, replace(topic_board(windows), sample_ties=()))
 
 
-def wall_clock_top_tags(spark: SparkSession, data_dir: str, *, batches: int = 16) -> DataFrame:
+def wall_clock_top_tags(spark: SparkSession, data_dir: str, *, batches: int = 12) -> DataFrame:
     """The top ten of the last 60 and 10 seconds by the time of reading, which differs per run."""
     job = Replay(spark, data_dir, "messages").trickle(wall_clock_job, "messages", batches)
     return job.read("reports")

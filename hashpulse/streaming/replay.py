@@ -72,7 +72,8 @@ class Replay:
 
     History is cut into ``slices`` stretches of time. For each, the job is started, catches up and
     stops, so every slice after the first is a restart from the checkpoint. With the last slice the
-    clock signals the end of input, which closes all open windows.
+    clock signals the end of input, which closes all open windows. Executors cache a slice while
+    they work on it, so a very long history wants more slices. No result depends on their number.
 
     Rows that arrived before ``start_micros`` are the job's past, and aren't streamed.
     """
