@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashpulse.llm.near_copies.shingles import set_digests, shingle_sets
-from hashpulse.llm.texts import Lists, in_chunks
+from hashpulse.llm.texts import MULTIPLIER, Lists, in_chunks
 
-# Shingles are counted in buckets of about this many, each by one call.
+# Shingles are counted in buckets of at most about this many, each by one call.
 SHINGLES_PER_BUCKET = 1_000_000
-MIN_BUCKETS = 256
+# In its last bucket a shingle is known by four bytes. Two that agree in them merely share a block.
+KEY_BYTES = 4
+POSTINGS = "bucket bigint, keys binary, owners binary"
 # A shingle in this many documents of one chunk would overfill its bucket. The most widespread are
 # listed, in 12 MB at most, and spread over buckets. Either way a shingle finds the same links.
 RECURRING = 4
@@ -86,44 +88,71 @@ def _widespread(profiles: DataFrame) -> Broadcast:
     return profiles.sparkSession.sparkContext.broadcast(columns)
 
 
-def _postings(texts: DataFrame, width: int, widespread: Broadcast, buckets: int) -> DataFrame:
-    """Who has which shingle, in one row per chunk and ``bucket`` and about four bytes a shingle.
+def _dealt(buckets: np.ndarray, keys: np.ndarray, owners: np.ndarray) -> pa.Table:
+    """Deal postings on by the last byte of their key, as one packed row per bucket.
 
-    Within its bucket a shingle is known by 32 bits; two that agree in them merely share a block.
-    Widespread shingles go, as places in their list, to negative buckets chosen by the document.
+    ``keys`` has a row of bytes for each posting, and ``buckets`` at most two values, one apart.
     """
+    buckets = 256 * buckets + keys[:, -1]
+    order = np.argsort((buckets % 512).astype(np.int16), kind="stable")
+    runs, compress = _groups(buckets[order]), zstandard.ZstdCompressor(level=1).compress
+    keys, owners = Lists(keys.take(order, axis=0)[:, :-1], runs), Lists(owners[order], runs)
+    steps = (np.diff(owners[row], prepend=0) for row in range(len(owners)))
+    return pa.table(
+        {
+            "bucket": buckets[order[runs[:-1]]],
+            "keys": pa.array([keys[row].tobytes() for row in range(len(keys))], "binary"),
+            "owners": pa.array([compress(one.tobytes()) for one in steps], "binary"),
+        }
+    )
+
+
+def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    steps = (np.frombuffer(decompress(one), np.int64) for one in rows["owners"].to_pylist())
+    owners = np.concatenate([np.cumsum(one) for one in steps])
+    keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint8)
+    return keys.reshape(len(owners), -1), owners
+
+
+def _postings(texts: DataFrame, width: int, widespread: Broadcast, total: int) -> DataFrame:
+    """Who has which of the ``total`` shingles, by ``bucket``, in little over four bytes a shingle.
+
+    Each shuffle deals a bucket to 256 smaller ones, so rows stay well packed at any size: one
+    suffices for a gigabyte of text, and three for sixty terabytes. Widespread shingles go, as
+    places in their list, to negative buckets that are chosen by the document.
+    """
+    levels = 1
+    while 256**levels * SHINGLES_PER_BUCKET < total:
+        levels += 1
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor(level=1).compress
         for batch in in_chunks(batches):
             sets = shingle_sets(batch["text"], width)
-            owners = np.repeat(batch["doc_id"].to_numpy(), sets.sizes())
-            place, listed = _places(widespread.value["shingle"], sets.values)
-            bucket, keys = (sets.values >> 32) % buckets, sets.values.astype(np.uint32)
-            bucket[listed], keys[listed] = ~(owners[listed] % buckets), place[listed]
-            order = np.argsort(bucket.astype(np.min_scalar_type(-buckets)), kind="stable")
-            runs = _groups(bucket[order])
-            keys, owners = Lists(keys[order], runs), Lists(owners[order], runs)
-            steps = (np.diff(owners[row], prepend=0) for row in range(len(owners)))
-            yield pa.record_batch(
-                {
-                    "bucket": bucket[order[runs[:-1]]],
-                    "keys": pa.array([keys[row].tobytes() for row in range(len(keys))], "binary"),
-                    "owners": pa.array([compress(one.tobytes()) for one in steps], "binary"),
-                }
-            )
-
-    return texts.mapInArrow(post, "bucket bigint, keys binary, owners binary")
+            keys, owners = sets.values, np.repeat(batch["doc_id"].to_numpy(), sets.sizes())
+            place, listed = _places(widespread.value["shingle"], keys)
+            by_owner = (owners[listed].view(np.uint64) * np.uint64(MULTIPLIER)).view(np.int64)
+            keys[listed] = (by_owner >> 32 << 32) + place[listed]
+            key_bytes = keys.view(np.uint8).reshape(-1, 8)[:, : KEY_BYTES + levels]
+            yield from _dealt(-listed.astype(np.int64), key_bytes, owners).to_batches()
+
+    def deal_on(rows: pa.Table) -> pa.Table:
+        return _dealt(rows["bucket"].to_numpy()[:1], *_unpacked(rows))
+
+    postings = texts.mapInArrow(post, POSTINGS)
+    for level in range(1, levels):
+        shares = -(-total // (256**level * SHINGLES_PER_BUCKET))
+        shared_out = postings.withColumn("share", F.pmod(F.xxhash64("owners"), F.lit(shares)))
+        postings = shared_out.groupBy("bucket", "share").applyInArrow(deal_on, POSTINGS)
+    return postings
 
 
 def _shared_shingles(postings: DataFrame, widespread: Broadcast) -> DataFrame:
     """How many shingles, ``n``, a ``doc_id`` has of each ``frequency`` above 1 and ``block``."""
 
     def count_bucket(rows: pa.Table) -> pa.Table:
-        decompress = zstandard.ZstdDecompressor().decompress
-        keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint32)
-        steps = (np.frombuffer(decompress(one), np.int64) for one in rows["owners"].to_pylist())
-        owners = np.concatenate([np.cumsum(one) for one in steps])
+        key_bytes, owners = _unpacked(rows)
+        keys = key_bytes.view(np.uint32).ravel()
         if rows["bucket"][0].as_py() < 0:
             frequency, block = LAST + widespread.value["n"][keys], widespread.value["block"][keys]
         else:
@@ -147,9 +176,8 @@ def block_members(
     ``profiles`` is what ``profile_sets`` made of ``texts``. All shingles of all texts are counted.
     """
     (total,) = profiles.agg(F.sum("n_shingles")).first()
-    buckets = max((total or 0) // SHINGLES_PER_BUCKET, MIN_BUCKETS)
     widespread = _widespread(profiles)
-    shared = _shared_shingles(_postings(texts, width, widespread, buckets), widespread)
+    shared = _shared_shingles(_postings(texts, width, widespread, total or 0), widespread)
     # Counted from the frequent end, the prefix starts where a similar set's least overlap ends.
     from_the_end = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), F.desc("block"))
     return (

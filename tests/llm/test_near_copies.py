@@ -11,6 +11,7 @@ from hashpulse.llm.near_copies.count_tree import CountTree, count_vectors
 from hashpulse.llm.near_copies.join import drop_near_copies, link_near_copies
 from hashpulse.llm.near_copies.shingles import shingle_sets
 from hashpulse.llm.queries import near_copy_groups
+from hashpulse.storage.scratch import materialize
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -110,6 +111,15 @@ def test_shared_boilerplate_brings_no_documents_together(spark):
     assert block_members(texts, profiles, profiles, 5, 75).count() == 0
 
 
+def test_counting_shingles_in_more_levels_gives_the_same_blocks(spark, monkeypatch):
+    texts = numbered(spark, drifting_texts(random.Random(5), 60)).repartition(2)
+    profiles = materialize(profile_sets(texts, 5), "profiles")
+    expected = block_members(texts, profiles, profiles, 5, 75).collect()
+    monkeypatch.setattr(blocks, "SHINGLES_PER_BUCKET", 2)
+    assert_same_rows(block_members(texts, profiles, profiles, 5, 75), expected)
+    assert expected
+
+
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(3)
     start, ends = prose(rng, 150_000), [prose(rng, 100_000) for _ in range(2)]
