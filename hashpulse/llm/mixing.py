@@ -42,7 +42,7 @@ def _div(dividend: Column, divisor: Column | int) -> Column:
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Each ``source``, by code point with null last, and the next ``weight`` of a cycle."""
-    sources = docs.select("source", _source_key()).distinct()
+    sources = docs.select(F.col("source").cast("string"), _source_key()).distinct()
     ordered = SortedRows(sources, ["key"], Scratch(docs.sparkSession, "weights"))
     turn = ((ordered.position() - 1) % len(cycle)).cast("int")
     return ordered.rows.select("source", F.lit(list(map(float, cycle)))[turn].alias("weight"))
@@ -175,7 +175,8 @@ def mix_sources(
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
     kept = Scratch(docs.sparkSession, "mix")
     with Scratch(docs.sparkSession, "mixing") as scratch:
-        rows = scratch.store(docs.select("doc_id", "source", _source_key(), _lot(seed), size))
+        source = F.col("source").cast("string")
+        rows = scratch.store(docs.select("doc_id", source, _source_key(), _lot(seed), size))
         sums = F.sum("size").alias("source_size"), F.count("*").alias("n_docs")
         weight = F.sum("weight").cast("double").alias("weight")
         given = weights.where("weight > 0").groupBy(_source_key()).agg(weight)
