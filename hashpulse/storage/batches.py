@@ -5,6 +5,7 @@ a hidden name and then renamed to ``batch=<id>`` unless that exists, so readers
 batch, and a replay changes nothing. Like Spark's own checkpoints, this needs atomic renames.
 """
 
+import json
 from collections import deque
 from collections.abc import Iterable, Sequence
 
@@ -16,6 +17,8 @@ from hashpulse.storage import files
 from hashpulse.storage.files import OwnFolder
 
 STAGING = "_staging"
+# The rename says that a staged folder is whole, so it needs no file to say so.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -29,7 +32,7 @@ def write_once(rows: DataFrame, target: str) -> OwnFolder | None:
     The rows are computed either way: a stateful stream commits its state as its output is read.
     """
     staged = OwnFolder(rows.sparkSession, target.rsplit("/", 1)[0], STAGING)
-    rows.write.parquet(staged.path)
+    rows.write.options(**UNMARKED).parquet(staged.path)
     if staged.move_to(target):
         return staged
     staged.remove()
@@ -74,6 +77,38 @@ class BatchTable:
         return reader.load(path, "parquet", self.schema, recursiveFileLookup=True)
 
 
+def _keep_last_two(written: deque[OwnFolder], newest: OwnFolder) -> None:
+    """Only the newest batch can be replayed, and it needs just what was written before it."""
+    written.append(newest)
+    if len(written) > 2:
+        written.popleft().remove()
+
+
+class Notes:
+    """A few values per micro-batch, as JSON. Writing them takes no Spark job."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+        self._written: deque[OwnFolder] = deque()
+        self._newest: dict[int, Sequence] = {}
+
+    def settle(self, values: Sequence, batch_id: int) -> Sequence:
+        """Store a batch's values, unless an earlier attempt stored its own. Returns what holds."""
+        staged = OwnFolder(self._spark, self._path, STAGING)
+        files.write_text(self._spark, f"{staged.path}/values.json", json.dumps(values))
+        if staged.move_to(f"{self._path}/batch={batch_id}"):
+            _keep_last_two(self._written, staged)
+            self._newest = {batch_id: values}
+        else:
+            staged.remove()
+        return self.read(batch_id)
+
+    def read(self, batch_id: int) -> Sequence:
+        if (values := self._newest.get(batch_id)) is not None:
+            return values
+        return json.loads(self._spark.read.text(f"{self._path}/batch={batch_id}").first().value)
+
+
 class Carry(BatchTable):
     """Rows that a micro-batch hands to those after it, kept beside the job's checkpoint."""
 
@@ -83,10 +118,7 @@ class Carry(BatchTable):
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         if folder := write_once(rows.select(self.schema.names), self._folder(batch_id)):
-            self._written.append(folder)
-        # Only the newest batch can be replayed, and it needs just the rows from before it.
-        if len(self._written) > 2:
-            self._written.popleft().remove()
+            _keep_last_two(self._written, folder)
         return self.read_batches([batch_id])
 
     def received_by(self, batch_id: int) -> DataFrame:

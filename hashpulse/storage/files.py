@@ -2,6 +2,7 @@
 
 import copy
 import uuid
+from contextlib import closing
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as file:
+        file.write(text.encode())
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from hashpulse.functions.periods import hour_label
 from hashpulse.storage import files
-from hashpulse.storage.batches import STAGING, no_rows
+from hashpulse.storage.batches import STAGING, UNMARKED, no_rows
 from hashpulse.storage.files import OwnFolder
 
 FIRST, RESTATED, MERGED = "-first", "-restated", "-merged"
@@ -134,7 +134,8 @@ class HourlyLog:
         return self._without_blanks(rows, bool(again))
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        rows.select(*self.schema.names, "hour").write.partitionBy("hour").parquet(path)
+        writer = rows.select(*self.schema.names, "hour").write.options(**UNMARKED)
+        writer.partitionBy("hour").parquet(path)
 
     def _merge(self, parts: Sequence[tuple[str, str]], path: str) -> None:
         self._resolved(parts).hint("rebalance").sortWithinPartitions(self.time).write.parquet(path)
@@ -183,7 +184,7 @@ class HourlyText(HourlyLog):
 
     def _save(self, rows: DataFrame, path: str) -> None:
         ordered = rows.sortWithinPartitions("hour", *self._order).select("value", "hour")
-        ordered.write.partitionBy("hour").text(path)
+        ordered.write.options(**UNMARKED).partitionBy("hour").text(path)
 
     def _merge(self, parts: Sequence[tuple[str, str]], path: str) -> None:
         texts = self._load([self._folder(*part) for part in parts], wholetext=True)

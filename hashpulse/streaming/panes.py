@@ -10,6 +10,7 @@ were reported, just those windows are worked out again from the filed panes and
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,11 +20,11 @@ from hashpulse.functions.periods import HOUR, MINUTE, end_second, floor_to, hour
 from hashpulse.functions.text import hashtags
 from hashpulse.operators.offsets import offset_bitmaps, unseen_records
 from hashpulse.operators.windows import Windows, instants
-from hashpulse.storage.batches import no_rows
+from hashpulse.storage.batches import Notes, no_rows
 from hashpulse.storage.hourly import hours_in
 from hashpulse.storage.logs import HourlyLog
 from hashpulse.storage.scratch import cached
-from hashpulse.streaming.job import END_OF_INPUT, StreamJob
+from hashpulse.streaming.job import END_OF_INPUT, StreamJob, side_by_side
 from hashpulse.streaming.progress import Lane, Progress, Timing, due_ends, known
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -102,7 +103,7 @@ class PaneStep:
         self._job, self._windows = job, windows
         self._summarise, self._merge, self._write, self._once = summarise, merge, write, once
         self._timing = replace(timing, wait=known(timing.wait, job.setup.lateness)[0])
-        self._latest: tuple[int, Progress] | None = None
+        self._progress = Notes(job.spark, f"{job.setup.checkpoint_dir}/progress")
 
         placed = records.withColumn("pane_end", end_second(timing.event_time, windows.slide))
         self._columns = placed.columns
@@ -110,7 +111,7 @@ class PaneStep:
         panes = stacked(summarise(nothing), self._seen(nothing)) if once else summarise(nothing)
         folder = f"{job.setup.checkpoint_dir}/filed_panes"
         self._filed = HourlyLog(job.spark, folder, panes.schema, time="pane_end")
-        self._held = job.carry("panes", stacked(panes, self._marker(Progress())).schema)
+        self._held = job.carry("panes", panes.schema)
 
         stream = placed.withColumn("is_clock", F.lit(False))
         if (clock := job.clock()) is not None:
@@ -127,7 +128,7 @@ class PaneStep:
         progress = self._progress_after(batch_id)
         if not progress.restatements:
             return written
-        held = self._held.read_batches([batch_id]).dropna(subset="pane_end").drop("progress")
+        held = self._held.read_batches([batch_id])
         panes = held.unionByName(self._filed.read())
         (first,) = panes.agg(F.min("pane_end")).first()
         ends = self._ends(min(known(first, progress.closed)), progress.closed)
@@ -147,18 +148,25 @@ class PaneStep:
             late = records.where(F.col("pane_end") <= before.closed).select("pane_end").distinct()
             filed = [self._filed_around(late)] if is_late else []
 
-            after = self._next_progress(before, horizon, lanes, is_late)
-            if self._latest is None and batch_id in self._held.batch_ids():
-                # A replayed batch sticks to what it decided, even under other settings.
-                after = self._progress_after(batch_id)
-            panes = stacked(kept, *self._new_panes(records, stacked(kept, *filed)))
-            held = self._held.write(stacked(self._merge(panes), self._marker(after)), batch_id)
-            held = held.dropna(subset="pane_end").drop("progress")
-            if after.first_due is not None:
-                self._write(Due(held, self._ends(after.first_due, after.closed), batch_id))
+            # A replayed batch sticks to what it first decided, even under other settings.
+            planned = self._next_progress(before, horizon, lanes, is_late)
+            after = Progress(*self._progress.settle(planned, batch_id))
+
+            def hold() -> DataFrame:
+                panes = stacked(kept, *self._new_panes(records, stacked(kept, *filed)))
+                return self._held.write(self._merge(panes), batch_id)
+
+            def report(panes: DataFrame) -> None:
+                if after.first_due is not None:
+                    self._write(Due(panes, self._ends(after.first_due, after.closed), batch_id))
+
+            if after.first_due is not None and (first is None or first > after.closed):
+                # The usual case in a running job: no new record is in a window that is due.
+                side_by_side(self._job.spark, [hold, partial(report, kept)])
+                return
+            report(held := hold())
             if is_late:
                 self._restate(stacked(held, *filed), late, first, before.closed, batch_id)
-        self._latest = batch_id, after
 
     def _lanes(self, batch: DataFrame) -> list[Lane]:
         """One small row per lane. A record dated in the future doesn't move time beyond now."""
@@ -181,7 +189,7 @@ class PaneStep:
 
     def _file_old_panes(self, before: Progress, batch_id: int) -> tuple[DataFrame, int | None]:
         """Once a minute, file what no new window needs. Gives the rest and where it starts."""
-        panes = self._held.received_by(batch_id).dropna(subset="pane_end").drop("progress")
+        panes = self._held.received_by(batch_id)
         if before.closed is None:
             return panes, None
         horizon = (before.closed - self._windows.longest) // MINUTE * MINUTE
@@ -220,15 +228,5 @@ class PaneStep:
         bitmaps = offset_bitmaps(records, by=["pane_end"])
         return bitmaps.select("pane_end", F.struct(bitmaps.drop("pane_end").columns).alias("seen"))
 
-    def _marker(self, progress: Progress) -> DataFrame:
-        """The row that keeps the progress among the panes, so that both are stored at once."""
-        values = F.array(*[F.lit(value).cast("bigint") for value in progress])
-        return self._job.spark.range(1, numPartitions=1).select(values.alias("progress"))
-
     def _progress_after(self, batch_id: int) -> Progress:
-        if batch_id < 0:
-            return Progress()
-        if self._latest and self._latest[0] == batch_id:
-            return self._latest[1]
-        markers = self._held.read_batches([batch_id]).select("progress").dropna()
-        return Progress(*markers.collect()[0].progress)
+        return Progress(*self._progress.read(batch_id)) if batch_id >= 0 else Progress()
