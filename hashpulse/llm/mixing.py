@@ -16,14 +16,17 @@ from math import gcd, isqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hashpulse.llm.texts import whole_text
+from hashpulse.llm.texts import origin, whole_text
 from hashpulse.operators.ranking import SortedRows, rank_within
 from hashpulse.operators.skew import salted_join
-from hashpulse.storage.scratch import Scratch
+from hashpulse.storage.scratch import Scratch, materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Points meet their source in a join on this many equal cells, or on one per source if that is more.
 CELLS = 4_096
+# The sources' cuts are broadcast up to this size. One takes its key and about ``CUT_BYTES``.
+MAX_BROADCAST_BYTES = 32 * 2**20
+CUT_BYTES = 64
 
 
 def _source_key() -> Column:
@@ -140,16 +143,45 @@ class Mix:
         """The rows that the mix was planned for, unchanged, each as often as it is taken.
 
         Wordless rows aren't taken. The one document in which a source's target ends counts if
-        half of it is taken.
+        half of it is taken. A row only has to be compared with its source's cut, so texts stay
+        where they are unless the sources are too many to broadcast.
         """
-        rounded = _div(2 * F.col("taken") + F.col("size"), 2 * F.col("size"))
-        sums = F.sum(rounded).alias("wanted"), F.count("*").alias("there")
-        wanted = self.usage().where("size > 0").groupBy("lot").agg(*sums).where("wanted > 0")
-        # Equal rows share their copies evenly.
-        nth = F.row_number().over(Window.partitionBy("lot").orderBy("lot"))
-        copies = _div(F.col("wanted") + nth - 1, F.col("there")).cast("int").alias("copies")
-        rows = docs.select(F.struct("*").alias("row"), _lot(self.seed)).join(wanted, "lot")
-        return rows.select("row", copies).select(F.inline(F.array_repeat("row", F.col("copies"))))
+        cuts = materialize(self._cuts(), "cuts")
+        divides = F.col("n_most") < F.col("n_equal")
+        size, divided = cuts.agg(F.sum(F.octet_length("key") + CUT_BYTES), F.max(divides)).first()
+        worded = docs.where(whole_text().rlike(WORD))
+        rows = worded.select(F.struct("*").alias("row"), _source_key(), _lot(self.seed), origin())
+        if (size or 0) <= MAX_BROADCAST_BYTES:
+            rows = rows.join(F.broadcast(cuts), "key")
+        else:
+            rows = salted_join(rows, cuts, cuts.select("key", "n_docs"), "origin")
+
+        def repeated(part: DataFrame, is_past_cut: Column) -> DataFrame:
+            copies = (F.col("most") - is_past_cut.cast("int")).cast("int")
+            return part.select(F.inline(F.array_repeat("row", copies)))
+
+        lot, cut = F.col("lot"), F.col("cut")
+        if not divided:
+            return repeated(rows, lot > cut)
+        # Only where a cut falls among equal rows do these have to be numbered.
+        on_cut, kept = divides & (lot == cut), Scratch(docs.sparkSession, "mix")
+        equal = rank_within(rows.where(on_cut), ["key"], ["origin"], kept)
+        others = repeated(rows.where(~on_cut), lot > cut)
+        return others.union(repeated(equal, F.col("rank") > F.col("n_most")))
+
+    def _cuts(self) -> DataFrame:
+        """Per source: rows before the lot ``cut`` are taken ``most`` times, later ones once less.
+
+        Of the ``n_equal`` rows that have that very lot, ``n_most`` count as before it.
+        """
+        copies = _div(2 * F.col("taken") + F.col("size"), 2 * F.col("size"))
+        lots = self.usage().where("size > 0").groupBy("key", F.col("lot").alias("cut"))
+        most, n_equal = F.max(copies), F.count("*")
+        n_most = F.sum(copies) - (most - 1) * n_equal
+        lots = lots.agg(most.alias("most"), n_most.alias("n_most"), n_equal.alias("n_equal"))
+        last = F.max(F.struct("most", "cut", "n_most", "n_equal")).alias("last")
+        cuts = lots.groupBy("key").agg(last, F.sum("n_equal").alias("n_docs"))
+        return cuts.select("key", "last.*", "n_docs")
 
 
 def mix_sources(
@@ -176,7 +208,8 @@ def mix_sources(
     kept = Scratch(docs.sparkSession, "mix")
     with Scratch(docs.sparkSession, "mixing") as scratch:
         source = F.col("source").cast("string")
-        rows = scratch.store(docs.select("doc_id", source, _source_key(), _lot(seed), size))
+        rows = docs.select("doc_id", source, _source_key(), _lot(seed), size)
+        columns, rows = rows.columns, scratch.store(rows.select("*", origin()))
         sums = F.sum("size").alias("source_size"), F.count("*").alias("n_docs")
         weight = F.sum("weight").cast("double").alias("weight")
         given = weights.where("weight > 0").groupBy(_source_key()).agg(weight)
@@ -195,13 +228,13 @@ def mix_sources(
         earlier = (words - F.col("source_size")).alias("earlier")
         sources = scratch.store(ordered.rows.select(*planned.columns, first_point, earlier))
 
-        shuffled = SortedRows(rows, ["key", "lot", "doc_id"], scratch)
+        shuffled = SortedRows(rows, ["key", "lot", "doc_id", "origin"], scratch)
         end, _ = shuffled.running_sum("size")
         laid_out = shuffled.rows.withColumns({"row_no": shuffled.position(), "end": end})
         placed = salted_join(laid_out, sources, sources.select("key", "n_docs"), "row_no")
         offset = (F.col("end") - F.col("size") - F.col("earlier")).alias("offset")
         of_source = "source_size", "target", "budget"
-        documents = kept.store(placed.select("row_no", *rows.columns, offset, *of_source))
+        documents = kept.store(placed.select("row_no", *columns, offset, *of_source))
 
         blocks = _cut_into_blocks(documents, max_epochs, block_words)
         pieces = _schedule(sources, slots, scratch).join(blocks, ["key", "block"])

@@ -24,6 +24,14 @@ def whole_text(column: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column.cast("string")), F.lit(""))
 
 
+def origin() -> Column:
+    """The partition that a row comes from. As a last sort key it spreads equal rows over tasks.
+
+    Unlike a random or running number, it stays the same when a lost task is run again.
+    """
+    return F.spark_partition_id().alias("origin")
+
+
 def runs_of(sizes: np.ndarray, limit: int) -> list[slice]:
     """Cut rows into runs that exceed ``limit`` by at most one row. No rows give one empty run."""
     borders = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1

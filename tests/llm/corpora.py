@@ -19,7 +19,7 @@ ODD_TEXTS = [None, "", " \t\r\n", "1234 !!!", "😀", "a", "\x00", "É ß　İ\
 CLASHING = """
     row size rank digest keep_id group_size kept lot key block slot weight target taken copies
     wanted there n words seeds excerpt item contaminated n_shingles component_id features grade
-    spans found score tokenizer n_tokens start offset _salt _range
+    spans found score tokenizer n_tokens start offset origin cut most same _salt _range
 """.split()
 
 

@@ -123,6 +123,21 @@ def test_odd_rows_are_mixed_and_whole_documents_come_as_often_as_taken(spark):
     assert Counter(row.doc_id for row in whole.select("doc_id").collect()) == expected
 
 
+def test_whole_documents_are_chosen_without_shuffling_texts(corpus, capsys):
+    standard_mix(corpus).whole_documents(corpus).explain()
+    assert "partitioning" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_a_cut_among_equal_rows_takes_just_enough_of_them(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("hashpulse.llm.mixing.MAX_BROADCAST_BYTES", broadcast_bytes)
+    rows = [(None, "one two", None, "a")] * 300 + [(i, "three", None, "b") for i in range(400)]
+    docs = with_clashing_columns(documents(spark, rows).repartition(4))
+    whole = standard_mix(docs).whole_documents(docs)
+    assert whole.columns == docs.columns
+    assert dict(whole.groupBy("source").count().collect()) == {"a": 536, "b": 429}
+
+
 def test_no_rows_give_an_empty_mix(spark):
     nothing = documents(spark, [])
     mix = standard_mix(nothing)
