@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashpulse.llm.texts import Lists, in_chunks, offsets_of, runs_of, whole_text
+from hashpulse.llm.texts import Lists, in_chunks, offsets_of, origin, runs_of, whole_text
 from hashpulse.llm.tokens.encoding import SharedTokenizer
 from hashpulse.llm.tokens.seekable import SeekableReader, SeekableWriter
 from hashpulse.operators.ranking import SortedRows
@@ -101,9 +101,9 @@ def write_token_shards(
             row = {"shard": name, "task": task, "part": part} | figures
             yield pa.RecordBatch.from_pylist([row], schema)
 
-    rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), origin())
     order = ["doc_id", F.xxhash64("text")]
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = rows.repartitionByRange(*order, "origin").drop("origin").sortWithinPartitions(*order)
     columns = ", ".join(["shard string", *[f"{name} bigint" for name in _SHARD_FIGURES]])
     with Scratch(spark, "manifest") as scratch:
         written = scratch.store(ordered.mapInArrow(write_range, columns))

@@ -119,6 +119,15 @@ def test_odd_and_repeated_rows_make_an_exact_round_trip(spark, tokenizer, plain,
         write_token_shards(docs, f"{tmp_path}/a b", tokenizer, end_id)
 
 
+def test_a_flood_of_equal_rows_is_written_by_several_tasks(spark, tokenizer, plain, tmp_path):
+    text, count = prose(random.Random(3), 8_000), 64
+    docs = documents(spark, [(7, text)] * count).repartition(8)
+    shards = write_token_shards(docs, str(tmp_path), tokenizer, END_ID)
+    assert max(row.n_docs for row in shards.manifest.collect()) < count
+    size = len(plain_ids(plain, text)) + 1
+    assert_same_rows(shards.checksums().select("start"), zip(range(0, count * size, size)))
+
+
 def test_single_documents_are_read_without_the_other_shards(spark, tokenizer, plain, tmp_path):
     texts = [" long" * 700_000, "short one", " long" * 700_000, "short two"]
     shards = write_token_shards(numbered(spark, texts), str(tmp_path), tokenizer, 2, shard_tokens=9)
