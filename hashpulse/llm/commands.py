@@ -35,6 +35,12 @@ def clean_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_quality_model(docs, queries.graded_ratings(labels)).select(docs, queries.CLEAN)
 
 
+def mixed_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of the standard mix in equal blocks, to be read in order of ``slot``."""
+    docs = read_corpus(spark, data_dir)
+    return queries.standard_mix(docs).blocks(docs)
+
+
 COMMANDS = (
     queries.document_languages,
     queries.personal_data_report,
@@ -47,6 +53,7 @@ COMMANDS = (
     redacted_documents,
     distinct_documents,
     clean_documents,
+    mixed_blocks,
 )
 
 

@@ -6,7 +6,7 @@ point ``i * stride mod slots``, and the sources' cumulative shares say whose poi
 source's n-th slot takes its n-th block. Every stretch of the mix therefore has nearly the target
 proportions, and since each point comes up once, the whole has them exactly.
 
-Only ids and sizes are shuffled, and a large source is numbered range by range, not by one task.
+Planning shuffles only ids and sizes, and numbers a large source range by range, not in one task.
 """
 
 from collections.abc import Sequence
@@ -16,12 +16,15 @@ from math import gcd, isqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hashpulse.llm.sieve import sifted
+from hashpulse.llm.spans import let
 from hashpulse.llm.texts import origin, whole_text
-from hashpulse.operators.ranking import SortedRows, rank_within
+from hashpulse.operators.ranking import SortedRows, first_rows, rank_within
 from hashpulse.operators.skew import salted_join
 from hashpulse.storage.scratch import Scratch, materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
+WORD_AND_SPACE = rf"{WORD}[\x20\x09-\x0D]*"
 # Points meet their source in a join on this many equal cells, or on one per source if that is more.
 CELLS = 4_096
 # The sources' cuts are broadcast up to this size. One takes its key and about ``CUT_BYTES``.
@@ -139,6 +142,39 @@ class Mix:
         taken = self.pieces.groupBy("row_no").agg(F.sum("n_words").alias("taken"))
         return self.documents.join(taken, "row_no", "left").fillna({"taken": 0})
 
+    def blocks(self, docs: DataFrame, separator: str = "\n\n") -> DataFrame:
+        """The mix itself, cut from the rows that it was planned for, to be read by ``slot``.
+
+        Each block has its ``source``, ``n_words``, the ``doc_ids`` that it draws on and its
+        ``text``. Words keep the white space after them, and ``separator`` parts the documents.
+        """
+        content = F.struct("key", "lot", "doc_id").alias("content")
+        sizes = materialize(self.documents.groupBy(content).count().where("count > 1"), "repeats")
+        texts = docs.select("doc_id", _source_key(), _lot(self.seed), whole_text().alias("text"))
+        doubtful, clear = sifted(texts, sizes.select("content.doc_id"))
+        once = first_rows(doubtful, ["key", "lot", "doc_id"], ["lot"], k=1).drop("rank")
+
+        piece = F.struct("slot", "place", "doc_id", "first_word", "n_words")
+        wanted = self.pieces.groupBy("row_no").agg(F.collect_list(piece).alias("pieces"))
+        wanted = wanted.join(self.documents.select("row_no", "source", content), "row_no")
+        joined = salted_join(wanted, clear.union(once).select(content, "text"), sizes, "row_no")
+
+        def cut_from(words: Column) -> Column:
+            def with_text(one: Column) -> Column:
+                own = F.slice(words, (one.first_word + 1).cast("int"), one.n_words.cast("int"))
+                return one.withField("text", F.array_join(own, ""))
+
+            return F.transform("pieces", with_text)
+
+        words = F.regexp_extract_all("text", F.lit(WORD_AND_SPACE), 0)
+        parts = joined.select("source", F.inline(let(words, cut_from)))
+        in_order = F.sort_array(F.collect_list(F.struct("place", "doc_id", "text")))
+        return parts.groupBy("slot", "source").agg(
+            F.sum("n_words").alias("n_words"),
+            in_order["doc_id"].alias("doc_ids"),
+            F.array_join(in_order["text"], separator).alias("text"),
+        )
+
     def whole_documents(self, docs: DataFrame) -> DataFrame:
         """The rows that the mix was planned for, unchanged, each as often as it is taken.
 

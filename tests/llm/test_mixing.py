@@ -1,5 +1,5 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from math import gcd
 
@@ -123,6 +123,29 @@ def test_odd_rows_are_mixed_and_whole_documents_come_as_often_as_taken(spark):
     assert Counter(row.doc_id for row in whole.select("doc_id").collect()) == expected
 
 
+def test_blocks_hold_the_planned_words_in_order(spark):
+    rng = random.Random(3)
+    rows = [
+        *[(i, prose(rng, rng.randint(1, 60)), None, "web") for i in range(20)],
+        *[(100 + i, text, None, None) for i, text in enumerate(ODD_TEXTS)],
+        *[(None, "no id\nand  repeated", None, "web")] * 9,
+        (200, prose(rng, 20_000), None, "books"),
+    ]
+    docs = with_clashing_columns(documents(spark, rows))
+    words = {doc_id: words_of(text) for doc_id, text, *_ in rows}
+    mix, expected = planned(docs), defaultdict(list)
+    for piece in sorted(rows_of(mix.pieces), key=lambda row: row.place):
+        own = words[piece.doc_id][piece.first_word : piece.first_word + piece.n_words]
+        expected[piece.slot, piece.source].append((piece.doc_id, own))
+    blocks = mix.blocks(docs, separator="|").collect()
+    assert len(blocks) == len(expected)
+    for block in blocks:
+        parts = [words_of(part) for part in block.text.split("|")]
+        assert list(zip(block.doc_ids, parts, strict=True)) == expected[block.slot, block.source]
+        assert block.n_words == sum(map(len, parts))
+    assert any("no id\nand  repeated" in block.text for block in blocks)
+
+
 def test_whole_documents_are_chosen_without_shuffling_texts(corpus, capsys):
     standard_mix(corpus).whole_documents(corpus).explain()
     assert "partitioning" not in capsys.readouterr().out
@@ -142,3 +165,4 @@ def test_no_rows_give_an_empty_mix(spark):
     nothing = documents(spark, [])
     mix = standard_mix(nothing)
     assert mix.usage().count() == mix.whole_documents(nothing).count() == 0
+    assert mix.blocks(nothing).count() == 0
