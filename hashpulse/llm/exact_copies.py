@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hashpulse.llm.sieve import sifted
 from hashpulse.llm.texts import per_text
 from hashpulse.operators.ranking import first_rows
 from hashpulse.storage.scratch import Scratch, materialize
@@ -71,6 +72,15 @@ def frequent_winners(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
     )
 
 
+def _settled(digests: DataFrame, winners: DataFrame) -> DataFrame:
+    """``digests`` with ``keep_id`` and ``group_size``, from ``winners`` or else by a shuffle."""
+    group, winners = Window.partitionBy("digest"), F.broadcast(winners)
+    others = digests.join(winners, "digest", "left_anti").withColumns(
+        {"keep_id": F.max("doc_id").over(group), "group_size": F.count("*").over(group)}
+    )
+    return digests.join(winners, "digest").unionByName(others)
+
+
 def find_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and its ``digest``.
 
@@ -78,22 +88,22 @@ def find_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     the same verdict. Columns other than ``doc_id`` and ``text`` are ignored, and no rows give none.
     """
     digests = materialize(docs.select("doc_id", text_digest().alias("digest")), "digests")
-    winners = F.broadcast(materialize(frequent_winners(digests, counters), "winners"))
-    group = Window.partitionBy("digest")
-    others = digests.join(winners, "digest", "left_anti").withColumns(
-        {"keep_id": F.max("doc_id").over(group), "group_size": F.count("*").over(group)}
-    )
+    settled = _settled(digests, materialize(frequent_winners(digests, counters), "winners"))
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
-    settled = digests.join(winners, "digest").unionByName(others)
     return settled.select("doc_id", "keep_id", "group_size", kept, "digest")
 
 
 def drop_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """One row of each text, with all its columns. Of a repeated row, too, only one stays."""
+    """One row of each text, with all its columns. Of a repeated row, too, only one stays.
+
+    Texts that surely have no copy pass by the shuffle, and those of a frequent text go before it.
+    """
     with Scratch(docs.sparkSession, "digests") as scratch:
         digests = scratch.store(docs.select("doc_id", text_digest().alias("digest")))
         winners = materialize(frequent_winners(digests, counters), "winners")
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_digest().alias("digest"))
+        copied = _settled(digests, winners).where("group_size > 1").select("doc_id")
+        doubtful, clear = sifted(docs, materialize(copied, "copied"))
+    rows = doubtful.select(F.struct("*").alias("row"), "doc_id", text_digest().alias("digest"))
     may_stay = F.col("group_size").isNull() | F.col("doc_id").eqNullSafe(F.col("keep_id"))
     remaining = rows.join(F.broadcast(winners), "digest", "left").where(may_stay)
-    return first_rows(remaining, ["digest"], [F.desc("doc_id")], k=1).select("row.*")
+    return clear.union(first_rows(remaining, ["digest"], [F.desc("doc_id")], k=1).select("row.*"))
