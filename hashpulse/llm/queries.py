@@ -113,7 +113,7 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and number of links, at 75% similarity of five-word shingles."""
+    """Each document's set size and group, at 75% similarity of five-word shingles."""
     return link_near_copies(read_corpus(spark, data_dir))
 
 
