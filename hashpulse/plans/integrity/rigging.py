@@ -3,18 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashpulse.functions.periods import MINUTE, period_end, period_start
+from hashpulse.functions.periods import HOUR, MINUTE, floor_to, hour_label, period_end
 from hashpulse.functions.text import hashtags, length_or_zero
 from hashpulse.operators.deliveries import each_tag, tagged_posts
 from hashpulse.operators.skew import salted_join
 from hashpulse.sources.tables import read_table
-from hashpulse.storage.scratch import Scratch
-from hashpulse.streaming.arrivals import first_posts
+from hashpulse.storage.hourly import hours_in
+from hashpulse.storage.logs import HourlyLog
+from hashpulse.storage.scratch import Scratch, cached
 from hashpulse.streaming.job import JobSetup, StreamJob
+from hashpulse.streaming.panes import stacked
 from hashpulse.streaming.replay import Replay
 
-# The notices for one post that came in one minute and one micro-batch.
-BURST = ["deleted_id", "minute", "batch_id"]
+POST = ["posted_at", "user_id", "n_tags"]
 
 
 def tag_flooding_accounts(
@@ -41,9 +42,45 @@ def tag_flooding_accounts(
     )
 
 
-def _near_post(time: str, before: int, after: int) -> Column:
-    earliest = F.col("posted_at") - F.expr(f"INTERVAL {before} SECONDS")
-    return F.col(time).between(earliest, F.col("posted_at") + F.expr(f"INTERVAL {after} SECONDS"))
+def _after_post(seconds: int) -> Column:
+    return F.col("posted_at") + F.expr(f"INTERVAL {seconds} SECONDS")
+
+
+def _with_post_state(posts: DataFrame, notices: DataFrame) -> DataFrame:
+    """Deliveries and deletions, and one more row per post they name with all that is known of it.
+
+    That row has the earliest delivery's ``POST``, and the numbers of ``deliveries`` and
+    ``deletions``. It is aggregated before the shuffle, so a flood for one post meets in no task.
+    """
+    n_tags = length_or_zero(hashtags("text")).alias("n_tags")
+    deliveries = posts.select("post_id", "ts", "user_id", n_tags)
+    deletions = notices.where((F.col("kind") == "delete") & F.col("post_id").isNotNull())
+    deleted_at = F.col("ts").alias("deleted_at")
+    events = stacked(deliveries, deletions.select("post_id", "notice_id", deleted_at))
+    state = events.groupBy("post_id").agg(
+        F.min("ts").alias("posted_at"),
+        F.min_by("user_id", "ts").alias("user_id"),
+        F.min_by("n_tags", "ts").alias("n_tags"),
+        F.count("ts").alias("deliveries"),
+        F.count("notice_id").alias("deletions"),
+    )
+    return stacked(state, events.drop("user_id", "n_tags"))
+
+
+def _deleted_posts(batch: DataFrame) -> DataFrame:
+    """The batch's posts with a deletion; ``overtaken`` if they are new and a deletion isn't."""
+    is_new = F.count("ts") == F.max("deliveries")
+    overtaken = (is_new & (F.count("notice_id") < F.max("deletions"))).alias("overtaken")
+    known = [F.max(name).alias(name) for name in (*POST, "deletions")]
+    return batch.groupBy("post_id").agg(overtaken, *known).where("deletions > 0")
+
+
+def _waiting_for(posts: DataFrame, waiting: HourlyLog, before: int, after: int) -> DataFrame:
+    """The stored deletions from about the time of some posts. No other hour is read."""
+    earliest, latest = F.unix_seconds(_after_post(-before)), F.unix_seconds(_after_post(after))
+    starts = F.explode(F.sequence(floor_to(earliest, HOUR), latest, F.lit(HOUR))).alias("second")
+    hour = hour_label(F.timestamp_seconds("second")).alias("hour")
+    return waiting.read(hours_in(posts.select(starts).select(hour)))
 
 
 def quick_deletions_job(
@@ -55,57 +92,36 @@ def quick_deletions_job(
 ) -> StreamJob:
     """Write to ``matches`` each deletion that comes shortly after its tagged post, or overtakes it.
 
-    The watermarks and the time bounds let the join forget both sides after a few minutes. A flood
-    of notices for one post would land in one of its tasks, so it sees only one row per burst of
-    notices. The notices of the bursts that match are then fetched from a log, by a salted join.
+    There is no watermark, so either stream may lag by any amount. Keyed state holds a few numbers
+    per post, against which a deletion is matched as it comes. Only a deletion whose post is still
+    missing is stored, in ``waiting``, and it is matched when the post arrives.
     """
     job = StreamJob(posts.sparkSession, setup, interval=5)
-    burst = "deleted_id bigint, minute timestamp, batch_id bigint"
-    log = job.output("deletions", f"{burst}, notice_id bigint, deleted_at timestamp")
-    bursts = job.output("bursts", f"{burst}, count bigint")
+    deletion = "post_id bigint, notice_id bigint, deleted_at timestamp"
+    waiting = job.output("waiting", deletion, HourlyLog, time="deleted_at")
     matches = job.output(
         "matches",
         "post_id bigint, notice_id bigint, user_id bigint, posted_at timestamp, "
         "deleted_at timestamp, n_tags int",
+        HourlyLog,
+        time="deleted_at",
     )
-
-    def sum_up(deletions: DataFrame, batch_id: int) -> None:
-        numbered = deletions.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        bursts.write(log.write(numbered, batch_id).groupBy(BURST).count(), batch_id)
-
-    def fetch_notices(hits: DataFrame, batch_id: int) -> None:
-        with Scratch(job.spark, "hits") as scratch:
-            hits = scratch.store(hits)
-            first, last = hits.agg(F.min("batch_id"), F.max("batch_id")).first()
-            if first is not None:
-                batch_ids = range(first, last + 1)
-                sizes = bursts.read_batches(batch_ids)
-                near = salted_join(log.read_batches(batch_ids), hits, sizes, spread_by="notice_id")
-                matches.write(near.where(_near_post("deleted_at", before, after)), batch_id)
-
-    deletions = notices.where((F.col("kind") == "delete") & F.col("post_id").isNotNull()).select(
-        F.col("post_id").alias("deleted_id"),
-        period_start("ts", MINUTE).alias("minute"),
-        "notice_id",
-        F.col("ts").alias("deleted_at"),
-    )
-    job.step("bursts", deletions, sum_up)
-
-    n_tags = length_or_zero(hashtags("text")).alias("n_tags")
-    deliveries = posts.select("post_id", "ts", "user_id", n_tags)
-    hits = (
-        first_posts(job, deliveries, lambda new: new.where(F.col("n_tags") > 0))
-        .withColumnRenamed("ts", "posted_at")
-        .withWatermark("posted_at", f"{setup.lateness} seconds")
-        .join(
-            bursts.stream().withWatermark("minute", f"{setup.lateness + MINUTE} seconds"),
-            [
-                F.col("post_id") == F.col("deleted_id"),
-                _near_post("minute", before + MINUTE, after),
-            ],
-        )
-    )
-    job.step("matches", hits, fetch_notices)
+    is_tagged = F.col("n_tags") > 0
+    is_quick = F.col("deleted_at").between(_after_post(-before), _after_post(after))
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch), Scratch(job.spark, "deleted") as scratch:
+            deleted = scratch.store(_deleted_posts(batch))
+            overtaken = deleted.where(F.col("overtaken") & is_tagged)
+            sizes = deleted.select("post_id", "deletions")
+            new = batch.dropna(subset="notice_id").select(waiting.schema.names)
+            new = salted_join(new, deleted, sizes, spread_by="notice_id")
+            old = _waiting_for(overtaken, waiting, before, after)
+            old = salted_join(old, overtaken, sizes, spread_by="notice_id")
+            matches.write(new.unionByName(old).where(is_tagged & is_quick), batch_id)
+            waiting.write(new.where(F.col("posted_at").isNull()), batch_id)
+
+    job.step("matches", _with_post_state(posts, notices), match, mode="update")
     return job
 
 

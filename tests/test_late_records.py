@@ -11,6 +11,7 @@ from hashpulse.operators.offsets import RECORD
 from hashpulse.operators.samples import sample_batches
 from hashpulse.operators.windows import TOPIC_WINDOWS
 from hashpulse.plans import all_jobs, all_queries, defining_sql
+from hashpulse.plans.integrity.rigging import quick_deletions_job, quickly_deleted_posts
 from hashpulse.plans.popular.topics import exactly_once_job
 from hashpulse.sources.tables import read_table
 from hashpulse.streaming.job import END_OF_INPUT, JobSetup
@@ -99,6 +100,23 @@ def test_other_jobs_lose_nothing_either(spark, data_dirs, finished, name):
         assert_same_rows(written.drop("tag"), query(spark, data_dirs["small"]).drop("tag"))
 
 
+@pytest.mark.parametrize("tables", [("posts", "feed_notices"), ("feed_notices", "posts")])
+def test_deletions_meet_their_posts_though_one_stream_is_hours_behind(
+    spark, data_dirs, tmp_path, tables
+):
+    inputs = {table: Landing(spark, tmp_path / table) for table in ("posts", "feed_notices")}
+    setup = JobSetup(f"{tmp_path}/out", f"{tmp_path}/state", state_partitions=2)
+    job = quick_deletions_job(setup, *[one.stream(table) for table, one in inputs.items()])
+    for table in tables:
+        rows = [row._asdict() for row in stored_rows(data_dirs["small"], table)]
+        for half in (0, 1):
+            own = [row for row in rows if (row["post_id"] or 0).bit_count() % 2 == half]
+            inputs[table].deliver(table, *own)
+        job.catch_up()
+    assert not job.read("matches").isEmpty()
+    assert_matches_sql(job.read("matches"), defining_sql(quickly_deleted_posts), data_dirs["small"])
+
+
 def test_neither_a_future_record_nor_the_clock_shuts_out_later_records(spark, tmp_path):
     rig, times = Rig(spark, tmp_path), [3600, 5, 6, 7]
     job = exactly_once_job(rig.setup, rig.input.log, "trends", from_beginning=True)
