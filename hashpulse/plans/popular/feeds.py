@@ -111,7 +111,8 @@ def event_time_job(
     """
     job = StreamJob(posts.sparkSession, setup, windows.slide)
     late = seconds_between("created_at", "ts") > max_delay
-    job.step("late_posts", posts.where(late), job.output("late_posts", posts.schema).write)
+    set_aside = job.output("late_posts", posts.schema, HourlyLog, time="ts")
+    job.step("late_posts", posts.where(late), set_aside.write)
 
     only_tags = F.array_join(hashtags("text"), " ").alias("text")
     on_time = posts.where(~late).select("post_id", "ts", "created_at", only_tags)

@@ -7,6 +7,7 @@ from hashpulse.functions.periods import MINUTE, end_second
 from hashpulse.functions.text import hashtags
 from hashpulse.operators.ranking import SortedRows
 from hashpulse.operators.windows import Windows
+from hashpulse.storage.logs import HourlyLog
 from hashpulse.storage.scratch import Scratch
 from hashpulse.streaming.job import JobSetup, StreamJob
 from hashpulse.streaming.panes import Due, PaneStep, stacked
@@ -53,6 +54,8 @@ def newcomers_job(setup: JobSetup, posts: DataFrame) -> StreamJob:
         "minutes",
         "minute_start timestamp, active_tags bigint, new_tags bigint, known_tags bigint, "
         "top_new_tag string",
+        HourlyLog,
+        time="minute_start",
     )
 
     def sum_up(due: Due) -> None:

@@ -7,6 +7,7 @@ from hashpulse.functions.periods import MICROS, MINUTE
 from hashpulse.operators.deliveries import each_tag
 from hashpulse.operators.skew import salted_join
 from hashpulse.operators.windows import Windows
+from hashpulse.storage.logs import HourlyLog
 from hashpulse.storage.scratch import Scratch
 from hashpulse.streaming.job import JobSetup, StreamJob
 from hashpulse.streaming.panes import Due, PaneStep, tagged
@@ -67,7 +68,8 @@ def sessions_job(setup: JobSetup, posts: DataFrame, gap: int = MINUTE) -> Stream
     """
     job = StreamJob(posts.sparkSession, setup, interval=10)
     ongoing = job.carry("authors", f"pane_end bigint, tag string, user_id bigint, {SPELL}")
-    sessions = job.output("sessions", f"tag string, {SPELL}, n_authors bigint")
+    schema = f"tag string, {SPELL}, n_authors bigint"
+    sessions = job.output("sessions", schema, HourlyLog, time="last_ts")
 
     def advance(due: Due) -> None:
         if due.restated is not None:
