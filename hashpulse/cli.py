@@ -14,6 +14,7 @@ from hashpulse.session import build_session
 from hashpulse.sources.lines import stream_lines, unusable_lines
 from hashpulse.sources.tables import SCHEMAS, stream_files
 from hashpulse.sources.topics import Subscription, open_log
+from hashpulse.storage.logs import HourlyLog
 from hashpulse.streaming.job import JobSetup
 
 # Parameters that take rows, and the table whose columns these have.
@@ -162,7 +163,8 @@ def _run_job(spark: SparkSession, options: Namespace) -> None:
         options.refuse(str(error))
     if options.format == "lines" and "posts" in options:
         unusable = unusable_lines(spark, options.posts, options.files_per_batch)
-        job.step("quarantine", unusable, job.output("quarantine", unusable.schema).write)
+        quarantine = job.output("quarantine", unusable.schema, HourlyLog, time="ts")
+        job.step("quarantine", unusable, quarantine.write)
     if options.catch_up:
         job.catch_up()
     else:

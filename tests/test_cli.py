@@ -63,6 +63,22 @@ def test_raw_lines_arrive_with_their_file(spark, stream, tmp_path, job, lines):
         assert_same_rows(set_aside, [("malformed", lines[-1].decode())] * 2)
 
 
+def test_the_quarantine_grows_only_in_hours_with_damaged_lines(stream, tmp_path):
+    # The lines are made up, and one is cut short on purpose.
+    whole, cut = '{"id": 1, "text": "#a"}', '{"id": 2, "text": "#cut'
+    (tmp_path / "landing").mkdir()
+    for second, line in {1: cut, 2: whole, 3: whole}.items():
+        file = tmp_path / f"landing/{second}.txt"
+        file.write_text(line)
+        os.utime(file, (ORIGIN + second, ORIGIN + second))
+
+    stream("posts", "--posts", tmp_path / "landing", "--format=lines", "--files-per-batch=1")
+
+    (hour,) = (tmp_path / "posts/quarantine").iterdir()
+    assert hour.name == "hour=2024-03-14T23"
+    assert len(list(hour.iterdir())) == 1
+
+
 def test_a_consumer_reads_what_a_producer_published(spark, stream, tmp_path):
     posts = [post(1, 0, "#a #b", ["a", "b"]), post(2, 13, "#c", ["c"])]
     write_rows(tmp_path / "landing/1.parquet", "posts", posts)
