@@ -18,7 +18,8 @@ from hashpulse.sources.tables import read_table
 from hashpulse.storage.scratch import Scratch, cached, materialize
 
 PASSES_PER_STORE = 4
-# The scores of this many tags, 40 bytes each, are sent to the posts. More are joined by a shuffle.
+# The scores of this many tags, 40 bytes each, are sent to the posts in all passes together.
+# A network that needs more is joined by a shuffle.
 MAX_BROADCAST_TAGS = 500_000
 
 
@@ -61,19 +62,20 @@ def page_rank(
     A node's members are dealt over its ``salts`` by their ``salt``. Passes end once no score is
     further than ``tolerance``, relatively, from what its neighbours give it.
     """
-    count = nodes.count()
-    few, even = count <= MAX_BROADCAST_TAGS, 1 / max(count, 1)
+    count, steps = nodes.count(), list(_chebyshev_steps(damping, tolerance))
+    few, even = count * len(steps) <= MAX_BROADCAST_TAGS, 1 / max(count, 1)
     # Laid out once, the members aren't shuffled again to meet the scores.
     layout = ["set_id"] if few else ["node", "salt"]
     with cached(members.repartition(*layout).sortWithinPartitions(*layout)) as members:
         scores = nodes.withColumns({"score": F.lit(even), "previous": F.lit(even)})
-        for done, step in enumerate(_chebyshev_steps(damping, tolerance)):
+        for done, step in enumerate(steps):
             if done and done % PASSES_PER_STORE == 0:
                 scores = scratch.store(scores)
                 if scores.where(F.col("residual") > tolerance).isEmpty():
                     break
             sent = scores.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-            sent = F.broadcast(sent) if few else sent
+            # Left to itself, Spark would broadcast scores that are few enough for a single pass.
+            sent = F.broadcast(sent) if few else sent.hint("merge")
             scores = _next_scores(members, sent, (1 - damping) * even, damping, step)
         return scratch.store(scores.select("node", "score"))
 

@@ -4,14 +4,16 @@ import random
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from hashpulse.operators.skew import salted_join
 from hashpulse.plans import all_queries, defining_sql
 from hashpulse.plans.integrity.rigging import quickly_deleted_posts
-from hashpulse.plans.network.centrality import tag_centrality
+from hashpulse.plans.network.centrality import page_rank, tag_centrality
 from hashpulse.plans.stores.counts import upsert_tag_totals
 from hashpulse.plans.trends.scores import decayed_tag_scores
 from hashpulse.sources.tables import read_table, table_path
+from hashpulse.storage.scratch import Scratch
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import at, message, notice, post, write_tables
@@ -49,6 +51,22 @@ def test_centrality_of_too_many_tags_to_broadcast(spark, data_dir, monkeypatch):
     assert_same_rows(tag_centrality(spark, data_dir), expected, tolerance=1e-7)
 
 
+def test_the_scores_of_a_middling_network_are_not_broadcast_in_every_pass(spark, capsys):
+    class Explaining(Scratch):
+        def store(self, rows):
+            rows.explain()
+            return super().store(rows)
+
+    one, node = F.lit(1), F.col("id").alias("node")
+    nodes = spark.range(20_000).select(node, one.alias("strength"), one.alias("salts"))
+    in_pairs = {"set_id": F.col("node") % 10_000, "posts": one, "salt": F.pmod("node", "salts")}
+    members = nodes.withColumns(in_pairs).drop("strength", "salts")
+    scores = page_rank(members, nodes, 0.85, 2e-9, Explaining(spark, "centrality"))
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+    assert [row.score for row in scores.collect()] == pytest.approx([1 / 20_000] * 20_000)
+
+
 @pytest.mark.parametrize(
     "name",
     ["tracked_posts", "popular_tags_from_posts", "publish_tagged_posts", "publish_then_rank_tags"],
