@@ -22,6 +22,8 @@ from hashpulse.streaming.replay import Replay
 
 # After this many half-lives a use no longer changes a double-precision score.
 MEMORY_HALF_LIVES = 128
+# Tags share this many keys of state: a call for a key costs as much as some hundred tags in it.
+STATE_BUCKETS = 4_096
 
 
 def _growth(ts: str, half_life: int) -> Column:
@@ -85,7 +87,7 @@ def _scores_inside(
     )
 
 
-def _earlier_scores(uses: DataFrame, half_life: int) -> DataFrame:
+def _earlier_scores(uses: DataFrame, half_life: int, buckets: int) -> DataFrame:
     """For each known tag in a micro-batch, its score before that batch, from Spark's keyed state.
 
     The score comes as the ``weight`` of one use at the time of the tag's last.
@@ -97,27 +99,36 @@ def _earlier_scores(uses: DataFrame, half_life: int) -> DataFrame:
         valued = weights.assign(micros=last, weight=faded)
         return valued.groupby(["tag", "micros"], as_index=False).sum()
 
+    def added(one: tuple[int, float], other: tuple[int, float]) -> tuple[int, float]:
+        (first, older), (last, newer) = sorted([one, other])
+        return last, newer + older * 0.5 ** ((last - first) / (half_life * MICROS))
+
     def advance(
-        key: tuple, parts: Iterator[pd.DataFrame], state: GroupState
+        _bucket: tuple, parts: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        weights = [pair for part in parts for pair in zip(part["micros"], part["weight"])]
-        if state.exists:
-            weights.append(state.get)
-            yield pd.DataFrame([(*key, *state.get)], columns=["tag", "micros", "weight"])
-        last = max(micros for micros, _ in weights)
-        faded = (weight * 0.5 ** ((last - at) / (half_life * MICROS)) for at, weight in weights)
-        state.update((last, sum(faded)))
-
-    held = "micros bigint, weight double"
+        tags, micros, weights = state.get if state.exists else ([], [], [])
+        known, changed = dict(zip(map(bytes, tags), zip(micros, weights))), {}
+        for part in parts:
+            for tag, use in zip(part["tag"], zip(part["micros"], part["weight"])):
+                so_far = changed.get(tag) or known.get(tag)
+                changed[tag] = added(so_far, use) if so_far else use
+        if before := [(tag, *known[tag]) for tag in changed if tag in known]:
+            yield pd.DataFrame(before, columns=["tag", "micros", "weight"])
+        known |= changed
+        state.update((list(known), *map(list, zip(*known.values()))))
+
+    scored = "tag binary, micros bigint, weight double"
+    held = "tags array<binary>, micros array<bigint>, weights array<double>"
     # As bytes, because pandas would group strings only up to a NUL character.
     rows = uses.select(F.col("tag").cast("binary"), F.unix_micros("ts").alias("micros"), "weight")
     # Summing up within each task first keeps a hot tag's uses out of the shuffle.
-    sums = rows.mapInPandas(lambda batches: map(summed, batches), f"tag binary, {held}")
-    by_tag = sums.withColumn("tag", F.col("tag").cast("string")).groupBy("tag")
-    earlier = by_tag.applyInPandasWithState(
-        advance, f"tag string, {held}", held, "update", GroupStateTimeout.NoTimeout
+    sums = rows.mapInPandas(lambda batches: map(summed, batches), scored)
+    dealt = sums.withColumn("bucket", F.pmod(F.xxhash64("tag"), F.lit(buckets)))
+    earlier = dealt.groupBy("bucket").applyInPandasWithState(
+        advance, scored, held, "update", GroupStateTimeout.NoTimeout
     )
-    return earlier.select(F.timestamp_micros("micros").alias("ts"), "weight", "tag")
+    ts = F.timestamp_micros("micros").alias("ts")
+    return earlier.select(ts, "weight", F.col("tag").cast("string"))
 
 
 def _changed_scores(weights: DataFrame, half_life: int, scratch: Scratch) -> DataFrame:
@@ -131,8 +142,14 @@ def _changed_scores(weights: DataFrame, half_life: int, scratch: Scratch) -> Dat
     return at_last_uses.unionByName(inside.toDF("tag", "peak_score"), allowMissingColumns=True)
 
 
-def scores_job(setup: JobSetup, posts: DataFrame, half_life: int = MINUTE) -> StreamJob:
-    """Keep the table ``scores`` up to date; each batch writes the tags that it changed."""
+def scores_job(
+    setup: JobSetup, posts: DataFrame, half_life: int = MINUTE, buckets: int = STATE_BUCKETS
+) -> StreamJob:
+    """Keep the table ``scores`` up to date; each batch writes the tags that it changed.
+
+    A batch loads the state of the ``buckets`` that its tags hash to. Their number can't change
+    after the first start, and should leave each with no more than a few thousand tags.
+    """
     job = StreamJob(posts.sparkSession, setup, interval=5)
     scores = job.output(
         "scores",
@@ -151,7 +168,8 @@ def scores_job(setup: JobSetup, posts: DataFrame, half_life: int = MINUTE) -> St
             scores.write(_changed_scores(weights, half_life, scratch), batch_id)
 
     uses = delivered_tag_uses(posts, "text", F.lit(1.0).alias("weight"))
-    job.step("scores", _earlier_scores(uses, half_life).unionByName(uses), update, mode="update")
+    earlier = _earlier_scores(uses, half_life, buckets)
+    job.step("scores", earlier.unionByName(uses), update, mode="update")
     return job
 
 
