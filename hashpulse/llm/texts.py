@@ -42,17 +42,29 @@ def _chunks(texts: pa.Array) -> list[slice]:
     return runs_of(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
 
 
+def release_memory() -> None:
+    """Hand what Arrow and numpy have freed back to the system.
+
+    Their allocators keep it otherwise, and a worker carries it into the tasks of later jobs.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with a bounded amount of ``text``. No text is ever cut."""
     for batch in filter(len, batches):
         yield from (batch[rows] for rows in _chunks(batch["text"]))
+        release_memory()
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:
     """Apply a function of an Arrow array of texts to a column, in chunks. Null counts as empty."""
 
     def by_chunk(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in _chunks(texts)])
+        results = pa.concat_arrays([function(texts[rows]) for rows in _chunks(texts)])
+        release_memory()
+        return results
 
     by_chunk.__name__ = function.__name__
     return F.arrow_udf(by_chunk, returns)(whole_text(text))

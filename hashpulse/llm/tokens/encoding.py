@@ -1,7 +1,6 @@
 """Encoding texts inside tasks with a vocabulary of the ``tokenizers`` library."""
 
 import os
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -10,10 +9,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from hashpulse.llm.texts import Lists, offsets_of, per_text
+from hashpulse.llm.texts import Lists, offsets_of, per_text, release_memory
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-# How many words a worker remembers the ids of, and up to which length: about 70 MB.
+# How many words a worker remembers the ids of, and up to which length: about 20 MB.
 REMEMBERED_WORDS = 500_000
 REMEMBERED_BYTES = 40
 WORDS_PER_CALL = 200
@@ -68,13 +67,16 @@ class Encoder:
         self.largest_id = max(vocabulary.values())
         self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known_rows: dict[str, int] = {}
+        self._known_words = pa.array([], pa.large_string())
         self._known_ids = Lists(np.empty(0, np.int32), np.zeros(1, np.int64))
 
     def encode(self, texts: pa.Array) -> Lists:
         """The ids of every whole text. None may be null."""
-        if not self._by_word:
-            return self._encode_each(texts.to_pylist())
+        ids = self._encode_by_word(texts) if self._by_word else self._encode_each(texts.to_pylist())
+        release_memory()
+        return ids
+
+    def _encode_by_word(self, texts: pa.Array) -> Lists:
         data = Lists.of_bytes(texts)
         spaces = np.flatnonzero(data.values == SPACE)
         is_border = np.zeros(len(data.values) + 1, bool)
@@ -102,8 +104,10 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> tuple[Lists, np.ndarray]:
         """A table of ids, and the row in it of each of the distinct ``words``."""
-        strings, data = words.to_numpy(zero_copy_only=False), Lists.of_bytes(words)
-        rows = np.array([self._known_rows.get(word, -1) for word in strings], np.int64)
+        data, rows = Lists.of_bytes(words), np.full(len(words), -1)
+        # This way round, the hash table holds these words and not the many more known ones.
+        places = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
         ordinary = (
             (data.values[data.offsets[:-1]] == SPACE)
             & _after_a_word(data.values, data.offsets[1:])
@@ -113,15 +117,16 @@ class Encoder:
         parts = (
             self._known_ids,
             self._encode_together(pc.take(words, new)),
-            self._encode_each(strings[odd].tolist()),
+            self._encode_each(pc.take(words, odd).to_pylist()),
         )
         sizes = np.concatenate([part.sizes() for part in parts])
         table = Lists(np.concatenate([part.values for part in parts]), offsets_of(sizes))
         rows[np.concatenate([new, odd])] = np.arange(len(self._known_ids), len(table))
 
-        room = REMEMBERED_WORDS - len(self._known_rows)
-        self._known_rows.update(islice(zip(strings[new], rows[new].tolist()), room))
-        kept = table.offsets[: len(self._known_rows) + 1]
+        room = REMEMBERED_WORDS - len(self._known_words)
+        if len(learned := new[:room]):
+            self._known_words = pa.concat_arrays([self._known_words, pc.take(words, learned)])
+        kept = table.offsets[: len(self._known_words) + 1]
         self._known_ids = Lists(table.values[: kept[-1]], kept)
         return table, rows
 

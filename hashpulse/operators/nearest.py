@@ -2,23 +2,25 @@
 
 Every vector is filed in the *cell* of its nearest centre, and is sought in the cells of several.
 How many is found by trial: some sampled vectors are compared with all others, and enough cells are
-probed to reach the wanted share of their true neighbours. Cells are searched in tiles of a bounded
-size, however crowded a region is. The method is the same for any number of vectors.
+probed to reach the wanted share of their true neighbours. Cells are packed onto *shelves*, and a
+vector travels to a shelf once, however many cells it probes there. Shelves are searched in tiles of
+a bounded size, however crowded a region is. The method is the same for any number of vectors.
 """
 
+import sys
 from collections.abc import Iterable, Iterator
 from math import isqrt
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashpulse.operators.ranking import by_count, first_rows
 from hashpulse.storage.scratch import Scratch
 
-TILE_SIDE = 1_024
+TILE_SIDE = 16_384
 # Centres are fitted to a sample of this many vectors, and recall is measured on the first of them.
 FITTING_SAMPLE = 32_768
 TRIAL_SAMPLE = 512
@@ -26,6 +28,9 @@ MAX_CELLS = 4_096
 FITTING_PASSES = 5
 ROWS_PER_PRODUCT = 1_024
 
+# Tasks carry the code that they run, so executors don't need the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _fit_centres(sample: np.ndarray, count: int) -> np.ndarray:
     """Spherical k-means on unit vectors."""
@@ -40,14 +45,47 @@ def _fit_centres(sample: np.ndarray, count: int) -> np.ndarray:
     return centres
 
 
-def _nearest_cells(centres: Broadcast, count: int) -> Column:
-    @F.pandas_udf("array<int>")
-    def nearest_cells(units: pd.Series) -> pd.Series:
-        parts = np.array_split(np.stack(units), -(-len(units) // ROWS_PER_PRODUCT))
-        ranked = (np.argsort(-part @ centres.value.T, kind="stable") for part in parts)
-        return pd.Series([cells for part in ranked for cells in part[:, :count].astype(np.int32)])
+def _in_parts(rows: np.ndarray | pd.DataFrame) -> Iterator[np.ndarray | pd.DataFrame]:
+    return (rows[at : at + ROWS_PER_PRODUCT] for at in range(0, len(rows), ROWS_PER_PRODUCT))
+
+
+def _nearest_cell(centres: Broadcast) -> Column:
+    @F.pandas_udf("int")
+    def nearest_cell(units: pd.Series) -> pd.Series:
+        nearest = [(part @ centres.value.T).argmax(axis=1) for part in _in_parts(np.stack(units))]
+        return pd.Series(np.concatenate(nearest), dtype=np.int32)
+
+    return nearest_cell("unit")
 
-    return nearest_cells("unit")
+
+def _shelves(filed: DataFrame, cells: int, side: int) -> np.ndarray:
+    """The shelf of each cell. Only a shelf of a single cell has more than ``side`` vectors."""
+    sizes = dict(filed.groupBy("cell").count().collect())
+    shelves, shelf, load = np.zeros(cells, np.int32), 0, 0
+    for cell in range(cells):
+        if load and load + sizes.get(cell, 0) > side:
+            shelf, load = shelf + 1, 0
+        shelves[cell], load = shelf, load + sizes.get(cell, 0)
+    return shelves
+
+
+def _with_probes(
+    units: DataFrame, centres: Broadcast, probes: int, shelves: np.ndarray
+) -> DataFrame:
+    """Add a bit per cell for whether it is ``probed``, and each ``shelf`` that has such a cell."""
+
+    def probe(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in (part for batch in batches for part in _in_parts(batch)):
+            cells = np.argsort(-np.stack(part["unit"]) @ centres.value.T, kind="stable")[:, :probes]
+            probed = np.zeros((len(part), len(shelves)), bool)
+            np.put_along_axis(probed, cells, True, axis=1)
+            yield part.assign(
+                probed=list(map(bytes, np.packbits(probed, axis=1, bitorder="little"))),
+                shelf=[np.flatnonzero(np.bincount(own)).tolist() for own in shelves[cells]],
+            )
+
+    schema = "tag string, unit array<float>, probed binary, shelf array<int>"
+    return units.mapInPandas(probe, schema)
 
 
 def _probes_needed(
@@ -78,23 +116,62 @@ def _probes_needed(
 
 
 def _tiles(filed: DataFrame, asking: DataFrame, side: int) -> DataFrame:
-    """Both kinds of rows, dealt so that any two of a cell meet in one ``row`` and ``column``."""
+    """Both kinds of rows, dealt so that any two of a shelf meet in one ``row`` and ``column``."""
     asking, asks = asking.withColumn("asks", F.lit(True)), F.col("asks")
-    rows = filed.withColumn("asks", F.lit(False)).unionByName(asking)
-    grids = rows.groupBy("cell").agg(
+    rows = filed.withColumn("asks", F.lit(False)).unionByName(asking, allowMissingColumns=True)
+    grids = rows.groupBy("shelf").agg(
         F.ceil(F.count_if(asks) / side).alias("rows"),
         F.ceil(F.count_if(~asks) / side).alias("columns"),
     )
     own = F.pmod(F.xxhash64("tag"), F.when(asks, F.col("rows")).otherwise(F.col("columns")))
     others = F.when(asks, F.col("columns")).otherwise(F.col("rows"))
     return (
-        rows.join(F.broadcast(grids.where("rows > 0 and columns > 0")), "cell")
+        rows.join(F.broadcast(grids.where("rows > 0 and columns > 0")), "shelf")
         .withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
         .withColumn("row", F.when(asks, own).otherwise(F.col("other")))
         .withColumn("column", F.when(asks, F.col("other")).otherwise(own))
     )
 
 
+def _greatest(cosines: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Take the greatest values out of each row, leftmost first: they and their columns."""
+    rows, values, columns = np.arange(len(cosines)), [], []
+    for _ in range(min(count, cosines.shape[1])):
+        columns.append(cosines.argmax(axis=1))
+        values.append(cosines[rows, columns[-1]])
+        cosines[rows, columns[-1]] = -np.inf
+    return np.column_stack(values), np.column_stack(columns)
+
+
+def _search(tile: pd.DataFrame, count: int) -> pd.DataFrame:
+    """For each vector that asks, its ``count`` nearest in all cells of the tile that it probes."""
+    asking, filed = tile[tile["asks"]], tile[~tile["asks"]].sort_values("tag")
+    if asking.empty or filed.empty:
+        return pd.DataFrame()
+    queries, units = np.stack(asking["unit"]), np.stack(filed["unit"])
+    probed = np.frombuffer(b"".join(asking["probed"]), np.uint8).reshape(len(asking), -1)
+    best, places = np.zeros((len(asking), count), np.float32), np.zeros((len(asking), count), int)
+    for cell, members in filed.groupby(filed["cell"].astype(int)).indices.items():
+        inside = units[members].T
+        for rows in _in_parts(np.flatnonzero(probed[:, cell // 8] & (1 << cell % 8))):
+            cosines = queries[rows] @ inside
+            hopeful = cosines.max(axis=1) >= best[rows, -1]
+            rows, (values, columns) = rows[hopeful], _greatest(cosines[hopeful], count)
+            values = np.hstack([best[rows], values])
+            found = np.hstack([places[rows], members[columns]])
+            order = np.lexsort((found, -values))[:, :count]
+            best[rows] = np.take_along_axis(values, order, axis=1)
+            places[rows] = np.take_along_axis(found, order, axis=1)
+    rows, ranks = np.nonzero(best > 0)
+    return pd.DataFrame(
+        {
+            "tag": asking["tag"].to_numpy()[rows],
+            "similar_tag": filed["tag"].to_numpy()[places[rows, ranks]],
+            "cosine": best[rows, ranks],
+        }
+    )
+
+
 def nearest_tags(
     vectors: DataFrame, k: int, scratch: Scratch, recall: float = 0.94, tile_side: int = TILE_SIDE
 ) -> DataFrame:
@@ -109,18 +186,8 @@ def nearest_tags(
         return pd.Series(list(matrix / np.linalg.norm(matrix, axis=1, keepdims=True)))
 
     def search(tile: pd.DataFrame) -> pd.DataFrame:
-        asking, filed = tile[tile["asks"]], tile[~tile["asks"]].sort_values("tag")
-        if asking.empty or filed.empty:
-            return pd.DataFrame()
-        cosines = np.stack(asking["unit"]) @ np.stack(filed["unit"]).T
         # One more, because a tag can meet itself.
-        best = np.argsort(-cosines, kind="stable")[:, : k + 1]
-        columns = {
-            "tag": asking["tag"].to_numpy().repeat(best.shape[1]),
-            "similar_tag": filed["tag"].to_numpy()[best.ravel()],
-            "cosine": np.take_along_axis(cosines, best, axis=1).ravel(),
-        }
-        return pd.DataFrame(columns)
+        return _search(tile, k + 1)
 
     # Of tags with one vector, the first few are the nearest to all the others, which sit out.
     keyed = vectors.select("tag", "vector", F.xxhash64("vector").alias("same"))
@@ -131,17 +198,19 @@ def nearest_tags(
 
     units = firsts.select("tag", "unit")
     sample = units.orderBy(F.xxhash64("tag")).limit(FITTING_SAMPLE).toArrow().to_pandas()
-    filed = asking = units.withColumn("cell", F.lit(0))
+    filed = asking = units.withColumn("shelf", F.lit(0))
     if len(sample):
         centres = _fit_centres(np.stack(sample["unit"]), min(isqrt(units.count()), MAX_CELLS))
         shared = scratch.spark.sparkContext.broadcast(centres)
-        filed = scratch.store(units.withColumn("cell", _nearest_cells(shared, 1)[0]))
+        filed = scratch.store(units.withColumn("cell", _nearest_cell(shared)))
         probes = _probes_needed(filed, sample[:TRIAL_SAMPLE], centres, k, recall)
-        sought = scratch.store(units.withColumn("cell", _nearest_cells(shared, probes)))
-        asking = sought.withColumn("cell", F.explode("cell"))
+        shelves = _shelves(filed, len(centres), tile_side)
+        filed = filed.withColumn("shelf", F.lit(shelves)[F.col("cell")])
+        sought = scratch.store(_with_probes(units, shared, probes, shelves))
+        asking = sought.withColumn("shelf", F.explode("shelf"))
     candidates = (
         _tiles(filed, asking, tile_side)
-        .groupBy("cell", "row", "column")
+        .groupBy("shelf", "row", "column")
         .applyInPandas(search, "tag string, similar_tag string, cosine float")
         .withColumn("similarity", F.round(F.col("cosine").cast("double"), 4))
         .where((F.col("similarity") > 0) & (F.col("tag") != F.col("similar_tag")))

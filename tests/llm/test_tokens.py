@@ -1,6 +1,7 @@
 import io
 import random
 import struct
+import tracemalloc
 from itertools import accumulate
 from zlib import crc32
 
@@ -54,6 +55,20 @@ def test_a_full_memory_changes_no_id(plain, monkeypatch):
         assert encoded(forgetful, [text]) == [plain_ids(plain, text)]
 
 
+def test_a_remembered_word_takes_little_memory(plain):
+    fresh, words = Encoder(plain.to_str()), 50_000
+    texts = pa.array([" ".join(f"w{n}" for n in range(words))])
+    fresh.encode(pa.array(["a first call"]))
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        fresh.encode(texts)
+        in_python, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert in_python + pa.total_allocated_bytes() - in_arrow < 64 * words
+
+
 def test_other_vocabularies_encode_whole_texts():
     other, texts = Tokenizer.from_file(vocabulary_path("word_bpe_49k.json")), ["Hi  THERE, é", ""]
     assert encoded(Encoder(other.to_str()), texts) == [plain_ids(other, text) for text in texts]

@@ -7,7 +7,7 @@ from statistics import mean
 import numpy as np
 import pytest
 
-from hashpulse.operators.nearest import nearest_tags
+from hashpulse.operators.nearest import _tiles, nearest_tags
 from hashpulse.plans.models.forecasts import forecast_tag_counts, predict_top_ten_entry
 from hashpulse.plans.models.likeness import DIMENSIONS, similar_tags
 from hashpulse.plans.models.sentiment import post_sentiment
@@ -265,6 +265,25 @@ def test_near_tags_are_found_across_blocks_even_in_a_crowd(spark):
     assert right >= 0.98 * len(rows)
 
 
+def test_a_vector_is_not_copied_for_every_cell_that_it_probes(spark, monkeypatch):
+    dealt = []
+
+    def noted_tiles(*arguments):
+        dealt.append(_tiles(*arguments))
+        return dealt[-1]
+
+    monkeypatch.setattr("hashpulse.operators.nearest._tiles", noted_tiles)
+    matrix = np.random.default_rng(3).normal(size=(400, DIMENSIONS))
+    vectors = spark.createDataFrame(
+        [(f"t{row}", vector.tolist()) for row, vector in enumerate(matrix)],
+        "tag string, vector array<float>",
+    )
+    on_one_shelf = nearest_tags(vectors, 3, Scratch(spark, "nearest"))
+    assert dealt[0].count() == 2 * len(matrix)
+    on_many = nearest_tags(vectors, 3, Scratch(spark, "nearest"), tile_side=50)
+    assert_same_rows(on_many.drop("similarity"), rows_of(on_one_shelf.drop("similarity")))
+
+
 @ON_TABLES
 @pytest.mark.parametrize("name", ["similar_tags"])
 def test_look_alikes_show_their_shared_posts(result, data_dir):
