@@ -4,12 +4,18 @@ Every vector is filed in the *cell* of its nearest centre, and is sought in the
 How many is found by trial: some sampled vectors are compared with all others, and enough cells are
 probed to reach the wanted share of their true neighbours. Cells are packed onto *shelves*, and a
 vector travels to a shelf once, however many cells it probes there. Shelves are searched in tiles of
-a bounded size, however crowded a region is. The method is the same for any number of vectors.
+a bounded size, however crowded a region is.
+
+Sparse vectors form no clusters, so most cells of fitted centres have to be probed. Where that gets
+costly, the axes are tried as centres too, with each vector filed under its few heaviest dimensions.
+The cells that reach the wanted recall with fewer comparisons are searched.
 """
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from math import isqrt
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,11 +33,59 @@ TRIAL_SAMPLE = 512
 MAX_CELLS = 4_096
 FITTING_PASSES = 5
 ROWS_PER_PRODUCT = 1_024
+# Up to this many comparisons per vector, a search is too cheap to be worth a second index.
+CHEAP_COMPARISONS = 8_192
+AXES_PER_VECTOR = 3
+# A fuller vector has to probe more axes. Recall is measured apart between these numbers of non-zero
+# dimensions, so that the many rare tags can't hide misses among the few popular ones.
+FULLNESS_BANDS = (8, 16, 64, 192)
 
 # Tasks carry the code that they run, so executors don't need the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class _Index(NamedTuple):
+    """Vectors in cells, and what it takes to find their neighbours there.
+
+    Attributes:
+        filed: Each vector with its ``cells``, nearest first.
+        centres: The centre of each cell.
+        sizes: How many vectors each cell holds.
+        probes: How many cells a vector probes, by its number of non-zero dimensions.
+        comparisons: With how many others a vector is then compared, on average.
+    """
+
+    filed: DataFrame
+    centres: Broadcast
+    sizes: np.ndarray
+    probes: np.ndarray
+    comparisons: float
+
+
+def _packed_unit(vector: str) -> Column:
+    """A vector at length 1: a bit per dimension for whether it is ``filled``, and those weights."""
+
+    @F.pandas_udf("filled binary, weights binary")
+    def pack(vectors: pd.Series) -> pd.DataFrame:
+        matrix = np.stack(vectors)
+        units = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
+        return pd.DataFrame(
+            {
+                "filled": list(map(bytes, np.packbits(units != 0, axis=1))),
+                "weights": [unit[unit != 0].tobytes() for unit in units],
+            }
+        )
+
+    return pack(vector)
+
+
+def _unpacked(rows: pd.DataFrame) -> np.ndarray:
+    filled = np.unpackbits(np.frombuffer(b"".join(rows["filled"]), np.uint8)).view(bool)
+    units = np.zeros(len(filled), np.float32)
+    units[filled] = np.frombuffer(b"".join(rows["weights"]), np.float32)
+    return units.reshape(len(rows), -1)
+
+
 def _fit_centres(sample: np.ndarray, count: int) -> np.ndarray:
     """Spherical k-means on unit vectors."""
     centres = sample[-count:].copy()
@@ -49,70 +103,120 @@ def _in_parts(rows: np.ndarray | pd.DataFrame) -> Iterator[np.ndarray | pd.DataF
     return (rows[at : at + ROWS_PER_PRODUCT] for at in range(0, len(rows), ROWS_PER_PRODUCT))
 
 
-def _nearest_cell(centres: Broadcast) -> Column:
-    @F.pandas_udf("int")
-    def nearest_cell(units: pd.Series) -> pd.Series:
-        nearest = [(part @ centres.value.T).argmax(axis=1) for part in _in_parts(np.stack(units))]
-        return pd.Series(np.concatenate(nearest), dtype=np.int32)
+def _with_cells(units: DataFrame, centres: Broadcast, count: int) -> DataFrame:
+    """Add the ``count`` nearest ``cells``. The first stands in for any that isn't near at all."""
 
-    return nearest_cell("unit")
+    def file(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in (part for batch in batches for part in _in_parts(batch)):
+            cosines, cells = _greatest(_unpacked(part) @ centres.value.T, count)
+            yield part.assign(cells=np.where(cosines > 0, cells, cells[:, :1]).tolist())
 
+    return units.mapInPandas(file, f"{units.schema.toDDL()}, cells array<int>")
 
-def _shelves(filed: DataFrame, cells: int, side: int) -> np.ndarray:
+
+def _shelves(sizes: np.ndarray, side: int) -> np.ndarray:
     """The shelf of each cell. Only a shelf of a single cell has more than ``side`` vectors."""
-    sizes = dict(filed.groupBy("cell").count().collect())
-    shelves, shelf, load = np.zeros(cells, np.int32), 0, 0
-    for cell in range(cells):
-        if load and load + sizes.get(cell, 0) > side:
+    shelves, shelf, load = np.zeros(len(sizes), np.int32), 0, 0
+    for cell, size in enumerate(sizes):
+        if load and load + size > side:
             shelf, load = shelf + 1, 0
-        shelves[cell], load = shelf, load + sizes.get(cell, 0)
+        shelves[cell], load = shelf, load + size
     return shelves
 
 
+def _turns(queries: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each vector and cell, the cell's place from 1 in the order of probing."""
+    order = np.argsort(-queries @ centres.T, kind="stable")
+    turns = np.empty_like(order)
+    np.put_along_axis(turns, order, np.arange(len(centres)) + 1, axis=1)
+    return turns
+
+
+def _probed(queries: np.ndarray, centres: np.ndarray, probes: np.ndarray) -> np.ndarray:
+    return _turns(queries, centres) <= probes[np.count_nonzero(queries, axis=1), None]
+
+
 def _with_probes(
-    units: DataFrame, centres: Broadcast, probes: int, shelves: np.ndarray
+    units: DataFrame, centres: Broadcast, probes: np.ndarray, shelves: np.ndarray
 ) -> DataFrame:
     """Add a bit per cell for whether it is ``probed``, and each ``shelf`` that has such a cell."""
 
     def probe(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in (part for batch in batches for part in _in_parts(batch)):
-            cells = np.argsort(-np.stack(part["unit"]) @ centres.value.T, kind="stable")[:, :probes]
-            probed = np.zeros((len(part), len(shelves)), bool)
-            np.put_along_axis(probed, cells, True, axis=1)
+            probed = _probed(_unpacked(part), centres.value, probes)
             yield part.assign(
                 probed=list(map(bytes, np.packbits(probed, axis=1, bitorder="little"))),
-                shelf=[np.flatnonzero(np.bincount(own)).tolist() for own in shelves[cells]],
+                shelf=[np.flatnonzero(np.bincount(shelves[own])).tolist() for own in probed],
             )
 
-    schema = "tag string, unit array<float>, probed binary, shelf array<int>"
-    return units.mapInPandas(probe, schema)
+    return units.mapInPandas(probe, f"{units.schema.toDDL()}, probed binary, shelf array<int>")
 
 
-def _probes_needed(
-    filed: DataFrame, trial: pd.DataFrame, centres: np.ndarray, k: int, recall: float
-) -> int:
-    """In how many cells the ``trial`` vectors have to look to find ``recall`` of their nearest."""
-    tags, queries = trial["tag"].to_numpy(), np.stack(trial["unit"])
+def _true_neighbours(filed: DataFrame, trial: pd.DataFrame, k: int) -> DataFrame:
+    """By brute force, the ``cells`` of the ``k`` nearest to each ``query``, a row of ``trial``."""
 
     def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tags, queries = trial["tag"].to_numpy(), _unpacked(trial)
         for batch in batches:
-            cosines = queries @ np.stack(batch["unit"]).T
-            for column in np.flatnonzero(batch["tag"].isin(tags)):
-                cosines[tags == batch["tag"].iloc[column], column] = 0
-            best = np.argsort(-cosines)[:, :k]
-            yield pd.DataFrame(
-                {
-                    "query": np.arange(len(queries)).repeat(best.shape[1]),
-                    "cell": batch["cell"].to_numpy()[best.ravel()],
-                    "cosine": np.take_along_axis(cosines, best, axis=1).ravel(),
-                }
-            )
+            units = _unpacked(batch)
+            for rows in _in_parts(np.arange(len(queries))):
+                cosines = queries[rows] @ units.T
+                for column in np.flatnonzero(batch["tag"].isin(tags[rows])):
+                    cosines[tags[rows] == batch["tag"].iloc[column], column] = 0
+                values, best = _greatest(cosines, k)
+                yield pd.DataFrame(
+                    {
+                        "query": rows.repeat(best.shape[1]),
+                        "cells": batch["cells"].to_numpy()[best.ravel()],
+                        "cosine": values.ravel(),
+                    }
+                )
+
+    compared = filed.mapInPandas(compare, "query int, cells array<int>, cosine float")
+    return first_rows(compared.where("cosine > 0"), ["query"], by_count("cosine", "cells"), k)
+
 
-    compared = filed.mapInPandas(compare, "query int, cell int, cosine float").where("cosine > 0")
-    true = first_rows(compared, ["query"], by_count("cosine", "cell"), k).collect()
-    turns = np.argsort(np.argsort(-queries @ centres.T, kind="stable"))
-    needed = [turns[row.query, row.cell] + 1 for row in true]
-    return int(np.quantile(needed or [1], recall, method="higher"))
+def _probes_needed(
+    filed: DataFrame,
+    sample: pd.DataFrame,
+    centres: np.ndarray,
+    bands: Sequence[int],
+    k: int,
+    recall: float,
+) -> np.ndarray:
+    """By number of non-zero dimensions, in how many cells ``recall`` of the nearest are found."""
+    band_of = np.searchsorted(bands, np.arange(centres.shape[1] + 1))
+    banded = sample.assign(band=band_of[np.count_nonzero(_unpacked(sample), axis=1)])
+    trial = banded.groupby("band").head(TRIAL_SAMPLE)
+    turns, needed = _turns(_unpacked(trial), centres), defaultdict(list)
+    for row in _true_neighbours(filed, trial, k).collect():
+        needed[trial["band"].iat[row.query]].append(turns[row.query, row.cells].min())
+    enough = {band: np.quantile(own, recall, method="higher") for band, own in needed.items()}
+    return np.array([enough.get(band, max(enough.values(), default=1)) for band in band_of])
+
+
+def _index(
+    units: DataFrame, sample: pd.DataFrame, k: int, recall: float, scratch: Scratch
+) -> _Index:
+    """File all vectors by fitted centres, or by the axes if those make a costly search cheaper."""
+
+    def build(centres: np.ndarray, cells_per_vector: int, bands: Sequence[int]) -> _Index:
+        shared = scratch.spark.sparkContext.broadcast(centres)
+        filed = scratch.store(_with_cells(units, shared, cells_per_vector))
+        entries = filed.select(F.explode(F.array_distinct("cells")).alias("cell"))
+        counts = dict(entries.groupBy("cell").count().collect())
+        sizes = np.array([counts.get(cell, 0) for cell in range(len(centres))])
+        probes = _probes_needed(filed, sample, centres, bands, k, recall)
+        comparisons = _probed(matrix[:TRIAL_SAMPLE], centres, probes) @ sizes
+        return _Index(filed, shared, sizes, probes, comparisons.mean())
+
+    matrix = _unpacked(sample)
+    fitted = build(_fit_centres(matrix, min(isqrt(units.count()), MAX_CELLS)), 1, ())
+    if fitted.comparisons <= CHEAP_COMPARISONS:
+        return fitted
+    axes = np.eye(matrix.shape[1], dtype=np.float32)
+    by_axes = build(np.vstack([axes, -axes]), AXES_PER_VECTOR, FULLNESS_BANDS)
+    return min(fitted, by_axes, key=lambda index: index.comparisons)
 
 
 def _tiles(filed: DataFrame, asking: DataFrame, side: int) -> DataFrame:
@@ -143,20 +247,26 @@ def _greatest(cosines: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack(values), np.column_stack(columns)
 
 
-def _search(tile: pd.DataFrame, count: int) -> pd.DataFrame:
+def _search(tile: pd.DataFrame, shelves: np.ndarray, count: int) -> pd.DataFrame:
     """For each vector that asks, its ``count`` nearest in all cells of the tile that it probes."""
     asking, filed = tile[tile["asks"]], tile[~tile["asks"]].sort_values("tag")
     if asking.empty or filed.empty:
         return pd.DataFrame()
-    queries, units = np.stack(asking["unit"]), np.stack(filed["unit"])
-    probed = np.frombuffer(b"".join(asking["probed"]), np.uint8).reshape(len(asking), -1)
+    queries, units, cells = _unpacked(asking), _unpacked(filed), np.stack(filed["cells"])
+    bits = np.frombuffer(b"".join(asking["probed"]), np.uint8).reshape(len(asking), -1)
+    probed = np.unpackbits(bits, axis=1, bitorder="little")
     best, places = np.zeros((len(asking), count), np.float32), np.zeros((len(asking), count), int)
-    for cell, members in filed.groupby(filed["cell"].astype(int)).indices.items():
+    for cell in np.unique(cells[shelves[cells] == tile["shelf"].iat[0]]):
+        members = np.flatnonzero((cells == cell).any(axis=1))
         inside = units[members].T
-        for rows in _in_parts(np.flatnonzero(probed[:, cell // 8] & (1 << cell % 8))):
+        for rows in _in_parts(np.flatnonzero(probed[:, cell])):
             cosines = queries[rows] @ inside
             hopeful = cosines.max(axis=1) >= best[rows, -1]
             rows, (values, columns) = rows[hopeful], _greatest(cosines[hopeful], count)
+            # A neighbour that is met in several of its cells counts only in the first of them.
+            own = cells[members[columns]]
+            first = probed[rows[:, None, None], own].argmax(axis=2, keepdims=True)
+            values[np.take_along_axis(own, first, axis=2)[..., 0] != cell] = -np.inf
             values = np.hstack([best[rows], values])
             found = np.hstack([places[rows], members[columns]])
             order = np.lexsort((found, -values))[:, :count]
@@ -180,33 +290,27 @@ def nearest_tags(
     About ``recall`` of the true neighbours are found. The result reads from ``scratch``.
     """
 
-    @F.pandas_udf("array<float>")
-    def unit(column: pd.Series) -> pd.Series:
-        matrix = np.stack(column)
-        return pd.Series(list(matrix / np.linalg.norm(matrix, axis=1, keepdims=True)))
-
     def search(tile: pd.DataFrame) -> pd.DataFrame:
         # One more, because a tag can meet itself.
-        return _search(tile, k + 1)
+        return _search(tile, shelves, k + 1)
 
     # Of tags with one vector, the first few are the nearest to all the others, which sit out.
     keyed = vectors.select("tag", "vector", F.xxhash64("vector").alias("same"))
-    firsts = first_rows(keyed, ["same"], ["tag"], k + 1)
-    firsts = scratch.store(firsts.withColumn("unit", unit("vector")).drop("vector"))
+    packed = keyed.withColumn("unit", _packed_unit("vector")).select("tag", "same", "unit.*")
+    firsts = scratch.store(first_rows(packed, ["same"], ["tag"], k + 1))
     twins = firsts.where(F.col("rank") <= k).withColumnRenamed("tag", "similar_tag")
     others = keyed.drop("vector").join(firsts, "tag", "left_anti").join(twins, "same")
 
-    units = firsts.select("tag", "unit")
+    units = firsts.select("tag", "filled", "weights")
     sample = units.orderBy(F.xxhash64("tag")).limit(FITTING_SAMPLE).toArrow().to_pandas()
     filed = asking = units.withColumn("shelf", F.lit(0))
+    shelves = np.zeros(1, np.int32)
     if len(sample):
-        centres = _fit_centres(np.stack(sample["unit"]), min(isqrt(units.count()), MAX_CELLS))
-        shared = scratch.spark.sparkContext.broadcast(centres)
-        filed = scratch.store(units.withColumn("cell", _nearest_cell(shared)))
-        probes = _probes_needed(filed, sample[:TRIAL_SAMPLE], centres, k, recall)
-        shelves = _shelves(filed, len(centres), tile_side)
-        filed = filed.withColumn("shelf", F.lit(shelves)[F.col("cell")])
-        sought = scratch.store(_with_probes(units, shared, probes, shelves))
+        index = _index(units, sample, k, recall, scratch)
+        shelves = _shelves(index.sizes, tile_side)
+        own_shelves = F.array_distinct(F.transform("cells", lambda cell: F.lit(shelves)[cell]))
+        filed = index.filed.withColumn("shelf", F.explode(own_shelves))
+        sought = scratch.store(_with_probes(units, index.centres, index.probes, shelves))
         asking = sought.withColumn("shelf", F.explode("shelf"))
     candidates = (
         _tiles(filed, asking, tile_side)

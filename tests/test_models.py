@@ -284,6 +284,42 @@ def test_a_vector_is_not_copied_for_every_cell_that_it_probes(spark, monkeypatch
     assert_same_rows(on_many.drop("similarity"), rows_of(on_one_shelf.drop("similarity")))
 
 
+def test_many_sparse_vectors_meet_few_others_and_still_find_their_nearest(spark, monkeypatch):
+    dealt = []
+
+    def noted_tiles(*arguments):
+        dealt.append(_tiles(*arguments))
+        return dealt[-1]
+
+    monkeypatch.setattr("hashpulse.operators.nearest._tiles", noted_tiles)
+    rng = np.random.default_rng(4)
+    fullness = rng.choice([2, 6, 12, 100], size=20_000, p=[0.1, 0.5, 0.38, 0.02])
+    matrix = np.zeros((len(fullness), DIMENSIONS), np.float32)
+    for vector, count in zip(matrix, fullness):
+        vector[rng.choice(DIMENSIONS, count, replace=False)] = rng.normal(size=count)
+    vectors = spark.createDataFrame(
+        [(str(row), vector) for row, vector in enumerate(matrix.tolist())],
+        "tag string, vector array<float>",
+    )
+    nearest = nearest_tags(vectors, 3, Scratch(spark, "nearest"), tile_side=400)
+    tiles = dealt[0].groupBy("shelf", "row", "column").pivot("asks", [True, False]).count()
+    assert sum(row.true * row.false for row in tiles.fillna(0).collect()) < 0.1 * len(matrix) ** 2
+
+    rows, found = rows_of(nearest), defaultdict(dict)
+    for row in rows:
+        found[int(row.tag)][int(row.similar_tag)] = row.similarity
+    assert len(rows) == sum(map(len, found.values())) == 3 * len(matrix)
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    for count in set(fullness):
+        asking, right = np.flatnonzero(fullness == count)[:400], 0
+        for own, cosines in zip(asking, units[asking] @ units.T):
+            cosines[own] = 0
+            listed = cosines[list(found[own])]
+            assert list(found[own].values()) == pytest.approx(listed, abs=1e-4)
+            right += (listed >= np.sort(cosines)[-3]).sum()
+        assert right >= 0.9 * 3 * len(asking)
+
+
 @ON_TABLES
 @pytest.mark.parametrize("name", ["similar_tags"])
 def test_look_alikes_show_their_shared_posts(result, data_dir):
